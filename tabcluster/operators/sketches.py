@@ -54,7 +54,10 @@ def frequent_values(frame: DataFrame, name: str, share: float = 0.001) -> DataFr
     partial = values.where("value IS NOT NULL").groupBy("merger").agg(
         F.expr(f"approx_top_k_accumulate(value, {tracked}) AS sketch"), F.expr("count(1) AS total")
     )
-    merged = partial.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(total) AS total")
+    # Grouping by a constant gives no row for an empty table, where there is no sketch to combine.
+    merged = partial.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(total) AS total")
+    )
     listed = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {ceil(2 / share)}))", "total")
     frequent = listed.where(F.col("count") >= 0.75 * share * F.col("total"))
     return frequent.toDF(name, "count_estimate", "total")
