@@ -19,6 +19,20 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def text_array(texts: Iterable[str]) -> str:
+    """SQL for a constant array of any texts. They are spelt as bytes, which no parser setting can alter."""
+    return "cast(array({}) AS array<string>)".format(", ".join(f"X'{text.encode().hex()}'" for text in texts))
+
+
+def count_where(condition: str) -> str:
+    """SQL that counts the rows meeting a condition.
+
+    Dozens of ``count_if`` in one aggregate become a single generated method that is too long for the JVM to
+    compile, which halves the speed of the scan; these sums don't.
+    """
+    return f"nvl(sum(int({condition})), 0)"
+
+
 def select_columns(frame: DataFrame, names: Iterable[str]) -> DataFrame:
     """The named columns, each once, in the order given."""
     return frame.select(*map(quoted, dict.fromkeys(names)))

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabcluster.functions.columns import quoted, require_columns, select_columns
+from tabcluster.functions.columns import count_where, quoted, require_columns, select_columns, text_array
 from tabcluster.functions.values import is_missing, is_number, to_float
 from tabcluster.roles import MAX_MISSING_SHARE, ColumnRoles
 
@@ -21,7 +21,7 @@ class MissingCounts:
     @classmethod
     def of(cls, frame: DataFrame, columns: Sequence[str]) -> "MissingCounts":
         """Count all columns in one pass."""
-        counts = [f"count_if({is_missing(quoted(name))})" for name in columns]
+        counts = [count_where(is_missing(quoted(name))) for name in columns]
         rows, *missing = frame.selectExpr("count(1)", *counts).collect()[0]
         return cls(rows, dict(zip(columns, missing, strict=True)))
 
@@ -107,7 +107,7 @@ class RowRule:
         raw_value = F.get(F.expr(f"cast(array({texts}) AS array<string>)"), "fault")
         return faulty.withColumns({
             "reason": F.when(raw_value.isNull(), "incomplete").otherwise("invalid"),
-            "column_name": F.get(F.lit(list(self.columns)).cast("array<string>"), "fault"),
+            "column_name": F.get(F.expr(text_array(self.columns)), "fault"),
             "raw_value": raw_value,
         }).drop("fault")
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabcluster.functions.columns import cells, column, distinct_names, quoted, require_columns
+from tabcluster.functions.columns import cells, column, distinct_names, quoted, require_columns, text_array
 
 # Every category value becomes a column, which stops being workable beyond a few thousand.
 MAX_FLAGS = 4096
@@ -49,8 +49,7 @@ def category_indicator(name: str, value: str) -> Column:
 
 def category_number(name: str, values: Sequence[str]) -> Column:
     """The place of the column's value among ``values``, from 1; 0 for null and for any other value."""
-    place = F.array_position(F.lit(list(values)).cast("array<string>"), column(name).cast("string"))
-    return F.coalesce(place.cast("int"), F.lit(0))
+    return F.expr(f"nvl(int(array_position({text_array(values)}, cast({quoted(name)} AS string))), 0)")
 
 
 def one_hot_encode(frame: DataFrame, vocabularies: Vocabularies, flag_type: str = "int") -> DataFrame:

@@ -5,10 +5,10 @@ from dataclasses import asdict, dataclass
 from math import sqrt
 from typing import Any
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabcluster.functions.columns import quoted, require_columns, small_frame
+from tabcluster.functions.columns import quoted, require_columns, small_frame, text_array
 from tabcluster.functions.values import to_float
 from tabcluster.functions.vectors import as_array
 from tabcluster.operators.cleaning import RowRule
@@ -52,19 +52,21 @@ class Preparation:
         """Learn vocabularies and deviations, in one scan, for columns that are already chosen."""
         if not rule.columns:
             raise ValueError("no column is left once the ignored and sparse ones are removed")
-        summaries = _summarise(frame, rule).take(max_flags + 2)
-        require_few_flags(len(summaries) - 1, max_flags)
-        total = next((row for row in summaries if all(value is None for value in row.categories)), None)
-        if total is None or not total.rows:
+        width = len(rule.numeric)
+        summaries = sorted(_summarise(frame, rule).take(width + max_flags + 1))
+        require_few_flags(len(summaries) - width, max_flags)
+        if not summaries:
             raise ValueError("no row is kept: each one has a null or a value that is no number")
 
-        vocabularies, features = {}, list(total.numbers)
-        for index, name in enumerate(rule.categorical):
-            counts = {row.categories[index]: row.rows for row in summaries if row.categories[index] is not None}
-            vocabularies[name] = sorted(counts)
-            features += [_flag_summary(counts[value], total.rows) for value in vocabularies[name]]
+        rows = sum(summary.rows for summary in summaries if summary.position == 0)
+        vocabularies = {
+            name: [summary.category for summary in summaries if summary.position == position]
+            for position, name in enumerate(rule.categorical, start=width)
+        }
+        features = [(summary.mean, summary.deviation, summary.nonzero_rows) for summary in summaries[:width]]
+        features += [_flag_summary(summary.rows, rows) for summary in summaries[width:]]
         means, deviations, nonzero_rows = map(list, zip(*features, strict=True))
-        return cls(rule, vocabularies, Scaler(means, deviations), total.rows, nonzero_rows)
+        return cls(rule, vocabularies, Scaler(means, deviations), rows, nonzero_rows)
 
     @property
     def feature_names(self) -> list[str]:
@@ -118,7 +120,7 @@ class Preparation:
         )
         entries = prepared.select(*kept, F.posexplode(pairs).alias("position", "entry"))
         shown = entries.where(f"position < {len(self.rule.numeric)} OR entry.value != 0")
-        return shown.select(*kept, F.get(F.lit(self.feature_names), "position").alias("feature"), "entry.*")
+        return shown.selectExpr(*kept, f"{text_array(self.feature_names)}[position] AS feature", "entry.*")
 
     def statistics(self, spark: SparkSession) -> DataFrame:
         """One row per feature: its place, name, unscaled mean, deviation and number of non-zero rows."""
@@ -149,19 +151,18 @@ class Preparation:
 
 
 def _summarise(frame: DataFrame, rule: RowRule) -> DataFrame:
-    """Count the usable rows per category value, and describe the numeric columns in a row for the total."""
-    categories = [f"category_{index}" for index in range(len(rule.categorical))]
-    numbers = [f"number_{index}" for index in range(len(rule.numeric))]
-    typed = frame.where(rule.accepts()).selectExpr(
-        *(f"cast({quoted(name)} AS string) AS {alias}" for name, alias in zip(rule.categorical, categories)),
-        *(f"double({to_float(quoted(name))}) AS {alias}" for name, alias in zip(rule.numeric, numbers)),
+    """Describe the usable rows: one row per numeric column, then one per value of each category column."""
+    entries = [f"struct('' AS category, double({to_float(quoted(name))}) AS value)" for name in rule.numeric]
+    entries += [f"struct(cast({quoted(name)} AS string) AS category, 1D AS value)" for name in rule.categorical]
+    listed = frame.where(rule.accepts()).selectExpr(f"posexplode(array({', '.join(entries)})) AS (position, entry)")
+    return listed.groupBy("position", "entry.category").agg(
+        F.expr("count(1) AS rows"),
+        F.expr("avg(entry.value) AS mean"),
+        F.expr(f"{deviation('entry.value')} AS deviation"),
+        F.expr("count_if(entry.value != 0) AS nonzero_rows"),
     )
-    described = ", ".join(f"struct(avg({name}), {deviation(name)}, count_if({name} != 0))" for name in numbers)
-    grouped = typed.groupingSets([[], *([name] for name in categories)], *categories)
-    summaries = grouped.agg(F.expr("count(1) AS rows"), F.expr(f"array({described}) AS numbers"))
-    return summaries.selectExpr(f"array({', '.join(categories)}) AS categories", "rows", "numbers")
 
 
-def _flag_summary(ones: int, rows: int) -> Row:
+def _flag_summary(ones: int, rows: int) -> tuple[float, float, int]:
     """Mean, deviation and non-zero rows of a 0/1 flag, which all follow from how often it is set."""
-    return Row(ones / rows, sqrt(ones * (rows - ones) / (rows * max(rows - 1, 1))), ones)
+    return ones / rows, sqrt(ones * (rows - ones) / (rows * max(rows - 1, 1))), ones

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabcluster.functions.columns import cells, column, quoted, select_columns, small_frame
+from tabcluster.functions.columns import cells, column, count_where, quoted, select_columns, small_frame, text_array
 from tabcluster.functions.values import is_missing, is_nan, is_number, to_float, to_number
 from tabcluster.operators.cleaning import MissingCounts, RowRule, is_complete
 from tabcluster.operators.ranks import medians, top_rows
@@ -34,13 +34,13 @@ def per_column(frame: DataFrame, columns: Sequence[str], **aggregates: str) -> D
     fields = ", ".join(f"{aggregate} AS {name}" for name, aggregate in aggregates.items())
     summaries = ", ".join(f"struct({fields.replace('$column', quoted(name))})" for name in columns)
     listed = frame.agg(F.expr(f"array({summaries}) AS summaries")).select(F.posexplode("summaries"))
-    return listed.select(F.get(F.lit(list(columns)), "pos").alias("column_name"), "col.*")
+    return listed.selectExpr(f"{text_array(columns)}[pos] AS column_name", "col.*")
 
 
 def missing_profile(frame: DataFrame, threshold: float = MAX_MISSING_SHARE) -> DataFrame:
     """Per column: its nulls, its NaNs, their share of all rows and whether that makes it sparse."""
     counts = per_column(
-        frame, frame.columns, rows="count(1)", filled="count($column)", nan_count=f"count_if({is_nan('$column')})"
+        frame, frame.columns, rows="count(1)", filled="count($column)", nan_count=count_where(is_nan("$column"))
     )
     return counts.selectExpr(
         "column_name",
@@ -67,7 +67,7 @@ def threshold_row_survival(frame: DataFrame, percentages: Sequence[int] = THRESH
     kept = {percentage: counts.dense(percentage / 100) for percentage in percentages}
     outcomes = ", ".join(
         f"struct({percentage} AS threshold_pct, {len(columns)}L AS columns_kept, "
-        f"count_if({is_complete(columns)}) AS rows_kept)"
+        f"{count_where(is_complete(columns))} AS rows_kept)"
         for percentage, columns in kept.items()
     )
     survival = frame.agg(F.expr(f"array({outcomes}) AS outcomes")).select(F.inline("outcomes"))
