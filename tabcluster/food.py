@@ -1,4 +1,4 @@
-"""The layout of the packaged-food data: column lists, column roles and feed schemas.
+"""The layout of the packaged-food data: column lists, column roles and table schemas.
 
 Operators take columns and roles as arguments; this module is the preset that the jobs default to.
 """
@@ -50,4 +50,14 @@ PANEL_SCHEMA = (
     "panel_id bigint, code string, food_group string, "
     "measured_at timestamp_ntz, received_at timestamp_ntz, readings array<float>"
 )
-LABEL_TEXT_SCHEMA = "text_id bigint, panel_id bigint, body string"
+
+TABLE_SCHEMAS = {
+    "food_products": PRODUCT_SCHEMA,
+    "product_updates": UPDATE_SCHEMA,
+    "nutrient_panels": PANEL_SCHEMA,
+    "export_lines": "file_name string, line_no bigint, line_text string",
+    "label_texts": "text_id bigint, panel_id bigint, body string",
+    "documents": "doc_id bigint, text string",
+    "start_centres": "centre_id bigint, set_name string, centre array<double>",
+    "experiment_requests": "request_id bigint, experiment_name string, k string, random_state string",
+}

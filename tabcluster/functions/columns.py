@@ -38,6 +38,11 @@ def select_columns(frame: DataFrame, names: Iterable[str]) -> DataFrame:
     return frame.select(*map(quoted, dict.fromkeys(names)))
 
 
+def move_last(frame: DataFrame, name: str) -> DataFrame:
+    """The same table with one column moved to the end."""
+    return select_columns(frame, [*(other for other in frame.columns if other != name), name])
+
+
 def require_columns(frame: DataFrame, names: Iterable[str]) -> None:
     """Raise ``ValueError`` unless the table has all of these columns."""
     present = set(frame.columns)

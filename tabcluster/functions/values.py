@@ -4,9 +4,19 @@ These functions take and return SQL text, so that a rule can be applied to hundr
 call to Spark. None of the expressions can fail on a value, whatever the session's ANSI setting.
 """
 
+from collections.abc import Sequence
+
 _NAN_TEXT = r"r'(?i)^\s*nan\s*\z'"
 _DECIMAL_TEXT = r"r'^\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z'"
 
+# Without an exponent, 38 digits before the point cannot overflow a 32-bit float.
+_PLAIN_NUMBER = r"-?+\d{1,38}+(?:\.\d*+)?+"
+
+
+def as_texts(values: Sequence[str]) -> str:
+    """The values as one array of text."""
+    return f"cast(array({', '.join(f'cast({value} AS string)' for value in values)}) AS array<string>)"
+
 
 def is_nan(value: str) -> str:
     """True for NaN and for the text ``NaN`` in any case, outer ASCII white space ignored."""
@@ -30,6 +40,16 @@ def is_number(value: str) -> str:
     return f"(cast({value} AS string) RLIKE {_DECIMAL_TEXT} AND abs({to_float(value)}) < float('inf'))"
 
 
+def are_numbers(values: Sequence[str]) -> str:
+    """True if all of these non-null values are numbers.
+
+    Most rows hold only plain digits, which one match over the joined values confirms without parsing any.
+    """
+    texts = as_texts(values)
+    all_plain = rf"concat_ws('|', {texts}, '') RLIKE r'^(?:{_PLAIN_NUMBER}\|){{{len(values)}}}+\z'"
+    return f"({all_plain} OR forall({texts}, text -> {is_number('text')}))"
+
+
 def to_number(value: str) -> str:
     """The 32-bit float of a number, widened to a double; null for anything else."""
     return f"if({is_number(value)}, double({to_float(value)}), NULL)"

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabcluster.functions.columns import count_where, quoted, require_columns, select_columns, text_array
-from tabcluster.functions.values import is_missing, is_number, to_float
+from tabcluster.functions.values import are_numbers, as_texts, is_missing, is_number, to_float
 from tabcluster.roles import MAX_MISSING_SHARE, ColumnRoles
 
 
@@ -91,8 +91,7 @@ class RowRule:
 
     def accepts(self) -> Column:
         """True for usable rows and false for all others."""
-        numbers = (is_number(quoted(name)) for name in self.numeric)
-        return F.expr(" AND ".join([is_complete(self.columns), *numbers]))
+        return F.expr(f"{is_complete(self.columns)} AND {are_numbers([quoted(name) for name in self.numeric])}")
 
     def rejected(self, frame: DataFrame) -> DataFrame:
         """The unusable rows, whole, with the ``reason`` and the first ``column_name`` and ``raw_value`` at fault.
@@ -102,9 +101,8 @@ class RowRule:
         tests = [(f"{quoted(name)} IS NULL", name) for name in self.columns]
         tests += [(f"NOT {is_number(quoted(name))}", name) for name in self.numeric]
         cases = " ".join(f"WHEN {test} THEN {self.columns.index(name)}" for test, name in tests)
-        texts = ", ".join(f"cast({quoted(name)} AS string)" for name in self.columns)
         faulty = frame.where(~self.accepts()).withColumn("fault", F.expr(f"CASE WHEN false THEN 0 {cases} END"))
-        raw_value = F.get(F.expr(f"cast(array({texts}) AS array<string>)"), "fault")
+        raw_value = F.get(F.expr(as_texts([quoted(name) for name in self.columns])), "fault")
         return faulty.withColumns({
             "reason": F.when(raw_value.isNull(), "incomplete").otherwise("invalid"),
             "column_name": F.get(F.expr(text_array(self.columns)), "fault"),

@@ -47,9 +47,15 @@ def category_indicator(name: str, value: str) -> Column:
     return column(name).eqNullSafe(value).cast("int")
 
 
-def category_number(name: str, values: Sequence[str]) -> Column:
-    """The place of the column's value among ``values``, from 1; 0 for null and for any other value."""
-    return F.expr(f"nvl(int(array_position({text_array(values)}, cast({quoted(name)} AS string))), 0)")
+def category_number(name: str, values: Sequence[str]) -> str:
+    """SQL for the place of the column's value among ``values``, from 1; 0 for null and any other value."""
+    return f"nvl(int(array_position({text_array(values)}, cast({quoted(name)} AS string))), 0)"
+
+
+def category_flags(name: str, values: Sequence[str]) -> str:
+    """SQL for the column's flags as one array of doubles."""
+    with_spare_first = f"array_insert(array_repeat(0D, {len(values)}), {category_number(name, values)} + 1, 1D)"
+    return f"slice({with_spare_first}, 2, {len(values)})"
 
 
 def one_hot_encode(frame: DataFrame, vocabularies: Vocabularies, flag_type: str = "int") -> DataFrame:
@@ -60,11 +66,11 @@ def one_hot_encode(frame: DataFrame, vocabularies: Vocabularies, flag_type: str
     """
     require_columns(frame, vocabularies)
     others = [name for name in frame.columns if name not in vocabularies]
-    numbered = frame.withColumns({name: category_number(name, values) for name, values in vocabularies.items()})
+    numbers = {name: F.expr(category_number(name, values)) for name, values in vocabularies.items()}
     flags = [
         F.expr(f"cast({quoted(name)} = {number} AS {flag_type})")
         for name, values in vocabularies.items()
         for number in range(1, len(values) + 1)
     ]
-    encoded = numbered.select(*map(quoted, others), *flags)
+    encoded = frame.withColumns(numbers).select(*map(quoted, others), *flags)
     return encoded.toDF(*distinct_names([*others, *flag_names(vocabularies)]))

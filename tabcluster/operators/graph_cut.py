@@ -5,6 +5,8 @@ normalised cut (Shi and Malik, 2000) groups those regions; and sweeps over the f
 row to the cluster that it is most strongly linked to.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +23,14 @@ from tabcluster.sources.scratch import Snapshot, checkpoint, snapshot
 # The summed graph has at most the square of this many entries.
 MAX_COARSE_NODES = 512
 
-# A neighbour graph may fall into more pieces than clusters are wanted. Links of this relative strength
-# between near regions decide which pieces go together, and are too weak to matter otherwise.
-BRIDGE_STRENGTH = 1e-2
+# A neighbour graph may fall into more pieces than clusters are wanted, or have tiny ones. Faint links
+# between near regions, tried at these relative strengths, decide which pieces go together.
+BRIDGE_STRENGTHS = (1e-7, 1e-3, 1e-1)
+
+# Cuts are preferred whose smallest cluster has at least this share of an even part of the graph.
+MIN_BALANCE = 0.2
 
-_SPECTRAL_RESTARTS = 8
+_SPECTRAL_RESTARTS = 4
 
 
 def affinity_clusters(
@@ -79,25 +84,28 @@ def _affinity_by_label(edges: DataFrame, labels: Snapshot) -> DataFrame:
 
 
 def _spectral_cut(weights: np.ndarray, pivots: np.ndarray, setting: Setting) -> np.ndarray:
-    """Group the coarse nodes by k-means on the leading eigenvectors, keeping the best cut of several tries."""
+    """The balanced grouping of the coarse nodes with the least normalised cut, out of several tries."""
     if len(weights) <= setting.k:
         return np.arange(len(weights))
     volumes = np.maximum(weights.sum(axis=1), 1)
     gaps = np.array([squared_norms(pivots - pivot) for pivot in pivots])
-    closeness = 1 / (1 + 16 * gaps / (np.median(gaps) or 1)) ** 2
-    bridges = np.outer(volumes, volumes) * closeness
+    bridges = volumes / (1 + 16 * gaps / (np.median(gaps) or 1)) ** 2
     bridges *= (volumes / bridges.sum(axis=1))[:, None]
-    graph = weights + BRIDGE_STRENGTH * (bridges + bridges.T) / 2
 
+    def badness(labels: np.ndarray) -> tuple[float, float]:
+        sides = [labels == label for label in np.unique(labels)]
+        balance = setting.k * min(volumes[side].sum() for side in sides) / volumes.sum()
+        return -min(balance, MIN_BALANCE), sum(weights[side][:, ~side].sum() / volumes[side].sum() for side in sides)
+
+    graphs = (weights + strength * (bridges + bridges.T) / 2 for strength in BRIDGE_STRENGTHS)
+    return min((labels for graph in graphs for labels in _spectral_groupings(graph, setting)), key=badness)
+
+
+def _spectral_groupings(graph: np.ndarray, setting: Setting) -> Iterator[np.ndarray]:
+    """K-means from several seeds on the graph's leading eigenvectors (Ng, Jordan and Weiss, 2001)."""
     degrees = graph.sum(axis=1)
     embedding = np.linalg.eigh(graph / np.sqrt(np.outer(degrees, degrees)))[1][:, -setting.k :]
     embedding = np.ascontiguousarray(embedding / np.sqrt(squared_norms(embedding) + 1e-300)[:, None])
     _, distinct = distinct_sample(embedding, len(embedding))
-
-    def normalised_cut(labels: np.ndarray) -> float:
-        sides = (labels == label for label in np.unique(labels))
-        return sum(graph[side][:, ~side].sum() / degrees[side].sum() for side in sides)
-
-    seeds = range(setting.seed, setting.seed + _SPECTRAL_RESTARTS)
-    tries = (fit_batch(embedding, distinct, setting.k, seed, MAX_ITERATIONS) for seed in seeds)
-    return min((nearest(embedding, centres) for centres in tries), key=normalised_cut)
+    for seed in range(setting.seed, setting.seed + _SPECTRAL_RESTARTS):
+        yield nearest(embedding, fit_batch(embedding, distinct, setting.k, seed, MAX_ITERATIONS))

@@ -16,6 +16,11 @@ HOT_KEY_SAMPLE = 0.01
 MAX_HOT_KEYS = 10_000
 
 
+def is_small(table: Snapshot) -> bool:
+    """Whether the table may be sent whole to every executor."""
+    return table.bytes <= BROADCAST_BYTES
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame | Snapshot, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -27,7 +32,7 @@ def join_lookup(
     """
     if not isinstance(lookup, Snapshot):
         lookup = snapshot(lookup)
-    if lookup.bytes <= BROADCAST_BYTES:
+    if is_small(lookup):
         return _join(rows, F.broadcast(lookup.frame), keys, how)
 
     key_hash = f"xxhash64({', '.join(map(quoted, keys))})"

@@ -5,22 +5,24 @@ from dataclasses import asdict, dataclass
 from math import sqrt
 from typing import Any
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabcluster.functions.columns import quoted, require_columns, small_frame, text_array
+from tabcluster.functions.columns import move_last, quoted, require_columns, small_frame, text_array
 from tabcluster.functions.values import to_float
 from tabcluster.functions.vectors import as_array
 from tabcluster.operators.cleaning import RowRule
 from tabcluster.operators.encoding import (
     MAX_FLAGS,
     Vocabularies,
+    category_flags,
     category_number,
     flag_names,
     one_hot_encode,
     require_few_flags,
 )
-from tabcluster.operators.scaling import FEATURES, SCALED_FEATURES, Scaler, deviation, pack_vector
+from tabcluster.operators.scaling import FEATURES, SCALED_FEATURES, Scaler, deviation
 from tabcluster.roles import ColumnRoles
 from tabcluster.sources.models import load_record, save_record
 
@@ -75,18 +77,23 @@ class Preparation:
 
     def transform(self, frame: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         """The usable rows as ``carry``, one float column per feature, ``features`` and ``scaled_features``."""
-        wide = self.feature_columns(frame, carry)
-        return self.scaler.transform(pack_vector(wide, wide.columns[len(carry) :]))
+        parts = [f"cast(array({', '.join(map(quoted, self.rule.numeric))}) AS array<double>)"]
+        parts += [category_flags(name, values) for name, values in self.vocabularies.items()]
+        packed = self._typed(frame, carry).withColumn(FEATURES, array_to_vector(F.expr(f"concat({', '.join(parts)})")))
+        wide = one_hot_encode(packed, self.vocabularies, flag_type="float")
+        return self.scaler.transform(move_last(wide, FEATURES))
 
     def feature_columns(self, frame: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         """The usable rows as ``carry`` and one unscaled float column per feature."""
+        return one_hot_encode(self._typed(frame, carry), self.vocabularies, flag_type="float")
+
+    def _typed(self, frame: DataFrame, carry: Sequence[str]) -> DataFrame:
         require_columns(frame, [*carry, *self.rule.columns])
         if clashing := set(carry) & set(self.rule.columns):
             raise ValueError(f"columns cannot be both carried along and features: {', '.join(sorted(clashing))}")
         floats = [f"{to_float(quoted(name))} AS {quoted(name)}" for name in self.rule.numeric]
         usable = frame.where(self.rule.accepts())
-        typed = usable.selectExpr(*map(quoted, carry), *floats, *map(quoted, self.rule.categorical))
-        return one_hot_encode(typed, self.vocabularies, flag_type="float")
+        return usable.selectExpr(*map(quoted, carry), *floats, *map(quoted, self.rule.categorical))
 
     def with_points(self, frame: DataFrame) -> DataFrame:
         """The usable rows with ``scaled_features`` appended in the compact form that clustering reads.
@@ -101,7 +108,7 @@ class Preparation:
         numbers, offset = {}, len(indices)
         for name, vocabulary in self.vocabularies.items():
             number = f"category_number_{len(numbers)}"
-            numbers[number] = category_number(name, vocabulary)
+            numbers[number] = F.expr(category_number(name, vocabulary))
             indices.append(f"{offset} + greatest({number} - 1, 0)")
             values.append(f"get(array(0D, {', '.join(factors[offset : offset + len(vocabulary)])}), {number})")
             offset += len(vocabulary)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabcluster.functions.columns import cells, column, count_where, quoted, select_columns, small_frame, text_array
-from tabcluster.functions.values import is_missing, is_nan, is_number, to_float, to_number
+from tabcluster.functions.values import as_texts, is_missing, is_nan, is_number, to_float, to_number
 from tabcluster.operators.cleaning import MissingCounts, RowRule, is_complete
 from tabcluster.operators.ranks import medians, top_rows
 from tabcluster.operators.scaling import deviation
@@ -76,8 +76,9 @@ def threshold_row_survival(frame: DataFrame, percentages: Sequence[int] = THRESH
 
 def missing_patterns(frame: DataFrame) -> DataFrame:
     """Rows per ``gap_pattern``, a text with ``1`` for each missing column and ``0`` for each present one."""
-    marks = ", ".join(f"if({is_missing(quoted(name))}, '1', '0')" for name in frame.columns)
-    counts = frame.groupBy(F.expr(f"concat({marks}) AS gap_pattern")).count()
+    texts = as_texts([quoted(name) for name in frame.columns])
+    pattern = f"array_join(transform({texts}, text -> if({is_missing('text')}, '1', '0')), '') AS gap_pattern"
+    counts = frame.selectExpr(pattern).groupBy("gap_pattern").count()
     return counts.selectExpr(
         "gap_pattern", "length(replace(gap_pattern, '0')) AS missing_columns", "count AS row_count"
     )
@@ -86,7 +87,7 @@ def missing_patterns(frame: DataFrame) -> DataFrame:
 def completeness_by_group(frame: DataFrame, roles: ColumnRoles, group: str, item: str) -> DataFrame:
     """Per group: its rows, distinct ``items``, share of missing cells and rows that cleaning would keep."""
     columns = roles.candidates(frame.columns)
-    gaps = " + ".join(f"int({is_missing(quoted(name))})" for name in columns)
+    gaps = f"size(filter({as_texts([quoted(name) for name in columns])}, text -> {is_missing('text')}))"
     complete = is_complete(RowRule.fit(frame, roles).columns)
     rows = frame.selectExpr(quoted(group), quoted(item), f"{gaps} AS gaps", f"{complete} AS complete")
     return rows.groupBy(quoted(group)).agg(

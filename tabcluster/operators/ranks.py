@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabcluster.functions.columns import quoted
-from tabcluster.operators.joins import join_lookup
+from tabcluster.operators.joins import is_small, join_lookup
 from tabcluster.sources.scratch import snapshot
 
-BUCKETS_PER_DOUBLING = 128
+BUCKETS_PER_DOUBLING = 8
 FINE_BUCKETS = 65_536
 
 _SUMMARY = ("value_count", "minimum", "maximum", "mean")
@@ -45,8 +45,9 @@ def order_statistics(values: DataFrame, keys: Sequence[str], rank: str) -> DataF
         targets, widest = stored.frame, stored.figures["widest"]
         if widest is None:
             break
-        unsettled = stored.narrowed(targets.where("low < high"))
-        inside = join_lookup(values, unsettled, keys).where("value BETWEEN low AND high")
+        unsettled = targets.where("low < high")
+        lookup = stored.narrowed(unsettled) if is_small(stored) else unsettled
+        inside = join_lookup(values, lookup, keys).where("value BETWEEN low AND high")
         by_value = widest <= FINE_BUCKETS
         bucket = "value" if by_value else f"floor((value - low) / (high - low) * {FINE_BUCKETS})"
         finer = inside.groupBy(*group, *_SUMMARY, "rank", "above", F.expr(bucket)).agg(*bounds)

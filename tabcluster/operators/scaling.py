@@ -22,8 +22,7 @@ def deviation(value: str) -> str:
     return f"if(min({value}) = max({value}), 0D, stddev_samp({value}))"
 
 
-def pack_vector(frame: DataFrame, columns: Sequence[str], output: str = FEATURES) -> DataFrame:
-    """Append a Spark ML vector of numeric columns that hold no null."""
+def _pack_vector(frame: DataFrame, columns: Sequence[str], output: str) -> DataFrame:
     # The assembler cannot address names with dots or backticks, so it gets them by position.
     aliases = {name: f"column_{index}" for index, name in enumerate(frame.columns)}
     assembler = VectorAssembler(inputCols=[aliases[name] for name in columns], outputCol="vector")
@@ -44,7 +43,7 @@ def assemble_features(
     floats = frame.withColumns({name: F.expr(to_float(quoted(name))) for name in columns})
     finite = " AND ".join(f"abs({quoted(name)}) < float('inf')" for name in columns)
     otherwise = "false" if on_invalid == "skip" else "raise_error('a feature is not a finite number')"
-    return pack_vector(floats.where(f"if({finite}, true, {otherwise})"), columns, output)
+    return _pack_vector(floats.where(f"if({finite}, true, {otherwise})"), columns, output)
 
 
 def vector_statistics(frame: DataFrame, vector: str) -> DataFrame:

@@ -30,7 +30,7 @@ def numeric_quantiles(
     frame: DataFrame,
     columns: Sequence[str],
     percentages: Sequence[int] = QUANTILE_PERCENTAGES,
-    accuracy: int = 10_000,
+    accuracy: int = 4000,
 ) -> DataFrame:
     """Per column and ``pct``: an ``estimate`` that is one of its numbers, at most 1/``accuracy`` off in rank."""
     shares = [percentage / 100 for percentage in percentages]

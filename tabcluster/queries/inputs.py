@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabcluster.food import FOOD_ROLES, PANEL_WIDTH
+from tabcluster.food import FOOD_ROLES, PANEL_WIDTH, TABLE_SCHEMAS
 from tabcluster.functions.vectors import is_usable
 from tabcluster.operators.kmeans import Centres, collect_centre_sets
 from tabcluster.operators.preparation import Preparation
@@ -22,8 +22,8 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A whole table."""
-    return spark.read.parquet(table_path(data_dir, table))
+    """A whole table, with its declared schema."""
+    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
 def products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,8 +21,6 @@ _STANDARD_RENAME = "ALTER TABLE {old} RENAME TO {new}"
 _RENAME = {
     "db2": "RENAME TABLE {old} TO {new}",
     "derby": "RENAME TABLE {old} TO {new}",
-    "mariadb": "RENAME TABLE {old} TO {schema}.{new}",
-    "mysql": "RENAME TABLE {old} TO {schema}.{new}",
     "sqlserver": "EXEC sp_rename '{old}', {new}",
 }
 
@@ -62,7 +60,7 @@ class Database:
         schema, table = self._folded(namespace), self._folded(name)
         with closing(self._connect()) as connection:
             found = connection.getMetaData().getTables(None, schema, table, None)
-            return _lists(found, {"TABLE_NAME": table})
+            return _lists(found, {"TABLE_SCHEM": schema, "TABLE_NAME": table})
 
     def read(self, namespace: str, name: str) -> DataFrame:
         """The table's rows. Tables written by ``replace`` are read in parallel."""
@@ -83,11 +81,12 @@ class Database:
             self._execute(f"CREATE SCHEMA {self._address(namespace)}")
         draft = self._load_draft(namespace, frame)
         drop = [f"DROP TABLE {target}"] if self.exists(namespace, name) else []
-        self._execute(*drop, self._rename.format(old=draft, schema=self._address(namespace), new=self._address(name)))
+        self._execute(*drop, self._rename.format(old=draft, new=self._address(name)))
 
     def _load_draft(self, namespace: str, frame: DataFrame) -> str:
         """Write the rows to a new table. A task lost just after its commit is run again, so check for that."""
-        keyed = frame.withColumn(_ROW_KEY, F.xxhash64(F.monotonically_increasing_id()))
+        spread = frame.repartition(int(self._options["numPartitions"]))
+        keyed = spread.withColumn(_ROW_KEY, F.xxhash64(F.monotonically_increasing_id()))
         key = self._dialect.quoteIdentifier(_ROW_KEY)
         for _ in range(_LOAD_ATTEMPTS):
             draft = self._address(namespace, f"draft_{uuid.uuid4().hex[:16]}")

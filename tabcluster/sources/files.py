@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from copy import copy
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -13,8 +14,8 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         if not path:
             raise ValueError("a path is required")
-        self._spark = spark
-        given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._new_path(str(path))
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(given)
 
@@ -22,7 +23,9 @@ class Location:
         return self._path.toString()
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self}/{name}")
+        child = copy(self)
+        child._path = self._new_path(f"{self}/{name}")
+        return child
 
     def exists(self) -> bool:
         """Whether a file or folder is here."""

@@ -14,7 +14,7 @@ from tabcluster.food import CATEGORY_COLUMNS, DATA_COLUMNS
 from tabcluster.functions.columns import cells
 from tabcluster.functions.values import is_missing
 from tabcluster.operators.encoding import category_counts
-from tabcluster.operators.joins import BROADCAST_BYTES, MAX_HOT_KEYS
+from tabcluster.operators.joins import is_small
 from tabcluster.operators.scaling import vector_statistics
 from tabcluster.operators.words import count_words, lines_of
 from tabcluster.roles import MAX_MISSING_SHARE
@@ -23,6 +23,8 @@ from tabcluster.sources.store import REPORTS
 from tabcluster.sources.warehouse import Warehouse
 from tabcluster.streaming.sinks import upsert_to
 
+COMMON_CATEGORIES = 10_000
+
 
 def track_missing_values(
     updates: DataFrame,
@@ -55,10 +57,8 @@ def track_unseen_categories(
 
     # The commonest stored values are filtered out where they arrive; only the rest may need a shuffle.
     known = snapshot(category_counts(stored, columns))
-    common = known
-    if known.bytes > BROADCAST_BYTES:
-        common = snapshot(known.frame.orderBy(F.desc("row_count")).limit(MAX_HOT_KEYS))
-    if common.bytes <= BROADCAST_BYTES:
+    common = known if is_small(known) else snapshot(known.frame.orderBy(F.desc("row_count")).limit(COMMON_CATEGORIES))
+    if is_small(common):
         unseen = unseen.join(F.broadcast(common.frame), keys, "anti")
     if common is not known:
         unseen = unseen.join(known.frame.hint("merge"), keys, "anti")

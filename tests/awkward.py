@@ -16,12 +16,12 @@ HEADER = "\t".join(PRODUCT_COLUMNS)
 
 _ODD_NUMBERS = [
     None, "NaN", " nan\t", "inf", "-Infinity", "1e40", "1,5", "<0.5", "", " ", "+3", ".5", "7.", "007", " 2.5 ",
-    "\t4\n", "-0", "-2", "1E-2", "16777217", "١٢", "5 ", "12 g",
+    "\t4\n", "-0", "-2", "1E-2", "16777217", "\u0661\u0662", "5\xa0", "12 g",
 ]
-_BROAD_GROUPS = ["Dairy", "dairy", "Drinks", "Sweets", "unknown", "NaN", "\U0001f36b bars", "Ａ list"]
-_NARROW_GROUPS = ["a.b", "a`b", "a,b", "a b ", "it's", "back\\slash", "${home}", "Purée", "Purée", ""]
-_NAMES = ['say "hi"', "tab\there", "", None, "plain", "\U0001f600", "￮", "comma, and more"]
-_BODIES = [None, "", "\n", "a b  a\n\nB a,\tb \n", " x\r\ny\r", "a\r\r", "no break a b", "\r\n\r\nend"]
+_BROAD_GROUPS = ["Dairy", "dairy", "Drinks", "Sweets", "unknown", "NaN", "\U0001f36b bars", "\uff21 list"]
+_NARROW_GROUPS = ["a.b", "a`b", "a,b", "a b ", "it's", "back\\slash", "${home}", "Pur\xe9e", "Pure\u0301e", ""]
+_NAMES = ['say "hi"', "tab\there", "", None, "plain", "\U0001f600", "\uffee", "comma, and more"]
+_BODIES = [None, "", "\n", "a b  a\n\nB a,\tb \n", " x\r\ny\r", "a\r\r", "no\xa0break a\u2028b", "\r\n\r\nend"]
 _START = datetime(2025, 3, 1)
 
 
@@ -55,6 +55,12 @@ def export_line(row: dict) -> str:
     return "\t".join(f'"{value}"' if "\t" in value else value for value in values)
 
 
+def write_export(path: Path, rows: list[dict]) -> None:
+    """Write products as an export file."""
+    path.parent.mkdir(exist_ok=True)
+    path.write_text("\n".join([HEADER, *map(export_line, rows)]), encoding="utf-8")
+
+
 def _export_lines() -> list[dict]:
     good = [export_line(row) for row in product_rows(120, seed=3)]
     damaged = ["", " \t ", HEADER, "short\tline", f"{good[0]}\tone\tmore", '5\t"open\tz ', '""\t" x "\tq"q', "#1\ta\\"]
@@ -107,7 +113,7 @@ def _centres(pick: random.Random, anchors: list[list[float]]) -> list[dict]:
 
 _REQUESTS = [
     (None, None, None), ("Test", "03", "-999999999999999999"), ("test", "1", "1"), ("select", "999999999", None),
-    ("a b", "x", "x"), ("name\n", "2", "1"), ("", "2", "1"), ("ok", "1234567890", "1"), ("ok", "٣", "1"),
+    ("a b", "x", "x"), ("name\n", "2", "1"), ("", "2", "1"), ("ok", "1234567890", "1"), ("ok", "\u0663", "1"),
     ("ok", "2", "+1"), ("ok", "2", "1" * 19),
 ]
 

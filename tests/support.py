@@ -2,12 +2,15 @@
 
 import math
 import os
+from collections.abc import Iterable
 from functools import cache
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tabcluster.functions.columns import small_frame
 
 
 def data_dir(scale: str) -> str:
@@ -62,3 +65,9 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def vector_frame(spark: SparkSession, vectors: Iterable[Iterable[float]]) -> DataFrame:
+    """Rows of ``id``, counted from 0, and ``vector``."""
+    rows = [(index, [float(value) for value in vector]) for index, vector in enumerate(vectors)]
+    return small_frame(spark, rows, "id bigint, vector array<double>")
