@@ -23,6 +23,7 @@ from tabcluster.functions.vectors import is_ml_vector
 from tabcluster.operators.points import Points, with_computed
 from tabcluster.operators.scaling import SCALED_FEATURES
 from tabcluster.sources.models import load_record, save_record
+from tabcluster.sources.scratch import checkpoint
 
 DEFAULT_K = 2
 DEFAULT_SEED = 42
@@ -202,20 +203,20 @@ class KMeans:
         """Fit to the table's vectors. A fitted model is only fitted again with ``force``."""
         if self._fit is not None and not force:
             raise RuntimeError("the model is already fitted; pass force=True to fit it again")
-        points = Points.of(frame, self.vector)
         if self.method == "mllib":
-            self._fit = refine(points, {self.method: self._mllib_centres(frame)}, max_iterations=0)[self.method]
+            self._fit = self._fit_with_mllib(frame)
         else:
-            self._fit = fit_settings(points, [self.setting], self.max_iterations)[self.setting]
+            self._fit = fit_settings(Points.of(frame, self.vector), [self.setting], self.max_iterations)[self.setting]
         return self
 
-    def _mllib_centres(self, frame: DataFrame) -> np.ndarray:
-        if frame.isEmpty():
+    def _fit_with_mllib(self, frame: DataFrame) -> Fit:
+        vector = column(self.vector) if is_ml_vector(frame, self.vector) else array_to_vector(column(self.vector))
+        stored = checkpoint(frame.select(vector.alias("features")))
+        if stored.isEmpty():
             raise ValueError("there are no usable rows to fit")
-        vector = column(self.vector)
-        features = frame.select((vector if is_ml_vector(frame, self.vector) else array_to_vector(vector)).alias("features"))
         estimator = clustering.KMeans(k=self.setting.k, seed=self.setting.seed, maxIter=self.max_iterations)
-        return Centres.from_mllib(estimator.fit(features)).coordinates
+        centres = Centres.from_mllib(estimator.fit(stored))
+        return refine(Points.of(stored, "features"), {"fitted": centres.coordinates}, max_iterations=0)["fitted"]
 
     def transform(self, frame: DataFrame, output: str = "prediction") -> DataFrame:
         """Append the number of each row's nearest centre."""

@@ -75,12 +75,14 @@ class GaussianMixture:
     def transform(self, frame: DataFrame, vector: str) -> DataFrame:
         """Append the likeliest ``segment`` and ``membership_0``, ``membership_1``, ..., which sum to 1.
 
-        ``uncertainty`` is the share of a row that belongs to other segments than the likeliest.
+        ``uncertainty`` is the share of a row that belongs to other segments than the likeliest, and a low
+        ``log_density`` marks a row that fits none of them.
         """
 
         def describe(vectors: np.ndarray) -> list[np.ndarray]:
-            shares, _ = self._memberships(vectors)
-            return [shares.argmax(axis=0), *shares, 1 - shares.max(axis=0)]
+            shares, log_density = self._memberships(vectors)
+            return [shares.argmax(axis=0), *shares, 1 - shares.max(axis=0), log_density]
 
         memberships = ", ".join(f"membership_{segment} double" for segment in range(len(self.weights)))
-        return with_computed(frame, vector, describe, f"segment int, {memberships}, uncertainty double")
+        schema = f"segment int, {memberships}, uncertainty double, log_density double"
+        return with_computed(frame, vector, describe, schema)

@@ -110,7 +110,7 @@ class Points:
 
         partial = self.frame.mapInArrow(fold_partition, "state binary")
         if not packed or self.cached_partitions > FAN_IN:
-            mergers = partial.withColumn("merger", F.pmod(F.hash("state"), F.lit(FAN_IN)))
+            mergers = partial.withColumn("merger", F.spark_partition_id() % FAN_IN)
             partial = mergers.repartition("merger").mapInArrow(merge_partition, "state binary")
         return _merge_all((pickle.loads(row.state) for row in partial.collect()), merge)
 

@@ -95,11 +95,11 @@ class Preparation:
         usable = frame.where(self.rule.accepts())
         return usable.selectExpr(*map(quoted, carry), *floats, *map(quoted, self.rule.categorical))
 
-    def with_points(self, frame: DataFrame) -> DataFrame:
+    def with_points(self, frame: DataFrame, keep_unusable: bool = False) -> DataFrame:
         """The usable rows with ``scaled_features`` appended in the compact form that clustering reads.
 
         It has the fields of a sparse Spark ML vector and one entry per column rather than per flag, so
-        its cost doesn't grow with the vocabularies.
+        its cost doesn't grow with the vocabularies. ``keep_unusable`` keeps the other rows, with a null.
         """
         require_columns(frame, self.rule.columns)
         factors = [f"{factor!r}D" for factor in self.scaler.factors]
@@ -116,8 +116,11 @@ class Preparation:
             f"named_struct('type', 0Y, 'size', {offset}, "
             f"'indices', array({', '.join(indices)}), 'values', array({', '.join(values)}))"
         )
-        usable = frame.where(self.rule.accepts())
-        return usable.withColumns(numbers).withColumn(SCALED_FEATURES, point).drop(*numbers)
+        if keep_unusable:
+            point = F.when(self.rule.accepts(), point)
+        else:
+            frame = frame.where(self.rule.accepts())
+        return frame.withColumns(numbers).withColumn(SCALED_FEATURES, point).drop(*numbers)
 
     def feature_rows(self, prepared: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         """A result of ``transform`` as rows of ``feature``, ``value`` and ``scaled``, without unset flags."""

@@ -75,22 +75,26 @@ class PrincipalAxes:
         """Append ``pc1``, ``pc2``, ...: the dot products of each vector, not centred, with the axes."""
         axes = self.axes
         schema = ", ".join(f"pc{number} double" for number in range(1, len(axes) + 1))
-        return with_computed(frame, vector, lambda vectors: list(axes @ vectors.T), schema)
+        return with_computed(frame, vector, lambda vectors: [_along(vectors, axis) for axis in axes], schema)
 
     def with_residuals(self, frame: DataFrame, vector: str) -> DataFrame:
         """Append ``residual``: the squared length of what the mean and the axes leave unexplained."""
         mean, axes = self.mean, self.axes
 
         def residuals(vectors: np.ndarray) -> list[np.ndarray]:
-            # Row-wise sums instead of a matrix product, so that equal vectors tie exactly.
             left = vectors - mean
             for axis in axes:
-                left -= (left * axis).sum(axis=1, keepdims=True) * axis
+                left -= np.outer(_along(left, axis), axis)
             return [squared_norms(left)]
 
         return with_computed(frame, vector, residuals, "residual double")
 
 
+def _along(vectors: np.ndarray, axis: np.ndarray) -> np.ndarray:
+    """Dot products as row-wise sums. A matrix product could give equal vectors results that differ slightly."""
+    return (vectors * axis).sum(axis=1)
+
+
 def without_outliers(projected: DataFrame, cut: float = OUTLIER_CUT) -> DataFrame:
     """The rows whose first component is strictly below the cut."""
     return projected.where(F.col("pc1") < cut)

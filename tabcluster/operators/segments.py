@@ -28,18 +28,22 @@ def cluster_profiles(labelled: DataFrame, vector: str) -> DataFrame:
         "scatter": F.expr("if(minimum = maximum, 0D, scatter)"),
     })
 
-    def overall(aggregate: str) -> str:
-        return f"{aggregate} OVER (PARTITION BY position)"
-
-    offset = clusters.withColumn("offset", F.expr(f"mean - {overall('sum(mean * members)')} / {overall('sum(members)')}"))
-    variance = f"try_divide({overall('sum(scatter + members * offset * offset)')}, {overall('sum(members)')} - 1)"
-    return offset.selectExpr(
+    # The overall figures follow from those of the clusters, of which each position has only a few.
+    position = Window.partitionBy("position")
+    overall = clusters.withColumns({
+        "all_members": F.sum("members").over(position),
+        "all_total": F.expr("sum(mean * members)").over(position),
+        "is_constant": F.min("minimum").over(position) == F.max("maximum").over(position),
+    })
+    overall = overall.withColumn("offset", F.expr("mean - all_total / all_members"))
+    overall = overall.withColumn("all_scatter", F.expr("sum(scatter + members * offset * offset)").over(position))
+    return overall.selectExpr(
         *keys,
         "members",
         "mean",
         "median",
         "sqrt(try_divide(scatter, members - 1)) AS deviation",
-        f"if({overall('min(minimum)')} = {overall('max(maximum)')}, 0D, offset / sqrt({variance})) AS contrast",
+        "if(is_constant, 0D, offset / sqrt(all_scatter / (all_members - 1))) AS contrast",
     )
 
 

@@ -62,7 +62,7 @@ def experiment_replace_and_read(spark: SparkSession, data_dir: str) -> DataFrame
     runs = [("test", "k2"), ("baseline", "k3"), ("test", "k4")]
     for name, set_name in runs:
         warehouse.replace(EXPERIMENTS, name, sets[set_name].assign(panels, "readings").select("panel_id", "centre_id"))
-    stored = (warehouse.read(EXPERIMENTS, name).select(F.lit(name).alias("experiment_name"), "*") for name in dict(runs))
+    stored = (warehouse.read(EXPERIMENTS, name).selectExpr(f"'{name}' AS experiment_name", "*") for name in dict(runs))
     return reduce(DataFrame.unionByName, stored)
 
 

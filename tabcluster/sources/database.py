@@ -89,11 +89,16 @@ class Database:
         keyed = spread.withColumn(_ROW_KEY, F.xxhash64(F.monotonically_increasing_id()))
         key = self._dialect.quoteIdentifier(_ROW_KEY)
         for _ in range(_LOAD_ATTEMPTS):
-            draft = self._address(namespace, f"draft_{uuid.uuid4().hex[:16]}")
-            keyed.write.format("jdbc").options(**self._options, dbtable=draft).save()
-            if self._scan(query=f"SELECT {key} FROM {draft} GROUP BY {key} HAVING COUNT(*) > 1").isEmpty():
+            name, is_sound = f"draft_{uuid.uuid4().hex[:16]}", False
+            draft = self._address(namespace, name)
+            try:
+                keyed.write.format("jdbc").options(**self._options, dbtable=draft).save()
+                is_sound = self._scan(query=f"SELECT {key} FROM {draft} GROUP BY {key} HAVING COUNT(*) > 1").isEmpty()
+            finally:
+                if not is_sound and self.exists(namespace, name):
+                    self._execute(f"DROP TABLE {draft}")
+            if is_sound:
                 return draft
-            self._execute(f"DROP TABLE {draft}")
         raise RuntimeError(f"retried tasks wrote rows twice in each of {_LOAD_ATTEMPTS} loads")
 
     def _scan(self, **options: object) -> DataFrame:

@@ -17,6 +17,10 @@ from tabcluster.functions.columns import quoted
 from tabcluster.sources.files import Journal, Location
 from tabcluster.sources.store import identifier, table_name
 
+# Upserted changes are merged into their table once they have grown it by this factor, or are this many.
+MAX_GROWTH = 2
+MAX_UNMERGED_BATCHES = 200
+
 _CHANGE_NO = "change_no"
 
 
@@ -30,6 +34,12 @@ class _Version:
     attached: bool = False
     newest: str | None = None
     merged_bytes: int = 0
+    unmerged: int = 0
+
+    @property
+    def definition(self) -> tuple:
+        """Everything that the catalog knows of the table, apart from its location."""
+        return StructType.fromJson(self.schema).simpleString(), self.attached, self.newest
 
 
 class Warehouse:
@@ -89,24 +99,24 @@ class Warehouse:
         """Insert or update rows by key. The greatest ``precedence`` (SQL) wins, then the latest call.
 
         Rewriting a large table for each small batch would not keep up. Changes are stored beside the
-        table and win on reading; they are merged into it once they have doubled its size.
+        table and win on reading; they are merged into it when enough of them have gathered.
         """
         order = ", ".join(f"{term} DESC" for term in (*precedence, _CHANGE_NO))
         newest = f"row_number() OVER (PARTITION BY {', '.join(map(quoted, keys))} ORDER BY {order})"
         changes = frame.withColumn(_CHANGE_NO, F.lit(self._journal(namespace, name).length()))
         version = self._current(namespace, name)
-        if version is None:
-            folder = self._write_version(namespace, name, changes)
-            version = _Version(str(folder), changes.schema.jsonValue(), newest=newest, merged_bytes=folder.size())
-        elif version.newest != newest:
-            raise ValueError(f"{table_name(namespace, name)} exists, but not with these keys and precedence")
-        else:
+        if version:
+            if version.newest != newest:
+                raise ValueError(f"{table_name(namespace, name)} exists, but not with these keys and precedence")
             folder = Location(self.spark, version.location)
             self._add_files(folder, changes, f"changes-{uuid.uuid4().hex}")
-            if folder.size() > 2 * version.merged_bytes:
-                folder = self._write_version(namespace, name, _newest_only(self._files(version), newest))
-                version = replace(version, location=str(folder), merged_bytes=folder.size())
-        self._commit(namespace, name, version)
+            if version.unmerged < MAX_UNMERGED_BATCHES and folder.size() <= MAX_GROWTH * version.merged_bytes:
+                self._commit(namespace, name, replace(version, unmerged=version.unmerged + 1))
+                return
+            changes = _newest_only(self._files(version), newest)
+        folder = self._write_version(namespace, name, changes)
+        merged = _Version(str(folder), changes.schema.jsonValue(), newest=newest, merged_bytes=folder.size())
+        self._commit(namespace, name, merged)
 
     def _home(self, namespace: str, name: str) -> Location:
         return self.root / f"{identifier(namespace)}/{identifier(name)}"
@@ -139,19 +149,26 @@ class Warehouse:
         draft.move_to(folder / label)
 
     def _commit(self, namespace: str, name: str, version: _Version) -> None:
-        self._journal(namespace, name).append(asdict(version))
-        self._register(identifier(namespace), identifier(name), version)
-
-    def _register(self, namespace: str, name: str, version: _Version) -> None:
-        """Show the version to SQL users: as a table, or for keyed rows as a view over their changes."""
+        """Make the version current, then show it to SQL users, by one catalog call if only its files are new."""
+        namespace, name, catalog = identifier(namespace), identifier(name), self.spark.catalog
         public = f"`{namespace}`.`{name}`"
         stored = f"`{namespace}`.`{name}__changes`" if version.newest else public
-        home = str(self.root / namespace).replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{namespace}` LOCATION '{home}'")
-        for table in dict.fromkeys([public, stored]):
-            if self.spark.catalog.tableExists(table):
-                is_view = self.spark.catalog.getTable(table).tableType == "VIEW"
-                self.spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} {table}")
+        listed = {table: catalog.getTable(table).tableType for table in {public, stored} if catalog.tableExists(table)}
+        if "MANAGED" in listed.values():
+            raise FileExistsError(f"{public} is a managed table, whose files would be lost; drop it to free the name")
+
+        previous = self._current(namespace, name)
+        self._journal(namespace, name).append(asdict(version))
+        if previous and previous.definition == version.definition and listed.keys() == {public, stored}:
+            self.spark.sql(f"ALTER TABLE {stored} SET LOCATION {_sql_text(version.location)}")
+            return
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{namespace}` LOCATION {_sql_text(self.root / namespace)}")
+        for table, kind in listed.items():
+            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {table}")
+        self._define(public, stored, version)
+
+    def _define(self, public: str, stored: str, version: _Version) -> None:
+        """Register the files as a table. Keyed rows are shown by a view over the table of their changes."""
         self.spark.catalog.createTable(
             stored,
             path=version.location,
@@ -166,5 +183,9 @@ class Warehouse:
             )
 
 
+def _sql_text(path: str | Location) -> str:
+    return "'" + str(path).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _newest_only(changes: DataFrame, newest: str) -> DataFrame:
     return changes.withColumn("change_rank", F.expr(newest)).where("change_rank = 1").drop("change_rank")

@@ -1,5 +1,9 @@
 """Watched folders as streams. Files must appear whole, for example by a rename; subfolders are included."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -22,3 +26,17 @@ def watch_exports(
 ) -> DataFrame:
     """The rows of tab-separated files, parsed as in a batch load, each with its ``file_name``."""
     return _reader(spark, schema, files_per_batch).options(**TSV_OPTIONS).csv(folder).select(source_file_name(), "*")
+
+
+def without_copies(stream: DataFrame, row_id: str) -> DataFrame:
+    """Pass each value of the non-null ``row_id`` once, however far apart its copies arrive.
+
+    Spark shuffles all copies of a row to one task before it drops any, so each task first drops its own.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[row_id].to_numpy(zero_copy_only=False), return_index=True)
+            yield batch if len(firsts) == len(batch) else batch.take(firsts)
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([row_id])

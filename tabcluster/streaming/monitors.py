@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tabcluster.food import CATEGORY_COLUMNS, DATA_COLUMNS
-from tabcluster.functions.columns import cells
-from tabcluster.functions.values import is_missing
+from tabcluster.functions.columns import cells, quoted, text_array
+from tabcluster.functions.values import as_texts, is_missing
 from tabcluster.operators.encoding import category_counts
 from tabcluster.operators.joins import is_small
 from tabcluster.operators.scaling import vector_statistics
@@ -21,6 +21,7 @@ from tabcluster.roles import MAX_MISSING_SHARE
 from tabcluster.sources.scratch import snapshot
 from tabcluster.sources.store import REPORTS
 from tabcluster.sources.warehouse import Warehouse
+from tabcluster.streaming.feeds import without_copies
 from tabcluster.streaming.sinks import upsert_to
 
 COMMON_CATEGORIES = 10_000
@@ -35,10 +36,10 @@ def track_missing_values(
 ) -> DataStreamWriter:
     """Per day of receipt and column: the updates, those that miss it, and whether it would be dropped."""
     keys = ["received_day", "column_name"]
-    dated = updates.dropDuplicates(["update_id"]).withColumn("received_day", F.to_date("received_at"))
-    counts = cells(dated, columns, ["received_day"]).groupBy(*keys).agg(
-        F.count("*").alias("updates"), F.expr(f"count_if({is_missing('value')}) AS missing_count")
-    )
+    gaps = f"transform({as_texts([quoted(column) for column in columns])}, text -> {is_missing('text')}) AS gaps"
+    marked = without_copies(updates.selectExpr("update_id", "date(received_at) AS received_day", gaps), "update_id")
+    listed = marked.selectExpr("received_day", f"inline(arrays_zip({text_array(columns)}, gaps)) AS (column_name, gap)")
+    counts = listed.groupBy(*keys).agg(F.count("*").alias("updates"), F.count_if("gap").alias("missing_count"))
     report = counts.withColumn("is_sparse", F.col("missing_count") / F.col("updates") > threshold)
     return upsert_to(report, warehouse, REPORTS, name, keys)
 
@@ -63,7 +64,8 @@ def track_unseen_categories(
     if common is not known:
         unseen = unseen.join(known.frame.hint("merge"), keys, "anti")
 
-    report = unseen.dropDuplicates(["update_id", "column_name"]).groupBy(*keys).agg(
+    sightings = unseen.withColumn("sighting", F.concat_ws(":", "update_id", "column_name"))
+    report = without_copies(sightings, "sighting").groupBy(*keys).agg(
         F.count("*").alias("updates"),
         F.min("update_id").alias("first_update_id"),
         F.to_date(F.min("received_at")).alias("first_day"),

@@ -9,6 +9,7 @@ from tabcluster.operators.versions import Versioning, latest_updates
 from tabcluster.plans.scoring import SegmentModel
 from tabcluster.sources.store import DATASETS, EXPERIMENTS, QUARANTINE, identifier
 from tabcluster.sources.warehouse import Warehouse
+from tabcluster.streaming.feeds import without_copies
 from tabcluster.streaming.sinks import append_to, batch_label
 
 
@@ -56,4 +57,4 @@ def score_products(
         finally:
             batch.unpersist()
 
-    return updates.dropDuplicates([update_id]).writeStream.foreachBatch(store)
+    return without_copies(updates, update_id).writeStream.foreachBatch(store)

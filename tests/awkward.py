@@ -9,8 +9,10 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
-from tabcluster.food import CORE_NUTRIENTS, PANEL_WIDTH, PRODUCT_COLUMNS
+from tabcluster.food import CORE_NUTRIENTS, PANEL_WIDTH, PRODUCT_COLUMNS, TABLE_SCHEMAS
 
 HEADER = "\t".join(PRODUCT_COLUMNS)
 
@@ -122,33 +124,25 @@ def write_tables(folder: Path, empty: bool = False) -> str:
     """Write all tables; with ``empty``, only the centres have rows."""
     pick = random.Random(0)
     anchors = [[pick.random() for _ in range(PANEL_WIDTH)] for _ in range(4)]
-    text, whole, time = pa.string(), pa.int64(), pa.timestamp("us")
-    product = dict.fromkeys(PRODUCT_COLUMNS, text)
     bodies = [*_BODIES * 4, *(" ".join(f"w{int(pick.paretovariate(0.4))}" for _ in range(300)) for _ in range(30))]
     tables = {
-        "food_products": (product_rows(240, seed=1), product),
-        "product_updates": (_updates(), {"update_id": whole, "received_at": time, **product}),
-        "export_lines": (_export_lines(), {"file_name": text, "line_no": whole, "line_text": text}),
-        "nutrient_panels": (
-            _panels(pick, anchors),
-            {"panel_id": whole, "code": text, "food_group": text, "measured_at": time, "received_at": time}
-            | {"readings": pa.list_(pa.float32())},
-        ),
-        "label_texts": (
-            [
-                {"text_id": index, "panel_id": pick.choice([None, 7, 0, 0, 0, index * 10**10, index * 10**10]), "body": body}
-                for index, body in enumerate(bodies)
-            ],
-            {"text_id": whole, "panel_id": whole, "body": text},
-        ),
-        "documents": ([{"doc_id": index, "text": body} for index, body in enumerate(bodies)], {"doc_id": whole, "text": text}),
-        "start_centres": (_centres(pick, anchors), {"centre_id": whole, "set_name": text, "centre": pa.list_(pa.float64())}),
-        "experiment_requests": (
-            [dict(zip(["request_id", "experiment_name", "k", "random_state"], [index, *typed])) for index, typed in enumerate(_REQUESTS)],
-            {"request_id": whole, "experiment_name": text, "k": text, "random_state": text},
-        ),
+        "food_products": product_rows(240, seed=1),
+        "product_updates": _updates(),
+        "export_lines": _export_lines(),
+        "nutrient_panels": _panels(pick, anchors),
+        "label_texts": [
+            {"text_id": index, "panel_id": pick.choice([None, 7, 0, 0, 0, *[index * 10**10] * 2]), "body": body}
+            for index, body in enumerate(bodies)
+        ],
+        "documents": [{"doc_id": index, "text": body} for index, body in enumerate(bodies)],
+        "start_centres": _centres(pick, anchors),
+        "experiment_requests": [
+            {"request_id": index, "experiment_name": name, "k": k, "random_state": seed}
+            for index, (name, k, seed) in enumerate(_REQUESTS)
+        ],
     }
-    for name, (rows, fields) in tables.items():
+    for name, rows in tables.items():
         kept = [] if empty and name != "start_centres" else pick.sample(rows, len(rows))
-        pq.write_table(pa.Table.from_pylist(kept, pa.schema(fields)), folder / f"{name}.parquet", row_group_size=50)
+        table = pa.Table.from_pylist(kept, to_arrow_schema(DataType.fromDDL(TABLE_SCHEMAS[name])))
+        pq.write_table(table, folder / f"{name}.parquet", row_group_size=50)
     return str(folder)

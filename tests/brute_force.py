@@ -85,7 +85,8 @@ def panels(folder: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def centre_set(folder: str, name: str) -> tuple[np.ndarray, np.ndarray]:
-    rows = sorted((row["centre_id"], row["centre"]) for row in table(folder, "start_centres") if row["set_name"] == name)
+    members = (row for row in table(folder, "start_centres") if row["set_name"] == name)
+    rows = sorted((row["centre_id"], row["centre"]) for row in members)
     return tuple(map(np.array, zip(*rows)))
 
 

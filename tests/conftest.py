@@ -1,5 +1,7 @@
 """One Spark session for all tests, and the data folders that the queries are checked on."""
 
+import os
+
 import pytest
 from pyspark.sql import SparkSession
 
@@ -9,10 +11,6 @@ from tests import awkward
 from tests.support import data_dir
 
 
-def pytest_addoption(parser):
-    parser.addoption("--scale", default="sf0.001", help="the folder under TEST_DATA_DIR to check queries on")
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     home = tmp_path_factory.mktemp("spark")
@@ -28,18 +26,18 @@ def spark(tmp_path_factory) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory) -> str:
+def awkward_dir(spark, tmp_path_factory) -> str:
     return awkward.write_tables(tmp_path_factory.mktemp("awkward"))
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory) -> str:
+def empty_dir(spark, tmp_path_factory) -> str:
     return awkward.write_tables(tmp_path_factory.mktemp("empty"), empty=True)
 
 
 @pytest.fixture(scope="session")
-def sample_dir(request) -> str:
-    return data_dir(request.config.getoption("--scale"))
+def sample_dir() -> str:
+    return data_dir(os.environ.get("TEST_SCALE", "sf0.001"))
 
 
 @pytest.fixture(scope="session", params=["sample", "awkward"])

@@ -37,8 +37,7 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
     def order(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]
-        floats = [(value != value, float(f"{value:.7e}") if value == value else 0) for value in row if isinstance(value, float)]
-        return exact, floats
+        return exact, [f"{value + 0.0:.7e}" for value in row if isinstance(value, float)]
 
     return sorted(zip(*(values.to_pylist() for values in table.columns)), key=order)
 

@@ -59,7 +59,8 @@ def test_results_agree_with_mllib(spark, tmp_path):
     assert score.silhouette == pytest.approx(ClusteringEvaluator().evaluate(labelled))
     assert KMeans(4, vector="features").fit(frame).summary.costs.sum() <= 1.001 * score.cost
 
-    theirs, ours = PCA(k=2, inputCol="features").fit(frame), projection.PrincipalAxes.fit(Points.of(frame, "features"), 2)
+    theirs = PCA(k=2, inputCol="features").fit(frame)
+    ours = projection.PrincipalAxes.fit(Points.of(frame, "features"), 2)
     assert_allclose(np.abs(ours.axes), np.abs(theirs.pc.toArray().T))
     assert_allclose(ours.explained_shares, theirs.explainedVariance)
 
@@ -72,7 +73,8 @@ def test_a_fit_ignores_the_layout_and_how_partial_results_are_merged(spark, monk
 
 
 def test_sparse_and_dense_vectors_may_mix(spark):
-    frame = spark.createDataFrame([(Vectors.sparse(2, {1: 4.0}),), (Vectors.dense(3, 2),), (Vectors.sparse(2, {}),)], ["v"])
+    vectors = [Vectors.sparse(2, {1: 4.0}), Vectors.dense(3, 2), Vectors.sparse(2, {})]
+    frame = spark.createDataFrame([(vector,) for vector in vectors], ["v"])
     assert_allclose(projection.Covariance.of(Points.of(frame.coalesce(1), "v")).mean, [1, 2])
 
 

@@ -53,8 +53,8 @@ def test_floating_nan_is_incomplete_but_nan_text_is_not(spark):
 
 def test_prepared_table_is_wide_floats_with_both_vectors(raw):
     prepared = Preparation.fit(raw, FOOD_ROLES).transform(raw, ["code"])
-    flags = "1_Cereals 1_Dairy 2_Bars 2_Cheese".split()
-    names = ["energy", "fat", "constant", *(f"pnns_groups_{flag}" for flag in flags), "ecoscore_grade_a", "ecoscore_grade_b"]
+    groups = ["pnns_groups_1_Cereals", "pnns_groups_1_Dairy", "pnns_groups_2_Bars", "pnns_groups_2_Cheese"]
+    names = ["energy", "fat", "constant", *groups, "ecoscore_grade_a", "ecoscore_grade_b"]
     vectors = [("features", "vector"), ("scaled_features", "vector")]
     assert prepared.dtypes == [("code", "string"), *((name, "float") for name in names), *vectors]
 
@@ -75,7 +75,8 @@ def test_scaler_agrees_with_mllib(raw, with_mean):
 
 def test_assembling_fails_on_or_skips_invalid_values(spark):
     frame = small_frame(spark, [("1",), ("inf",), ("NaN",), ("x",), (None,)], "`a.b``c` string")
-    assert [list(row.features) for row in scaling.assemble_features(frame, frame.columns, on_invalid="skip").collect()] == [[1]]
+    kept = scaling.assemble_features(frame, frame.columns, on_invalid="skip")
+    assert [list(row.features) for row in kept.collect()] == [[1]]
     with pytest.raises(Exception, match="not a finite number"):
         scaling.assemble_features(frame, frame.columns).collect()
 
@@ -134,7 +135,8 @@ def test_saved_preparation_is_equal_and_not_overwritten(spark, raw, tmp_path):
 def test_gaps_fall_back_on_the_overall_median_and_then_on_null(spark):
     rows = [("a", "1", None), ("a", "2", None), ("a", "x", None), (None, "10", None), (None, None, None), ("b", "", "")]
     filled = fill_with_group_medians(small_frame(spark, rows, "kind string, x string, y string"), ["x", "y"], "kind")
-    assert [row[1:] for row in filled.collect()] == [(x, None, gaps) for x, gaps in zip([1, 2, 1.5, 10, 10, 2], [1, 1, 2, 1, 2, 2])]
+    expected = {"x": [1, 2, 1.5, 10, 10, 2], "y": [None] * 6, "gaps": [1, 1, 2, 1, 2, 2]}
+    assert filled.drop("kind").toArrow().to_pydict() == expected
 
 
 def test_feature_sample_is_double_columns_in_the_requested_slices(raw):

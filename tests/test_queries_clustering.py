@@ -139,7 +139,9 @@ def test_product_segments_are_the_nearest_centres(spark, folder):
     prepared = brute_force.prepared_products(folder)
     labels = brute_force.sq_distances(prepared.scaled, product_centres(spark, folder, 4)).argmin(axis=1)
     assert set(labels) == {0, 1, 2, 3} and brute_force.settled_share(prepared.scaled, labels) >= 0.95
-    expected = [(row["code"], row["product_name"], row["pnns_groups_1"], label) for row, label in zip(prepared.rows, labels)]
+    expected = [
+        (row["code"], row["product_name"], row["pnns_groups_1"], label) for row, label in zip(prepared.rows, labels)
+    ]
     assert Counter(clustering.product_segments(spark, folder).collect()) == Counter(expected)
 
 

@@ -17,7 +17,12 @@ def scanned_columns(plan: str) -> set[str]:
 
 @pytest.mark.parametrize(
     "query",
-    [profiling.column_kind_profile, preparation.load_prepared_dataset, preparation.one_hot_encode, text.approx_frequent_words],
+    [
+        profiling.column_kind_profile,
+        preparation.load_prepared_dataset,
+        preparation.one_hot_encode,
+        text.approx_frequent_words,
+    ],
 )
 def test_text_is_handled_without_python(spark, sample_dir, query):
     assert not re.search("Python|Arrow|Pandas", plan_of(query(spark, sample_dir)))

@@ -125,7 +125,15 @@ def test_warehouse_tables_show_in_the_catalog_and_outlive_it(spark, warehouse):
     assert spark.table("fresh.numbers").count() == 3
     spark.sql("DROP TABLE fresh.numbers")
     reopened = Warehouse(spark, str(warehouse.root))
-    assert reopened.read("fresh", "numbers").count() == 3 and reopened.properties("fresh", "numbers") == {"note": "second"}
+    assert reopened.read("fresh", "numbers").count() == 3
+    assert reopened.properties("fresh", "numbers") == {"note": "second"}
+
+
+def test_a_managed_table_of_the_same_name_is_not_dropped(spark, warehouse):
+    spark.range(4).write.saveAsTable("default.managed")
+    with pytest.raises(FileExistsError, match="managed table"):
+        warehouse.replace("default", "managed", spark.range(1))
+    assert spark.table("default.managed").count() == 4 and not warehouse.exists("default", "managed")
 
 
 def test_appends_add_each_batch_once_and_leave_attached_files_alone(spark, warehouse, tmp_path):
@@ -134,7 +142,8 @@ def test_appends_add_each_batch_once_and_leave_attached_files_alone(spark, wareh
     for batch in ("first", "first", "second"):
         warehouse.append("data", "growing", spark.range(1).selectExpr("id", f"'{batch}' AS batch"), batch)
         assert Counter(spark.table("data.growing").collect()) == Counter(warehouse.read("data", "growing").collect())
-    assert Counter(row.batch for row in warehouse.read("data", "growing").collect()) == {None: 1, "first": 1, "second": 1}
+    batches = Counter(row.batch for row in warehouse.read("data", "growing").collect())
+    assert batches == {None: 1, "first": 1, "second": 1}
 
     spark.range(1).write.parquet(str(tmp_path / "theirs"))
     before = sorted(Path(tmp_path / "theirs").iterdir())
