@@ -8,12 +8,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tabcluster.operators import profiling
+from tabcluster.operators.audit import number_lines
 from tabcluster.operators.encoding import count_by_key
 from tabcluster.operators.kmeans import DEFAULT_K, DEFAULT_SEED
 from tabcluster.plans import experiment, ingest, requests, scoring, study, words
 from tabcluster.session import build_session
 from tabcluster.sources.database import Database
-from tabcluster.sources.delimited import read_numbered_lines
+from tabcluster.sources.delimited import read_located_lines
 from tabcluster.sources.store import DATASETS, EXPERIMENTS, TableStore
 from tabcluster.sources.warehouse import Warehouse
 from tabcluster.streaming.feeds import watch_exports
@@ -48,7 +49,7 @@ def _ingest_new(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Check export files and quarantine the lines that a load would damage."""
-    return ingest.audit_exports(_store(spark, args), read_numbered_lines(spark, args.path))
+    return ingest.audit_exports(_store(spark, args), number_lines(read_located_lines(spark, args.path)))
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

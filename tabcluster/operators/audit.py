@@ -2,9 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabcluster.operators.joins import join_lookup
+from tabcluster.sources.scratch import checkpoint
+
 # Each verdict on a line after the header, with the name of its count in the summary.
 VERDICT_COUNTS = {
     "blank": "blank_lines",
@@ -18,6 +21,19 @@ VERDICT_COUNTS = {
 _QUOTED_START_OF_FIELD = '"(?<![^\t]")[^"]*+"'
 
 
+def number_lines(located: DataFrame) -> DataFrame:
+    """Turn the rows of ``read_located_lines`` into ``file_name``, ``line_no`` from 1 and ``line_text``.
+
+    No file passes through one task: a checkpoint makes each split's serial numbers final, and the line
+    counts of the splits before it are added.
+    """
+    split, lines = ["file_path", "split_start"], checkpoint(located)
+    splits = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
+    last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start"))
+    offsets = splits.select(*split, (last_line_no - F.col("last_serial")).alias("line_offset"))
+    return join_lookup(lines, offsets, split).selectExpr("file_name", "serial + line_offset AS line_no", "line_text")
+
+
 def judge_lines(lines: DataFrame, header: Sequence[str]) -> DataFrame:
     """Add a ``verdict`` to rows of ``file_name``, ``line_no`` and ``line_text``, given the expected header."""
     text, bare = F.col("line_text"), F.col("bare")

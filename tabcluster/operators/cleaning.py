@@ -98,16 +98,18 @@ class RowRule:
 
         A null makes a row ``incomplete``; failing that, text that is no number makes it ``invalid``.
         """
-        tests = [(f"{quoted(name)} IS NULL", name) for name in self.columns]
-        tests += [(f"NOT {is_number(quoted(name))}", name) for name in self.numeric]
-        cases = " ".join(f"WHEN {test} THEN {self.columns.index(name)}" for test, name in tests)
-        faulty = frame.where(~self.accepts()).withColumn("fault", F.expr(f"CASE WHEN false THEN 0 {cases} END"))
-        raw_value = F.get(F.expr(as_texts([quoted(name) for name in self.columns])), "fault")
-        return faulty.withColumns({
-            "reason": F.when(raw_value.isNull(), "incomplete").otherwise("invalid"),
-            "column_name": F.get(F.expr(text_array(self.columns)), "fault"),
-            "raw_value": raw_value,
-        }).drop("fault")
+        texts = as_texts([quoted(name) for name in self.columns])
+        is_numeric = f"array({', '.join(str(name in self.numeric) for name in self.columns)})"
+        nulls = f"transform({texts}, text -> text IS NULL)"
+        invalid = f"zip_with({texts}, {is_numeric}, (text, is_numeric) -> is_numeric AND NOT {is_number('text')})"
+        first_fault = f"int(array_position(if({is_complete(self.columns)}, {invalid}, {nulls}), true)) - 1"
+        faulty = frame.where(~self.accepts()).withColumn("fault", F.expr(first_fault))
+        return faulty.selectExpr(
+            "* EXCEPT (fault)",
+            f"if({texts}[fault] IS NULL, 'incomplete', 'invalid') AS reason",
+            f"{text_array(self.columns)}[fault] AS column_name",
+            f"{texts}[fault] AS raw_value",
+        )
 
     def require_valid(self, frame: DataFrame) -> None:
         """Raise ``ValueError`` if a complete row holds anything but a number in a numeric column."""

@@ -23,22 +23,27 @@ from tabcluster.sources.scratch import Snapshot, checkpoint, snapshot
 # A task connects this many edges at a time.
 CHUNK_EDGES = 1_000_000
 
+# Contraction stops at this many edges, which one task finishes in a few milliseconds.
+FINAL_EDGES = 20_000
+
 
 def component_leaders(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Snapshot:
     """Map each ``node`` of the undirected edges ``src``, ``dst`` (bigint) to one ``leader`` per component."""
     contractions: list[Snapshot] = []
     remaining = snapshot(edges.select("src", "dst"))
     for attempt in count():
-        if remaining.rows <= chunk_edges:
+        if remaining.rows <= min(chunk_edges, FINAL_EDGES):
             leaders = snapshot(_connect(remaining.frame.repartition(1), attempt, chunk_edges).drop("order"))
             break
-        stars = checkpoint(_connect(remaining.frame, attempt, chunk_edges))
+        # Contracted edges are few and scattered; the more of them a task holds, the more it can connect.
+        gathered = remaining.frame.coalesce(ceil(remaining.rows / chunk_edges)) if attempt else remaining.frame
+        stars = checkpoint(_connect(gathered, attempt, chunk_edges))
         merged = snapshot(stars.groupBy("node").agg(F.min_by("leader", "order").alias("merged")))
         contractions.append(merged)
         ends = join_lookup(stars, merged, ["node"]).selectExpr("merged AS src", "leader AS node").distinct()
         links = join_lookup(ends, merged, ["node"]).where("src != merged")
         contracted = links.selectExpr("least(src, merged) AS src", "greatest(src, merged) AS dst")
-        remaining = snapshot(contracted.repartition(ceil(remaining.rows / chunk_edges), "src", "dst").distinct())
+        remaining = snapshot(contracted.distinct())
 
     for merged in reversed(contractions):
         known = leaders.narrowed(leaders.frame.withColumnRenamed("node", "merged"))

@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import BinaryType, DataType, StructType
 
 from tabcluster.functions.batches import rows_by_group, to_arrow, to_matrix
 from tabcluster.functions.columns import column
@@ -30,6 +30,8 @@ MAX_FOLD_KEYS = 200_000
 Summarise = Callable[[np.ndarray, Hashable], Mapping[Hashable, Any]]
 Merge = Callable[[Any, Any], Any]
 
+_STATE = StructType().add("state", BinaryType())
+
 
 def _transferable(frame: DataFrame, vector: str) -> Column:
     return F.unwrap_udt(column(vector)) if is_ml_vector(frame, vector) else column(vector)
@@ -97,7 +99,10 @@ class Points:
         return replace(self, router=router)
 
     def fold(self, summarise: Summarise, merge: Merge = np.add) -> dict[Hashable, Any]:
-        """Summarise each batch of each group under some keys, and merge all summaries per key, in one pass."""
+        """Summarise each batch of each group under some keys, and merge all summaries per key, in one pass.
+
+        Keys and summaries must be made of plain Python and NumPy values.
+        """
         packed, router = self.cached_partitions is not None, self.router
 
         def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,10 +113,10 @@ class Points:
             states = (pickle.loads(state.as_py()) for batch in batches for state in batch["state"])
             yield _encode(_merge_all(states, merge))
 
-        partial = self.frame.mapInArrow(fold_partition, "state binary")
+        partial = self.frame.mapInArrow(fold_partition, _STATE)
         if not packed or self.cached_partitions > FAN_IN:
             mergers = partial.withColumn("merger", F.spark_partition_id() % FAN_IN)
-            partial = mergers.repartition("merger").mapInArrow(merge_partition, "state binary")
+            partial = mergers.repartition("merger").mapInArrow(merge_partition, _STATE)
         return _merge_all((pickle.loads(row.state) for row in partial.collect()), merge)
 
 

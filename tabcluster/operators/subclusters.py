@@ -18,7 +18,8 @@ from tabcluster.operators.kmeans import DEFAULT_SEED, SEED_SAMPLE, Setting, fit_
 from tabcluster.operators.points import Points, with_computed
 from tabcluster.sources.scratch import snapshot
 
-# A group of up to this many rows is fitted by one task.
+# One task fits a group by itself only if the group is no more than a core's even share of the table and
+# has at most this many rows.
 TASK_ROWS = 100_000
 
 # Larger groups share their passes, and a budget of sampled vectors. The bar for being large rises with
@@ -39,7 +40,9 @@ def kmeans_per_group(
     frame = frame.withColumn(vector, as_array(frame, vector))
     counts = frame.groupBy(quoted(group)).agg(F.count("*").alias("group_rows"))
     sizes = snapshot(counts, total=F.sum("group_rows"), largest=F.max("group_rows"))
-    limit = max(task_rows, (sizes.figures["total"] or 0) // MAX_LARGE_GROUPS)
+    total = sizes.figures["total"] or 0
+    even_share = max(total // frame.sparkSession.sparkContext.defaultParallelism, SEED_SAMPLE)
+    limit = max(min(task_rows, even_share), total // MAX_LARGE_GROUPS)
     if (sizes.figures["largest"] or 0) <= limit:
         return _fit_in_tasks(frame, vector, group, setting)
 

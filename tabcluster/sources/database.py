@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Mapping
 from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,7 +105,7 @@ class Database:
     def _scan(self, **options: object) -> DataFrame:
         return self.spark.read.format("jdbc").options(**self._options | options).load()
 
-    def _connect(self):
+    def _connect(self) -> JavaObject:
         jvm = self.spark._jvm
         settings = jvm.PythonUtils.toScalaMap(self._options | {"dbtable": "none"})
         options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
@@ -128,7 +129,7 @@ class Database:
         return ".".join(self._dialect.quoteIdentifier(self._folded(name)) for name in names)
 
 
-def _lists(results, wanted: Mapping[str, str]) -> bool:
+def _lists(results: JavaObject, wanted: Mapping[str, str]) -> bool:
     """Whether a JDBC result set has a row with these values."""
     while results.next():
         if all(results.getString(name) == value for name, value in wanted.items()):

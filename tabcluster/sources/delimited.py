@@ -1,11 +1,8 @@
 """Tab-separated exports and plain text files."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabcluster.operators.joins import join_lookup
-from tabcluster.sources.scratch import checkpoint
-
 # A header line, then lenient rows: short ones are padded with nulls and extra fields are dropped.
 # Backslashes are ordinary characters; a quote inside a quoted field is written twice.
 TSV_OPTIONS = {"sep": "\t", "header": "true", "escape": '"', "mode": "PERMISSIVE"}
@@ -32,23 +29,12 @@ def source_file_name() -> Column:
     return F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name")
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as ``file_name``, ``line_no`` from 1 in each file, and ``line_text``.
-
-    A large file is still read in parallel: each split numbers its own lines, a checkpoint makes those
-    numbers final, and the line counts of the splits before it are added.
-    """
-    split = ["file_path", "split_start"]
-    scan = spark.read.text(_required(path)).select(
+def read_located_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read text files as ``line_text`` with its file, the split it was in and a ``serial`` that rises by 1 there."""
+    return spark.read.text(_required(path)).select(
         source_file_name(),
         "_metadata.file_path",
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line_text"),
     )
-    lines = checkpoint(scan)
-    splits = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-    last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start"))
-    offsets = splits.select(*split, (last_line_no - F.col("last_serial")).alias("line_offset"))
-    numbered = join_lookup(lines, offsets, split)
-    return numbered.selectExpr("file_name", "serial + line_offset AS line_no", "line_text")

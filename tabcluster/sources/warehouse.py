@@ -5,6 +5,7 @@ table it replaces. So each replacement goes to a new folder, and the table is po
 is complete. Earlier versions are left for running readers and for the site's own retention policy.
 """
 
+import threading
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -23,6 +24,9 @@ MAX_UNMERGED_BATCHES = 200
 
 _CHANGE_NO = "change_no"
 
+# Streams and jobs in one application share the catalog, and redefining a table there takes several calls.
+_CATALOG_LOCK = threading.Lock()
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -149,9 +153,12 @@ class Warehouse:
         draft.move_to(folder / label)
 
     def _commit(self, namespace: str, name: str, version: _Version) -> None:
+        with _CATALOG_LOCK:
+            self._switch_to(identifier(namespace), identifier(name), version)
+
+    def _switch_to(self, namespace: str, name: str, version: _Version) -> None:
         """Make the version current, then show it to SQL users, by one catalog call if only its files are new."""
-        namespace, name, catalog = identifier(namespace), identifier(name), self.spark.catalog
-        public = f"`{namespace}`.`{name}`"
+        catalog, public = self.spark.catalog, f"`{namespace}`.`{name}`"
         stored = f"`{namespace}`.`{name}__changes`" if version.newest else public
         listed = {table: catalog.getTable(table).tableType for table in {public, stored} if catalog.tableExists(table)}
         if "MANAGED" in listed.values():

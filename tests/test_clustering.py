@@ -72,6 +72,19 @@ def test_a_fit_ignores_the_layout_and_how_partial_results_are_merged(spark, monk
     assert_allclose(KMeans(4, vector="vector").fit(frame.repartition(7)).summary.centres, whole.centres)
 
 
+def test_passes_survive_the_loss_of_their_cache_and_then_free_it(spark):
+    def cached_parts():
+        return dict(spark.sparkContext._jsc.getPersistentRDDs())
+
+    others = cached_parts().keys()
+    with Points.of(vector_frame(spark, CORNERS), "vector").cached() as cached:
+        for _ in range(2):
+            assert list(cached.fold(lambda vectors, group: {group: vectors.sum(axis=0)})[None]) == [20, 4]
+            for part in cached_parts().keys() - others:
+                cached_parts()[part].unpersist(True)
+    assert cached_parts().keys() <= others
+
+
 def test_sparse_and_dense_vectors_may_mix(spark):
     vectors = [Vectors.sparse(2, {1: 4.0}), Vectors.dense(3, 2), Vectors.sparse(2, {})]
     frame = spark.createDataFrame([(vector,) for vector in vectors], ["v"])

@@ -7,11 +7,12 @@ import pytest
 
 from tabcluster import cli
 from tabcluster.food import PRODUCT_COLUMNS
+from tabcluster.operators.audit import number_lines
 from tabcluster.plans import experiment, ingest, words
 from tabcluster.plans.experiment import Experiment
 from tabcluster.plans.scoring import SegmentModel
 from tabcluster.queries.inputs import read_table, table_path
-from tabcluster.sources.delimited import read_numbered_lines
+from tabcluster.sources.delimited import read_located_lines
 from tabcluster.sources.warehouse import Warehouse
 from tests import awkward
 from tests.support import rows_of
@@ -104,7 +105,8 @@ def test_damaged_lines_are_quarantined_with_their_place(spark, warehouse, tmp_pa
     # Made-up damaged lines.
     lines = ["a\tb", '"x\ty"\tz', "", "a\tb", '1\t"open', "1", "1\t\t", 'q"\t""']
     (tmp_path / "in.tsv").write_text("\n".join(lines))
-    report = ingest.audit_exports(warehouse, read_numbered_lines(spark, str(tmp_path / "in.tsv")), header=("a", "b"))
+    numbered = number_lines(read_located_lines(spark, str(tmp_path / "in.tsv")))
+    report = ingest.audit_exports(warehouse, numbered, header=("a", "b"))
     assert report.collect() == [("in.tsv", 1, 1, 1, 1, 1, 2)]
     reasons = enumerate(["header_copy", "unclosed", "short", "long"], start=4)
     expected = [("in.tsv", number, reason, lines[number - 1]) for number, reason in reasons]

@@ -4,11 +4,13 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tabcluster.functions.columns import small_frame
+from tabcluster.operators.audit import number_lines
 from tabcluster.sources import scratch
 from tabcluster.sources.database import Database
-from tabcluster.sources.delimited import read_numbered_lines, read_tsv
+from tabcluster.sources.delimited import read_located_lines, read_tsv
 from tabcluster.sources.files import Journal
 from tabcluster.sources.warehouse import Warehouse
 
@@ -41,7 +43,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 500)
     expected = [(name, number, line) for name, lines in files.items() for number, line in enumerate(lines, start=1)]
-    assert sorted(read_numbered_lines(session, str(tmp_path)).collect()) == expected
+    assert sorted(number_lines(read_located_lines(session, str(tmp_path))).collect()) == expected
 
 
 def test_journal_shows_its_last_whole_record(spark, tmp_path):
@@ -119,6 +121,19 @@ def test_database_reads_are_spread_over_its_connections(spark, database):
     assert len(sizes) == 8 and sum(size for _, size in sizes) == 4000 and max(size for _, size in sizes) < 700
 
 
+def test_rows_written_twice_by_retried_tasks_never_reach_the_table(spark, database, monkeypatch):
+    save = DataFrameWriter.save
+
+    def save_twice(writer):
+        monkeypatch.undo()
+        save(writer)
+        save(writer.mode("append"))
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_twice)
+    database.replace("data", "retried", spark.range(50).selectExpr("id % 2 AS parity"))
+    assert database.read("data", "retried").count() == 50
+
+
 def test_warehouse_tables_show_in_the_catalog_and_outlive_it(spark, warehouse):
     warehouse.replace("fresh", "numbers", spark.range(2))
     warehouse.replace("fresh", "numbers", spark.range(3), {"note": "second"})

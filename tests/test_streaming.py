@@ -50,7 +50,8 @@ def replay(spark, awkward_dir, tmp_path, crash_after_writing):
     """Deliver a table to a job in two halves, with a crash after the first."""
 
     def run(table, job):
-        rows, inbox, checkpoint = pq.read_table(inputs.table_path(awkward_dir, table)), tmp_path / "in", tmp_path / "state"
+        rows = pq.read_table(inputs.table_path(awkward_dir, table))
+        inbox, checkpoint = tmp_path / "in", tmp_path / "state"
         inbox.mkdir()
 
         def writer():
@@ -92,7 +93,8 @@ def test_upserts_keep_the_latest_edit(warehouse, replay):
 
 
 def test_updates_are_labelled_or_quarantined_once(spark, awkward_dir, warehouse, replay, tmp_path):
-    model, path = SegmentModel.fit(inputs.products(spark, awkward_dir), food.FOOD_ROLES, Setting(4)), str(tmp_path / "model")
+    model = SegmentModel.fit(inputs.products(spark, awkward_dir), food.FOOD_ROLES, Setting(4))
+    path = str(tmp_path / "model")
     model.save(spark, path)
     updates = replay("product_updates", lambda feed: products.score_products(feed, warehouse, "live", path)).distinct()
     labelled, rejected = warehouse.read("experiments", "live"), warehouse.read("quarantine", "live")
