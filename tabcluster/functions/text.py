@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 def split_lines(text: Column) -> Column:
     """The lines of a text. LF, CRLF and CR end a line; a final line end starts no further line."""
-    unix = F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
-    pieces = F.split(F.regexp_replace(unix, r"\n\z", ""), "\n")
-    return F.when(text != "", pieces)
+    # Splitting at one plain character is several times faster than at a pattern, and most texts need none.
+    unix = F.when(text.contains("\r"), F.regexp_replace(text, r"\r\n?", "\n")).otherwise(text)
+    unended = F.when(text.endswith("\n") | text.endswith("\r"), F.regexp_replace(unix, r"\n\z", "")).otherwise(unix)
+    return F.when(text != "", F.split(unended, "\n"))
 
 
 def split_words(line: Column) -> Column:

@@ -34,7 +34,7 @@ _SPECTRAL_RESTARTS = 4
 
 
 def affinity_clusters(
-    frame: DataFrame, row_id: str, vector: str, setting: Setting, neighbors: int = NEIGHBORS, sweeps: int = 2
+    frame: DataFrame, row_id: str, vector: str, setting: Setting, neighbors: int = NEIGHBORS, sweeps: int = 1
 ) -> DataFrame:
     """Give each ``row_id`` a ``cluster`` from 0, and its ``cohesion``: the share of its affinity that stays there."""
     setting.validated()
