@@ -33,20 +33,18 @@ def nearest(
     ``penalties`` are added to the squared distances per centre; ``barred`` rules out one centre per row.
     """
     penalties = np.zeros(len(centres)) if penalties is None else penalties
-    origin = centres[0]
-    shifted = centres - origin
-    offsets = squared_norms(shifted) + penalties
+    offsets = squared_norms(centres) + penalties
     labels = np.empty(len(vectors), dtype=np.int64)
-    step = max(16, 2**18 // len(centres))
+    step = max(16, 2**15 // len(centres))
     for start in range(0, len(vectors), step):
         chunk = vectors[start : start + step]
-        moved = chunk - origin
-        scores = (-2 * shifted) @ moved.T
+        scores = (-2 * centres) @ chunk.T
         scores += offsets[:, None]
         if barred is not None:
             scores[barred[start : start + step], np.arange(len(chunk))] = np.inf
-        slack = PRODUCT_ERROR * (np.einsum("ij,ij->i", moved, moved) + offsets.max())
-        centre, row = np.divmod(np.flatnonzero(scores <= scores.min(axis=0) + slack), len(chunk))
+        lowest = scores.min(axis=0)
+        slack = PRODUCT_ERROR * (np.einsum("ij,ij->i", chunk, chunk) + np.abs(lowest))
+        centre, row = np.divmod(np.flatnonzero(scores <= lowest + slack), len(chunk))
         if len(row) > len(chunk):
             exact = squared_norms(chunk[row] - centres[centre]) + penalties[centre]
             order = np.lexsort((exact, row))

@@ -92,11 +92,10 @@ def _restart_empty(centres: np.ndarray, occupied: np.ndarray, spares: np.ndarray
     return kept
 
 
-def choose_centres(distinct: np.ndarray, k: int, seed: int) -> np.ndarray:
+def choose_centres(distinct: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
     """Pick up to ``k`` spread-out rows by greedy k-means++ (Arthur and Vassilvitskii, 2007)."""
     if len(distinct) <= k:
         return distinct
-    random = np.random.default_rng(seed % 2**64)
     chosen = [random.integers(len(distinct))]
     gaps = squared_norms(distinct - distinct[chosen[0]])
     while len(chosen) < k and gaps.any():
@@ -108,11 +107,13 @@ def choose_centres(distinct: np.ndarray, k: int, seed: int) -> np.ndarray:
     return distinct[chosen]
 
 
-def fit_batch(vectors: np.ndarray, distinct: np.ndarray, k: int, seed: int, max_iterations: int) -> np.ndarray:
-    """K-means centres for vectors few enough to hold at once: a sample, or one small group."""
+def fit_batch(vectors: np.ndarray, distinct: np.ndarray, k: int, seed: int, attempts: int = 1) -> np.ndarray:
+    """The cheapest of some k-means fits to vectors few enough to hold at once: a sample, or one small group."""
 
     def tally_all(sets: CentreSets) -> CentreSets:
         return {key: tally(vectors, centres) for key, centres in sets.items()}
 
-    starts = {k: choose_centres(distinct, k, seed)}
-    return converge(tally_all, starts, max_iterations, spares={k: distinct})[k].centres
+    random = np.random.default_rng(seed % 2**64)
+    starts = {attempt: choose_centres(distinct, k, random) for attempt in range(attempts)}
+    fits = converge(tally_all, starts, spares=dict.fromkeys(starts, distinct))
+    return min(fits.values(), key=lambda fit: fit.costs.sum()).centres

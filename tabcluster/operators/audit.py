@@ -34,7 +34,7 @@ def number_lines(located: DataFrame) -> DataFrame:
     return join_lookup(lines, offsets, split).selectExpr("file_name", "serial + line_offset AS line_no", "line_text")
 
 
-def judge_lines(lines: DataFrame, header: Sequence[str]) -> DataFrame:
+def classify_lines(lines: DataFrame, header: Sequence[str]) -> DataFrame:
     """Add a ``verdict`` to rows of ``file_name``, ``line_no`` and ``line_text``, given the expected header."""
     text, bare = F.col("line_text"), F.col("bare")
     fields = F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit("\t"))) + 1
@@ -52,13 +52,13 @@ def judge_lines(lines: DataFrame, header: Sequence[str]) -> DataFrame:
     return lines.withColumn("bare", masked).withColumn("verdict", verdict).drop("bare")
 
 
-def damaged_lines(judged: DataFrame) -> DataFrame:
+def damaged_lines(classified: DataFrame) -> DataFrame:
     """The lines that need a person's attention, with the ``reason``."""
-    damaged = judged.where(~F.col("verdict").isin("header", "blank", "good"))
+    damaged = classified.where(~F.col("verdict").isin("header", "blank", "good"))
     return damaged.select("file_name", "line_no", F.col("verdict").alias("reason"), "line_text")
 
 
-def verdicts_by_file(judged: DataFrame) -> DataFrame:
+def verdicts_by_file(classified: DataFrame) -> DataFrame:
     """One row per file with the number of lines under each verdict."""
     counts = [F.expr(f"count_if(verdict = '{verdict}') AS {name}") for verdict, name in VERDICT_COUNTS.items()]
-    return judged.groupBy("file_name").agg(*counts)
+    return classified.groupBy("file_name").agg(*counts)

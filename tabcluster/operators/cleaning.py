@@ -39,8 +39,8 @@ def drop_sparse_columns(
     frame: DataFrame, threshold: float = MAX_MISSING_SHARE, carry: Sequence[str] = ()
 ) -> DataFrame:
     """Remove the columns, other than ``carry``, whose missing share is strictly above ``threshold``."""
-    judged = [name for name in frame.columns if name not in carry]
-    kept = {*carry, *MissingCounts.of(frame, judged).dense(threshold)}
+    candidates = [name for name in frame.columns if name not in carry]
+    kept = {*carry, *MissingCounts.of(frame, candidates).dense(threshold)}
     return select_columns(frame, [name for name in frame.columns if name in kept])
 
 

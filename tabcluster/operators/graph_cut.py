@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabcluster.functions.geometry import distinct_sample, nearest, squared_norms
-from tabcluster.functions.lloyd import MAX_ITERATIONS, fit_batch
+from tabcluster.functions.lloyd import fit_batch
 from tabcluster.operators.affinity import affinity_graph
 from tabcluster.operators.joins import join_lookup
 from tabcluster.operators.kmeans import Setting
@@ -108,4 +108,4 @@ def _spectral_groupings(graph: np.ndarray, setting: Setting) -> Iterator[np.ndar
     embedding = np.ascontiguousarray(embedding / np.sqrt(squared_norms(embedding) + 1e-300)[:, None])
     _, distinct = distinct_sample(embedding, len(embedding))
     for seed in range(setting.seed, setting.seed + _SPECTRAL_RESTARTS):
-        yield nearest(embedding, fit_batch(embedding, distinct, setting.k, seed, MAX_ITERATIONS))
+        yield nearest(embedding, fit_batch(embedding, distinct, setting.k, seed))

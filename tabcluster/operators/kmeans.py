@@ -28,8 +28,10 @@ from tabcluster.sources.scratch import checkpoint
 DEFAULT_K = 2
 DEFAULT_SEED = 42
 
-# First centres are fitted to this many distinct vectors, which saves most passes over the table.
+# The first centres are the best of a few fits to this many distinct vectors, which saves most passes over
+# the table and avoids most poor optima.
 SEED_SAMPLE = 2048
+SEED_ATTEMPTS = 3
 
 # Centres are sent to every task.
 MAX_CENTRES = 100_000
@@ -149,7 +151,7 @@ def fit_groups(
     with points.cached() as cached:
         samples = sample_distinct(cached, max(sample_size, min(4 * largest_k, MAX_CENTRES)))
         spares = {(group, setting): sample for group, sample in samples.items() for setting in settings}
-        starts = {key: fit_batch(sample, sample, *key[1], max_iterations) for key, sample in spares.items()}
+        starts = {key: fit_batch(sample, sample, *key[1], SEED_ATTEMPTS) for key, sample in spares.items()}
         return converge(partial(tally_sets, cached), starts, max_iterations, spares=spares)
 
 

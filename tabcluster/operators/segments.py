@@ -1,4 +1,4 @@
-"""Describing clusters so that a person can name and judge them.
+"""Describing clusters so that a person can name and assess them.
 
 Each function takes rows labelled by ``Centres.assign``. Rows are aggregated before anything is done per
 cluster, since one cluster may hold most of the table.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tabcluster.functions.batches import rows_by_group, to_matrix
 from tabcluster.functions.columns import quoted
 from tabcluster.functions.geometry import distinct_sample, nearest
-from tabcluster.functions.lloyd import MAX_ITERATIONS, CentreSets, fit_batch
+from tabcluster.functions.lloyd import CentreSets, fit_batch
 from tabcluster.functions.vectors import as_array
 from tabcluster.operators.joins import join_lookup
 from tabcluster.operators.kmeans import DEFAULT_SEED, SEED_SAMPLE, Setting, fit_groups
@@ -63,7 +63,7 @@ def _fit_in_tasks(frame: DataFrame, vector: str, group: str, setting: Setting) -
     def label_group(rows: pa.Table) -> pa.Table:
         vectors = to_matrix(rows[vector].combine_chunks())
         _, distinct = distinct_sample(vectors, max(SEED_SAMPLE, 4 * k))
-        labels = nearest(vectors, fit_batch(vectors, distinct, k, seed, MAX_ITERATIONS))
+        labels = nearest(vectors, fit_batch(vectors, distinct, k, seed))
         sized = rows.append_column("group_rows", pa.array(np.full(len(rows), len(rows))))
         return sized.append_column("prediction", pa.array(labels, pa.int32()))
 

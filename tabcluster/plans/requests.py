@@ -1,7 +1,5 @@
 """Running a table of experiment requests, as people typed them."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ from tabcluster.sources.store import DATASETS, EXPERIMENTS, IDENTIFIER, TableSto
 MAX_EXPERIMENTS = 1000
 
 
-def judge_requests(requests: DataFrame) -> DataFrame:
+def validate_requests(requests: DataFrame) -> DataFrame:
     """Parse rows of ``request_id``, ``experiment_name``, ``k`` and ``random_state``; null takes the default.
 
     The ``status`` is the first fault (``bad_name``, ``bad_k``, ``bad_state``); else ``replaced`` if a later
@@ -56,16 +54,15 @@ def run_requests(
 ) -> DataFrame:
     """Write ``experiments.<name>`` and ``<model_root>/<name>`` for each request to run, and report on all.
 
-    Every request is judged before anything is written. The experiments share one preparation and
+    Every request is validated before anything is written. The experiments share one preparation and
     their k-means passes, and each gives the same result as it would alone.
     """
-    judged = judge_requests(requests)
-    accepted = judged.where("status = 'done'").take(MAX_EXPERIMENTS + 1)
+    validated = validate_requests(requests)
+    accepted = validated.where("status = 'done'").take(MAX_EXPERIMENTS + 1)
     if len(accepted) > MAX_EXPERIMENTS:
         raise ValueError(f"over {MAX_EXPERIMENTS} experiments are requested; submit them in smaller batches")
 
-    schema = "request_id bigint, table_name string, k int, labelled_rows bigint, clusters bigint"
-    outcomes = [small_frame(store.spark, [], schema)]
+    outcomes = []
     if accepted:
         raw = store.read(DATASETS, dataset)
         models = SegmentModel.fit_many(raw, roles, [Setting(request.k, request.seed) for request in accepted])
@@ -73,12 +70,9 @@ def run_requests(
             model = models[Setting(request.k, request.seed)]
             store.replace(EXPERIMENTS, request.name, model.labelled_features(raw, carry))
             model.save(store.spark, f"{model_root}/{request.name}", overwrite=True)
-            outcome = store.read(EXPERIMENTS, request.name).agg(
-                F.lit(request.request_id),
-                F.lit(table_name(EXPERIMENTS, request.name)),
-                F.lit(request.k),
-                F.count("*"),
-                F.count_distinct("prediction"),
-            )
-            outcomes.append(outcome)
-    return join_lookup(judged.select("request_id", "status"), reduce(DataFrame.union, outcomes), ["request_id"], "left")
+            counts = store.read(EXPERIMENTS, request.name).agg(F.count("*"), F.count_distinct("prediction")).first()
+            outcomes.append((request.request_id, table_name(EXPERIMENTS, request.name), request.k, *counts))
+
+    schema = "request_id bigint, table_name string, k int, labelled_rows bigint, clusters bigint"
+    done = small_frame(store.spark, outcomes, schema)
+    return validated.select("request_id", "status").join(F.broadcast(done), "request_id", "left")

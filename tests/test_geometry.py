@@ -49,7 +49,7 @@ def test_distinct_sample_ignores_order_and_batches(vectors):
 @given(lattices(), st.integers(2, 9), st.integers(-(10**18), 10**18))
 def test_every_centre_is_used_given_enough_distinct_points(vectors, k, seed):
     distinct = np.unique(vectors, axis=0)
-    centres = lloyd.fit_batch(vectors, distinct, k, seed, 20)
+    centres = lloyd.fit_batch(vectors, distinct, k, seed)
     assert len(set(geometry.nearest(vectors, centres))) == len(centres) == min(k, len(distinct))
 
 

@@ -182,7 +182,7 @@ def test_new_products_are_scored_or_explained(spark, folder):
     assert Counter(storage.score_new_products(spark, folder).collect()) == Counter(expected)
 
 
-def test_requests_are_judged_and_run(spark, awkward_dir):
+def test_requests_are_validated_and_run(spark, awkward_dir):
     prepared = brute_force.prepared_products(awkward_dir)
     rows, distinct = len(prepared.rows), len(np.unique(prepared.scaled, axis=0))
     result = sorted(storage.experiment_batch(spark, awkward_dir).collect())
