@@ -214,11 +214,13 @@ class KMeans:
     def _fit_with_mllib(self, frame: DataFrame) -> Fit:
         vector = column(self.vector) if is_ml_vector(frame, self.vector) else array_to_vector(column(self.vector))
         stored = checkpoint(frame.select(vector.alias("features")))
-        if stored.isEmpty():
-            raise ValueError("there are no usable rows to fit")
+        points = Points.of(stored, "features")
+        if len(sample_distinct(points, 2).get(None, [])) < 2:
+            # MLlib fails without two distinct vectors, and then there is nothing to choose anyway.
+            return fit_settings(points, [self.setting])[self.setting]
         estimator = clustering.KMeans(k=self.setting.k, seed=self.setting.seed, maxIter=self.max_iterations)
         centres = Centres.from_mllib(estimator.fit(stored))
-        return refine(Points.of(stored, "features"), {"fitted": centres.coordinates}, max_iterations=0)["fitted"]
+        return refine(points, {"fitted": centres.coordinates}, max_iterations=0)["fitted"]
 
     def transform(self, frame: DataFrame, output: str = "prediction") -> DataFrame:
         """Append the number of each row's nearest centre."""

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,9 +31,7 @@ class Covariance:
     def of(cls, points: Points) -> "Covariance":
         """Measure the points in one pass. A constant feature has a variance of exactly 0."""
         found = points.fold(lambda vectors, _: {"all": moments(vectors, full=True)}, merge_moments)
-        if not found:
-            raise ValueError("there are no usable rows")
-        rows, mean, scatter = found["all"]
+        rows, mean, scatter = found.get("all", (0, np.empty(0), np.empty((0, 0))))
         return cls(rows, mean, scatter / max(rows - 1, 1))
 
     def correlations(self, spark: SparkSession, names: Sequence[str]) -> DataFrame:
@@ -56,13 +55,18 @@ class PrincipalAxes:
     explained_shares: np.ndarray
 
     @classmethod
-    def fit(cls, points: Points, components: int = COMPONENTS) -> "PrincipalAxes":
-        """Find the leading axes, signed by a fixed rule so that a one-sided cut means the same every time."""
+    def fit(cls, points: Points, components: int = COMPONENTS, min_rows: int = 2) -> "PrincipalAxes":
+        """Find the leading axes, signed by a fixed rule so that a one-sided cut means the same every time.
+
+        Under two rows determine no axes. A lower ``min_rows`` accepts arbitrary ones instead of failing.
+        """
         covariance = Covariance.of(points)
+        if covariance.rows < min_rows:
+            raise ValueError(f"principal components need at least {min_rows} rows; there are {covariance.rows}")
+        if not covariance.rows:
+            return cls(covariance.mean, np.empty((components, 0)), np.zeros(components))
         if len(covariance.mean) < components:
             raise ValueError(f"{components} components need as many features; there are {len(covariance.mean)}")
-        if covariance.rows < 2:
-            raise ValueError("principal components need at least two rows")
         variances = covariance.matrix.diagonal()
         # A negative stand-in variance sorts constant features last, even among axes without variance.
         spectrum, directions = np.linalg.eigh(covariance.matrix - np.diag(variances == 0) * variances.max())
@@ -77,6 +81,12 @@ class PrincipalAxes:
         schema = ", ".join(f"pc{number} double" for number in range(1, len(axes) + 1))
         return with_computed(frame, vector, lambda vectors: [_along(vectors, axis) for axis in axes], schema)
 
+    def transform(self, frame: DataFrame, vector: str, output: str = "pca") -> DataFrame:
+        """Append the same components as one vector, for operators that work on vectors."""
+        projected = self.project(frame, vector)
+        components = projected.columns[-len(self.axes) :]
+        return projected.withColumn(output, array_to_vector(F.array(*components))).drop(*components)
+
     def with_residuals(self, frame: DataFrame, vector: str) -> DataFrame:
         """Append ``residual``: the squared length of what the mean and the axes leave unexplained."""
         mean, axes = self.mean, self.axes

@@ -15,7 +15,7 @@ from tabcluster.operators.kmeans import DEFAULT_SEED, KMeans, Setting, fit_resta
 from tabcluster.operators.mixture import GaussianMixture
 from tabcluster.operators.points import Points
 from tabcluster.operators.preparation import Preparation
-from tabcluster.operators.projection import COMPONENTS, PrincipalAxes
+from tabcluster.operators.projection import PrincipalAxes
 from tabcluster.operators.scaling import SCALED_FEATURES
 from tabcluster.plans.long_fit import fit_resumably
 from tabcluster.plans.scoring import SegmentModel
@@ -28,7 +28,7 @@ from tabcluster.queries.inputs import (
     read_table,
     usable_panels,
 )
-from tabcluster.sources.scratch import new_folder
+from tabcluster.sources.scratch import checkpoint, new_folder
 
 RESTARTS = 5
 
@@ -115,9 +115,9 @@ def kmeans_per_food_group(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_on_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four product segments found on five principal components instead of all features."""
     prepared, _ = product_points(spark, data_dir)
-    projected = PrincipalAxes.fit(Points.of(prepared, SCALED_FEATURES)).project(prepared, SCALED_FEATURES)
-    reduced = projected.withColumn("components", F.array(*projected.columns[-COMPONENTS:]))
-    model = KMeans(SEGMENTS, vector="components").fit(reduced)
+    prepared = checkpoint(prepared.select("code", "product_name", SCALED_FEATURES))
+    reduced = PrincipalAxes.fit(Points.of(prepared, SCALED_FEATURES)).transform(prepared, SCALED_FEATURES)
+    model = KMeans(SEGMENTS, vector="pca").fit(reduced)
     return model.transform(reduced).select("code", "product_name", "prediction")
 
 

@@ -24,9 +24,13 @@ def _projected_products(spark: SparkSession, data_dir: str, components: int) ->
     return axes.project(prepared, SCALED_FEATURES).drop(SCALED_FEATURES)
 
 
+def _panel_axes(panels: DataFrame, components: int) -> PrincipalAxes:
+    return PrincipalAxes.fit(Points.of(panels, "readings"), components, min_rows=0)
+
+
 def _projected_panels(spark: SparkSession, data_dir: str, components: int) -> DataFrame:
     panels = usable_panels(spark, data_dir).select("panel_id", "readings")
-    return PrincipalAxes.fit(Points.of(panels, "readings"), components).project(panels, "readings").drop("readings")
+    return _panel_axes(panels, components).project(panels, "readings").drop("readings")
 
 
 def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +81,7 @@ def filter_component_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def pca_residual_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred panels that five components explain worst."""
     panels = usable_panels(spark, data_dir)
-    scored = PrincipalAxes.fit(Points.of(panels, "readings")).with_residuals(panels, "readings")
+    scored = _panel_axes(panels, COMPONENTS).with_residuals(panels, "readings")
     worst = top_rows(scored, [F.desc("residual"), "panel_id"], WORST_EXPLAINED)
     return worst.select("place", "panel_id", "code", "residual")
 

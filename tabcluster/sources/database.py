@@ -8,6 +8,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabcluster.functions.columns import require_columns
 from tabcluster.sources.files import Location
 from tabcluster.sources.scratch import is_single_process
 from tabcluster.sources.store import identifier, table_name
@@ -63,15 +64,22 @@ class Database:
             found = connection.getMetaData().getTables(None, schema, table, None)
             return _lists(found, {"TABLE_SCHEM": schema, "TABLE_NAME": table})
 
-    def read(self, namespace: str, name: str) -> DataFrame:
-        """The table's rows. Tables written by ``replace`` are read in parallel."""
+    def read(self, namespace: str, name: str, split_on: str | None = None) -> DataFrame:
+        """The table's rows, read in parallel if ``replace`` wrote it or ``split_on`` names an integer column."""
         if not self.exists(namespace, name):
             raise LookupError(f"{table_name(namespace, name)} does not exist in the database")
-        whole = self._scan(dbtable=self._address(namespace, name))
-        if _ROW_KEY not in whole.columns:
+        table = self._address(namespace, name)
+        whole = self._scan(dbtable=table)
+        if split_on is not None:
+            require_columns(whole, [split_on])
+            key = self._dialect.quoteIdentifier(split_on)
+            low, high = self._scan(query=f"SELECT MIN({key}) AS low, MAX({key}) AS high FROM {table}").first()
+        elif _ROW_KEY in whole.columns:
+            split_on, low, high = _ROW_KEY, -(2**63), 2**63 - 1
+        else:
             return whole
-        split = {"partitionColumn": _ROW_KEY, "lowerBound": -(2**63), "upperBound": 2**63 - 1}
-        return self._scan(dbtable=self._address(namespace, name), **split).drop(_ROW_KEY)
+        ranges = self._scan(dbtable=table, partitionColumn=split_on, lowerBound=low or 0, upperBound=high or 0)
+        return ranges.drop(_ROW_KEY)
 
     def replace(self, namespace: str, name: str, frame: DataFrame) -> None:
         """Replace the table's definition and rows. The old table stays until the new one is complete."""

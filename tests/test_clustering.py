@@ -97,9 +97,11 @@ def test_malformed_vectors_are_refused(spark, vectors, message):
         KMeans(vector="vector").fit(vector_frame(spark, vectors).coalesce(1))
 
 
-def test_few_distinct_points_give_fewer_centres(spark):
-    fit = KMeans(4, vector="vector").fit(vector_frame(spark, [[1]] * 50 + [[2]])).summary
-    assert sorted(fit.sizes) == [1, 50]
+@pytest.mark.parametrize("method", ["lloyd", "mllib"])
+def test_few_distinct_points_give_fewer_centres(spark, method):
+    frame, model = vector_frame(spark, [[1]] * 50 + [[2]]), KMeans(4, vector="vector", method=method)
+    assert sorted(model.fit(frame).summary.sizes) == [1, 50]
+    assert list(model.fit(frame.where("id < 50"), force=True).summary.sizes) == [50]
 
 
 def test_model_guards(spark, tmp_path):
@@ -162,7 +164,7 @@ def test_a_resumed_fit_repeats_no_iteration(spark, tmp_path):
 def test_principal_axes_need_enough_features_and_rows(spark):
     with pytest.raises(ValueError, match="5 components need as many features"):
         projection.PrincipalAxes.fit(Points.of(vector_frame(spark, CORNERS), "vector"))
-    with pytest.raises(ValueError, match="at least two rows"):
+    with pytest.raises(ValueError, match="at least 2 rows"):
         projection.PrincipalAxes.fit(Points.of(vector_frame(spark, CORNERS[:1]), "vector"), 2)
 
 

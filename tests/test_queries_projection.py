@@ -53,6 +53,11 @@ def test_panel_components(spark, folder):
     assert sorted(below.panel_id) == list(ids[points[:, 0] < 1.5])
 
 
+def test_no_panels_give_no_rows(spark, empty_dir):
+    for query in (projection.pca_project, projection.pca_residual_outliers, projection.density_islands):
+        assert query(spark, empty_dir).collect() == []
+
+
 def test_worst_explained_panels(spark, folder):
     ids, vectors = brute_force.panels(folder)
     axes, mean = brute_force.principal_axes(vectors)[0], vectors.mean(axis=0)

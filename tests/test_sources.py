@@ -115,9 +115,11 @@ def test_names_are_checked(spark, store):
         store.read("experiments", "absent")
 
 
-def test_database_reads_are_spread_over_its_connections(spark, database):
+@pytest.mark.parametrize("split_on", [None, "id"])
+def test_database_reads_are_spread_over_its_connections(spark, database, split_on):
     database.replace("data", "spread", spark.range(0, 4000, 1, 1))
-    sizes = database.read("data", "spread").selectExpr("spark_partition_id() AS part").groupBy("part").count().collect()
+    parts = database.read("data", "spread", split_on).selectExpr("spark_partition_id() AS part")
+    sizes = parts.groupBy("part").count().collect()
     assert len(sizes) == 8 and sum(size for _, size in sizes) == 4000 and max(size for _, size in sizes) < 700
 
 
