@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
+from tabcluster.functions.values import as_texts
+
 
 def quoted(name: str) -> str:
     """A column name as a SQL identifier, whatever dots, spaces or backticks it holds."""
@@ -68,8 +70,9 @@ def distinct_names(names: Iterable[str]) -> list[str]:
 def cells(frame: DataFrame, columns: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     """One row per cell: the ``carry`` columns, ``column_name`` and the cell's ``value`` as text."""
     require_columns(frame, columns)
-    pairs = [F.expr(f"cast({quoted(name)} AS string) AS {quoted(name)}") for name in columns]
-    return frame.unpivot([quoted(name) for name in carry], pairs, "column_name", "value")
+    kept, texts = [quoted(name) for name in carry], as_texts([quoted(name) for name in columns])
+    listed = frame.selectExpr(*kept, f"posexplode({texts}) AS (column_no, value)")
+    return listed.selectExpr(*kept, f"{text_array(columns)}[column_no] AS column_name", "value")
 
 
 def row_text(columns: Sequence[str]) -> Column:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabcluster.functions.columns import count_where, quoted, require_columns, select_columns, text_array
+from tabcluster.functions.columns import count_where, quoted, require_columns, text_array
 from tabcluster.functions.values import are_numbers, as_texts, is_missing, is_number, to_float
 from tabcluster.roles import MAX_MISSING_SHARE, ColumnRoles
 
@@ -29,6 +29,11 @@ class MissingCounts:
         """The columns whose missing share is at most ``threshold``; in an empty table, all of them."""
         return [name for name, count in self.missing.items() if count / max(self.rows, 1) <= threshold]
 
+    def sparse(self, threshold: float) -> list[str]:
+        """The other columns, whose missing share is strictly above ``threshold``."""
+        dense = set(self.dense(threshold))
+        return [name for name in self.missing if name not in dense]
+
 
 def drop_listed_columns(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     """Remove the named columns. Names that the table lacks are ignored."""
@@ -39,9 +44,8 @@ def drop_sparse_columns(
     frame: DataFrame, threshold: float = MAX_MISSING_SHARE, carry: Sequence[str] = ()
 ) -> DataFrame:
     """Remove the columns, other than ``carry``, whose missing share is strictly above ``threshold``."""
-    candidates = [name for name in frame.columns if name not in carry]
-    kept = {*carry, *MissingCounts.of(frame, candidates).dense(threshold)}
-    return select_columns(frame, [name for name in frame.columns if name in kept])
+    counts = MissingCounts.of(frame, [name for name in frame.columns if name not in carry])
+    return frame.drop(*counts.sparse(threshold))
 
 
 def drop_incomplete_rows(frame: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

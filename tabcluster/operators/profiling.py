@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabcluster.functions.columns import cells, column, count_where, quoted, select_columns, small_frame, text_array
+from tabcluster.functions.columns import cells, column, count_where, quoted, select_columns, small_frame
 from tabcluster.functions.values import as_texts, is_missing, is_nan, is_number, to_float, to_number
 from tabcluster.operators.cleaning import MissingCounts, RowRule, is_complete
 from tabcluster.operators.ranks import medians, top_rows
@@ -26,39 +26,34 @@ def preview_rows(frame: DataFrame, columns: Sequence[str], count: int = 5) -> Da
     return first.select(F.col("place").alias("row_no"), *map(quoted, columns))
 
 
-def per_column(frame: DataFrame, columns: Sequence[str], **aggregates: str) -> DataFrame:
-    """Apply SQL ``aggregates`` to every column in one pass, giving one row per ``column_name``.
-
-    ``$column`` in an aggregate stands for the column. An empty table still gives a row for each.
-    """
-    fields = ", ".join(f"{aggregate} AS {name}" for name, aggregate in aggregates.items())
-    summaries = ", ".join(f"struct({fields.replace('$column', quoted(name))})" for name in columns)
-    listed = frame.agg(F.expr(f"array({summaries}) AS summaries")).select(F.posexplode("summaries"))
-    return listed.selectExpr(f"{text_array(columns)}[pos] AS column_name", "col.*")
+def for_every_column(summary: DataFrame, columns: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """Give a summary by ``column_name`` a row for each column it lacks, with 0 for the ``counts``."""
+    names = small_frame(summary.sparkSession, [(name,) for name in columns], "column_name string")
+    return names.join(summary, "column_name", "left").fillna(0, subset=list(counts))
 
 
 def missing_profile(frame: DataFrame, threshold: float = MAX_MISSING_SHARE) -> DataFrame:
     """Per column: its nulls, its NaNs, their share of all rows and whether that makes it sparse."""
-    counts = per_column(
-        frame, frame.columns, rows="count(1)", filled="count($column)", nan_count=count_where(is_nan("$column"))
+    counts = cells(frame, frame.columns).groupBy("column_name").agg(
+        F.expr("count(1) AS rows"),
+        F.expr("count_if(value IS NULL) AS null_count"),
+        F.expr(f"count_if({is_nan('value')}) AS nan_count"),
     )
-    return counts.selectExpr(
+    return for_every_column(counts, frame.columns, ["null_count", "nan_count"]).selectExpr(
         "column_name",
-        "rows - filled AS null_count",
+        "null_count",
         "nan_count",
         "null_count + nan_count AS missing_count",
-        "try_divide(missing_count, rows) AS missing_share",
+        "missing_count / rows AS missing_share",
         f"coalesce(missing_share > {threshold}D, false) AS is_sparse",
     )
 
 
 def missing_threshold_sweep(frame: DataFrame, percentages: Sequence[int] = THRESHOLD_PERCENTAGES) -> DataFrame:
     """How many columns each missing-share threshold would drop and keep. A plateau marks a stable choice."""
-    trials = missing_profile(frame).withColumn("threshold_pct", F.explode(F.lit(list(percentages))))
-    dropped = F.expr("count_if(missing_share > threshold_pct / 100)")
-    return trials.groupBy("threshold_pct").agg(
-        dropped.alias("columns_dropped"), (F.count("*") - dropped).alias("columns_kept")
-    )
+    counts = MissingCounts.of(frame, frame.columns)
+    rows = [(pct, len(counts.sparse(pct / 100)), len(counts.dense(pct / 100))) for pct in percentages]
+    return small_frame(frame.sparkSession, rows, "threshold_pct int, columns_dropped bigint, columns_kept bigint")
 
 
 def threshold_row_survival(frame: DataFrame, percentages: Sequence[int] = THRESHOLD_PERCENTAGES) -> DataFrame:
@@ -109,12 +104,6 @@ def numeric_summary(frame: DataFrame, columns: Sequence[str], group: str) -> Dat
     return medians(numbers_of(frame, columns, [group]), [group, "column_name"])
 
 
-def for_every_column(summary: DataFrame, columns: Sequence[str], counts: Sequence[str]) -> DataFrame:
-    """Give a summary by ``column_name`` a row for each column it lacks, with 0 for the ``counts``."""
-    names = small_frame(summary.sparkSession, [(name,) for name in columns], "column_name string")
-    return names.join(summary, "column_name", "left").fillna(0, subset=list(counts))
-
-
 def column_kind_profile(frame: DataFrame) -> DataFrame:
     """Figures that tell numeric, categorical and useless columns apart. Missing values are left out."""
     present = cells(frame, frame.columns).where(f"NOT {is_missing('value')}")

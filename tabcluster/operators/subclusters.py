@@ -27,6 +27,10 @@ TASK_ROWS = 100_000
 MAX_LARGE_GROUPS = 100_000
 SAMPLE_BUDGET = 1_000_000
 
+# With more large groups than this, rows are first brought together in task-sized runs of one group, so that
+# a batch doesn't fall apart into a few rows for each.
+MAX_INTERLEAVED_GROUPS = 64
+
 
 def kmeans_per_group(
     frame: DataFrame, vector: str, group: str, setting: Setting = Setting(), task_rows: int = TASK_ROWS
@@ -48,6 +52,9 @@ def kmeans_per_group(
 
     large = snapshot(sizes.frame.where(F.col("group_rows") > limit))
     spread = join_lookup(frame, large, [group])
+    if large.rows > MAX_INTERLEAVED_GROUPS:
+        salt = F.spark_partition_id() % F.ceil(F.col("group_rows") / limit)
+        spread = spread.repartition(quoted(group), salt).sortWithinPartitions(quoted(group))
     sample_size = min(SEED_SAMPLE, SAMPLE_BUDGET // large.rows)
     fits = fit_groups(Points.of(spread, vector, group), [setting], sample_size=sample_size)
     centres = {key: fit.centres for (key, _), fit in fits.items()}

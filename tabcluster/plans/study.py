@@ -47,7 +47,6 @@ def parameter_study(spark: SparkSession, path: str, roles: ColumnRoles = FOOD_RO
         "sample_rows": sampled,
     }
     rows = [(metric, 0, amount, None) for metric, amount in totals.items()]
-    for percentage in THRESHOLD_PERCENTAGES:
-        rows.append(("columns_dropped", percentage, len(counts.missing) - len(counts.dense(percentage / 100)), None))
+    rows += [("columns_dropped", pct, len(counts.sparse(pct / 100)), None) for pct in THRESHOLD_PERCENTAGES]
     rows += [("silhouette", k, None, score.silhouette) for k, (_, score) in sweep.items()]
     return small_frame(spark, rows, "metric string, setting int, amount bigint, score double")

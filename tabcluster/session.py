@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Wide tables can give generated methods that are too long for the JVM to compile; have Spark split them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Jobs scan the same table in the same way several times, with many other stages in between.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression dominates planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streaming state grows with the keys seen, so it belongs on disk rather than on the heap.

@@ -10,11 +10,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
 
 from tabcluster.functions.columns import small_frame
-from tabcluster.operators import evaluation, points, projection
+from tabcluster.operators import evaluation, points, projection, subclusters
 from tabcluster.operators.kmeans import Centres, KMeans, Setting
 from tabcluster.operators.mixture import GaussianMixture
 from tabcluster.operators.points import Points
-from tabcluster.operators.subclusters import kmeans_per_group
 from tabcluster.plans.long_fit import fit_resumably
 from tabcluster.sources.files import Journal
 from tests import brute_force
@@ -129,12 +128,14 @@ def test_model_guards(spark, tmp_path):
     assert loaded.parameters == model.parameters and sorted(loaded.summary.centres.tolist()) == CORNERS[:2]
 
 
-def test_large_groups_are_fitted_in_place_and_small_ones_in_tasks(spark):
+@pytest.mark.parametrize("interleaved", [1, subclusters.MAX_INTERLEAVED_GROUPS])
+def test_large_groups_are_fitted_in_passes_and_small_ones_in_tasks(spark, monkeypatch, interleaved):
+    monkeypatch.setattr(subclusters, "MAX_INTERLEAVED_GROUPS", interleaved)
     vectors = blobs(903, 3)
     kinds = [None] * 400 + ["large"] * 300 + ["equal"] * 150 + ["small"] * 52 + ["single"]
     vectors[700:850] = 1
     frame = small_frame(spark, zip(range(903), kinds, vectors.tolist()), "id bigint, kind string, vector array<double>")
-    result = kmeans_per_group(frame, "vector", "kind", task_rows=100).toPandas()
+    result = subclusters.kmeans_per_group(frame, "vector", "kind", task_rows=100).toPandas()
     assert sorted(result.id) == list(range(903))
     for kind, rows in result.groupby("kind", dropna=False):
         assert set(rows.group_rows) == {len(rows)}
