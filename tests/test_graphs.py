@@ -12,7 +12,7 @@ from tabcluster.operators.components import connected_components
 from tabcluster.operators.graph_cut import affinity_clusters
 from tabcluster.operators.kmeans import Setting
 from tabcluster.operators.layout import neighbor_layout
-from tabcluster.operators.neighbors import APPROXIMATE, neighbor_lists
+from tabcluster.operators.neighbors import APPROXIMATE, Search, neighbor_lists
 from tests import brute_force
 from tests.support import vector_frame
 
@@ -36,17 +36,21 @@ def lists_of(result) -> dict:
     return {row.src: [tuple(link) for link in row.neighbors] for row in rows}
 
 
-@pytest.mark.parametrize("block_rows", [15, 10_000])
+@pytest.mark.parametrize(
+    "search",
+    [Search(region_rows=40), Search(region_rows=40, block_rows=15), Search(region_rows=200, cell_rows=12)],
+    ids=["regions", "blocks", "cells"],
+)
 @pytest.mark.parametrize("shape", SHAPES)
-def test_search_is_exact_across_regions_and_blocks(spark, shape, block_rows):
+def test_search_is_exact_however_the_table_is_cut(spark, shape, search):
     vectors = SHAPES[shape]
-    found = neighbor_lists(vector_frame(spark, vectors), "id", "vector", 7, region_rows=40, block_rows=block_rows)
+    found = neighbor_lists(vector_frame(spark, vectors), "id", "vector", 7, search)
     assert lists_of(found) == brute_force.neighbors(np.arange(len(vectors)), vectors, 7)
 
 
 def test_approximate_search_finds_most_neighbors_without_any_cluster_structure(spark):
     vectors = np.random.default_rng(1).normal(size=(12_000, 12))
-    found = lists_of(neighbor_lists(vector_frame(spark, vectors), "id", "vector", reach=APPROXIMATE))
+    found = lists_of(neighbor_lists(vector_frame(spark, vectors), "id", "vector", search=APPROXIMATE))
     limits = np.sort(np.sqrt(brute_force.sq_distances(vectors, vectors[:300])), axis=0)[30]
     assert {len(links) for links in found.values()} == {30} and len(found) == len(vectors)
     assert np.mean([distance <= limit for src, limit in enumerate(limits) for distance, _ in found[src]]) > 0.95

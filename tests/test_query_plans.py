@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tabcluster.operators.affinity import affinity_graph
-from tabcluster.operators.neighbors import neighbor_lists
+from tabcluster.operators.neighbors import Search, neighbor_lists
 from tabcluster.queries import clustering, preparation, profiling, segments, text
 from tabcluster.queries.inputs import usable_panels
 from tests.support import plan_of
@@ -48,5 +48,5 @@ def test_top_rows_are_trimmed_before_the_shuffle_and_labelled_once(spark, sample
 
 
 def test_neighbor_search_forms_no_cross_product(spark, awkward_dir):
-    lists = neighbor_lists(usable_panels(spark, awkward_dir), "panel_id", "readings", k=5, region_rows=40)
+    lists = neighbor_lists(usable_panels(spark, awkward_dir), "panel_id", "readings", 5, Search(region_rows=40))
     assert not re.search("Cartesian|NestedLoop|SinglePartition", plan_of(affinity_graph(lists)))
