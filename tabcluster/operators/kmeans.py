@@ -5,7 +5,7 @@ MLlib's estimator, a pass serves any number of models, a fit can start from give
 doesn't depend on row order or file layout. ``KMeans(method="mllib")`` uses MLlib's k-means|| instead.
 """
 
-from collections.abc import Hashable, Iterable
+from collections.abc import Hashable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from numbers import Integral
@@ -79,6 +79,11 @@ class Centres:
         return cls(np.array(record["ids"]), np.array(record["coordinates"]))
 
 
+def entries(centres: np.ndarray) -> Iterator[tuple[int, int, float]]:
+    """Each centre's index from 0 with each of its positions from 1 and the value there."""
+    return ((centre, position + 1, value) for (centre, position), value in np.ndenumerate(centres))
+
+
 def collect_centre_sets(table: DataFrame) -> dict[str, Centres]:
     """Turn rows of ``set_name``, ``centre_id`` and ``centre`` into one model per set, in order of name."""
     rows = table.select("set_name", "centre_id", "centre").take(MAX_CENTRES + 1)
@@ -144,7 +149,8 @@ def fit_groups(
 ) -> dict[tuple[Hashable, Setting], Fit]:
     """Fit every setting within every group of the points, in shared passes.
 
-    No fitted centre is without vectors; a group with fewer than ``k`` distinct ones gets fewer centres.
+    No fitted centre is without vectors; a group with fewer than ``k`` distinct ones gets fewer centres,
+    and none gets more than ``MAX_CENTRES``.
     """
     settings = [setting.validated() for setting in settings]
     largest_k = max((setting.k for setting in settings), default=0)

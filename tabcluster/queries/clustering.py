@@ -1,8 +1,5 @@
 """Fitting, applying and comparing clusterings of panels and products."""
 
-from collections.abc import Iterator
-
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +8,7 @@ from tabcluster.functions.columns import small_frame
 from tabcluster.functions.lloyd import MAX_ITERATIONS
 from tabcluster.functions.vectors import is_usable
 from tabcluster.operators import evaluation, subclusters
-from tabcluster.operators.kmeans import DEFAULT_SEED, KMeans, Setting, fit_restarts, refine
+from tabcluster.operators.kmeans import DEFAULT_SEED, KMeans, Setting, entries, fit_restarts, refine
 from tabcluster.operators.mixture import GaussianMixture
 from tabcluster.operators.points import Points
 from tabcluster.operators.preparation import Preparation
@@ -37,11 +34,6 @@ def _panel_points(spark: SparkSession, data_dir: str) -> Points:
     return Points.of(usable_panels(spark, data_dir), "readings")
 
 
-def coordinates(centres: np.ndarray) -> Iterator[tuple[int, int, float]]:
-    """Each centre's index from 0 with each of its positions from 1 and the value there."""
-    return ((centre, position + 1, value) for (centre, position), value in np.ndenumerate(centres))
-
-
 def product_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of four segments each usable product belongs to."""
     raw = products(spark, data_dir)
@@ -59,7 +51,7 @@ def kmeans_fit_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four centres fitted to the panels, with their sizes and costs."""
     fit = KMeans(SEGMENTS, vector="readings").fit(usable_panels(spark, data_dir)).summary
-    rows = [(centre, *entry, fit.sizes[centre], fit.costs[centre]) for centre, *entry in coordinates(fit.centres)]
+    rows = [(centre, *entry, fit.sizes[centre], fit.costs[centre]) for centre, *entry in entries(fit.centres)]
     return small_frame(spark, rows, "prediction int, reading_no int, coordinate double, members bigint, cost double")
 
 
@@ -77,7 +69,7 @@ def kmeans_refine_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = [
         (sets[name].ids[centre], position, name, value, fit.sizes[centre], fit.iterations)
         for name, fit in fits.items()
-        for centre, position, value in coordinates(fit.centres)
+        for centre, position, value in entries(fit.centres)
     ]
     schema = "centre_id bigint, reading_no int, set_name string, coordinate double, members bigint, rounds int"
     return small_frame(spark, rows, schema)
@@ -99,7 +91,7 @@ def kmeans_best_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = [
         (model.setting.seed, *entry, model.summary.costs.sum(), model is models[0])
         for model in models
-        for entry in coordinates(model.summary.centres)
+        for entry in entries(model.summary.centres)
     ]
     schema = "seed int, prediction int, reading_no int, coordinate double, total_cost double, is_best boolean"
     return small_frame(spark, rows, schema)
@@ -149,7 +141,7 @@ def silhouette_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = [
         (k, centre, names[position - 1], value, fit.sizes[centre], score.silhouette)
         for k, (fit, score) in evaluation.sweep_k(Points.of(prepared, SCALED_FEATURES)).items()
-        for centre, position, value in coordinates(fit.centres)
+        for centre, position, value in entries(fit.centres)
     ]
     schema = "k int, prediction int, feature string, coordinate double, members bigint, silhouette double"
     return small_frame(spark, rows, schema)

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from tabcluster.food import CORE_NUTRIENTS, FOOD_ROLES
 from tabcluster.functions.columns import row_text, small_frame
 from tabcluster.operators.joins import join_lookup
-from tabcluster.operators.kmeans import KMeans, Setting
+from tabcluster.operators.kmeans import KMeans, Setting, entries
 from tabcluster.plans.experiment import DEFAULT_EXPERIMENT, Experiment, run_experiment
 from tabcluster.plans.ingest import DEFAULT_DATASET, audit_exports, merge_updates
 from tabcluster.plans.requests import run_requests
 from tabcluster.plans.scoring import SegmentModel, score_products
-from tabcluster.queries.clustering import coordinates
 from tabcluster.queries.inputs import (
     SEGMENTS,
     centre_sets,
@@ -71,7 +70,7 @@ def model_save(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_folder(spark, "model")
     KMeans(SEGMENTS, vector="readings").fit(usable_panels(spark, data_dir)).save(spark, path)
     saved = KMeans.load(spark, path).centres
-    return small_frame(spark, coordinates(saved.coordinates), "prediction int, reading_no int, coordinate double")
+    return small_frame(spark, entries(saved.coordinates), "prediction int, reading_no int, coordinate double")
 
 
 def model_save_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:

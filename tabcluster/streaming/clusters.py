@@ -1,4 +1,4 @@
-"""Following clusters as vectors arrive: their daily sizes, and centres that keep learning."""
+"""Following clusters as laboratory panels arrive: their daily sizes, and centres that keep learning."""
 
 from dataclasses import dataclass
 
@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tabcluster.functions.columns import small_frame
 from tabcluster.functions.lloyd import SIZE, SUM, means, tally
-from tabcluster.operators.kmeans import Centres
+from tabcluster.functions.vectors import is_usable
+from tabcluster.operators.kmeans import Centres, entries
 from tabcluster.operators.points import Points
 from tabcluster.sources.models import load_record, save_record
 from tabcluster.sources.store import REPORTS
@@ -17,22 +19,26 @@ from tabcluster.streaming.sinks import batch_label, upsert_to
 
 
 def track_daily_clusters(
-    vectors: DataFrame, warehouse: Warehouse, name: str, vector: str, centres: Centres, late_hours: int = 24
+    panels: DataFrame, warehouse: Warehouse, name: str, centres: Centres, late_hours: int = 24
 ) -> DataStreamWriter:
-    """Per day of ``measured_at`` and cluster: its ``members``, their tightness, and how many came late.
+    """Per day of ``measured_at`` and cluster: its usable ``panels``, their tightness, and how many came late.
 
-    A late row counts on the day it was measured. Rows without that time are left out.
+    A late panel counts on the day it was measured. Panels without that time are left out.
     """
     keys = ["measured_day", "centre_id"]
-    dated = vectors.where("measured_at IS NOT NULL").withColumn("measured_day", F.to_date("measured_at"))
-    report = centres.assign(dated, vector).groupBy(*keys).agg(
-        F.count("*").alias("members"),
+    dated = _usable(panels, centres).where("measured_at IS NOT NULL")
+    report = centres.assign(dated, "readings").withColumn("measured_day", F.to_date("measured_at")).groupBy(*keys).agg(
+        F.count("*").alias("panels"),
         F.avg("sq_distance").alias("mean_sq_distance"),
-        F.expr(f"count_if(received_at > measured_at + INTERVAL {late_hours:d} HOURS) AS late_members"),
+        F.expr(f"count_if(received_at > measured_at + INTERVAL {late_hours:d} HOURS) AS late_panels"),
     )
     return upsert_to(report, warehouse, REPORTS, name, keys)
 
 
+def _usable(panels: DataFrame, centres: Centres) -> DataFrame:
+    return panels.where(is_usable("readings", centres.coordinates.shape[1]))
+
+
 @dataclass(frozen=True, eq=False)
 class RunningCentres:
     """Centres that are the means of all vectors they have ``absorbed``, up to the micro-batch ``last_batch``."""
@@ -52,6 +58,14 @@ class RunningCentres:
         moved = Centres(self.centres.ids, means(totals, coordinates))
         return RunningCentres(moved, totals[:, SIZE].astype(np.int64), batch)
 
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """One row per centre and reading, with the centre's count."""
+        rows = [
+            (self.centres.ids[centre], position, value, self.absorbed[centre])
+            for centre, position, value in entries(self.centres.coordinates)
+        ]
+        return small_frame(spark, rows, "centre_id bigint, reading_no int, coordinate double, absorbed bigint")
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Write centres, counts and batch as one record."""
         record = {"centres": self.centres.to_record(), "absorbed": self.absorbed.tolist(), "batch": self.last_batch}
@@ -64,9 +78,9 @@ class RunningCentres:
         return cls(Centres.from_record(record["centres"]), np.array(record["absorbed"]), record["batch"])
 
 
-def update_centres(vectors: DataFrame, vector: str, start: Centres, model_path: str) -> DataStreamWriter:
+def update_centres(panels: DataFrame, start: Centres, model_path: str) -> DataStreamWriter:
     """Keep ``RunningCentres`` at ``model_path``, beginning from ``start`` unless some are saved there."""
-    spark = vectors.sparkSession
+    spark = panels.sparkSession
     try:
         RunningCentres.load(spark, model_path)
     except FileNotFoundError:
@@ -75,6 +89,6 @@ def update_centres(vectors: DataFrame, vector: str, start: Centres, model_path:
     def absorb(batch: DataFrame, batch_id: int) -> None:
         running, label = RunningCentres.load(spark, model_path), batch_label(batch, batch_id)
         if running.last_batch != label:
-            running.absorb(Points.of(batch, vector), label).save(spark, model_path)
+            running.absorb(Points.of(batch, "readings"), label).save(spark, model_path)
 
-    return vectors.writeStream.foreachBatch(absorb)
+    return _usable(panels, start).writeStream.foreachBatch(absorb)

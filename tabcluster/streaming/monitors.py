@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tabcluster.food import CATEGORY_COLUMNS, DATA_COLUMNS
+from tabcluster.food import CATEGORY_COLUMNS, DATA_COLUMNS, PANEL_WIDTH
 from tabcluster.functions.columns import cells, quoted, text_array
 from tabcluster.functions.values import as_texts, is_missing
+from tabcluster.functions.vectors import is_usable
 from tabcluster.operators.encoding import category_counts
 from tabcluster.operators.joins import is_small
 from tabcluster.operators.scaling import vector_statistics
@@ -73,9 +74,13 @@ def track_unseen_categories(
     return upsert_to(report, warehouse, REPORTS, name, keys)
 
 
-def track_vector_statistics(vectors: DataFrame, warehouse: Warehouse, name: str, vector: str) -> DataStreamWriter:
-    """The count, mean, deviation and range of each position, from running moments alone."""
-    return upsert_to(vector_statistics(vectors, vector), warehouse, REPORTS, name, ["position"])
+def track_reading_statistics(
+    panels: DataFrame, warehouse: Warehouse, name: str, width: int = PANEL_WIDTH
+) -> DataStreamWriter:
+    """The count, mean, deviation and range of each reading of the usable panels, from running moments alone."""
+    statistics = vector_statistics(panels.where(is_usable("readings", width)), "readings")
+    report = statistics.withColumnsRenamed({"position": "reading_no", "vectors": "panels"})
+    return upsert_to(report, warehouse, REPORTS, name, ["reading_no"])
 
 
 def track_word_counts(texts: DataFrame, warehouse: Warehouse, name: str, text: str = "body") -> DataStreamWriter:

@@ -10,7 +10,6 @@ from numpy.testing import assert_allclose
 from pyspark.sql.streaming import DataStreamWriter
 
 from tabcluster import food
-from tabcluster.functions.vectors import is_usable
 from tabcluster.operators import joins
 from tabcluster.operators.kmeans import Setting
 from tabcluster.operators.scaling import vector_statistics
@@ -55,8 +54,7 @@ def replay(spark, awkward_dir, tmp_path, crash_after_writing):
         inbox.mkdir()
 
         def writer():
-            feed = feeds.watch_parquet(spark, str(inbox), food.TABLE_SCHEMAS[table])
-            return job(feed.where(is_usable("readings", food.PANEL_WIDTH)) if "readings" in feed.columns else feed)
+            return job(feeds.watch_parquet(spark, str(inbox), food.TABLE_SCHEMAS[table]))
 
         pq.write_table(rows[: len(rows) // 2], inbox / "first.parquet")
         crash_after_writing(writer, str(checkpoint))
@@ -125,9 +123,9 @@ def test_unseen_categories(spark, awkward_dir, warehouse, replay, monkeypatch, b
 
 
 def test_running_statistics(spark, awkward_dir, warehouse, replay):
-    replay("nutrient_panels", lambda feed: monitors.track_vector_statistics(feed, warehouse, "scaler", "readings"))
+    replay("nutrient_panels", lambda feed: monitors.track_reading_statistics(feed, warehouse, "scaler"))
     expected = vector_statistics(inputs.usable_panels(spark, awkward_dir), "readings")
-    assert_same_table(warehouse.read("reports", "scaler"), expected.toArrow())
+    assert_same_table(warehouse.read("reports", "scaler").toDF(*expected.columns), expected.toArrow())
 
 
 def test_running_word_counts(spark, warehouse, replay):
@@ -137,7 +135,7 @@ def test_running_word_counts(spark, warehouse, replay):
 
 def test_late_panels_count_on_their_own_day(spark, awkward_dir, warehouse, replay):
     centres = inputs.centre_sets(spark, awkward_dir)["k4"]
-    replay("nutrient_panels", lambda feed: clusters.track_daily_clusters(feed, warehouse, "daily", "readings", centres))
+    replay("nutrient_panels", lambda feed: clusters.track_daily_clusters(feed, warehouse, "daily", centres))
     days = defaultdict(list)
     for row in inputs.labelled_panels(spark, awkward_dir).where("measured_at IS NOT NULL").collect():
         days[row.measured_at.date(), row.centre_id].append(row)
@@ -150,7 +148,7 @@ def test_late_panels_count_on_their_own_day(spark, awkward_dir, warehouse, repla
 
 def test_running_centres_absorb_each_vector_once(spark, awkward_dir, replay, tmp_path):
     start, path = inputs.centre_sets(spark, awkward_dir)["k6"], str(tmp_path / "model")
-    replay("nutrient_panels", lambda feed: clusters.update_centres(feed, "readings", start, path))
+    replay("nutrient_panels", lambda feed: clusters.update_centres(feed, start, path))
     final, (_, vectors) = clusters.RunningCentres.load(spark, path), brute_force.panels(awkward_dir)
     idle = final.absorbed == 0
     assert final.absorbed.sum() == len(vectors) and idle.any()
