@@ -98,7 +98,10 @@ def _spectral_cut(weights: np.ndarray, pivots: np.ndarray, setting: Setting) ->
         return -min(balance, MIN_BALANCE), sum(weights[side][:, ~side].sum() / volumes[side].sum() for side in sides)
 
     graphs = (weights + strength * (bridges + bridges.T) / 2 for strength in BRIDGE_STRENGTHS)
-    return min((labels for graph in graphs for labels in _spectral_groupings(graph, setting)), key=badness)
+    best = min((labels for graph in graphs for labels in _spectral_groupings(graph, setting)), key=badness)
+    # Tries that find the same cut number its clusters differently; number them by their first node instead.
+    _, first_nodes, sides = np.unique(best, return_index=True, return_inverse=True)
+    return first_nodes.argsort().argsort()[sides]
 
 
 def _spectral_groupings(graph: np.ndarray, setting: Setting) -> Iterator[np.ndarray]:
