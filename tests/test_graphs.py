@@ -48,6 +48,13 @@ def test_search_is_exact_however_the_table_is_cut(spark, shape, search):
     assert lists_of(found) == brute_force.neighbors(np.arange(len(vectors)), vectors, 7)
 
 
+@pytest.mark.parametrize("shape", SHAPES)
+def test_approximate_search_leaves_no_list_short(spark, shape):
+    search = Search(reach=0.05, region_rows=300, cell_rows=12)
+    found = lists_of(neighbor_lists(vector_frame(spark, SHAPES[shape]), "id", "vector", 7, search))
+    assert [len(links) for links in found.values()] == [7] * len(SHAPES[shape])
+
+
 def test_approximate_search_finds_most_neighbors_without_any_cluster_structure(spark):
     vectors = np.random.default_rng(1).normal(size=(12_000, 12))
     found = lists_of(neighbor_lists(vector_frame(spark, vectors), "id", "vector", search=APPROXIMATE))
