@@ -70,12 +70,12 @@ def _stars(attempt: int, chunk_edges: int, batches: Iterator[pa.RecordBatch]) ->
         ends = np.concatenate([chunk["src"].to_numpy(), chunk["dst"].to_numpy()])
         keys = scramble(scramble(ends) + np.uint64(attempt)).view(np.int64)
         order, first, numbered = np.unique(keys, return_index=True, return_inverse=True)
-        leaders = _lowest_connected(len(order), *numbered.reshape(2, -1))
+        leaders = lowest_connected(len(order), *numbered.reshape(2, -1))
         nodes = ends[first]
         yield pa.record_batch({"node": nodes, "leader": nodes[leaders], "order": order[leaders]})
 
 
-def _lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Union-find on whole arrays: hook each root under a lower neighbour, flatten, and repeat."""
     parents = np.arange(size)
     while len(left):

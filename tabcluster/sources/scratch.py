@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -14,6 +16,9 @@ from tabcluster.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a table is written, nothing reads the shuffles behind it, so they need not wait for a garbage collection.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside this session's own JVM."""
@@ -36,6 +41,44 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return str(shared_root(spark) / f"{label}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder under the shared one, removed again when the block ends."""
+    folder = new_folder(spark, label)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        system.delete(path, True)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings to the jobs that run inside the block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def written(frame: DataFrame, path: str | None = None, **options: str) -> DataFrame:
+    """Compute a table once into Parquet, by default in the shared folder, and read it from there.
+
+    Unlike a checkpoint it is compressed, and later passes read only the columns that they need.
+    """
+    spark = frame.sparkSession
+    path = path or new_folder(spark, "table")
+    with session_settings(spark, RELEASE_SHUFFLES):
+        frame.write.options(compression="zstd", **options).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a table once and cut its lineage, storing it in the shared folder."""
     context = frame.sparkSession.sparkContext
