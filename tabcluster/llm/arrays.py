@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -62,11 +63,19 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(filled) if len(blanks) else words, lengths
 
 
-def number_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct words, every word as its place among those, and how many words each text has."""
+class Words(NamedTuple):
+    """The distinct words of some texts, every word as its place among those, and how many words each text has."""
+
+    distinct: pa.Array
+    ids: np.ndarray
+    lengths: np.ndarray
+
+
+def number_words(texts: pa.Array) -> Words:
+    """Split texts into words and number those."""
     words, lengths = split_words(texts)
     encoded = words.dictionary_encode()
-    return encoded.dictionary, encoded.indices.to_numpy(), lengths
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), lengths)
 
 
 def join_words(words: pa.Array, separator: str = " ") -> bytes:
@@ -88,3 +97,39 @@ def extend_hashes(prefixes: np.ndarray, items: np.ndarray) -> np.ndarray:
     mixed *= GOLDEN
     mixed ^= mixed >> np.uint64(32)
     return mixed
+
+
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts unsigned hashes, and where in that order a new value begins, as flags.
+
+    Sorting values is several times faster than sorting indices, so each index rides in the low bits of its hash.
+    """
+    low_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    tagged = hashes & ~low_bits
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    tagged &= low_bits
+    order = tagged.view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = hashes[order]
+    is_new = np.ones(len(hashes), bool)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    return order, is_new
+
+
+def to_binary(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The bytes of the values between consecutive cuts, one binary value for each stretch."""
+    offsets = pa.array(cuts * values.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, offsets, pa.py_buffer(values)])
+
+
+def from_binary(column: pa.Array | pa.ChunkedArray, dtype: np.dtype | type) -> np.ndarray:
+    """The bytes of a whole binary or text column, end to end, as an array."""
+    whole = (column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column).cast(pa.large_binary())
+    _, offsets, data = whole.buffers()
+    if not len(whole) or data is None:
+        return np.empty(0, dtype)
+    first, last = np.frombuffer(offsets, np.int64)[[whole.offset, whole.offset + len(whole)]]
+    return np.frombuffer(data[first:last], dtype)
