@@ -38,6 +38,20 @@ def mix_sources(
     without words, null ones included, and sources without a schedule are never drawn. With ``keep_unused``,
     documents that are not drawn are listed once, with a null epoch and position.
     """
+    uses = _ordered_uses(docs, schedules, budget, max_epochs, seed, keep_unused)
+    return corpus.restore(uses, docs.columns, "size", "source_size", "target", "taken", "epoch", "position")
+
+
+def mixed_documents(
+    docs: DataFrame, schedules: DataFrame, budget: float = 1.5, max_epochs: int = 2, seed: int = 42
+) -> DataFrame:
+    """The rows of ``mix_sources`` in the same order, with the given columns only and unchanged."""
+    return corpus.restore(_ordered_uses(docs, schedules, budget, max_epochs, seed, keep_unused=False), docs.columns)
+
+
+def _ordered_uses(
+    docs: DataFrame, schedules: DataFrame, budget: float, max_epochs: int, seed: int, keep_unused: bool
+) -> DataFrame:
     if budget < 0 or max_epochs < 1:
         raise ValueError("the budget must not be negative, and at least one epoch must be allowed")
     rows = corpus.set_aside(
@@ -47,9 +61,9 @@ def mix_sources(
         size=corpus.word_count(corpus.text()),
         draw=F.xxhash64(F.lit(seed), corpus.doc_id(), corpus.text()),
     )
-    offsets = Offsets.of(rows, ["source"])
+    offsets = Offsets.of(rows, groups=["source"], ties=["doc_id"])
     sources = _targets(offsets.totals().withColumnRenamed("total", "source_size"), schedules, budget, max_epochs)
-    lined_up = join_lookup(offsets.assign("doc_id"), sources, ["source"])
+    lined_up = join_lookup(offsets.assign(), sources, ["source"])
 
     middle = F.col("offset") + F.col("size") / 2
     reached = F.ceil((F.col("target") - middle) / F.col("source_size"))
@@ -58,8 +72,7 @@ def mix_sources(
     uses = counted.withColumn("epoch", F.explode_outer(epochs) if keep_unused else F.explode(epochs))
     share = F.try_divide(F.col("epoch") * F.col("source_size") + middle, F.col("target"))
     placed = _with_position(uses, share).withColumn("taken", F.col("uses") * F.col("size"))
-    ordered = placed.orderBy(F.asc_nulls_last("position"), "draw", "source")
-    return corpus.restore(ordered, docs.columns, "size", "source_size", "target", "taken", "epoch", "position")
+    return placed.orderBy(F.asc_nulls_last("position"), "draw", "source")
 
 
 def _integrate(schedules: DataFrame) -> DataFrame:

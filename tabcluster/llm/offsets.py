@@ -11,25 +11,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabcluster.operators.joins import join_lookup
-from tabcluster.sources.scratch import Snapshot, snapshot
+from tabcluster.sources.scratch import Snapshot, snapshot, written
 
 BUCKETS_PER_PARTITION = 8
 
 
 @dataclass(frozen=True)
 class Offsets:
-    """Where each bucket of each group starts."""
+    """Rows with their offsets within their buckets, and where each bucket of each group starts."""
 
     rows: DataFrame
     groups: tuple[str, ...]
     starts: Snapshot
 
     @classmethod
-    def of(cls, rows: DataFrame, groups: Sequence[str] = ()) -> "Offsets":
-        """Sum the buckets in one pass. Their number follows the session's partitions and changes no result."""
+    def of(cls, rows: DataFrame, groups: Sequence[str], ties: Sequence[str], path: str | None = None) -> "Offsets":
+        """Order each group by ``draw`` and then by ``ties``. The number of buckets changes no result.
+
+        The rows are computed twice, unless there is a ``path`` at which to store them.
+        """
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         bits = (BUCKETS_PER_PARTITION * partitions - 1).bit_length()
+        so_far = Window.partitionBy(*groups, "bucket").orderBy("draw", *ties).rowsBetween(Window.unboundedPreceding, 0)
         rows = rows.withColumn("bucket", F.shiftright("draw", 64 - bits))
+        rows = rows.withColumn("offset", F.sum("size").over(so_far) - F.col("size"))
+        if path:
+            rows = written(rows, path)
         sums = rows.groupBy(*groups, "bucket").agg(F.sum("size").alias("bucket_size"))
         reached = F.sum("bucket_size").over(Window.partitionBy(*groups).orderBy("bucket"))
         return cls(rows, tuple(groups), snapshot(sums.withColumn("bucket_start", reached - F.col("bucket_size"))))
@@ -38,10 +45,8 @@ class Offsets:
         """Each group with the ``total`` of its sizes."""
         return self.starts.frame.groupBy(*self.groups).agg(F.coalesce(F.sum("bucket_size"), F.lit(0)).alias("total"))
 
-    def assign(self, *ties: str) -> DataFrame:
-        """The rows with their ``offset``: the sizes before them in their group, by ``draw`` and then by ``ties``."""
-        keys = [*self.groups, "bucket"]
-        so_far = Window.partitionBy(*keys).orderBy("draw", *ties).rowsBetween(Window.unboundedPreceding, 0)
-        offset = F.col("bucket_start") + F.sum("size").over(so_far) - F.col("size")
-        placed = join_lookup(self.rows, self.starts, keys).withColumn("offset", offset)
+    def assign(self) -> DataFrame:
+        """The rows with their ``offset``: the sum of the sizes before them in their group."""
+        placed = join_lookup(self.rows, self.starts, [*self.groups, "bucket"])
+        placed = placed.withColumn("offset", F.col("bucket_start") + F.col("offset"))
         return placed.drop("bucket", "bucket_size", "bucket_start")
