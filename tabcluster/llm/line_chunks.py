@@ -27,18 +27,15 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) ->
     Null, empty and one-line texts are returned unchanged, and a later copy of a longer text becomes empty. Rows
     equal in ``doc_id`` and text are one document and get the same result. A null ``doc_id`` sorts first.
     """
-    cuts = _cuts(line_chunks(docs, window, radius))
-    rows = corpus.set_aside(docs, doc_id=corpus.doc_id(), text=corpus.text(), text_hash=F.xxhash64(corpus.text()))
-    rows = join_lookup(rows, cuts, _DOCUMENT, "left")
-    is_cut = F.col("removed").isNotNull()
-    rows = _computed_once(rows, "lines", F.when(is_cut, F.split("text", "\n")))
-    remaining = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
-    results = {
-        "text": F.when(is_cut, _joined(remaining)).otherwise(F.col("text")),
-        "removed_chunks": F.coalesce("removed_chunks", F.lit(0)),
-        "removed_lines": F.when(is_cut, F.size("removed")).otherwise(0).cast("bigint"),
-    }
-    return corpus.restore(rows.withColumns(results), docs.columns, *results)
+    return corpus.restore(_rewritten(docs, window, radius), docs.columns, "text", "removed_chunks", "removed_lines")
+
+
+def drop_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
+    """Like ``remove_repeated_chunks``, but with the given columns only, and without the rows that lost every word."""
+    rows = _rewritten(docs, window, radius)
+    rows = _computed_once(rows.withColumnRenamed("text", "rewritten"), "text", F.col("rewritten"))
+    left = rows.where((F.col("removed_chunks") == 0) | F.col("text").rlike(corpus.WORD))
+    return corpus.restore(left, docs.columns, "text")
 
 
 def line_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
@@ -82,6 +79,21 @@ def line_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
     return texts.select(*_DOCUMENT, F.inline(F.transform("ends", chunk)))
 
 
+def _rewritten(docs: DataFrame, window: int, radius: int) -> DataFrame:
+    cuts = _cuts(line_chunks(docs, window, radius))
+    rows = corpus.set_aside(docs, doc_id=corpus.doc_id(), text=corpus.text(), text_hash=F.xxhash64(corpus.text()))
+    rows = join_lookup(rows, cuts, _DOCUMENT, "left")
+    is_cut = F.col("removed").isNotNull()
+    rows = _computed_once(rows, "lines", F.when(is_cut, F.split("text", "\n")))
+    remaining = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
+    results = {
+        "text": F.when(is_cut, _joined(remaining)).otherwise(F.col("text")),
+        "removed_chunks": F.coalesce("removed_chunks", F.lit(0)),
+        "removed_lines": F.when(is_cut, F.size("removed")).otherwise(0).cast("bigint"),
+    }
+    return rows.withColumns(results)
+
+
 def _cuts(chunks: DataFrame) -> Snapshot:
     """For each document that loses any: the numbers of its ``removed`` lines, and its ``removed_chunks``.
 

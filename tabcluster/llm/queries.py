@@ -1,15 +1,29 @@
 """Each corpus operator with its production settings, as a function of ``(spark, data_dir)`` over whole tables."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabcluster.llm.curriculum import mix_sources
+from tabcluster.llm.interpolation import InterpolatedModel
 from tabcluster.llm.line_chunks import remove_repeated_chunks
 from tabcluster.llm.packing import PackingRules, pack_documents
+from tabcluster.llm.quality import judge_quality
 from tabcluster.llm.sharding import shard_documents
 from tabcluster.llm.simhash import near_duplicate_classes
+from tabcluster.llm.subwords import SubwordClassifier
+from tabcluster.llm.token_shards import write_token_shards
+from tabcluster.llm.tokenizer import BytePairTokenizer
 from tabcluster.llm.top_products import quantize, top_inner_products
+from tabcluster.llm.toxicity import fit_toxicity, score_toxicity
+from tabcluster.sources.scratch import new_folder
+
+# One document in this many is kept out of training, to measure each model on.
+LANGUAGE_MODEL_FOLDS = 10
+TOXICITY_FOLDS = 5
 
+VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 SHARDS = 40
 TOP_K = 20
 QUERY_EVERY = 20
@@ -24,6 +38,17 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def is_held_out(folds: int) -> Column:
+    """Whether a row's ``doc_id`` falls in the fold that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 0
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> SubwordClassifier:
+    """The classifier that the labelled documents outside the held-out fold teach."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out(TOXICITY_FOLDS))
+    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
 def source_schedules(docs: DataFrame) -> DataFrame:
     """The sources in code point order, null last, taking the three schedules in turn."""
     turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(SCHEDULES)
@@ -31,6 +56,13 @@ def source_schedules(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("source").cast("string")).distinct().withColumn("weights", weights)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under an interpolated trigram model, and under a unigram baseline."""
+    docs, held_out = read_table(spark, data_dir, "documents"), is_held_out(LANGUAGE_MODEL_FOLDS)
+    scores = InterpolatedModel.fit(docs.where(~held_out)).score(docs)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def simhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, and the lowest id among its near duplicates and theirs."""
     classes = near_duplicate_classes(read_table(spark, data_dir, "documents"))
@@ -59,6 +91,12 @@ def byte_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def training_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents to the shared folder as shuffled sequences of 2,048 token ids, and list those."""
+    tokenizer = BytePairTokenizer.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    return write_token_shards(read_table(spark, data_dir, "documents"), new_folder(spark, "tokens"), tokenizer)
+
+
 def packed_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into contexts of 2,048 words, each with four sources at most and no text twice."""
     return pack_documents(read_table(spark, data_dir, "documents"), PACKING_RULES)
@@ -70,7 +108,18 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "text", "removed_chunks", "removed_lines")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic."""
+    scored = score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return scored.select("doc_id", is_held_out(TOXICITY_FOLDS).alias("held_out"), "score", "predicted")
+
+
 def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the highest inner product after quantisation."""
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantize(F.col("embedding")).alias("vector"))
     return top_inner_products(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, TOP_K)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's plain quality measures, its perplexity, and whether it passes both."""
+    return judge_quality(read_table(spark, data_dir, "documents"))
