@@ -20,7 +20,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(home / "warehouse"),
     }
-    session = build_session("local[*]", settings)
+    session = build_session(f"local[{os.environ.get('TEST_CORES', '*')}]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
