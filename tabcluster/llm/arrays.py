@@ -9,12 +9,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from tabcluster.functions.geometry import scramble
+
 # The seed of Spark's xxhash64, so that hashes made in tasks equal those made in SQL.
 HASH_SEED = 42
 
 # 2^64 divided by the golden ratio: an odd multiplier that spreads consecutive numbers evenly.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
+# The arrays for hashing this many words fit the processor's cache.
+_CACHED_WORDS = 2**15
+
+# For each n up to 8, the bits of the first n bytes of a little-endian number.
+_BYTE_MASKS = np.array([256**n - 1 for n in range(9)], np.uint64)
+
 
 def text_batches(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``limit`` bytes of ``text``. A longer text is never cut."""
@@ -89,6 +97,29 @@ def hash_bytes(items: Iterable[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, items, repeat(HASH_SEED)), np.uint64)
 
 
+def hash_words(words: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash of each word, without a call per word.
+
+    Each piece of eight bytes is mixed with the number of bytes from there to the word's end, and the pieces are summed.
+    """
+    if len(words) > _CACHED_WORDS:
+        parts = (words.slice(start, _CACHED_WORDS) for start in range(0, len(words), _CACHED_WORDS))
+        return np.concatenate([hash_words(part) for part in parts])
+    sizes = pc.binary_length(words).to_numpy().astype(np.int64)
+    data, starts = np.append(from_binary(words, np.uint8), np.zeros(8, np.uint8)), run_starts(sizes)
+    at_every_byte = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+
+    def pieces(places: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+        values = at_every_byte[places] & _BYTE_MASKS.take(remaining, mode="clip")
+        return scramble(values + remaining.view(np.uint64) * GOLDEN)
+
+    hashes, longer = pieces(starts, sizes), np.flatnonzero(sizes > 8)
+    further = (sizes[longer] - 1) >> 3
+    owners, offsets = np.repeat(longer, further), spans(1, further) << 3
+    hashes[longer] += run_sums(pieces(starts[owners] + offsets, sizes[owners] - offsets), further, np.uint64)
+    return hashes
+
+
 def extend_hashes(prefixes: np.ndarray, items: np.ndarray) -> np.ndarray:
     """Hashes of sequences that are one item longer, from unsigned 64-bit hashes of the shorter ones."""
     mixed = prefixes * GOLDEN

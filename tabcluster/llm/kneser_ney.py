@@ -43,7 +43,7 @@ class Smoothing:
 
     def probabilities(self, tokens: Tokens, found: Iterator[Found]) -> np.ndarray:
         """Each token's probability, built up from the uniform distribution one order at a time."""
-        result, shorter = np.full(len(tokens.ids), 1 / (self.vocabulary + 1)), None
+        result, shorter = np.full(len(tokens.hashes), 1 / (self.vocabulary + 1)), None
         for discounts, opening, grams in zip(self.discounts, self.openings, found):
             total, freed = opening[0], discounts[1:] @ opening[1:]
             if shorter:
@@ -115,10 +115,10 @@ def estimate_discounts(counts_of_counts: np.ndarray) -> np.ndarray:
 
 
 def _occurrences(order: int, block: pa.RecordBatch, tokens: Tokens) -> list[Entries]:
-    words = [tokens.vocabulary[tokens.ids]]
+    words = [tokens.hashes]
     while len(words) < order:
         words.insert(0, tokens.before(words[0], START))
-    return [Entries(order, np.stack(words), np.ones((1, len(tokens.ids)), bool))]
+    return [Entries(order, np.stack(words), np.ones((1, len(tokens.hashes)), bool))]
 
 
 def _counts_of_counts(counts: np.ndarray) -> np.ndarray:

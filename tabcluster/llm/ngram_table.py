@@ -32,6 +32,7 @@ from tabcluster.llm.ngrams import (
     Tokens,
     decode_counts,
     encode_counts,
+    encode_words,
     shard_cuts,
     shard_of,
 )
@@ -95,8 +96,8 @@ class Counting:
         shards, waves = self.shards, self.waves
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block, words in split(batches):
-                for entries in occurrences(block, Tokens.of(words)):
+            for block, texts in split(batches):
+                for entries in occurrences(block, Tokens.of(texts)):
                     yield entries.where(shard_of(entries.hashes(), shards) % waves == wave).summed().encode(shards)
 
         return self.texts.mapInArrow(send, ENTRY_FIELDS)
@@ -208,18 +209,18 @@ def _bucketed(spark: SparkSession, parts: Iterable[DataFrame], buckets: int) ->
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def _split(limit: int, fold_case: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
+def _split(limit: int, fold_case: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     for block in text_batches(batches, limit):
-        yield block, number_words(pc.ascii_lower(block["text"]) if fold_case else block["text"])
+        yield block, pc.ascii_lower(block["text"]) if fold_case else block["text"]
 
 
 def _to_blocks(split: Callable, describe: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for number, (block, words) in enumerate(split(batches), TaskContext.get().partitionId() << 32):
+    for number, (block, texts) in enumerate(split(batches), TaskContext.get().partitionId() << 32):
+        words = number_words(texts)
         others, sink = describe(block, words).drop_columns("text"), pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, others.schema) as writer:
             writer.write_batch(others)
-        tokens = Tokens.of(words).encode()
-        yield pa.record_batch({"block": [number], "others": [sink.getvalue().to_pybytes()], **tokens})
+        yield pa.record_batch({"block": [number], "others": [sink.getvalue().to_pybytes()], **encode_words(words)})
 
 
 def _ask(order: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

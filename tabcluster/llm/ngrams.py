@@ -7,10 +7,19 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 
-from tabcluster.llm.arrays import Words, extend_hashes, from_binary, hash_bytes, run_starts, sort_hashes, to_binary
+from tabcluster.llm.arrays import (
+    Words,
+    extend_hashes,
+    from_binary,
+    hash_words,
+    run_starts,
+    sort_hashes,
+    split_words,
+    to_binary,
+)
 
 # The tokens before and after a text. They hold a space, so no word is taken for them.
-START, END = hash_bytes([b" start", b" end"])
+START, END = hash_words(pa.array([" start", " end"]))
 
 TOKEN_FIELDS = "vocabulary binary, common binary, rare binary, lengths binary"
 COUNT_FIELDS = "small binary, large binary"
@@ -27,18 +36,28 @@ def start_key(n: int) -> np.uint64:
 
 @dataclass(frozen=True)
 class Tokens:
-    """Texts as places in a vocabulary of word hashes. Each text ends in ``END``, which ``lengths`` include."""
+    """Texts as the hashes of their words. Each text ends in ``END``, which ``lengths`` include."""
 
-    vocabulary: np.ndarray
-    ids: np.ndarray
+    hashes: np.ndarray
     lengths: np.ndarray
 
     @classmethod
-    def of(cls, words: Words) -> "Tokens":
-        """Hash each distinct word once, and close each text."""
-        hashes = hash_bytes(words.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False))
-        ids = np.insert(words.ids, np.cumsum(words.lengths), len(hashes))
-        return cls(np.append(hashes, END), ids, words.lengths + 1)
+    def of(cls, texts: pa.Array) -> "Tokens":
+        """Split texts, hash their words and close each."""
+        words, lengths = split_words(texts)
+        return cls.closed(hash_words(words), lengths)
+
+    @classmethod
+    def closed(cls, hashes: np.ndarray, lengths: np.ndarray) -> "Tokens":
+        """Append ``END`` to each run of word hashes."""
+        return cls(np.insert(hashes, np.cumsum(lengths), END), lengths + 1)
+
+    @classmethod
+    def decode(cls, row: pa.RecordBatch | pa.Table) -> "Tokens":
+        """The tokens of a row that ``encode_words`` made."""
+        ids = from_binary(row["common"], np.uint16).astype(np.int64)
+        ids[ids == _COMMON_LIMIT] = np.cumsum(from_binary(row["rare"], np.int32))
+        return cls.closed(from_binary(row["vocabulary"], np.uint64)[ids], from_binary(row["lengths"], np.int64))
 
     def before(self, values: np.ndarray, at_start: float) -> np.ndarray:
         """For each token, the value of the previous token of its text, or ``at_start``."""
@@ -48,30 +67,26 @@ class Tokens:
 
     def grams(self, order: int) -> Iterator[np.ndarray]:
         """For n from 1 to ``order``, the hash of the n-gram that ends at each token."""
-        hashes = words = self.vocabulary[self.ids]
+        hashes = self.hashes
         yield hashes
         for n in range(1, order):
-            hashes = extend_hashes(self.before(hashes, start_key(n)), words)
+            hashes = extend_hashes(self.before(hashes, start_key(n)), self.hashes)
             yield hashes
 
-    def encode(self) -> dict[str, list[bytes]]:
-        """One row of ``TOKEN_FIELDS``. Words are renumbered by frequency, so that most take two bytes."""
-        by_frequency = np.argsort(-np.bincount(self.ids), kind="stable")
-        ranks = np.argsort(by_frequency).astype(np.int32)[self.ids]
-        fields = {
-            "vocabulary": self.vocabulary[by_frequency],
-            "common": np.minimum(ranks, _COMMON_LIMIT).astype(np.uint16),
-            "rare": np.diff(ranks[ranks >= _COMMON_LIMIT], prepend=0).astype(np.int32),
-            "lengths": self.lengths.astype(np.int64),
-        }
-        return {name: [values.tobytes()] for name, values in fields.items()}
 
-    @classmethod
-    def decode(cls, row: pa.RecordBatch | pa.Table) -> "Tokens":
-        """The inverse of ``encode``."""
-        ids = from_binary(row["common"], np.uint16).astype(np.int32)
-        ids[ids == _COMMON_LIMIT] = np.cumsum(from_binary(row["rare"], np.int32))
-        return cls(from_binary(row["vocabulary"], np.uint64), ids, from_binary(row["lengths"], np.int64))
+def encode_words(words: Words) -> dict[str, list[bytes]]:
+    """One row of ``TOKEN_FIELDS``. Words are renumbered by frequency, so that most take two bytes."""
+    by_frequency = np.argsort(-np.bincount(words.ids), kind="stable")
+    ranks = np.empty(len(by_frequency), np.int32)
+    ranks[by_frequency] = np.arange(len(ranks))
+    ranks = ranks[words.ids]
+    fields = {
+        "vocabulary": hash_words(words.distinct)[by_frequency],
+        "common": np.minimum(ranks, _COMMON_LIMIT).astype(np.uint16),
+        "rare": np.diff(ranks[ranks >= _COMMON_LIMIT], prepend=0).astype(np.int32),
+        "lengths": words.lengths.astype(np.int64),
+    }
+    return {name: [values.tobytes()] for name, values in fields.items()}
 
 
 @dataclass(frozen=True)
