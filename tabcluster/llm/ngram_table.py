@@ -62,7 +62,7 @@ class Sizing:
     # The table has a shard for this much training text.
     shard_bytes: int = 3 * 2**20
     # There is a wave for this much text, up to ``max_waves``. More waves need less disk and more time.
-    wave_bytes: int = 200 * 2**20
+    wave_bytes: int = 128 * 2**20
     max_waves: int = 4
 
     def waves(self, text_bytes: int) -> int:
