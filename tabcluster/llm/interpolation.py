@@ -130,16 +130,19 @@ def _tally(sums: Entries) -> np.ndarray:
 
 def _counts_in_context(
     totals: Totals, view: Callable[[np.ndarray], np.ndarray], tokens: Tokens, found: Iterator[Found]
-) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-    """For each token: its own count, its maximum-likelihood estimate at each order, and its bucket."""
-    unigrams = next(found)
-    own = counts = view(unigrams.counts)[unigrams.places]
-    estimates, buckets = [own / max(totals.tokens, 1)], np.zeros(len(own), np.int64)
-    for longer in found:
-        contexts, counts = tokens.before(counts, totals.texts), view(longer.counts)[longer.places]
-        estimates.append(counts / np.maximum(contexts, 1))
+) -> tuple[Found, list[np.ndarray], np.ndarray]:
+    """The tokens' own counts, and for each token its maximum-likelihood estimate at each order and its bucket."""
+    viewed = (Found(view(grams.counts).astype(np.float64), grams.places) for grams in found)
+    own = shorter = next(viewed)
+    counts = own.counts.take(own.places)
+    estimates, buckets = [counts / max(totals.tokens, 1)], np.zeros(len(counts), np.int64)
+    for longer in viewed:
+        classes = np.searchsorted(CLASS_LIMITS, shorter.counts).astype(np.int8).take(shorter.places)
         buckets *= CLASSES
-        buckets += np.searchsorted(CLASS_LIMITS, contexts)
+        buckets += tokens.before(classes, np.searchsorted(CLASS_LIMITS, totals.texts))
+        contexts, counts = tokens.before(counts, totals.texts), longer.counts.take(longer.places)
+        estimates.append(np.divide(counts, np.maximum(contexts, 1, out=contexts), out=contexts))
+        shorter = longer
     return own, estimates, buckets
 
 
@@ -192,12 +195,12 @@ def _score_block(
     mixed = weights[0][buckets] / (totals.vocabulary + 1)
     for weight, estimate in zip(weights[1:], estimates):
         mixed += weight[buckets] * estimate
-    base = (own + BASE_SMOOTHING) / (totals.tokens + BASE_SMOOTHING * (totals.vocabulary + 1))
+    base = (own.counts + BASE_SMOOTHING) / (totals.tokens + BASE_SMOOTHING * (totals.vocabulary + 1))
     return pa.table({
         "doc_id": docs["doc_id"],
         "n_tokens": tokens.lengths,
-        "n_known": run_sums(own > 0, tokens.lengths),
+        "n_known": run_sums(estimates[0] > 0, tokens.lengths),
         "train_tokens": np.full(docs.num_rows, totals.tokens),
-        "base_score": run_sums(np.log10(base), tokens.lengths, np.float64),
+        "base_score": run_sums(np.log10(base).take(own.places), tokens.lengths, np.float64),
         "score": run_sums(np.log10(mixed), tokens.lengths, np.float64),
     })

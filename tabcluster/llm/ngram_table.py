@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import batched, starmap
 from math import ceil
 from typing import NamedTuple
 
@@ -41,7 +42,10 @@ from tabcluster.sources.scratch import RELEASE_SHUFFLES, new_folder, session_set
 # Rows hold megabytes here, so batches are bounded by size rather than by count.
 JOB_SETTINGS = RELEASE_SHUFFLES | {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
-SHARDS_PER_TASK = 8
+# Counting takes this much text at a time, so that its arrays stay in the processor's cache.
+BATCH_BYTES = 2**20
+
+SHARDS_PER_TASK = 12
 
 # Spark's limit on the buckets of a table.
 MAX_TASKS = 100_000
@@ -91,14 +95,17 @@ class Counting:
         return cls(texts, order, fold_case, sizing, shards, tasks, sizing.waves(size))
 
     def sent(self, wave: int, occurrences: Callable[[pa.RecordBatch, Tokens], Iterable[Entries]]) -> DataFrame:
-        """The ``occurrences`` that fall in one wave's shards, summed within each block."""
-        split = partial(_split, self.sizing.block_bytes // self.order, self.fold_case)
-        shards, waves = self.shards, self.waves
+        """The ``occurrences`` that fall in one wave's shards. A task sums a block's worth before it sends any."""
+        split, shards, waves = partial(_split, BATCH_BYTES, self.fold_case), self.shards, self.waves
+        batches_per_block = ceil(waves * self.sizing.block_bytes / self.order / BATCH_BYTES)
+
+        def in_wave(batch: pa.RecordBatch, texts: pa.Array) -> list[Entries]:
+            found = occurrences(batch, Tokens.of(texts))
+            return [entries.where(shard_of(entries.hashes(), shards) % waves == wave) for entries in found]
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block, texts in split(batches):
-                for entries in occurrences(block, Tokens.of(texts)):
-                    yield entries.where(shard_of(entries.hashes(), shards) % waves == wave).summed().encode(shards)
+            for block in batched(starmap(in_wave, split(batches)), batches_per_block):
+                yield from (Entries.concatenate(parts).summed().encode(shards) for parts in zip(*block))
 
         return self.texts.mapInArrow(send, ENTRY_FIELDS)
 
