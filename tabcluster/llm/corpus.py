@@ -19,6 +19,11 @@ def text() -> Column:
     return F.col("text").cast("string").alias("text")
 
 
+def valid_text() -> Column:
+    """The text for operators that decode it: bytes that are no UTF-8 become replacement characters."""
+    return F.make_valid_utf8(text()).alias("text")
+
+
 def word_count(texts: Column) -> Column:
     """The number of words in a text; 0 for null."""
     return F.coalesce(F.regexp_count(texts, F.lit(WORD)), F.lit(0)).cast("bigint")

@@ -50,9 +50,9 @@ def fit_toxicity(
         drawn = drawn[: np.searchsorted(np.cumsum([row.size for row in drawn]), sample_bytes) + 1]
         sample += [(doc_id, text_draw, label, available / len(drawn)) for _, text_draw, _, doc_id in drawn]
     chosen = small_frame(docs.sparkSession, sample, "doc_id bigint, draw bigint, label int, weight double")
-    texts = docs.select(corpus.doc_id(), draw, corpus.text()).join(F.broadcast(chosen), ["doc_id", "draw"])
-    trained = texts.dropDuplicates(["label", "draw"]).repartition(1).mapInArrow(partial(_train, settings), _MODEL_FIELDS)
-    for model in trained.collect():
+    texts = docs.select(corpus.doc_id(), draw, corpus.valid_text()).join(F.broadcast(chosen), ["doc_id", "draw"])
+    gathered = texts.dropDuplicates(["label", "draw"]).repartition(1)
+    for model in gathered.mapInArrow(partial(_train, settings), _MODEL_FIELDS).collect():
         embeddings = np.reshape(model.embeddings, (-1, settings.dimensions))
         output = np.reshape(model.output, (settings.dimensions, 2))
         return SubwordClassifier(settings, np.array(model.buckets, np.int64), embeddings, output, np.array(model.bias))
@@ -85,7 +85,7 @@ def _score(docs: DataFrame, model: SubwordClassifier) -> Column:
         batches = text_batches([pa.record_batch({"text": texts})], BATCH_BYTES)
         return pa.array(np.concatenate([np.zeros(0), *(classifier.predict(batch["text"]) for batch in batches)]))
 
-    return toxicity(corpus.text())
+    return toxicity(corpus.valid_text())
 
 
 def _train(settings: SubwordSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
