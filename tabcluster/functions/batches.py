@@ -8,6 +8,9 @@ import pyarrow.compute as pc
 
 _DENSE = 1
 
+# Sparse vectors are expanded this many values at a time.
+MATRIX_VALUES = 2**22
+
 
 def to_matrix(vectors: pa.Array) -> np.ndarray:
     """A non-empty batch of arrays, or of unwrapped Spark ML vectors, as a matrix of doubles."""
@@ -24,6 +27,13 @@ def to_matrix(vectors: pa.Array) -> np.ndarray:
     return matrix
 
 
+def matrix_slices(vectors: pa.Array) -> list[slice]:
+    """The stretches of a non-empty batch that are small enough to become a matrix each."""
+    width = vectors.field("size")[0].as_py() if pa.types.is_struct(vectors.type) else None
+    step = max(1, MATRIX_VALUES // width) if width else len(vectors)
+    return [slice(start, start + step) for start in range(0, len(vectors), step)]
+
+
 def _expand_ml_vectors(vectors: pa.StructArray) -> np.ndarray:
     lengths = vectors.field("values").value_lengths().to_numpy()
     values = vectors.field("values").flatten().to_numpy()

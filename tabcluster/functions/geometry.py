@@ -71,11 +71,16 @@ def merge_moments(left: Moments, right: Moments) -> Moments:
     return count, left[1] + step * share, left[2] + right[2] + between * (left[0] * share)
 
 
+def vector_hashes(vectors: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each row's values."""
+    bits = np.ascontiguousarray(vectors + 0.0).view(np.uint64)
+    multipliers = scramble(np.arange(1, vectors.shape[1] + 1)) | 1
+    return scramble((bits ^ (bits >> 32)) @ multipliers)
+
+
 def distinct_sample(vectors: np.ndarray, size: int) -> Sample:
     """The ``size`` distinct vectors with the lowest hashes: a sample that ignores row order."""
-    bits = (vectors + 0.0).view(np.uint64)
-    multipliers = np.random.default_rng(0).integers(2**64, size=vectors.shape[1], dtype=np.uint64) | 1
-    hashes, rows = np.unique(scramble((bits ^ (bits >> 32)) @ multipliers), return_index=True)
+    hashes, rows = np.unique(vector_hashes(vectors), return_index=True)
     return hashes[:size], vectors[rows[:size]]
 
 

@@ -1,4 +1,4 @@
-"""The arithmetic of k-means: tallying a batch, moving centres and choosing the first ones."""
+"""The arithmetic of k-means: tallying a batch and moving centres."""
 
 from collections.abc import Callable, Hashable, Mapping
 from typing import NamedTuple
@@ -25,19 +25,22 @@ class Fit(NamedTuple):
     iterations: int
 
 
-def tally(vectors: np.ndarray, centres: np.ndarray, labels: np.ndarray | None = None) -> np.ndarray:
-    """Tally a batch by nearest centre. The tallies of several batches add up."""
+def tally(
+    vectors: np.ndarray, centres: np.ndarray, labels: np.ndarray | None = None, weights: np.ndarray | None = None
+) -> np.ndarray:
+    """Tally a batch by nearest centre, each vector counting as its weight. The tallies of several batches add up."""
     labels = nearest(vectors, centres) if labels is None else labels
+    weights = np.ones(len(vectors)) if weights is None else weights
     count, width = centres.shape
     gaps = centres[labels]
     gaps -= vectors
     result = np.empty((count, width + 2))
-    result[:, SIZE] = np.bincount(labels, minlength=count)
-    result[:, COST] = np.bincount(labels, np.einsum("ij,ij->i", gaps, gaps), count)
+    result[:, SIZE] = np.bincount(labels, weights, count)
+    result[:, COST] = np.bincount(labels, weights * np.einsum("ij,ij->i", gaps, gaps), count)
     if count <= 32:
-        result[:, SUM] = (labels == np.arange(count)[:, None]).astype(float) @ vectors
+        result[:, SUM] = ((labels == np.arange(count)[:, None]) * weights) @ vectors
     else:
-        result[:, SUM] = np.transpose([np.bincount(labels, values, count) for values in vectors.T])
+        result[:, SUM] = np.transpose([np.bincount(labels, weights * values, count) for values in vectors.T])
     return result
 
 
@@ -68,7 +71,7 @@ def converge(
         for key, centres in list(running.items()):
             totals = tallies.get(key, np.zeros((len(centres), centres.shape[1] + 2)))
             if spares and not totals[:, SIZE].all():
-                running[key] = _restart_empty(centres, totals[:, SIZE] > 0, spares[key])
+                running[key] = top_up(centres[totals[:, SIZE] > 0], len(centres), spares[key])
                 shifts[key] = np.inf
                 continue
             moved = means(totals, centres)
@@ -82,38 +85,10 @@ def converge(
     return fits
 
 
-def _restart_empty(centres: np.ndarray, occupied: np.ndarray, spares: np.ndarray) -> np.ndarray:
-    """Replace each empty centre by the spare farthest from all others, or drop it if none is left."""
-    kept = centres[occupied]
-    for _ in range(len(centres) - len(kept)):
-        gaps = squared_norms(spares - kept[nearest(spares, kept)])
+def top_up(centres: np.ndarray, count: int, spares: np.ndarray) -> np.ndarray:
+    """Add the spare farthest from all centres until there are ``count``, or no spare is left."""
+    for _ in range(count - len(centres)):
+        gaps = squared_norms(spares - centres[nearest(spares, centres)])
         if gaps.any():
-            kept = np.vstack([kept, spares[gaps.argmax()]])
-    return kept
-
-
-def choose_centres(distinct: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Pick up to ``k`` spread-out rows by greedy k-means++ (Arthur and Vassilvitskii, 2007)."""
-    if len(distinct) <= k:
-        return distinct
-    chosen = [random.integers(len(distinct))]
-    gaps = squared_norms(distinct - distinct[chosen[0]])
-    while len(chosen) < k and gaps.any():
-        candidates = random.choice(len(distinct), size=2 + int(np.log(k)), p=gaps / gaps.sum())
-        outcomes = np.minimum(gaps, squared_norms(distinct - distinct[candidates, None]))
-        best = outcomes.sum(axis=1).argmin()
-        chosen.append(candidates[best])
-        gaps = outcomes[best]
-    return distinct[chosen]
-
-
-def fit_batch(vectors: np.ndarray, distinct: np.ndarray, k: int, seed: int, attempts: int = 1) -> np.ndarray:
-    """The cheapest of some k-means fits to vectors few enough to hold at once: a sample, or one small group."""
-
-    def tally_all(sets: CentreSets) -> CentreSets:
-        return {key: tally(vectors, centres) for key, centres in sets.items()}
-
-    random = np.random.default_rng(seed % 2**64)
-    starts = {attempt: choose_centres(distinct, k, random) for attempt in range(attempts)}
-    fits = converge(tally_all, starts, spares=dict.fromkeys(starts, distinct))
-    return min(fits.values(), key=lambda fit: fit.costs.sum()).centres
+            centres = np.vstack([centres, spares[gaps.argmax()]])
+    return centres

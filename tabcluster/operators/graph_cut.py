@@ -1,30 +1,35 @@
 """Cutting the neighbour affinity graph into weakly linked clusters, whatever their shape.
 
-The cut is multilevel. Spark sums the affinities between a bounded number of small regions; a spectral
-normalised cut (Shi and Malik, 2000) groups those regions; and sweeps over the full graph then move each
-row to the cluster that it is most strongly linked to.
+The cut is multilevel (Karypis and Kumar, 1998). In each level of coarsening every node merges with the neighbour
+that is most strongly tied to it, so groups grow along the graph's own links, and a larger graph simply has more
+levels. The last level is split by a spectral normalised cut in one task. The split is then carried back down, and
+at every level each node moves to the cluster that it is most strongly linked to.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabcluster.functions.geometry import distinct_sample, nearest, squared_norms
-from tabcluster.functions.lloyd import fit_batch
+from tabcluster.functions.batches import to_matrix
+from tabcluster.functions.geometry import nearest, squared_norms
+from tabcluster.functions.seeding import fit_batch
 from tabcluster.operators.affinity import affinity_graph
+from tabcluster.operators.components import component_leaders
 from tabcluster.operators.joins import join_lookup
 from tabcluster.operators.kmeans import Setting
-from tabcluster.operators.neighbors import APPROXIMATE, NEIGHBORS, identified_vectors, neighbor_lists
-from tabcluster.operators.regions import Regions
+from tabcluster.operators.neighbors import EXACT, NEIGHBORS, Search, identified_vectors, neighbor_lists
+from tabcluster.operators.points import with_computed
 from tabcluster.sources.scratch import Snapshot, checkpoint, snapshot
 
-# The summed graph has at most the square of this many entries.
-MAX_COARSE_NODES = 512
+# Coarsening goes on until there are no more linked nodes than this for each cluster wanted.
+NODES_PER_CLUSTER = 150
 
 # A neighbour graph may fall into more pieces than clusters are wanted, or have tiny ones. Faint links
-# between near regions, tried at these relative strengths, decide which pieces go together.
+# between near nodes, tried at these relative strengths, decide which pieces go together.
 BRIDGE_STRENGTHS = (1e-7, 1e-3, 1e-1)
 
 # Cuts are preferred whose smallest cluster has at least this share of an even part of the graph.
@@ -34,61 +39,111 @@ _SPECTRAL_RESTARTS = 4
 
 
 def affinity_clusters(
-    frame: DataFrame, row_id: str, vector: str, setting: Setting, neighbors: int = NEIGHBORS, sweeps: int = 1
+    frame: DataFrame,
+    row_id: str,
+    vector: str,
+    setting: Setting,
+    neighbors: int = NEIGHBORS,
+    sweeps: int = 1,
+    search: Search = EXACT,
 ) -> DataFrame:
-    """Give each ``row_id`` a ``cluster`` from 0, and its ``cohesion``: the share of its affinity that stays there."""
+    """Give each ``row_id`` a ``cluster`` from 0, and its ``cohesion``: the share of its affinity that stays there.
+
+    The graph is that of ``affinity_graph``. Each level is refined by ``sweeps`` sweeps.
+    """
     setting.validated()
     points = snapshot(identified_vectors(frame, row_id, vector))
     if not points.rows:
         return points.frame.selectExpr("id", "0 AS cluster", "1D AS cohesion").withColumnRenamed("id", row_id)
-    lists = neighbor_lists(points.frame, "id", "vector", neighbors, APPROXIMATE)
-    edges = checkpoint(affinity_graph(lists, neighbors).drop("distance"))
-
-    wanted = min(MAX_COARSE_NODES, max(points.rows // neighbors, 8 * setting.k))
-    regions = Regions.fit(points.frame, points.rows, wanted)
-    located = snapshot(regions.assign(points.frame).selectExpr("id", "region AS label"))
-    clusters = _spectral_cut(_summed_affinities(edges, located, len(regions.pivots)), regions.pivots, setting)
-
-    cluster_of_region = f"array({', '.join(map(str, clusters))})"
-    labels = located.narrowed(located.frame.selectExpr("id", f"{cluster_of_region}[label] AS label"))
-    for _ in range(sweeps):
-        strongest = F.expr("max_by(label, struct(affinity, is_own, -label)) AS label")
-        labels = snapshot(_affinity_by_label(edges, labels).groupBy("id").agg(strongest))
-    return _affinity_by_label(edges, labels).groupBy(F.col("id").alias(row_id)).agg(
+    edges = affinity_graph(neighbor_lists(points.frame, "id", "vector", neighbors, search), neighbors)
+    both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (id, other)", "affinity")
+    # Every node has a link to itself, which gathers the affinity inside it as it grows.
+    graph = finest = checkpoint(both_ways.union(points.frame.selectExpr("id", "id AS other", "0D")))
+
+    levels, size = [], NODES_PER_CLUSTER * setting.k
+    while (nodes := _nodes(graph)).figures["linked"] > size:
+        parents = _parents(graph, nodes)
+        levels.append((graph, parents))
+        ends = _with_value(_with_value(graph, parents, "id"), parents, "other")
+        graph = checkpoint(ends.groupBy("id_value", "other_value").sum("affinity").toDF(*graph.columns))
+
+    labels = snapshot(_cut_coarsest(graph, nodes, points.frame, size, setting))
+    for graph, parents in reversed(levels):
+        labels = snapshot(_with_value(parents.frame, labels, "leader").select("node", "leader_value"))
+        for _ in range(sweeps):
+            strongest = F.expr("max_by(label, struct(affinity, is_own, -label))")
+            labels = snapshot(_affinity_by_label(graph, labels).groupBy("id").agg(strongest.alias("label")))
+    return _affinity_by_label(finest, labels).groupBy(F.col("id").alias(row_id)).agg(
         F.expr("max(label) FILTER (WHERE is_own) AS cluster"),
         F.expr("nvl(try_divide(sum(if(is_own, affinity, 0)), sum(affinity)), 1) AS cohesion"),
     )
 
 
-def _with_label(edges: DataFrame, labels: Snapshot, end: str) -> DataFrame:
-    return join_lookup(edges, labels.narrowed(labels.frame.toDF(end, f"{end}_label")), [end])
+def _with_value(rows: DataFrame, values: Snapshot, node: str) -> DataFrame:
+    """Append ``<node>_value`` from a table of nodes and their values."""
+    return join_lookup(rows, values.narrowed(values.frame.toDF(node, f"{node}_value")), [node])
 
 
-def _summed_affinities(edges: DataFrame, labels: Snapshot, size: int) -> np.ndarray:
-    labelled = _with_label(_with_label(edges, labels, "src"), labels, "dst")
-    sums = labelled.groupBy("src_label", "dst_label").sum("affinity").toArrow()
-    rows, columns, weights = (values.to_numpy() for values in sums.columns)
-    matrix = np.zeros((size, size))
-    matrix[rows, columns] = weights
-    return matrix + matrix.T
+def _nodes(graph: DataFrame) -> Snapshot:
+    """Each node's ``volume``, and the number that are ``linked`` to another."""
+    summary = F.expr("sum(affinity) AS volume"), F.expr("max(id != other AND affinity > 0) AS is_linked")
+    nodes = snapshot(graph.groupBy("id").agg(*summary), linked=F.count_if("is_linked"))
+    return nodes.narrowed(nodes.frame.drop("is_linked"))
 
 
-def _affinity_by_label(edges: DataFrame, labels: Snapshot) -> DataFrame:
-    """Per ``id`` and ``label``: the affinity to neighbours with that label, and whether it ``is_own``."""
-    both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (id, other)", "affinity")
-    votes = _with_label(both_ways, labels, "other").selectExpr("id", "other_label", "affinity", "false")
-    own = labels.frame.selectExpr("id", "label", "0D AS affinity", "true AS is_own")
-    return own.union(votes).groupBy("id", "label").agg(
-        F.sum("affinity").alias("affinity"), F.max("is_own").alias("is_own")
+def _parents(graph: DataFrame, nodes: Snapshot) -> Snapshot:
+    """Merge each node with the neighbour that gives it the largest share of its volume, which keeps sizes even."""
+    shares = _with_value(graph, nodes, "other").selectExpr(
+        "id", "other", "CASE WHEN id = other THEN 0 WHEN affinity > 0 THEN affinity / other_value ELSE -1 END AS share"
+    )
+    choices = shares.groupBy("id").agg(F.expr("max_by(other, struct(float(share), id != other, other))"))
+    return component_leaders(choices.toDF("src", "dst"))
+
+
+def _affinity_by_label(graph: DataFrame, labels: Snapshot) -> DataFrame:
+    """Per ``id`` and ``label``: the affinity to other nodes with that label, and whether it ``is_own``."""
+    return _with_value(graph, labels, "other").groupBy("id", F.col("other_value").alias("label")).agg(
+        F.expr("sum(if(id = other, 0, affinity)) AS affinity"), F.expr("max(id = other) AS is_own")
     )
 
 
-def _spectral_cut(weights: np.ndarray, pivots: np.ndarray, setting: Setting) -> np.ndarray:
+def _cut_coarsest(graph: DataFrame, nodes: Snapshot, points: DataFrame, size: int, setting: Setting) -> DataFrame:
+    """Label the last level. A node has the id, and so the vector, of one of its rows.
+
+    There may be any number of unlinked pieces. Placing them cuts nothing, so only the largest take part in the
+    spectral cut, and the others join the node nearest them.
+    """
+    links = F.expr("collect_list(struct(other, affinity)) FILTER (WHERE affinity > 0 OR id = other) AS links")
+    described = nodes.frame.join(graph.groupBy("id").agg(links), "id")
+    located = checkpoint(join_lookup(points, described, ["id"]))
+    chief = located.orderBy((F.size("links") > 1).desc(), F.desc("volume"), "id").limit(2 * size).repartition(1)
+    cut = snapshot(chief.mapInArrow(partial(_cut_batches, setting), "id bigint, vector array<double>, label int"))
+    if nodes.rows <= 2 * size:
+        return cut.frame.drop("vector")
+    table = cut.frame.toArrow()
+    places, labels = to_matrix(table["vector"].combine_chunks()), table["label"].to_numpy()
+    others = join_lookup(located.select("id", "vector"), cut.narrowed(cut.frame.select("id")), ["id"], "anti")
+    joined = with_computed(others, "vector", lambda vectors: [labels[nearest(vectors, places)]], "label int")
+    return cut.frame.drop("vector").union(joined.drop("vector"))
+
+
+def _cut_batches(setting: Setting, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    nodes = pa.concat_batches(list(batches)).sort_by("id")
+    ids, links = nodes["id"].to_numpy(), nodes["links"].flatten()
+    weights = np.zeros((len(ids), len(ids)))
+    rows, columns = nodes["links"].value_parent_indices().to_numpy(), np.searchsorted(ids, links.field("other"))
+    weights[rows, columns] = links.field("affinity").to_numpy()
+    labels = _spectral_cut(weights, to_matrix(nodes["vector"]), setting)
+    vectors = nodes["vector"].cast(pa.list_(pa.float64()))
+    yield pa.record_batch({"id": ids, "vector": vectors, "label": labels.astype(np.int32)})
+
+
+def _spectral_cut(weights: np.ndarray, places: np.ndarray, setting: Setting) -> np.ndarray:
     """The balanced grouping of the coarse nodes with the least normalised cut, out of several tries."""
     if len(weights) <= setting.k:
         return np.arange(len(weights))
     volumes = np.maximum(weights.sum(axis=1), 1)
-    gaps = np.array([squared_norms(pivots - pivot) for pivot in pivots])
+    gaps = np.array([squared_norms(places - place) for place in places])
     bridges = volumes / (1 + 16 * gaps / (np.median(gaps) or 1)) ** 2
     bridges *= (volumes / bridges.sum(axis=1))[:, None]
 
@@ -109,6 +164,5 @@ def _spectral_groupings(graph: np.ndarray, setting: Setting) -> Iterator[np.ndar
     degrees = graph.sum(axis=1)
     embedding = np.linalg.eigh(graph / np.sqrt(np.outer(degrees, degrees)))[1][:, -setting.k :]
     embedding = np.ascontiguousarray(embedding / np.sqrt(squared_norms(embedding) + 1e-300)[:, None])
-    _, distinct = distinct_sample(embedding, len(embedding))
     for seed in range(setting.seed, setting.seed + _SPECTRAL_RESTARTS):
-        yield nearest(embedding, fit_batch(embedding, distinct, setting.k, seed))
+        yield nearest(embedding, fit_batch(embedding, setting.k, seed).centres)

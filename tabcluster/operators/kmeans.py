@@ -1,8 +1,9 @@
 """K-means: fitting, labelling, saving and loading.
 
-Each iteration is one pass in which tasks tally their own vectors; only the centres travel. Unlike
-MLlib's estimator, a pass serves any number of models, a fit can start from given centres, and the result
-doesn't depend on row order or file layout. ``KMeans(method="mllib")`` uses MLlib's k-means|| instead.
+A fit is started by k-means|| over all rows. Each iteration is one pass in which tasks tally their own
+vectors; only the centres travel. Unlike MLlib's estimator, a pass serves any number of models, a fit can
+start from given centres, and the result doesn't depend on row order or file layout.
+``KMeans(method="mllib")`` uses MLlib's estimator instead.
 """
 
 from collections.abc import Hashable, Iterable, Iterator
@@ -18,24 +19,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabcluster.functions.columns import column
 from tabcluster.functions.geometry import distinct_sample, merge_samples, nearest, squared_norms
-from tabcluster.functions.lloyd import MAX_ITERATIONS, TOLERANCE, CentreSets, Fit, converge, fit_batch, tally
+from tabcluster.functions.lloyd import MAX_ITERATIONS, TOLERANCE, CentreSets, Fit, converge
+from tabcluster.functions.seeding import MAX_CENTRES, fit_all, tally_sets
 from tabcluster.functions.vectors import is_ml_vector
 from tabcluster.operators.points import Points, with_computed
 from tabcluster.operators.scaling import SCALED_FEATURES
-from tabcluster.sources.models import load_record, save_record
+from tabcluster.sources.models import load_record, save_portable_kmeans, save_record
 from tabcluster.sources.scratch import checkpoint
 
 DEFAULT_K = 2
 DEFAULT_SEED = 42
 
-# The first centres are the best of a few fits to this many distinct vectors, which saves most passes over
-# the table and avoids most poor optima.
-SEED_SAMPLE = 2048
-SEED_ATTEMPTS = 3
-
-# Centres are sent to every task.
-MAX_CENTRES = 100_000
-
 
 @dataclass(frozen=True, eq=False)
 class Centres:
@@ -110,26 +104,13 @@ class Setting(NamedTuple):
         return self
 
 
-def tally_sets(points: Points, sets: CentreSets) -> CentreSets:
-    """One pass that tallies sets of centres keyed ``(group, name)``, each over its own group's vectors."""
-    by_group: dict[Hashable, dict] = {}
-    for number, ((group, _), centres) in enumerate(sets.items()):
-        by_group.setdefault(group, {})[number] = centres
-
-    def summarise(vectors: np.ndarray, group: Hashable) -> dict[int, np.ndarray]:
-        return {number: tally(vectors, centres) for number, centres in by_group.get(group, {}).items()}
-
-    tallies = points.fold(summarise)
-    return {key: tallies[number] for number, key in enumerate(sets) if number in tallies}
-
-
 def refine(
     points: Points, starts: CentreSets, max_iterations: int = MAX_ITERATIONS, tolerance: float = TOLERANCE
 ) -> dict[Hashable, Fit]:
     """Improve named sets of centres in shared passes. A centre without vectors stays where it is."""
     keyed = {(None, name): centres for name, centres in starts.items()}
     with points.cached() as cached:
-        fits = converge(partial(tally_sets, cached), keyed, max_iterations, tolerance)
+        fits = converge(partial(tally_sets, cached.fold), keyed, max_iterations, tolerance)
     return {name: fits[None, name] for name in starts}
 
 
@@ -142,23 +123,15 @@ def sample_distinct(points: Points, size: int) -> dict[Hashable, np.ndarray]:
 
 
 def fit_groups(
-    points: Points,
-    settings: Iterable[Setting],
-    max_iterations: int = MAX_ITERATIONS,
-    sample_size: int = SEED_SAMPLE,
+    points: Points, settings: Iterable[Setting], max_iterations: int = MAX_ITERATIONS
 ) -> dict[tuple[Hashable, Setting], Fit]:
     """Fit every setting within every group of the points, in shared passes.
 
-    No fitted centre is without vectors; a group with fewer than ``k`` distinct ones gets fewer centres,
-    and none gets more than ``MAX_CENTRES``.
+    No fitted centre is without vectors; a group with fewer than ``k`` distinct ones gets fewer centres.
     """
     settings = [setting.validated() for setting in settings]
-    largest_k = max((setting.k for setting in settings), default=0)
     with points.cached() as cached:
-        samples = sample_distinct(cached, max(sample_size, min(4 * largest_k, MAX_CENTRES)))
-        spares = {(group, setting): sample for group, sample in samples.items() for setting in settings}
-        starts = {key: fit_batch(sample, sample, *key[1], SEED_ATTEMPTS) for key, sample in spares.items()}
-        return converge(partial(tally_sets, cached), starts, max_iterations, spares=spares)
+        return fit_all(cached.fold, settings, max_iterations)
 
 
 def fit_settings(
@@ -233,9 +206,13 @@ class KMeans:
         return self.centres.predict(frame, self.vector, output)
 
     def save(self, spark: SparkSession, path: str, overwrite: bool = False) -> None:
-        """Write the model to a folder, which must be new unless ``overwrite`` is set."""
+        """Write the model to a folder, which must be new unless ``overwrite`` is set.
+
+        Spark ML's ``KMeansModel.load`` can read the folder too.
+        """
         fit = {name: np.asarray(value).tolist() for name, value in self.summary._asdict().items()}
         save_record(spark, path, "kmeans", {"parameters": self.parameters, "fit": fit}, overwrite)
+        save_portable_kmeans(spark, path, self.summary.centres, self.vector, overwrite=True)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "KMeans":

@@ -4,25 +4,31 @@ Either way Spark hands each task Arrow batches of its own rows, and the task wor
 """
 
 import pickle
+import zlib
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
+from threading import Event
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import BinaryType, DataType, StructType
+from pyspark.sql.types import DataType
 
-from tabcluster.functions.batches import rows_by_group, to_arrow, to_matrix
+from tabcluster.functions.batches import matrix_slices, rows_by_group, to_arrow, to_matrix
 from tabcluster.functions.columns import column
 from tabcluster.functions.vectors import is_ml_vector
 
-# At most this many partial results are collected; with more partitions, tasks merge them first.
+# Tasks merge partial results by key, first into this many for each key and then into one.
 FAN_IN = 64
+KEY_BUCKETS = 64
+
+# Partial results that are this small all together are collected as they are, which saves two shuffles.
+DIRECT_BYTES = 4 * 2**20
 
 # A fold keeps one partial result per key in every task.
 MAX_FOLD_KEYS = 200_000
@@ -30,7 +36,7 @@ MAX_FOLD_KEYS = 200_000
 Summarise = Callable[[np.ndarray, Hashable], Mapping[Hashable, Any]]
 Merge = Callable[[Any, Any], Any]
 
-_STATE = StructType().add("state", BinaryType())
+_STATES = "bucket bigint, state binary"
 
 
 def _transferable(frame: DataFrame, vector: str) -> Column:
@@ -52,8 +58,9 @@ def with_computed(
         if not valid.any():
             return pa.nulls(len(valid), arrow_type)
         vectors, *rest = columns if valid.all() else (values.filter(valid) for values in columns)
-        results = map(to_arrow, compute(to_matrix(vectors), *rest))
-        typed = [values.cast(field.type) for values, field in zip(results, arrow_type, strict=True)]
+        parts = [compute(to_matrix(vectors[part]), *(other[part] for other in rest)) for part in matrix_slices(vectors)]
+        results = (to_arrow(np.concatenate(pieces)) for pieces in zip(*parts))
+        typed = [values.cast(result.type) for values, result in zip(results, arrow_type, strict=True)]
         rows = pa.StructArray.from_arrays(typed, fields=list(arrow_type))
         return rows if valid.all() else rows.take(pa.array(np.cumsum(valid) - 1, mask=~valid))
 
@@ -72,6 +79,8 @@ class Points:
     frame: DataFrame
     cached_partitions: int | None = None
     router: Callable[[np.ndarray], np.ndarray] | None = None
+    # Set once a pass has had partial results too large to collect, so that later passes don't try again.
+    has_large_results: Event = field(default_factory=Event)
 
     @classmethod
     def of(cls, frame: DataFrame, vector: str, group: str | None = None) -> "Points":
@@ -113,11 +122,29 @@ class Points:
             states = (pickle.loads(state.as_py()) for batch in batches for state in batch["state"])
             yield _encode(_merge_all(states, merge))
 
-        partial = self.frame.mapInArrow(fold_partition, _STATE)
-        if not packed or self.cached_partitions > FAN_IN:
+        states = self._collect_if_small(fold_partition)
+        if states is None:
+            partial = self.frame.mapInArrow(fold_partition, _STATES)
             mergers = partial.withColumn("merger", F.spark_partition_id() % FAN_IN)
-            partial = mergers.repartition("merger").mapInArrow(merge_partition, _STATE)
-        return _merge_all((pickle.loads(row.state) for row in partial.collect()), merge)
+            fewer = mergers.repartition("merger").mapInArrow(merge_partition, _STATES)
+            states = fewer.repartition("bucket").mapInArrow(merge_partition, _STATES).collect()
+        return _merge_all((pickle.loads(row.state) for row in states), merge)
+
+    def _collect_if_small(self, fold_partition: Callable) -> list[Row] | None:
+        """Every task's own result, unless one of them exceeds its share of ``DIRECT_BYTES`` and is withheld."""
+        if not 0 < (self.cached_partitions or 0) <= FAN_IN or self.has_large_results.is_set():
+            return None
+        share = DIRECT_BYTES // self.cached_partitions
+        withheld = pa.record_batch({"bucket": [0], "state": pa.nulls(1, pa.binary())})
+
+        def fold_if_small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (result if result.nbytes <= share else withheld for result in fold_partition(batches))
+
+        states = self.frame.mapInArrow(fold_if_small, _STATES).collect()
+        if all(row.state is not None for row in states):
+            return states
+        self.has_large_results.set()
+        return None
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,12 +164,13 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _split(batch: pa.RecordBatch, router: Callable | None) -> Iterator[tuple[np.ndarray, Hashable]]:
     if not batch.num_rows:
         return
-    vectors = to_matrix(batch["vector"])
-    if router is None and batch.num_columns == 1:
-        yield vectors, None
-        return
-    for group, rows in rows_by_group(pa.array(router(vectors)) if router else batch["group"]):
-        yield vectors[rows], group
+    for part in matrix_slices(batch["vector"]):
+        vectors = to_matrix(batch["vector"][part])
+        if router is None and batch.num_columns == 1:
+            yield vectors, None
+            continue
+        for group, rows in rows_by_group(pa.array(router(vectors)) if router else batch["group"][part]):
+            yield vectors[rows], group
 
 
 def _merge_all(states: Iterable[Mapping[Hashable, Any]], merge: Merge) -> dict[Hashable, Any]:
@@ -156,4 +184,8 @@ def _merge_all(states: Iterable[Mapping[Hashable, Any]], merge: Merge) -> dict[H
 
 
 def _encode(state: Mapping[Hashable, Any]) -> pa.RecordBatch:
-    return pa.record_batch({"state": [pickle.dumps(state)]})
+    buckets: dict[int, dict] = {}
+    for key, summary in state.items():
+        buckets.setdefault(zlib.crc32(ascii(key).encode()) % KEY_BUCKETS, {})[key] = summary
+    states = pa.array(map(pickle.dumps, buckets.values()), pa.binary())
+    return pa.record_batch({"bucket": pa.array(buckets.keys(), pa.int64()), "state": states})

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabcluster.functions.geometry import merge_moments, moments, squared_norms
+from tabcluster.functions.geometry import Moments, merge_moments, moments, squared_norms
 from tabcluster.operators.points import Points, with_computed
 
 COMPONENTS = 5
@@ -18,6 +18,9 @@ OUTLIER_CUT = 1.5
 # An axis is signed by its first loading above this size.
 SIGN_LOADING = 1e-9
 
+# Every task holds a dense matrix of this many features squared.
+MAX_COVARIANCE_WIDTH = 5000
+
 
 @dataclass(frozen=True, eq=False)
 class Covariance:
@@ -30,7 +33,7 @@ class Covariance:
     @classmethod
     def of(cls, points: Points) -> "Covariance":
         """Measure the points in one pass. A constant feature has a variance of exactly 0."""
-        found = points.fold(lambda vectors, _: {"all": moments(vectors, full=True)}, merge_moments)
+        found = points.fold(_full_moments, merge_moments)
         rows, mean, scatter = found.get("all", (0, np.empty(0), np.empty((0, 0))))
         return cls(rows, mean, scatter / max(rows - 1, 1))
 
@@ -100,6 +103,12 @@ class PrincipalAxes:
         return with_computed(frame, vector, residuals, "residual double")
 
 
+def _full_moments(vectors: np.ndarray, _group: None) -> dict[str, Moments]:
+    if vectors.shape[1] > MAX_COVARIANCE_WIDTH:
+        raise ValueError(f"over {MAX_COVARIANCE_WIDTH} features, too many for a covariance matrix")
+    return {"all": moments(vectors, full=True)}
+
+
 def _along(vectors: np.ndarray, axis: np.ndarray) -> np.ndarray:
     """Dot products as row-wise sums. A matrix product could give equal vectors results that differ slightly."""
     return (vectors * axis).sum(axis=1)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tabcluster.functions.columns import quoted
 from tabcluster.operators.joins import is_small, join_lookup
-from tabcluster.sources.scratch import snapshot
+from tabcluster.sources.scratch import checkpoint, snapshot
 
 BUCKETS_PER_DOUBLING = 8
 FINE_BUCKETS = 65_536
@@ -83,6 +83,16 @@ def top_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[Column
     return frame.withColumn("place", place).where(F.col("place") <= count)
 
 
+def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Append each row's place in this order, from 0, by a range sort rather than in one task."""
+    position = {"sorted_part": F.spark_partition_id(), name: F.monotonically_increasing_id() % 2**33}
+    ordered = checkpoint(frame.orderBy(*order).withColumns(position))
+    before = F.sum("count").over(Window.orderBy("sorted_part")) - F.col("count")
+    starts = ordered.groupBy("sorted_part").count().select("sorted_part", before.alias("rows_before"))
+    numbered = join_lookup(ordered, starts, ["sorted_part"]).withColumn(name, F.col("rows_before") + F.col(name))
+    return numbered.drop("sorted_part", "rows_before")
+
+
 def top_rows(frame: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of the table, numbered by ``place``, found without a full sort."""
     return frame.orderBy(*order).limit(count).withColumn("place", F.row_number().over(Window.orderBy(*order)))

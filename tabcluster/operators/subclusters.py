@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -10,22 +11,22 @@ from pyspark.sql import functions as F
 
 from tabcluster.functions.batches import rows_by_group, to_matrix
 from tabcluster.functions.columns import quoted
-from tabcluster.functions.geometry import distinct_sample, nearest
-from tabcluster.functions.lloyd import CentreSets, fit_batch
+from tabcluster.functions.geometry import nearest
+from tabcluster.functions.lloyd import CentreSets
+from tabcluster.functions.seeding import fit_batch
 from tabcluster.functions.vectors import as_array
 from tabcluster.operators.joins import join_lookup
-from tabcluster.operators.kmeans import DEFAULT_SEED, SEED_SAMPLE, Setting, fit_groups
+from tabcluster.operators.kmeans import DEFAULT_SEED, Setting, fit_groups
 from tabcluster.operators.points import Points, with_computed
 from tabcluster.sources.scratch import snapshot
 
-# One task fits a group by itself only if the group is no more than a core's even share of the table and
-# has at most this many rows.
+# A group with at most this many rows is fitted by one task.
 TASK_ROWS = 100_000
 
-# Larger groups share their passes, and a budget of sampled vectors. The bar for being large rises with
-# the table, so that no more than this many groups clear it.
+# Larger groups share their passes, this many at a time. Their centres are sent to every task, so the bar for
+# being large rises with the table until no more than ``MAX_LARGE_GROUPS`` can clear it.
+GROUPS_PER_PASS = 4096
 MAX_LARGE_GROUPS = 100_000
-SAMPLE_BUDGET = 1_000_000
 
 # With more large groups than this, rows are first brought together in task-sized runs of one group, so that
 # a batch doesn't fall apart into a few rows for each.
@@ -38,15 +39,15 @@ def kmeans_per_group(
     """Cluster each group on its own, appending ``group_rows``, its size, and each row's ``prediction``.
 
     Small groups, however many, are each fitted where they are shuffled to. Large ones stay spread over
-    the cluster and are fitted together by distributed passes. The vectors come back as arrays.
+    the cluster and are fitted together by distributed passes. Both run the same algorithm on all of a group's
+    rows, so ``task_rows`` changes no label. The vectors come back as arrays.
     """
     setting.validated()
     frame = frame.withColumn(vector, as_array(frame, vector))
     counts = frame.groupBy(quoted(group)).agg(F.count("*").alias("group_rows"))
     sizes = snapshot(counts, total=F.sum("group_rows"), largest=F.max("group_rows"))
     total = sizes.figures["total"] or 0
-    even_share = max(total // frame.sparkSession.sparkContext.defaultParallelism, SEED_SAMPLE)
-    limit = max(min(task_rows, even_share), total // MAX_LARGE_GROUPS)
+    limit = max(task_rows, total // MAX_LARGE_GROUPS)
     if (sizes.figures["largest"] or 0) <= limit:
         return _fit_in_tasks(frame, vector, group, setting)
 
@@ -55,9 +56,11 @@ def kmeans_per_group(
     if large.rows > MAX_INTERLEAVED_GROUPS:
         salt = F.spark_partition_id() % F.ceil(F.col("group_rows") / limit)
         spread = spread.repartition(quoted(group), salt).sortWithinPartitions(quoted(group))
-    sample_size = min(SEED_SAMPLE, SAMPLE_BUDGET // large.rows)
-    fits = fit_groups(Points.of(spread, vector, group), [setting], sample_size=sample_size)
-    centres = {key: fit.centres for (key, _), fit in fits.items()}
+    centres, turns = {}, ceil(large.rows / GROUPS_PER_PASS)
+    for turn in range(turns):
+        in_turn = spread.where(F.pmod(F.xxhash64(quoted(group)), F.lit(turns)) == turn)
+        fits = fit_groups(Points.of(in_turn, vector, group), [setting])
+        centres |= {key: fit.centres for (key, _), fit in fits.items()}
     labelled = with_computed(
         spread, vector, lambda vectors, groups: [_nearest_within(vectors, groups, centres)], "prediction int", group
     )
@@ -69,8 +72,7 @@ def _fit_in_tasks(frame: DataFrame, vector: str, group: str, setting: Setting) -
 
     def label_group(rows: pa.Table) -> pa.Table:
         vectors = to_matrix(rows[vector].combine_chunks())
-        _, distinct = distinct_sample(vectors, max(SEED_SAMPLE, 4 * k))
-        labels = nearest(vectors, fit_batch(vectors, distinct, k, seed))
+        labels = nearest(vectors, fit_batch(vectors, k, seed).centres)
         sized = rows.append_column("group_rows", pa.array(np.full(len(rows), len(rows))))
         return sized.append_column("prediction", pa.array(labels, pa.int32()))
 

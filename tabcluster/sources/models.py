@@ -1,9 +1,15 @@
 """Model folders. Saving over a model adds a new version beside it, so a failed save loses nothing."""
 
+import json
+import time
+import uuid
 from typing import Any
 
+import numpy as np
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import SparkSession
 
+from tabcluster.functions.columns import small_frame
 from tabcluster.sources.files import Journal, Location
 
 
@@ -26,3 +32,29 @@ def load_record(spark: SparkSession, path: str, kind: str) -> dict[str, Any]:
     if saved is None or saved.get("kind") != kind:
         raise FileNotFoundError(f"{path} holds no saved {kind} model")
     return saved["model"]
+
+
+def save_portable_kmeans(spark: SparkSession, path: str, centres: np.ndarray, vector: str, overwrite: bool) -> None:
+    """Write centres in Spark ML's format, which ``KMeansModel.load`` reads without this library.
+
+    That format has fixed names, so the parts of an earlier model are kept beside it under ``_earlier-*``.
+    """
+    if not overwrite:
+        require_unused(spark, path)
+    folder, version = Location(spark, path), uuid.uuid4().hex
+    rows = small_frame(spark, enumerate(centres.tolist()), "clusterIdx int, centre array<double>").coalesce(1)
+    rows = rows.select("clusterIdx", array_to_vector("centre").alias("clusterCenter"))
+    rows.write.parquet(str(folder / f"_data-{version}"))
+    metadata = {
+        "class": "org.apache.spark.ml.clustering.KMeansModel",
+        "timestamp": time.time_ns() // 10**6,
+        "sparkVersion": spark.version,
+        "uid": f"KMeans_{version[:12]}",
+        "paramMap": {"featuresCol": vector, "predictionCol": "prediction", "k": max(len(centres), 2)},
+        "defaultParamMap": {},
+    }
+    (folder / f"_metadata-{version}/part-00000").write_text(json.dumps(metadata))
+    for part in ("data", "metadata"):
+        if (folder / part).exists():
+            (folder / part).move_to(folder / f"_earlier-{part}-{version}")
+        (folder / f"_{part}-{version}").move_to(folder / part)

@@ -1,6 +1,7 @@
 """K-means, mixtures, silhouettes and principal axes on points with a known shape."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
 from pyspark.ml import clustering as mllib
@@ -9,6 +10,7 @@ from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
 
+from tabcluster.functions.batches import to_arrow
 from tabcluster.functions.columns import small_frame
 from tabcluster.operators import evaluation, points, projection, subclusters
 from tabcluster.operators.kmeans import Centres, KMeans, Setting
@@ -71,6 +73,34 @@ def test_a_fit_ignores_the_layout_and_how_partial_results_are_merged(spark, monk
     assert_allclose(KMeans(4, vector="vector").fit(frame.repartition(7)).summary.centres, whole.centres)
 
 
+@pytest.mark.parametrize("draw", [0, 1])
+def test_rare_far_groups_get_their_own_centres(spark, draw):
+    random = np.random.default_rng(draw)
+    centres = np.array([[0, 0], [10, 0], [0, 10], [300, 0], [0, -300], [-200, 200]])
+    vectors = np.repeat(centres, [70_000] * 3 + [10] * 3, axis=0) + random.normal(0, 0.1, (210_030, 2))
+    frame = spark.createDataFrame(pa.table({"vector": to_arrow(random.permutation(vectors))}))
+    fit = KMeans(6, draw, vector="vector").fit(frame).summary
+    assert sorted(fit.sizes) == [10] * 3 + [70_000] * 3 and fit.costs.sum() <= brute_force.cost(vectors, centres)
+
+
+def test_large_summaries_reach_the_session_once_however_many_tasks_made_them(spark, monkeypatch):
+    frame, collected = vector_frame(spark, blobs(200)), []
+    collect = type(frame).collect
+
+    def measured(states):
+        rows = collect(states)
+        collected[-1] += sum(len(row.state or b"") for row in rows)
+        return rows
+
+    monkeypatch.setattr(type(frame), "collect", measured)
+    for partitions in (2, 9):
+        collected.append(0)
+        with Points.of(frame.repartition(partitions), "vector").cached() as cached:
+            sums = cached.fold(lambda vectors, _: {key: np.full(100_000, len(vectors)) for key in "abc"})
+        assert {key: set(values) for key, values in sums.items()} == dict.fromkeys("abc", {200})
+    assert collected[0] == collected[1] < 2_500_000
+
+
 def test_passes_survive_the_loss_of_their_cache_and_then_free_it(spark):
     def cached_parts():
         return dict(spark.sparkContext._jsc.getPersistentRDDs())
@@ -126,17 +156,24 @@ def test_model_guards(spark, tmp_path):
     model.save(spark, path, overwrite=True)
     loaded = KMeans.load(spark, path)
     assert loaded.parameters == model.parameters and sorted(loaded.summary.centres.tolist()) == CORNERS[:2]
+    portable = mllib.KMeansModel.load(path)
+    assert_allclose(portable.clusterCenters(), loaded.summary.centres)
+    packed = frame.withColumn("vector", array_to_vector("vector"))
+    assert portable.transform(packed).collect() == loaded.transform(packed).collect()
 
 
 @pytest.mark.parametrize("interleaved", [1, subclusters.MAX_INTERLEAVED_GROUPS])
 def test_large_groups_are_fitted_in_passes_and_small_ones_in_tasks(spark, monkeypatch, interleaved):
     monkeypatch.setattr(subclusters, "MAX_INTERLEAVED_GROUPS", interleaved)
+    monkeypatch.setattr(subclusters, "GROUPS_PER_PASS", 2 * interleaved)
     vectors = blobs(903, 3)
     kinds = [None] * 400 + ["large"] * 300 + ["equal"] * 150 + ["small"] * 52 + ["single"]
     vectors[700:850] = 1
     frame = small_frame(spark, zip(range(903), kinds, vectors.tolist()), "id bigint, kind string, vector array<double>")
     result = subclusters.kmeans_per_group(frame, "vector", "kind", task_rows=100).toPandas()
     assert sorted(result.id) == list(range(903))
+    in_tasks = subclusters.kmeans_per_group(frame.coalesce(1), "vector", "kind").toPandas()
+    assert dict(zip(result.id, result.prediction)) == dict(zip(in_tasks.id, in_tasks.prediction))
     for kind, rows in result.groupby("kind", dropna=False):
         assert set(rows.group_rows) == {len(rows)}
         assert set(rows.prediction) == ({0} if kind in ("equal", "single") else {0, 1})

@@ -1,14 +1,17 @@
 """Properties of the per-batch arithmetic."""
 
 from functools import partial, reduce
+from itertools import permutations
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from numpy.testing import assert_allclose, assert_array_equal
 
-from tabcluster.functions import geometry, lloyd
+from tabcluster.functions import geometry, lloyd, search, seeding
+from tabcluster.functions.matching import best_assignment
 from tabcluster.operators.affinity import link_weights
 from tests import brute_force
 
@@ -49,10 +52,47 @@ def test_distinct_sample_ignores_order_and_batches(vectors):
 @given(lattices(), st.integers(2, 9), st.integers(-(10**18), 10**18))
 def test_every_centre_is_used_given_enough_distinct_points(vectors, k, seed):
     distinct = np.unique(vectors, axis=0)
-    centres = lloyd.fit_batch(vectors, distinct, k, seed)
+    centres = seeding.fit_batch(vectors, k, seed).centres
     assert len(set(geometry.nearest(vectors, centres))) == len(centres) == min(k, len(distinct))
 
 
+def test_too_many_centres_are_refused_rather_than_reduced(monkeypatch):
+    monkeypatch.setattr(seeding, "MAX_CENTRES", 100)
+    vectors = np.arange(150.0)[:, None]
+    with pytest.raises(ValueError, match="over 100 centres"):
+        seeding.fit_batch(vectors, 101, 0)
+    assert len(seeding.fit_batch(vectors, 100, 0).centres) == 100
+    assert len(seeding.fit_batch(vectors[:100], 999, 0).centres) == 100
+
+
+@repeatable
+@given(st.integers(1, 5), st.integers(0, 2), st.integers(0, 999))
+def test_the_best_assignment_beats_every_other(rows, spare, seed):
+    gains = np.random.default_rng(seed).integers(9, size=(rows, rows + spare))
+    chosen = best_assignment(gains)
+    best = max(gains[range(rows), columns].sum() for columns in permutations(range(rows + spare), rows))
+    assert len(set(chosen)) == rows and gains[range(rows), chosen].sum() == best
+
+
+def test_routing_compares_a_vector_with_far_fewer_pivots_than_there_are(monkeypatch):
+    compared = []
+
+    def counting(vectors, pivots):
+        compared[-1] += len(vectors) * len(pivots)
+        return geometry.nearest(vectors, pivots)
+
+    monkeypatch.setattr(search, "nearest", counting)
+    random = np.random.default_rng(0)
+    for side in (20, 200):
+        parents, pivots, vectors = (random.random((count, 3)) for count in (side, side**2, 500))
+        owners = geometry.nearest(pivots, parents)
+        tree = search.PivotTree(parents, pivots[np.argsort(owners)], np.cumsum([0, *np.bincount(owners)]))
+        compared.append(0)
+        reached = {pair for pairs in tree.reach(vectors, np.full(500, 0.2 * side ** (-2 / 3))) for pair in zip(*pairs)}
+        assert reached >= set(enumerate(tree.locate(vectors)))
+    assert compared[1] < 12 * compared[0]
+
+
 def test_an_empty_centre_stays_put_unless_there_are_spares():
     vectors, starts = np.array([[0.0], [1.0], [10.0]]), {"set": np.array([[5.0], [99.0]])}
 

@@ -7,12 +7,13 @@ import numpy as np
 import pytest
 
 from tabcluster.functions.columns import small_frame
+from tabcluster.operators import graph_cut, regions
 from tabcluster.operators.affinity import affinity_graph
 from tabcluster.operators.components import connected_components
 from tabcluster.operators.graph_cut import affinity_clusters
 from tabcluster.operators.kmeans import Setting
 from tabcluster.operators.layout import neighbor_layout
-from tabcluster.operators.neighbors import APPROXIMATE, Search, neighbor_lists
+from tabcluster.operators.neighbors import APPROXIMATE, Search, neighbor_lists, neighbor_retention
 from tests import brute_force
 from tests.support import vector_frame
 
@@ -42,7 +43,8 @@ def lists_of(result) -> dict:
     ids=["regions", "blocks", "cells"],
 )
 @pytest.mark.parametrize("shape", SHAPES)
-def test_search_is_exact_however_the_table_is_cut(spark, shape, search):
+def test_search_is_exact_however_the_table_is_cut(spark, monkeypatch, shape, search):
+    monkeypatch.setattr(regions, "FLAT_REGIONS", 8)
     vectors = SHAPES[shape]
     found = neighbor_lists(vector_frame(spark, vectors), "id", "vector", 7, search)
     assert lists_of(found) == brute_force.neighbors(np.arange(len(vectors)), vectors, 7)
@@ -72,6 +74,9 @@ def test_tiny_inputs(spark, vectors):
     places = neighbor_layout(frame, "id", "vector", epochs=3, exchanges=1).collect()
     assert sorted(row.id for row in places) == list(range(len(vectors))) and np.isfinite(places).all()
     assert affinity_clusters(frame, "id", "vector", Setting(2), sweeps=0).count() == len(vectors)
+    others = min(len(vectors) - 1, 30)
+    retention = neighbor_retention(frame.selectExpr("*", "vector[0] AS x", "0D AS y"), "id", "vector").collect()
+    assert sorted(retention) == [(row, others, others, 1 if others else None) for row in range(len(vectors))]
 
 
 def test_graph_cut_separates_rings_that_k_means_cannot(spark):
@@ -81,6 +86,34 @@ def test_graph_cut_separates_rings_that_k_means_cannot(spark):
     assert len({(row.id % 2, row.cluster) for row in result}) == len({row.cluster for row in result}) == 2
 
 
+def test_graph_cut_follows_long_interleaved_spirals(spark):
+    rows, random = 20_000, np.random.default_rng(0)
+    turns = np.sqrt(np.linspace(1, 15**2, rows)) + random.normal(0, 1e-4, rows)
+    angles = 2 * np.pi * turns + np.pi * (np.arange(rows) % 2)
+    spirals = turns[:, None] * np.column_stack([np.cos(angles), np.sin(angles)])
+    result = affinity_clusters(vector_frame(spark, spirals), "id", "vector", Setting(2), neighbors=8).collect()
+    assert len({(row.id % 2, row.cluster) for row in result}) == len({row.cluster for row in result}) == 2
+
+
+def test_graph_cut_places_more_unlinked_pieces_than_its_last_level_holds(spark, monkeypatch):
+    monkeypatch.setattr(graph_cut, "NODES_PER_CLUSTER", 5)
+    vectors = [[piece + 1000 * (piece % 2)] for piece in range(60) for _ in range(4)]
+    result = affinity_clusters(vector_frame(spark, vectors), "id", "vector", Setting(2), neighbors=3).collect()
+    assert len(result) == len(vectors) and {row.cohesion for row in result} == {1}
+    assert len({(row.id // 4 % 2, row.cluster) for row in result}) == len({row.cluster for row in result}) == 2
+
+
+def test_a_map_of_several_blocks_keeps_neighbors_and_is_the_same_on_any_cluster(spark, monkeypatch):
+    along, across = np.random.default_rng(0).uniform([1.5 * np.pi, 0], [4.5 * np.pi, 12], (5000, 2)).T
+    frame = vector_frame(spark, np.column_stack([along * np.cos(along), along * np.sin(along), across]))
+    maps = []
+    for cores in (1, 5):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        maps.append(neighbor_layout(frame.repartition(cores), "id", "vector"))
+    assert sorted(maps[0].collect()) == sorted(maps[1].collect())
+    assert neighbor_retention(frame.join(maps[0], "id"), "id", "vector").toPandas().kept_share.mean() > 0.55
+
+
 def test_components_of_chains_stars_and_lone_nodes(spark):
     random = np.random.default_rng(0)
     edges = [(node, node + 1) for node in range(-500, 2000)] + [(3000, leaf) for leaf in range(2500, 4000)]
