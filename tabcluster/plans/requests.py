@@ -1,21 +1,26 @@
 """Running a table of experiment requests, as people typed them."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabcluster.food import FOOD_ROLES
 from tabcluster.functions.columns import small_frame
+from tabcluster.functions.seeding import MAX_CENTRES
 from tabcluster.operators.joins import join_lookup
 from tabcluster.operators.kmeans import DEFAULT_K, DEFAULT_SEED, Setting
 from tabcluster.plans.experiment import DEFAULT_EXPERIMENT
 from tabcluster.plans.ingest import DEFAULT_DATASET
 from tabcluster.plans.scoring import SegmentModel
 from tabcluster.roles import ColumnRoles
-from tabcluster.sources.store import DATASETS, EXPERIMENTS, IDENTIFIER, TableStore, table_name
+from tabcluster.sources.store import DATASETS, EXPERIMENTS, IDENTIFIER, TableStore, folder_name, table_name
 
 # Every experiment writes a table the size of the dataset.
 MAX_EXPERIMENTS = 1000
 
+logger = logging.getLogger(__name__)
+
 
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Parse rows of ``request_id``, ``experiment_name``, ``k`` and ``random_state``; null takes the default.
@@ -55,7 +60,9 @@ def run_requests(
     """Write ``experiments.<name>`` and ``<model_root>/<name>`` for each request to run, and report on all.
 
     Every request is validated before anything is written. The experiments share one preparation and
-    their k-means passes, and each gives the same result as it would alone.
+    their k-means passes, and each gives the same result as it would alone. A single fit refuses to have more
+    than ``MAX_CENTRES``; here, where no request may stop another, it gets that many and a warning. The report's
+    ``k`` is always the request's, and ``clusters`` what came of it.
     """
     validated = validate_requests(requests)
     accepted = validated.where("status = 'done'").take(MAX_EXPERIMENTS + 1)
@@ -65,11 +72,14 @@ def run_requests(
     outcomes = []
     if accepted:
         raw = store.read(DATASETS, dataset)
-        models = SegmentModel.fit_many(raw, roles, [Setting(request.k, request.seed) for request in accepted])
-        for request in accepted:
-            model = models[Setting(request.k, request.seed)]
+        settings = [Setting(min(request.k, MAX_CENTRES), request.seed) for request in accepted]
+        models = SegmentModel.fit_many(raw, roles, settings)
+        for request, setting in zip(accepted, settings):
+            model = models[setting]
+            if len(model.centres.ids) < request.k:
+                logger.warning("%s has %d of the %d clusters asked for", request.name, len(model.centres.ids), request.k)
             store.replace(EXPERIMENTS, request.name, model.labelled_features(raw, carry))
-            model.save(store.spark, f"{model_root}/{request.name}", overwrite=True)
+            model.save(store.spark, f"{model_root}/{folder_name(request.name)}", overwrite=True)
             counts = store.read(EXPERIMENTS, request.name).agg(F.count("*"), F.count_distinct("prediction")).first()
             outcomes.append((request.request_id, table_name(EXPERIMENTS, request.name), request.k, *counts))
 

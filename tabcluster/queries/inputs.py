@@ -55,7 +55,7 @@ def labelled_panels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse in the shared folder, for a query's own tables."""
-    return Warehouse(spark, new_folder(spark, "warehouse"))
+    return Warehouse(spark, new_folder(spark, "warehouse"), temporary=True)
 
 
 def product_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:

@@ -7,6 +7,7 @@ from contextlib import closing
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tabcluster.functions.columns import require_columns
 from tabcluster.sources.files import Location
@@ -18,6 +19,9 @@ from tabcluster.sources.store import identifier, table_name
 _ROW_KEY = "row_key"
 _LOAD_ATTEMPTS = 3
 
+# Session settings with this prefix are the JDBC options of ``Database.from_session``.
+SETTING_PREFIX = "spark.tabcluster.jdbc."
+
 # How to rename a table, by JDBC subprotocol.
 _STANDARD_RENAME = "ALTER TABLE {old} RENAME TO {new}"
 _RENAME = {
@@ -30,21 +34,35 @@ _RENAME = {
 class Database:
     """Tables ``schema.name`` behind a JDBC ``url``, read and written over up to ``connections`` at once.
 
-    ``options`` go to Spark's JDBC source unchanged: user, password, batch size and so on.
+    ``options`` go to Spark's JDBC source unchanged: user, password, batch size and so on. ``split_on``
+    names, for tables ``schema.name`` that others wrote, an integer column on which jobs split their reads.
     """
 
     def __init__(
-        self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None, connections: int = 8
+        self,
+        spark: SparkSession,
+        url: str,
+        options: Mapping[str, str] | None = None,
+        connections: int = 8,
+        split_on: Mapping[str, str] | None = None,
     ):
         if not url or not url.startswith("jdbc:"):
             raise ValueError("a JDBC url is required")
         self.spark = spark
+        self._split_on = {table.lower(): key for table, key in (split_on or {}).items()}
         self._options = {"url": url, "numPartitions": str(connections), **(options or {})}
         self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
         self._rename = _RENAME.get(url.split(":")[1], _STANDARD_RENAME)
         with closing(self._connect()) as connection:
             self._upper_case = connection.getMetaData().storesUpperCaseIdentifiers()
 
+    @classmethod
+    def from_session(cls, spark: SparkSession) -> "Database | None":
+        """The database that ``spark.tabcluster.jdbc.url`` and its sibling settings name, if any."""
+        names = [name for name in spark.conf.getAll if name.startswith(SETTING_PREFIX)]
+        options = {name.removeprefix(SETTING_PREFIX): spark.conf.get(name) for name in names}
+        return cls(spark, options.pop("url", None), options) if options else None
+
     @classmethod
     def embedded(cls, spark: SparkSession, folder: str) -> "Database":
         """An Apache Derby database inside the Spark process, for trying jobs on one machine."""
@@ -65,11 +83,18 @@ class Database:
             return _lists(found, {"TABLE_SCHEM": schema, "TABLE_NAME": table})
 
     def read(self, namespace: str, name: str, split_on: str | None = None) -> DataFrame:
-        """The table's rows, read in parallel if ``replace`` wrote it or ``split_on`` names an integer column."""
+        """The table's rows, read in parallel.
+
+        Reads are split on the integer column ``split_on``; by default on the key that ``replace`` adds, or else on
+        the first integer column. Only a table without any is read over one connection.
+        """
         if not self.exists(namespace, name):
             raise LookupError(f"{table_name(namespace, name)} does not exist in the database")
         table = self._address(namespace, name)
         whole = self._scan(dbtable=table)
+        split_on = split_on or self._split_on.get(table_name(namespace, name))
+        if split_on is None and _ROW_KEY not in whole.columns:
+            split_on = next((field.name for field in whole.schema if isinstance(field.dataType, IntegralType)), None)
         if split_on is not None:
             require_columns(whole, [split_on])
             key = self._dialect.quoteIdentifier(split_on)

@@ -1,5 +1,6 @@
 """What the jobs need from a place that keeps named tables."""
 
+import hashlib
 import re
 from typing import Protocol
 
@@ -12,6 +13,9 @@ REPORTS = "reports"
 
 IDENTIFIER = "[A-Za-z_][A-Za-z0-9_]*"
 
+# File systems allow about 255 bytes in a name.
+MAX_FOLDER_NAME = 200
+
 
 def identifier(name: str) -> str:
     """The lower-cased name. Anything but a plain identifier is refused, as names end up in SQL and paths."""
@@ -20,6 +24,12 @@ def identifier(name: str) -> str:
     return name.lower()
 
 
+def folder_name(name: str) -> str:
+    """The checked name as a folder's. A very long one is shortened and ends in a digest of the whole."""
+    name = identifier(name)
+    return name if len(name) <= MAX_FOLDER_NAME else f"{name[:100]}-{hashlib.sha256(name.encode()).hexdigest()}"
+
+
 def table_name(namespace: str, name: str) -> str:
     """The checked name ``namespace.name``."""
     return f"{identifier(namespace)}.{identifier(name)}"

@@ -3,8 +3,11 @@
 Overwriting in place would lose a table if the job stopped halfway, and would forbid a job to read the
 table it replaces. So each replacement goes to a new folder, and the table is pointed at it only once it
 is complete. Earlier versions are left for running readers and for the site's own retention policy.
+
+Catalog entries made here carry a mark. Any other entry is someone's own: it can be read, and is never replaced.
 """
 
+import os
 import threading
 import uuid
 from collections.abc import Mapping, Sequence
@@ -16,7 +19,8 @@ from pyspark.sql.types import StructType
 
 from tabcluster.functions.columns import quoted
 from tabcluster.sources.files import Journal, Location
-from tabcluster.sources.store import identifier, table_name
+from tabcluster.sources.scratch import is_single_process
+from tabcluster.sources.store import folder_name, identifier, table_name
 
 # Upserted changes are merged into their table once they have grown it by this factor, or are this many.
 MAX_GROWTH = 2
@@ -24,6 +28,10 @@ MAX_UNMERGED_BATCHES = 200
 
 _CHANGE_NO = "change_no"
 
+# The comments on the catalog entries of lasting and of temporary warehouses.
+_MARK = "Maintained by tabcluster"
+_TEMPORARY_MARK = "Temporary result of tabcluster"
+
 # Streams and jobs in one application share the catalog, and redefining a table there takes several calls.
 _CATALOG_LOCK = threading.Lock()
 
@@ -39,6 +47,7 @@ class _Version:
     newest: str | None = None
     merged_bytes: int = 0
     unmerged: int = 0
+    unmerged_bytes: int = 0
 
     @property
     def definition(self) -> tuple:
@@ -49,16 +58,19 @@ class _Version:
 class Warehouse:
     """Tables ``namespace.name`` under ``root``, by default in the session's warehouse folder.
 
-    Each table has one writer at a time. The file system must rename atomically.
+    Each table has one writer at a time. The file system must rename atomically. A ``temporary`` warehouse lists
+    a table in the catalog only if no lasting one has that name.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str | None = None, temporary: bool = False):
+        self.spark, self.temporary = spark, temporary
         self.root = Location(spark, root or spark.conf.get("spark.sql.warehouse.dir"))
+        if not root and not is_single_process(spark) and str(self.root) == f"file:{os.path.abspath('spark-warehouse')}":
+            raise RuntimeError("give a warehouse folder, or set spark.sql.warehouse.dir, that every executor can reach")
 
     def exists(self, namespace: str, name: str) -> bool:
-        """Whether the table has been completely written."""
-        return self._current(namespace, name) is not None
+        """Whether the table has been completely written, or is someone's own table in the catalog."""
+        return self._current(namespace, name) is not None or self._is_foreign(namespace, name)
 
     def properties(self, namespace: str, name: str) -> dict[str, str]:
         """The notes stored with the table's current rows; empty if there is no such table."""
@@ -66,8 +78,13 @@ class Warehouse:
         return version.properties if version else {}
 
     def read(self, namespace: str, name: str) -> DataFrame:
-        """The table's current rows. Later writes don't affect the returned DataFrame."""
+        """The table's current rows. Later writes don't affect the returned DataFrame.
+
+        A name that this warehouse doesn't hold is looked up among other people's tables and views in the catalog.
+        """
         version = self._current(namespace, name)
+        if version is None and self._is_foreign(namespace, name):
+            return self.spark.table(_catalog_name(namespace, name))
         if version is None:
             raise LookupError(f"{table_name(namespace, name)} does not exist or was never fully written")
         rows = self._files(version)
@@ -81,10 +98,10 @@ class Warehouse:
         self._commit(namespace, name, _Version(str(folder), frame.schema.jsonValue(), dict(properties or {})))
 
     def attach(self, namespace: str, name: str, path: str) -> None:
-        """Make existing Parquet files the table, without copying them. They are never written to."""
+        """Make existing Parquet files the table, without copying them, writing to them or listing them."""
         location = str(Location(self.spark, path))
         schema = self.spark.read.parquet(location).schema
-        self._commit(namespace, name, _Version(location, schema.jsonValue(), attached=True))
+        self._journal(namespace, name).append(asdict(_Version(location, schema.jsonValue(), attached=True)))
 
     def append(self, namespace: str, name: str, frame: DataFrame, batch: str) -> None:
         """Add rows, and any columns that are new. Repeating a ``batch`` label adds nothing."""
@@ -112,10 +129,11 @@ class Warehouse:
         if version:
             if version.newest != newest:
                 raise ValueError(f"{table_name(namespace, name)} exists, but not with these keys and precedence")
-            folder = Location(self.spark, version.location)
-            self._add_files(folder, changes, f"changes-{uuid.uuid4().hex}")
-            if version.unmerged < MAX_UNMERGED_BATCHES and folder.size() <= MAX_GROWTH * version.merged_bytes:
-                self._commit(namespace, name, replace(version, unmerged=version.unmerged + 1))
+            folder, label = Location(self.spark, version.location), f"changes-{uuid.uuid4().hex}"
+            self._add_files(folder, changes, label)
+            added = version.unmerged_bytes + (folder / label).size()
+            if version.unmerged < MAX_UNMERGED_BATCHES and added <= (MAX_GROWTH - 1) * version.merged_bytes:
+                self._commit(namespace, name, replace(version, unmerged=version.unmerged + 1, unmerged_bytes=added))
                 return
             changes = _newest_only(self._files(version), newest)
         folder = self._write_version(namespace, name, changes)
@@ -123,7 +141,11 @@ class Warehouse:
         self._commit(namespace, name, merged)
 
     def _home(self, namespace: str, name: str) -> Location:
-        return self.root / f"{identifier(namespace)}/{identifier(name)}"
+        return self.root / f"{folder_name(namespace)}/{folder_name(name)}"
+
+    def _is_foreign(self, namespace: str, name: str) -> bool:
+        catalog, table = self.spark.catalog, _catalog_name(namespace, name)
+        return catalog.tableExists(table) and catalog.getTable(table).description not in (_MARK, _TEMPORARY_MARK)
 
     def _journal(self, namespace: str, name: str) -> Journal:
         return Journal(self.spark, f"{self._home(namespace, name)}/versions")
@@ -158,22 +180,32 @@ class Warehouse:
 
     def _switch_to(self, namespace: str, name: str, version: _Version) -> None:
         """Make the version current, then show it to SQL users, by one catalog call if only its files are new."""
-        catalog, public = self.spark.catalog, f"`{namespace}`.`{name}`"
-        stored = f"`{namespace}`.`{name}__changes`" if version.newest else public
-        listed = {table: catalog.getTable(table).tableType for table in {public, stored} if catalog.tableExists(table)}
-        if "MANAGED" in listed.values():
-            raise FileExistsError(f"{public} is a managed table, whose files would be lost; drop it to free the name")
+        catalog, public = self.spark.catalog, _catalog_name(namespace, name)
+        stored = _catalog_name(namespace, f"{name}__changes") if version.newest else public
+        listed = {table: catalog.getTable(table) for table in {public, stored} if catalog.tableExists(table)}
+        marks = {entry.description for entry in listed.values()}
+        is_taken = bool(marks - {self._mark, _TEMPORARY_MARK})
+        if is_taken and not self.temporary:
+            raise FileExistsError(f"{public} is someone's own view, external or managed table; choose another name")
 
         previous = self._current(namespace, name)
         self._journal(namespace, name).append(asdict(version))
-        if previous and previous.definition == version.definition and listed.keys() == {public, stored}:
+        if is_taken:
+            return
+        is_intact = listed.keys() == {public, stored} and marks == {self._mark}
+        if is_intact and previous and previous.definition == version.definition:
             self.spark.sql(f"ALTER TABLE {stored} SET LOCATION {_sql_text(version.location)}")
             return
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{namespace}` LOCATION {_sql_text(self.root / namespace)}")
-        for table, kind in listed.items():
-            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {table}")
+        location = _sql_text(self.root / folder_name(namespace))
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{namespace}` LOCATION {location}")
+        for table, entry in listed.items():
+            self.spark.sql(f"DROP {'VIEW' if entry.tableType == 'VIEW' else 'TABLE'} {table}")
         self._define(public, stored, version)
 
+    @property
+    def _mark(self) -> str:
+        return _TEMPORARY_MARK if self.temporary else _MARK
+
     def _define(self, public: str, stored: str, version: _Version) -> None:
         """Register the files as a table. Keyed rows are shown by a view over the table of their changes."""
         self.spark.catalog.createTable(
@@ -181,15 +213,20 @@ class Warehouse:
             path=version.location,
             source="parquet",
             schema=StructType.fromJson(version.schema),
-            recursiveFileLookup=str(not version.attached),
+            description=self._mark,
+            recursiveFileLookup="true",
         )
         if version.newest:
             self.spark.sql(
-                f"CREATE VIEW {public} AS SELECT * EXCEPT ({_CHANGE_NO}, change_rank) "
+                f"CREATE VIEW {public} COMMENT '{self._mark}' AS SELECT * EXCEPT ({_CHANGE_NO}, change_rank) "
                 f"FROM (SELECT *, {version.newest} AS change_rank FROM {stored}) WHERE change_rank = 1"
             )
 
 
+def _catalog_name(namespace: str, name: str) -> str:
+    return f"`{identifier(namespace)}`.`{identifier(name)}`"
+
+
 def _sql_text(path: str | Location) -> str:
     return "'" + str(path).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
