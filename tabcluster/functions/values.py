@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 _NAN_TEXT = r"r'(?i)^\s*nan\s*\z'"
 _DECIMAL_TEXT = r"r'^\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z'"
+_CONTROL_CHARACTER = r"r'[\x00-\x08\x0E-\x1F\x7F]'"
 
 # Without an exponent, 38 digits before the point cannot overflow a 32-bit float.
 _PLAIN_NUMBER = r"-?+\d{1,38}+(?:\.\d*+)?+"
@@ -35,6 +36,11 @@ def to_float(value: str) -> str:
     return f"try_cast({value} AS float)"
 
 
+def text_to_float(value: str) -> str:
+    """``to_float`` for unchecked text. A cast trims all control characters, but only white space may be ignored."""
+    return f"if(cast({value} AS string) RLIKE {_CONTROL_CHARACTER}, NULL, {to_float(value)})"
+
+
 def is_number(value: str) -> str:
     """True for decimal or exponent text that rounds to a finite 32-bit float; null for null."""
     return f"(cast({value} AS string) RLIKE {_DECIMAL_TEXT} AND abs({to_float(value)}) < float('inf'))"

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabcluster.functions.columns import count_where, quoted, require_columns, text_array
-from tabcluster.functions.values import are_numbers, as_texts, is_missing, is_number, to_float
+from tabcluster.functions.values import are_numbers, as_texts, is_missing, is_number, text_to_float
 from tabcluster.roles import MAX_MISSING_SHARE, ColumnRoles
 
 
@@ -62,7 +62,7 @@ def clean_table(frame: DataFrame, roles: ColumnRoles, carry: Sequence[str] = ())
 def cast_to_float(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Convert the named columns to 32-bit floats, in place. Text that is no float becomes null."""
     require_columns(frame, columns)
-    return frame.withColumns({name: F.expr(to_float(quoted(name))) for name in columns})
+    return frame.withColumns({name: F.expr(text_to_float(quoted(name))) for name in columns})
 
 
 def is_complete(columns: Sequence[str]) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabcluster.functions.columns import quoted, require_columns
-from tabcluster.functions.values import to_float
+from tabcluster.functions.values import text_to_float
 from tabcluster.functions.vectors import as_array, is_ml_vector, vector_to_rows
 
 FEATURES = "features"
@@ -40,7 +40,7 @@ def assemble_features(
     if on_invalid not in ("error", "skip"):
         raise ValueError(f"on_invalid must be 'error' or 'skip', not {on_invalid!r}")
     require_columns(frame, columns)
-    floats = frame.withColumns({name: F.expr(to_float(quoted(name))) for name in columns})
+    floats = frame.withColumns({name: F.expr(text_to_float(quoted(name))) for name in columns})
     finite = " AND ".join(f"abs({quoted(name)}) < float('inf')" for name in columns)
     otherwise = "false" if on_invalid == "skip" else "raise_error('a feature is not a finite number')"
     return _pack_vector(floats.where(f"if({finite}, true, {otherwise})"), columns, output)

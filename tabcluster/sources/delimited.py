@@ -1,11 +1,22 @@
-"""Tab-separated exports and plain text files."""
+"""Tab-separated exports and plain text files.
 
+Exports are read as lines and cut into fields by column expressions. Spark's CSV reader would fail the whole load on
+a line with too many fields, and would silently skip a line that holds nothing but a control character.
+"""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A header line, then lenient rows: short ones are padded with nulls and extra fields are dropped.
+from tabcluster.functions.columns import distinct_names
+
 # Backslashes are ordinary characters; a quote inside a quoted field is written twice.
-TSV_OPTIONS = {"sep": "\t", "header": "true", "escape": '"', "mode": "PERMISSIVE"}
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD = rf'((?:"{_QUOTED_TEXT})?+[^\t]*+)(?:\t|\z)'
+_QUOTED_FIELD = rf'\A"({_QUOTED_TEXT})"?\z'
 
 
 def _required(path: str) -> str:
@@ -15,12 +26,57 @@ def _required(path: str) -> str:
 
 
 def read_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """Read tab-separated files. Names come from the header, values stay text, and empty fields are null."""
-    return spark.read.options(**TSV_OPTIONS).csv(_required(path))
+    """Read tab-separated files by the rules of ``parse_tsv``. Names come from the header, and values stay text."""
+    lines = spark.read.text(_required(path))
+    header = lines.select(_fields(F.col("value"))).first()
+    if header is None:
+        raise ValueError(f"{path} has no header line")
+    names = list(header[0])
+    while names and not names[-1]:
+        names.pop()
+    return parse_tsv(lines, distinct_names(name or f"_c{place}" for place, name in enumerate(names)))
+
+
+def parse_tsv(lines: DataFrame, names: Sequence[str], *leading: Column) -> DataFrame:
+    """The lines of a text reader, batch or streaming, as the ``leading`` columns and one text column per name.
+
+    Each file's first line and lines of nothing but ASCII white space are left out. Fields fill the columns by
+    position: empty and absent ones are null, and extra ones are dropped. A field that starts with a double quote
+    runs to the closing quote, or else to the end of the line, and loses those quotes.
+    """
+    # Being stateful, the function must see every line, so no filter may be moved in front of it.
+    opens_split = F.arrow_udf(_opens_run, "boolean").asNondeterministic()
+    start = F.col("_metadata.file_block_start")
+    is_header = opens_split(F.xxhash64("_metadata.file_path", start)) & (start == 0)
+    marked = lines.select(*leading, "value", is_header.alias("is_header"))
+    kept = marked.columns[: len(leading)]
+    rows = marked.where(~F.col("is_header") & F.col("value").rlike(r"\S"))
+    # Through a generator, a line is cut once however many later expressions read its fields.
+    cut = rows.select(*kept, F.explode(F.array(_fields(F.col("value"), len(names) + 1))).alias("fields"))
+    values = (F.expr(f"nullif(get(fields, {place}), '')").alias(name) for place, name in enumerate(names))
+    return cut.select(*kept, *values)
+
+
+def _fields(line: Column, limit: int = -1) -> Column:
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"') & field.rlike(_QUOTED_FIELD), inner).otherwise(field)
+
+    quoted = F.transform(F.regexp_extract_all(line, F.lit(_FIELD)), unquoted)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, "\t", limit))
+
+
+def _opens_run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Whether each value differs from the one before it in its task. Spark gives text lines no row numbers."""
+    last = None
+    for batch in batches:
+        values = batch.to_numpy()
+        yield pa.array(np.append(values[:1] != last, values[1:] != values[:-1]))
+        last = values[-1] if len(values) else last
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as one ``line`` per row."""
+    """Read text files as one ``line`` per row. A byte order mark that opens a file is no part of its text."""
     return spark.read.text(_required(path)).select(F.col("value").alias("line"))
 
 

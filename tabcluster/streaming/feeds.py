@@ -1,14 +1,21 @@
-"""Watched folders as streams. Files must appear whole, for example by a rename; subfolders are included."""
+"""Watched folders as streams, subfolders included.
+
+Files must appear whole. Spark ignores names that start with an underscore or a dot, so write a file under such a name
+and then rename it. A file that is really called so has to land under another name.
+"""
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import DataType
 
 from tabcluster.food import PRODUCT_SCHEMA
-from tabcluster.sources.delimited import TSV_OPTIONS, source_file_name
+from tabcluster.functions.columns import column
+from tabcluster.sources.delimited import parse_tsv, source_file_name
 
 
 def _reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
@@ -22,21 +29,31 @@ def watch_parquet(spark: SparkSession, folder: str, schema: str, files_per_batch
 
 
 def watch_exports(
-    spark: SparkSession, folder: str, schema: str = PRODUCT_SCHEMA, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    schema: str = PRODUCT_SCHEMA,
+    files_per_batch: int | None = None,
+    file_name: Column | None = None,
 ) -> DataFrame:
-    """The rows of tab-separated files, parsed as in a batch load, each with its ``file_name``."""
-    return _reader(spark, schema, files_per_batch).options(**TSV_OPTIONS).csv(folder).select(source_file_name(), "*")
+    """The rows of tab-separated files, parsed as text as in a batch load, each with its ``file_name``.
+
+    For files that land under other names than their own, ``file_name`` derives it from the ``_metadata`` column.
+    """
+    lines = _reader(spark, "value string", files_per_batch).text(folder)
+    name = source_file_name() if file_name is None else file_name.alias("file_name")
+    return parse_tsv(lines, DataType.fromDDL(schema).names, name)
 
 
 def without_copies(stream: DataFrame, row_id: str) -> DataFrame:
     """Pass each value of the non-null ``row_id`` once, however far apart its copies arrive.
 
     Spark shuffles all copies of a row to one task before it drops any, so each task first drops its own.
+    Only the ids leave the JVM for that.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[row_id].to_numpy(zero_copy_only=False), return_index=True)
-            yield batch if len(firsts) == len(batch) else batch.take(firsts)
+    def is_first_in_batch(ids: pa.Array) -> pa.Array:
+        numbers = ids.dictionary_encode().indices.to_numpy()
+        return pa.array(np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0)
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([row_id])
+    thinned = stream.where(F.arrow_udf(is_first_in_batch, "boolean").asNondeterministic()(column(row_id)))
+    return thinned.dropDuplicates([row_id])

@@ -24,6 +24,7 @@ _BROAD_GROUPS = ["Dairy", "dairy", "Drinks", "Sweets", "unknown", "NaN", "\U0001
 _NARROW_GROUPS = ["a.b", "a`b", "a,b", "a b ", "it's", "back\\slash", "${home}", "Pur\xe9e", "Pure\u0301e", ""]
 _NAMES = ['say "hi"', "tab\there", "", None, "plain", "\U0001f600", "\uffee", "comma, and more"]
 _BODIES = [None, "", "\n", "a b  a\n\nB a,\tb \n", " x\r\ny\r", "a\r\r", "no\xa0break a\u2028b", "\r\n\r\nend"]
+_BODIES += ["\ufeffa"] * 3
 _START = datetime(2025, 3, 1)
 
 
@@ -67,6 +68,7 @@ def _export_lines() -> list[dict]:
     good = [export_line(row) for row in product_rows(120, seed=3)]
     damaged = ["", " \t ", HEADER, "short\tline", f"{good[0]}\tone\tmore", '5\t"open\tz ', '""\t" x "\tq"q', "#1\ta\\"]
     files = {"a.tsv": good[:80] + damaged, "only header.tsv": [], "b+c 100%.tsv": good[70:]}
+    files |= {"_b.tsv": good[:2], ".c.tsv": ["\x1a", "\t".join(["7"] * 21_001)], f"{'\xe9' * 125}.tsv": good[:1]}
     return [
         {"file_name": name, "line_no": number, "line_text": text}
         for name, lines in files.items()
@@ -116,7 +118,7 @@ def _centres(pick: random.Random, anchors: list[list[float]]) -> list[dict]:
 _REQUESTS = [
     (None, None, None), ("Test", "03", "-999999999999999999"), ("test", "1", "1"), ("select", "999999999", None),
     ("a b", "x", "x"), ("name\n", "2", "1"), ("", "2", "1"), ("ok", "1234567890", "1"), ("ok", "\u0663", "1"),
-    ("ok", "2", "+1"), ("ok", "2", "1" * 19),
+    ("ok", "2", "+1"), ("ok", "2", "1" * 19), ("n" * 300, None, None),
 ]
 
 

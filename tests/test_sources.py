@@ -26,6 +26,9 @@ LINES = {
     '8\t "late"\t"\\\\n"': ("8", ' "late"', "\\\\n"),
     "#9\t\\N\tnull": ("#9", "\\N", "null"),
     "a\tb\tc": ("a", "b", "c"),
+    "\x1a": ("\x1a", None, None),
+    "x\t" * 21_000: ("x", "x", "x"),
+    '"say ""hi"""\t' * 21_000: ('say "hi"',) * 3,
 }
 
 
@@ -36,6 +39,16 @@ def test_tab_separated_edge_cases(spark, tmp_path):
     assert table.collect() == list(LINES.values())
 
 
+def test_only_the_first_line_of_each_file_is_its_header(spark, tmp_path):
+    for number in range(5):
+        (tmp_path / f"{number}.tsv").write_text("\n".join(["a\tb"] * (1 + 200 * number)))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1500)
+    session.conf.set("spark.sql.files.openCostInBytes", 0)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    assert read_tsv(session, str(tmp_path)).where("b = 'b'").count() == 2000
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     files = {"a b+%20.txt": [f"line {number}" for number in range(300)], "short.txt": ["", "x"]}
     for name, lines in files.items():
@@ -123,6 +136,16 @@ def test_database_reads_are_spread_over_its_connections(spark, database, split_o
     assert len(sizes) == 8 and sum(size for _, size in sizes) == 4000 and max(size for _, size in sizes) < 700
 
 
+def test_a_database_from_the_session_splits_the_reads_of_tables_that_others_wrote(spark, database):
+    url = database._options["url"]
+    spark.range(4000).selectExpr("id % 2 AS parity", "id").write.jdbc(url, "data.theirs")
+    session = spark.newSession()
+    assert Database.from_session(session) is None
+    session.conf.set("spark.tabcluster.jdbc.url", url)
+    assert Database.from_session(session).read("data", "theirs").count() == 4000
+    assert Database(spark, url, split_on={"data.Theirs": "id"}).read("data", "theirs").rdd.getNumPartitions() == 8
+
+
 def test_rows_written_twice_by_retried_tasks_never_reach_the_table(spark, database, monkeypatch):
     save = DataFrameWriter.save
 
@@ -150,7 +173,27 @@ def test_a_managed_table_of_the_same_name_is_not_dropped(spark, warehouse):
     spark.range(4).write.saveAsTable("default.managed")
     with pytest.raises(FileExistsError, match="managed table"):
         warehouse.replace("default", "managed", spark.range(1))
-    assert spark.table("default.managed").count() == 4 and not warehouse.exists("default", "managed")
+    assert spark.table("default.managed").count() == warehouse.read("default", "managed").count() == 4
+
+
+@pytest.mark.parametrize("kind", ["table", "view"])
+def test_other_peoples_catalog_entries_are_read_and_never_replaced(spark, warehouse, tmp_path, kind):
+    name = f"own_{kind}"
+    stored = f"USING parquet LOCATION '{tmp_path / name}'" if kind == "table" else ""
+    spark.sql(f"CREATE {kind} default.{name} {stored} AS SELECT * FROM range(3)")
+    assert warehouse.exists("default", name) and warehouse.read("default", name).count() == 3
+    with pytest.raises(FileExistsError, match="someone's own"):
+        warehouse.replace("default", name, spark.range(1))
+    temporary = Warehouse(spark, str(tmp_path / "temporary"), temporary=True)
+    temporary.replace("default", name, spark.range(1))
+    assert temporary.read("default", name).count() == 1 and spark.table(f"default.{name}").count() == 3
+
+
+def test_a_temporary_warehouse_does_not_take_over_a_lasting_table(spark, warehouse, tmp_path):
+    temporary = Warehouse(spark, str(tmp_path / "temporary"), temporary=True)
+    for store, rows, listed in ((temporary, 1, 1), (warehouse, 2, 2), (temporary, 3, 2)):
+        store.replace("data", "contested", spark.range(rows))
+        assert spark.table("data.contested").count() == listed
 
 
 def test_appends_add_each_batch_once_and_leave_attached_files_alone(spark, warehouse, tmp_path):
