@@ -10,7 +10,7 @@ from tabcluster.functions.values import to_number
 from tabcluster.operators.joins import join_lookup
 from tabcluster.operators.profiling import numbers_of
 from tabcluster.operators.ranks import medians
-from tabcluster.sources.scratch import snapshot
+from tabcluster.sources.scratch import checkpoint, snapshot
 
 
 def fill_with_group_medians(frame: DataFrame, columns: Sequence[str], group: str) -> DataFrame:
@@ -19,7 +19,7 @@ def fill_with_group_medians(frame: DataFrame, columns: Sequence[str], group: str
     A gap takes the exact median of its column in the row's group, or in the whole table if the group has
     no number there. Null is a group like any other.
     """
-    scoped = numbers_of(frame, columns, [group]).withColumn("overall", F.explode(F.lit([False, True])))
+    scoped = checkpoint(numbers_of(frame, columns, [group])).withColumn("overall", F.explode(F.lit([False, True])))
     scoped = scoped.withColumn(group, F.when(~F.col("overall"), column(group)))
     fills = {name: f"median_{index}" for index, name in enumerate(columns)}
     by_scope = medians(scoped, ["overall", group, "column_name"]).groupBy("overall", quoted(group)).agg(

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabcluster.functions.columns import cells, column, count_where, quoted, select_columns, small_frame
+from tabcluster.functions.columns import cells, column, count_where, quoted, select_columns, small_frame, text_array
 from tabcluster.functions.values import as_texts, is_missing, is_nan, is_number, to_float, to_number
 from tabcluster.operators.cleaning import MissingCounts, RowRule, is_complete
 from tabcluster.operators.ranks import medians, top_rows
 from tabcluster.operators.scaling import deviation
 from tabcluster.roles import MAX_MISSING_SHARE, ColumnRoles
+from tabcluster.sources.scratch import checkpoint
 
 THRESHOLD_PERCENTAGES = tuple(range(10, 100, 10))
 
@@ -34,12 +35,14 @@ def for_every_column(summary: DataFrame, columns: Sequence[str], counts: Sequenc
 
 def missing_profile(frame: DataFrame, threshold: float = MAX_MISSING_SHARE) -> DataFrame:
     """Per column: its nulls, its NaNs, their share of all rows and whether that makes it sparse."""
-    counts = cells(frame, frame.columns).groupBy("column_name").agg(
-        F.expr("count(1) AS rows"),
-        F.expr("count_if(value IS NULL) AS null_count"),
-        F.expr(f"count_if({is_nan('value')}) AS nan_count"),
+    names = [quoted(name) for name in frame.columns]
+    totals = frame.selectExpr(
+        "nullif(count(1), 0) AS rows",
+        f"{text_array(frame.columns)} AS column_name",
+        f"array({', '.join(count_where(f'{name} IS NULL') for name in names)}) AS null_count",
+        f"array({', '.join(count_where(is_nan(name)) for name in names)}) AS nan_count",
     )
-    return for_every_column(counts, frame.columns, ["null_count", "nan_count"]).selectExpr(
+    return totals.selectExpr("rows", "inline(arrays_zip(column_name, null_count, nan_count))").selectExpr(
         "column_name",
         "null_count",
         "nan_count",
@@ -101,7 +104,7 @@ def numbers_of(frame: DataFrame, columns: Sequence[str], carry: Sequence[str] =
 
 def numeric_summary(frame: DataFrame, columns: Sequence[str], group: str) -> DataFrame:
     """Count, range, mean and exact median of the numbers per group and column. Other text is ignored."""
-    return medians(numbers_of(frame, columns, [group]), [group, "column_name"])
+    return medians(checkpoint(numbers_of(frame, columns, [group])), [group, "column_name"])
 
 
 def column_kind_profile(frame: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from tabcluster.operators.sampling import is_sampled
 from tabcluster.operators.scaling import SCALED_FEATURES
 from tabcluster.roles import ColumnRoles
 from tabcluster.sources.delimited import read_tsv
-from tabcluster.sources.scratch import checkpoint
+from tabcluster.sources.scratch import checkpoint, temporary_folder, written
 
 
 def parameter_study(spark: SparkSession, path: str, roles: ColumnRoles = FOOD_ROLES, key: str = "code") -> DataFrame:
@@ -23,12 +23,15 @@ def parameter_study(spark: SparkSession, path: str, roles: ColumnRoles = FOOD_RO
 
     Counts are in ``amount``: the shapes before and after cleaning, ``columns_dropped`` per threshold,
     ``pca_outliers`` and the ``sample_rows`` picked by ``key``. ``score`` holds the ``silhouette`` per k.
-    The files are parsed twice; everything else reads a checkpoint of the kept rows.
+    The files are parsed once, into Parquet in the shared folder.
     """
     raw = read_tsv(spark, path)
-    counts = MissingCounts.of(raw, roles.candidates(raw.columns))
-    rule = RowRule.from_counts(counts, roles)
-    kept = checkpoint(select_columns(raw, [key, *rule.columns]).where(rule.accepts()))
+    candidates = roles.candidates(raw.columns)
+    with temporary_folder(spark, "study") as folder:
+        parsed = written(select_columns(raw, [key, *candidates]), f"{folder}/rows")
+        counts = MissingCounts.of(parsed, candidates)
+        rule = RowRule.from_counts(counts, roles)
+        kept = checkpoint(select_columns(parsed, [key, *rule.columns]).where(rule.accepts()))
     preparation = Preparation.fit_features(kept, rule)
     prepared = preparation.with_points(kept)
 
