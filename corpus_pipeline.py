@@ -5,6 +5,7 @@ return the columns that they were given. ``sf_dir`` is the folder of the tables
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabcluster.llm.curriculum import mixed_documents
 from tabcluster.llm.line_chunks import drop_repeated_chunks
@@ -22,7 +23,10 @@ def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages that occur earlier in the corpus, and drop the documents that consist of nothing else."""
-    return drop_repeated_chunks(docs)
+    trimmed = drop_repeated_chunks(docs)
+    if "n_chars" not in docs.columns:
+        return trimmed
+    return trimmed.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
