@@ -8,11 +8,13 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabcluster.food import FOOD_ROLES
 from tabcluster.operators import profiling
 from tabcluster.operators.audit import number_lines
 from tabcluster.operators.encoding import count_by_key
 from tabcluster.operators.kmeans import DEFAULT_K, DEFAULT_SEED
-from tabcluster.plans import experiment, ingest, requests, scoring, study, words
+from tabcluster.plans import experiment, ingest, refresh, requests, scoring, study, words
+from tabcluster.roles import ColumnRoles
 from tabcluster.session import build_session
 from tabcluster.sources.database import Database
 from tabcluster.sources.delimited import read_located_lines
@@ -29,11 +31,15 @@ def _store(spark: SparkSession, args: argparse.Namespace) -> TableStore:
     if args.database is None:
         return Warehouse(spark, args.warehouse)
     options = json.loads(Path(args.database).read_text())
-    return Database(spark, options.pop("url", None), options)
+    url, split_on = options.pop("url", None), options.pop("split_on", None)
+    return Database(spark, url, options, split_on=split_on)
 
 
 def _experiment(args: argparse.Namespace) -> experiment.Experiment:
-    return experiment.Experiment(args.model, args.dataset, args.experiment, args.k, args.seed, tuple(args.carry))
+    roles = FOOD_ROLES
+    if args.numeric or args.categorical:
+        roles = ColumnRoles(numeric=tuple(args.numeric), categorical=tuple(args.categorical))
+    return experiment.Experiment(args.model, args.dataset, args.experiment, args.k, args.seed, tuple(args.carry), roles)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -87,6 +93,19 @@ def _ingest_and_cluster(spark: SparkSession, args: argparse.Namespace) -> DataFr
     return count_by_key(results, ["prediction"])
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge a Parquet feed of edits and refit an experiment, keeping its segments' numbers."""
+    rows = refresh.refresh_segments(_store(spark, args), spark.read.parquet(args.path), _experiment(args))
+    return count_by_key(rows, ["old_prediction", "prediction"])
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write a saved model in Spark ML's format, and show the features that it expects."""
+    model = scoring.SegmentModel.load(spark, args.model)
+    model.publish(spark, args.target, args.replace)
+    return model.preparation.statistics(spark)
+
+
 def _batch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run the experiments in a Parquet table of requests."""
     return requests.run_requests(_store(spark, args), spark.read.parquet(args.path), args.model, args.dataset)
@@ -111,12 +130,16 @@ def _wordcount(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 _ARGUMENTS = {
     "path": {"help": "input file, folder or pattern"},
+    "target": {"help": "folder to write"},
     "--dataset": {"default": ingest.DEFAULT_DATASET, "help": "name of the table data.<name>"},
     "--experiment": {"default": experiment.DEFAULT_EXPERIMENT, "help": "name of the table experiments.<name>"},
     "--model": {"required": True, "help": "model folder"},
     "--k": {"type": int, "default": DEFAULT_K, "help": "number of clusters"},
     "--seed": {"type": int, "default": DEFAULT_SEED},
     "--carry": {"nargs": "*", "default": ["code"], "help": "columns that identify rows in the results"},
+    "--numeric": {"nargs": "*", "default": [], "help": "numeric columns; by default the roles of food products apply"},
+    "--categorical": {"nargs": "*", "default": [], "help": "category columns"},
+    "--replace": {"action": "store_true", "help": "replace a model that is already there"},
     "--overwrite": {"action": argparse.BooleanOptionalAction, "default": True},
     "--strict": {"action": "store_true", "help": "fail on a value that is no number"},
     "--checkpoint": {"required": True, "help": "folder that records which files have been read"},
@@ -126,7 +149,7 @@ _ARGUMENTS = {
 }
 
 _STORE = ("--warehouse", "--database")
-_FIT = ("--dataset", "--experiment", "--model", "--k", "--seed", "--carry")
+_FIT = ("--dataset", "--experiment", "--model", "--k", "--seed", "--carry", "--numeric", "--categorical")
 
 _COMMANDS: dict[str, tuple[Job, tuple[str, ...]]] = {
     "ingest": (_ingest, ("path", "--dataset", *_STORE)),
@@ -138,6 +161,8 @@ _COMMANDS: dict[str, tuple[Job, tuple[str, ...]]] = {
     "study": (_study, ("path",)),
     "cluster": (_cluster, (*_FIT, "--overwrite", *_STORE)),
     "ingest-and-cluster": (_ingest_and_cluster, ("path", *_FIT, "--warehouse")),
+    "refresh": (_refresh, ("path", *_FIT, *_STORE)),
+    "publish": (_publish, ("target", "--model", "--replace")),
     "batch": (_batch, ("path", "--dataset", "--model", *_STORE)),
     "results": (_results, ("--experiment", *_STORE)),
     "score": (_score, ("path", "--model", "--experiment", "--carry", *_STORE)),

@@ -55,6 +55,7 @@ TABLE_SCHEMAS = {
     "food_products": PRODUCT_SCHEMA,
     "product_updates": UPDATE_SCHEMA,
     "nutrient_panels": PANEL_SCHEMA,
+    "blend_panels": "panel_id bigint, dish_name string, readings array<float>",
     "export_lines": "file_name string, line_no bigint, line_text string",
     "label_texts": "text_id bigint, panel_id bigint, body string",
     "documents": "doc_id bigint, text string",

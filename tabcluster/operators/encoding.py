@@ -58,19 +58,23 @@ def category_flags(name: str, values: Sequence[str]) -> str:
     return f"slice({with_spare_first}, 2, {len(values)})"
 
 
-def one_hot_encode(frame: DataFrame, vocabularies: Vocabularies, flag_type: str = "int") -> DataFrame:
-    """Drop each category column and append one flag per value of its vocabulary.
+def one_hot_encode(
+    frame: DataFrame, vocabularies: Vocabularies, flag_type: str = "int", keep: Sequence[str] = ()
+) -> DataFrame:
+    """Drop each category column, unless it is in ``keep``, and append one flag per value of its vocabulary.
 
     Null and unseen values set no flag. A flag whose name differs from an earlier column's only in case
     gets a numeric suffix, since Spark could not tell the two apart.
     """
     require_columns(frame, vocabularies)
-    others = [name for name in frame.columns if name not in vocabularies]
-    numbers = {name: F.expr(category_number(name, values)) for name, values in vocabularies.items()}
+    require_few_flags(sum(map(len, vocabularies.values())), MAX_FLAGS)
+    others = [name for name in frame.columns if name not in vocabularies or name in keep]
+    numbers = [category_number(name, values) for name, values in vocabularies.items()]
+    places = [f"column_{place}" for place in range(len(others) + len(numbers))]
     flags = [
-        F.expr(f"cast({quoted(name)} = {number} AS {flag_type})")
-        for name, values in vocabularies.items()
+        f"cast({place} = {number} AS {flag_type})"
+        for place, values in zip(places[len(others) :], vocabularies.values())
         for number in range(1, len(values) + 1)
     ]
-    encoded = frame.withColumns(numbers).select(*map(quoted, others), *flags)
+    encoded = frame.selectExpr(*map(quoted, others), *numbers).toDF(*places).selectExpr(*places[: len(others)], *flags)
     return encoded.toDF(*distinct_names([*others, *flag_names(vocabularies)]))

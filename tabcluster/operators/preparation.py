@@ -13,19 +13,14 @@ from tabcluster.functions.columns import move_last, quoted, require_columns, sma
 from tabcluster.functions.values import to_float
 from tabcluster.functions.vectors import as_array
 from tabcluster.operators.cleaning import RowRule
-from tabcluster.operators.encoding import (
-    MAX_FLAGS,
-    Vocabularies,
-    category_flags,
-    category_number,
-    flag_names,
-    one_hot_encode,
-    require_few_flags,
-)
+from tabcluster.operators.encoding import Vocabularies, category_flags, category_number, flag_names, one_hot_encode
 from tabcluster.operators.scaling import FEATURES, SCALED_FEATURES, Scaler, deviation
 from tabcluster.roles import ColumnRoles
 from tabcluster.sources.models import load_record, save_record
 
+# Vocabularies are part of the model, which every task gets.
+MAX_CATEGORIES = 100_000
+
 
 @dataclass(frozen=True)
 class Preparation:
@@ -33,6 +28,7 @@ class Preparation:
 
     The features are the numeric columns as 32-bit floats, in table order, followed by one flag per
     category value. Missing shares come from all rows; vocabularies and deviations from the usable ones.
+    Only ``transform`` and ``feature_columns`` give each flag a column, and so need a small vocabulary.
     """
 
     rule: RowRule
@@ -50,13 +46,14 @@ class Preparation:
         return cls.fit_features(frame, rule)
 
     @classmethod
-    def fit_features(cls, frame: DataFrame, rule: RowRule, max_flags: int = MAX_FLAGS) -> "Preparation":
+    def fit_features(cls, frame: DataFrame, rule: RowRule, max_flags: int = MAX_CATEGORIES) -> "Preparation":
         """Learn vocabularies and deviations, in one scan, for columns that are already chosen."""
         if not rule.columns:
             raise ValueError("no column is left once the ignored and sparse ones are removed")
         width = len(rule.numeric)
         summaries = sorted(_summarise(frame, rule).take(width + max_flags + 1))
-        require_few_flags(len(summaries) - width, max_flags)
+        if len(summaries) - width > max_flags:
+            raise ValueError(f"the category columns hold over {max_flags} values, too many for one feature each")
         if not summaries:
             raise ValueError("no row is kept: each one has a null or a value that is no number")
 
@@ -80,20 +77,20 @@ class Preparation:
         parts = [f"cast(array({', '.join(map(quoted, self.rule.numeric))}) AS array<double>)"]
         parts += [category_flags(name, values) for name, values in self.vocabularies.items()]
         packed = self._typed(frame, carry).withColumn(FEATURES, array_to_vector(F.expr(f"concat({', '.join(parts)})")))
-        wide = one_hot_encode(packed, self.vocabularies, flag_type="float")
+        wide = one_hot_encode(packed, self.vocabularies, flag_type="float", keep=carry)
         return self.scaler.transform(move_last(wide, FEATURES))
 
     def feature_columns(self, frame: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         """The usable rows as ``carry`` and one unscaled float column per feature."""
-        return one_hot_encode(self._typed(frame, carry), self.vocabularies, flag_type="float")
+        return one_hot_encode(self._typed(frame, carry), self.vocabularies, flag_type="float", keep=carry)
 
     def _typed(self, frame: DataFrame, carry: Sequence[str]) -> DataFrame:
         require_columns(frame, [*carry, *self.rule.columns])
-        if clashing := set(carry) & set(self.rule.columns):
+        if clashing := set(carry) & set(self.rule.numeric):
             raise ValueError(f"columns cannot be both carried along and features: {', '.join(sorted(clashing))}")
         floats = [f"{to_float(quoted(name))} AS {quoted(name)}" for name in self.rule.numeric]
         usable = frame.where(self.rule.accepts())
-        return usable.selectExpr(*map(quoted, carry), *floats, *map(quoted, self.rule.categorical))
+        return usable.selectExpr(*dict.fromkeys([*map(quoted, carry), *floats, *map(quoted, self.rule.categorical)]))
 
     def with_points(self, frame: DataFrame, keep_unusable: bool = False) -> DataFrame:
         """The usable rows with ``scaled_features`` appended in the compact form that clustering reads.

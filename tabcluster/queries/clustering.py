@@ -126,6 +126,13 @@ def mixture_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixture.transform(panels, "readings").drop("readings")
 
 
+def blend_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each mixed dish's shares in four Gaussian segments. Dishes lie between the food clusters, so many are shared."""
+    dishes = read_table(spark, data_dir, "blend_panels").where(is_usable("readings", PANEL_WIDTH))
+    mixture = GaussianMixture.fit(Points.of(dishes, "readings"), Setting(SEGMENTS))
+    return mixture.transform(dishes, "readings").drop("readings")
+
+
 def silhouette_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the declared broad food groups separate in the prepared features."""
     prepared, preparation = product_points(spark, data_dir)

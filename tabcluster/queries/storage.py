@@ -2,13 +2,17 @@
 
 from functools import reduce
 
+from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabcluster.food import CORE_NUTRIENTS, FOOD_ROLES
+from tabcluster.food import CORE_NUTRIENTS, FOOD_ROLES, PRODUCT_COLUMNS
 from tabcluster.functions.columns import row_text, small_frame
+from tabcluster.functions.vectors import as_array
 from tabcluster.operators.joins import join_lookup
 from tabcluster.operators.kmeans import KMeans, Setting, entries
+from tabcluster.operators.scaling import SCALED_FEATURES
+from tabcluster.plans import refresh
 from tabcluster.plans.experiment import DEFAULT_EXPERIMENT, Experiment, run_experiment
 from tabcluster.plans.ingest import DEFAULT_DATASET, audit_exports, merge_updates
 from tabcluster.plans.requests import run_requests
@@ -84,6 +88,32 @@ def model_save_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_portable_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two product segments, published in Spark ML's format: their centres, sizes and costs as plain Spark sees them."""
+    raw, path = products(spark, data_dir), new_folder(spark, "model")
+    model = SegmentModel.fit(raw, FOOD_ROLES, Setting())
+    model.publish(spark, path)
+
+    loaded = KMeansModel.load(path)
+    centres, labelled = loaded.clusterCenters(), loaded.transform(model.preparation.transform(raw))
+    own_centre = F.array(*(F.lit(centre.tolist()) for centre in centres))[F.col("prediction")]
+    offsets = F.zip_with(as_array(labelled, SCALED_FEATURES), own_centre, lambda value, centre: value - centre)
+    cost = F.aggregate(offsets, F.lit(0.0), lambda total, offset: total + offset * offset)
+    totals = {row[0]: row[1:] for row in labelled.groupBy("prediction").agg(F.count("*"), F.sum(cost)).collect()}
+    names = model.preparation.feature_names
+    rows = [(centre, at, names[at - 1], value, *totals.get(centre, (0, 0.0))) for centre, at, value in entries(centres)]
+    schema = "prediction int, feature_no int, feature string, coordinate double, members bigint, cost double"
+    return small_frame(spark, rows, schema)
+
+
+def refresh_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's segment before and after the update feed is merged in and the four segments are refitted."""
+    warehouse, experiment = product_warehouse(spark, data_dir), Experiment(new_folder(spark, "model"), k=SEGMENTS)
+    run_experiment(warehouse, experiment)
+    refreshed = refresh.refresh_segments(warehouse, read_table(spark, data_dir, "product_updates"), experiment)
+    return refreshed.select("code", "update_id", row_text(PRODUCT_COLUMNS), "old_prediction", "prediction", "moved")
+
+
 def score_new_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every update labelled by a saved model, or the reason why it can't be."""
     path = new_folder(spark, "model")
@@ -113,7 +143,8 @@ def namespaced_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _or_embedded(spark: SparkSession, database: Database | None) -> Database:
-    return database or Database.embedded(spark, new_folder(spark, "database"))
+    """The given database, else the one in the session's settings, else a stand-in inside this process."""
+    return database or Database.from_session(spark) or Database.embedded(spark, new_folder(spark, "database"))
 
 
 def database_dataset_round_trip(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:

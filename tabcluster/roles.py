@@ -10,14 +10,21 @@ MAX_MISSING_SHARE = 0.5
 class ColumnRoles:
     """Columns to ignore and columns that hold categories; every other column is taken as numeric.
 
+    If the ``numeric`` columns are listed, all that are neither numeric nor categorical are ignored instead.
     A column whose share of missing values is strictly above ``max_missing_share`` is not used.
     """
 
     ignored: tuple[str, ...] = ()
     categorical: tuple[str, ...] = ()
     max_missing_share: float = MAX_MISSING_SHARE
+    numeric: tuple[str, ...] | None = None
 
     def candidates(self, columns: Iterable[str]) -> list[str]:
         """The columns that may become features, in their original order."""
+        if self.numeric is not None:
+            columns, listed = list(columns), {*self.numeric, *self.categorical}
+            if unknown := listed.difference(columns):
+                raise ValueError(f"unknown columns: {', '.join(sorted(unknown))}")
+            columns = [name for name in columns if name in listed]
         ignored = {name.lower() for name in self.ignored}
         return [name for name in columns if name.lower() not in ignored]

@@ -1,20 +1,25 @@
 """The batch jobs from files to stored results, their reruns, and the command line."""
 
 import json
+from collections import Counter
 from dataclasses import replace
+from itertools import permutations
 
+import numpy as np
 import pytest
 
 from tabcluster import cli
 from tabcluster.food import PRODUCT_COLUMNS
 from tabcluster.operators.audit import number_lines
-from tabcluster.plans import experiment, ingest, words
+from tabcluster.plans import experiment, ingest, study, words
 from tabcluster.plans.experiment import Experiment
 from tabcluster.plans.scoring import SegmentModel
+from tabcluster.queries import preparation, storage
 from tabcluster.queries.inputs import read_table, table_path
-from tabcluster.sources.delimited import read_located_lines
+from tabcluster.roles import ColumnRoles
+from tabcluster.sources.delimited import read_located_lines, read_tsv
 from tabcluster.sources.warehouse import Warehouse
-from tests import awkward
+from tests import awkward, brute_force
 from tests.support import rows_of
 
 
@@ -39,6 +44,17 @@ def test_loading_twice_equals_loading_once(warehouse, exports):
         ingest.ingest_dataset(warehouse, exports, "my foods")
 
 
+def test_parameter_study_of_export_files(spark, exports):
+    prepared = brute_force.Prepared([row.asDict() for row in read_tsv(spark, exports).collect()])
+    result = study.parameter_study(spark, exports).collect()
+    amounts = {row.metric: row.amount for row in result if not row.setting}
+    assert (amounts["raw_rows"], amounts["raw_columns"]) == (60, len(PRODUCT_COLUMNS))
+    assert (amounts["kept_rows"], amounts["kept_columns"]) == (len(prepared.rows), len(prepared.columns))
+    dropped = [row.amount for row in sorted(result) if row.metric == "columns_dropped"]
+    assert len(dropped) == 9 and dropped == sorted(dropped, reverse=True)
+    assert [row.setting for row in result if row.metric == "silhouette" and -1 <= row.score <= 1] == list(range(2, 10))
+
+
 def test_a_rerun_replaces_table_and_model_unless_overwriting_is_off(spark, stocked, tmp_path):
     run = Experiment(str(tmp_path / "model"))
     stored = experiment.run_experiment(stocked, run, overwrite=False)
@@ -54,6 +70,41 @@ def test_a_rerun_replaces_table_and_model_unless_overwriting_is_off(spark, stock
     assert len(SegmentModel.load(spark, run.model_path).centres.ids) == 3
 
 
+def test_a_users_own_dataset_outlives_the_queries_and_can_be_clustered_by_name(spark, warehouse, awkward_dir, tmp_path):
+    spark.sql("CREATE SCHEMA IF NOT EXISTS data")
+    spark.sql("DROP TABLE IF EXISTS data.products")
+    own = spark.range(6).selectExpr("id", "id div 3 * 10.5D AS price", "string(id div 3) AS kind", "'x' AS note")
+    own.write.saveAsTable("data.products", path=str(tmp_path / "own"))
+    try:
+        assert not preparation.load_prepared_dataset(spark, awkward_dir).isEmpty()
+        roles = ColumnRoles(numeric=("price",), categorical=("kind",))
+        run = Experiment(str(tmp_path / "model"), carry=("id", "kind"), roles=roles)
+        stored = experiment.run_experiment(warehouse, run)
+        assert stored.columns == ["id", "kind", "price", "kind_0", "kind_1", "prediction"]
+        assert len({(row.kind, row.prediction) for row in stored.collect()}) == 2
+        assert rows_of(spark.table("data.products")) == rows_of(own)
+    finally:
+        spark.sql("DROP TABLE data.products")
+
+
+def test_plain_spark_loads_a_published_model(spark, awkward_dir):
+    prepared = brute_force.prepared_products(awkward_dir)
+    result = storage.publish_portable_model(spark, awkward_dir).toPandas().sort_values(["prediction", "feature_no"])
+    centres, totals = result.coordinate.to_numpy().reshape(2, -1), result.groupby("prediction").first()
+    assert list(totals.members) == list(np.bincount(brute_force.sq_distances(prepared.scaled, centres).argmin(axis=1)))
+    assert totals.cost.sum() == pytest.approx(brute_force.cost(prepared.scaled, centres))
+
+
+def test_refreshed_segments_keep_their_numbers(spark, folder):
+    rows = storage.refresh_segments(spark, folder).collect()
+    merged = Counter(storage.merge_product_updates(spark, folder).drop("outcome").collect())
+    assert rows and Counter(row[:3] for row in rows) <= merged and {row.prediction for row in rows} == {0, 1, 2, 3}
+    assert all(row.moved == (None if row.old_prediction is None else row[3] != row[4]) for row in rows)
+    pairs = Counter(row[3:5] for row in rows if row.old_prediction is not None)
+    moves = [sum(count for (old, new), count in pairs.items() if old != order[new]) for order in permutations(range(4))]
+    assert moves[0] == min(moves)
+
+
 def test_an_experiment_needs_a_valid_k_and_a_loaded_dataset(warehouse, tmp_path):
     with pytest.raises(ValueError, match="at least 2"):
         Experiment(str(tmp_path / "model"), k=1)

@@ -10,6 +10,7 @@ from tabcluster.functions.columns import small_frame
 from tabcluster.operators import cleaning, encoding, sampling, scaling
 from tabcluster.operators.imputation import fill_with_group_medians
 from tabcluster.operators.kmeans import KMeans
+from tabcluster.operators.points import Points
 from tabcluster.operators.preparation import Preparation
 from tabcluster.operators.profiling import missing_threshold_sweep
 from tabcluster.plans.maps import feature_sample
@@ -97,6 +98,16 @@ def test_encoding_refuses_unknown_columns_and_huge_vocabularies(raw):
         Preparation.fit_features(raw, cleaning.RowRule(["energy", "code"], ["code"]), max_flags=5)
 
 
+def test_many_categories_stop_only_what_needs_a_column_for_each(spark):
+    frame = spark.range(0, 10_000, 1, 2).selectExpr("string(id % 7) AS amount", "string(id) AS kind")
+    preparation = Preparation.fit(frame, ColumnRoles(categorical=("kind",)))
+    assert preparation.statistics(spark).count() == 10_001
+    points = Points.of(preparation.with_points(frame.limit(1000)), scaling.SCALED_FEATURES)
+    assert points.fold(lambda vectors, _: {"flags": np.count_nonzero(vectors[:, 1:])}) == {"flags": 1000}
+    with pytest.raises(ValueError, match="too many for one column each"):
+        preparation.transform(frame)
+
+
 def test_preparation_fails_clearly(spark):
     frame = small_frame(spark, [("1",), ("traces",)], "amount string")
     with pytest.raises(ValueError, match="no row is kept"):
