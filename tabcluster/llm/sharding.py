@@ -23,6 +23,9 @@ ROW_OVERHEAD = 16
 # A larger shard is cut into parts, each sorted and written by a task of its own.
 PART_BYTES = 128 * 2**20
 
+# The boundaries are sent to every task. Beyond this many parts, the parts grow instead.
+MAX_PARTS = 2**17
+
 # The probes of one pass, unless there are so many open boundaries that each would get fewer than four.
 PROBES = 4096
 
@@ -56,8 +59,8 @@ def shard_documents(
     Each boundary is within ``tolerance`` of a shard's size from its ideal place, or else as near as whole rows
     allow. Rows equal in both order and id stay together in consecutive slots. With too few rows, shards are empty.
     """
-    if shards < 1 or tolerance < 0:
-        raise ValueError("one shard at least is needed, and the tolerance must not be negative")
+    if not 1 <= shards <= MAX_PARTS or tolerance < 0:
+        raise ValueError(f"there can be 1 to {MAX_PARTS} shards, and the tolerance must not be negative")
     spark = docs.sparkSession
     key = F.concat(_sortable(F.xxhash64(corpus.text()) if order is None else order), _sortable(corpus.doc_id()))
     rows = corpus.set_aside(docs, key=key, size=corpus.byte_count(corpus.text()) + ROW_OVERHEAD)
@@ -71,7 +74,7 @@ def shard_documents(
     layout = small_frame(spark, layout, "part int, shard int, first_slot bigint")
     routed = rows.withColumn("part", _range_number(spark, splitters.keys)).join(F.broadcast(layout), "part", "left")
     slot = F.col("first_slot") + F.row_number().over(Window.partitionBy("part").orderBy("key")) - 1
-    placed = routed.repartition(len(below), "part").withColumn("slot", slot)
+    placed = routed.repartitionById(len(below), "part").withColumn("slot", slot)
     return corpus.restore(placed, docs.columns, "size", "shard", "slot")
 
 
@@ -89,7 +92,7 @@ def find_splitters(sizes: DataFrame, shards: int, tolerance: float, part_bytes:
     total = int(cells["bytes"].sum())
     if not total:
         return Splitters(np.zeros(shards - 1, _KEY_TYPE), np.zeros(shards - 1, np.int64), 1)
-    ranges = shards * ceil(total / shards / part_bytes)
+    ranges = shards * min(ceil(total / shards / part_bytes), MAX_PARTS // shards)
     ideal = np.arange(1, ranges) * (total / ranges)
     passes = 1
     while True:

@@ -25,6 +25,9 @@ from tabcluster.sources.scratch import RELEASE_SHUFFLES, checkpoint, session_set
 # The components of one block of candidates, and of one group of queries: a task holds one of each.
 BLOCK_VALUES = 2**20
 
+# With more meetings of a block and a group than this, each task takes several in turn.
+MAX_TASKS = 100_000
+
 # Queries and candidates that are multiplied at a time. Thresholds rise after every tile.
 TILE_QUERIES = 256
 TILE_CANDIDATES = 1024
@@ -91,8 +94,9 @@ def _search(queries: DataFrame, candidates: DataFrame, k: int, block_values: int
 
     def meet(visits: DataFrame, visited: DataFrame, cells: int) -> DataFrame:
         copies = visited.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-        sides = (side.repartition(cells, "block", "group").groupBy("block", "group") for side in (visits, copies))
-        return next(sides).cogroup(next(sides)).applyInArrow(partial(_search_cell, shared, k), _FOUND)
+        tasks, cell = min(cells, MAX_TASKS), ("block", "group")
+        asking, offering = (side.repartition(tasks, *cell).groupBy(*cell) for side in (visits, copies))
+        return asking.cogroup(offering).applyInArrow(partial(_search_cell, shared, k), _FOUND)
 
     @F.arrow_udf("int")
     def last_block(lengths: pa.Array, thresholds: pa.Array) -> pa.Array:

@@ -22,7 +22,7 @@ def chunks_of(text):
     filled = [number for number, line in enumerate(lines) if words_of(line)]
     hashes = [xxhash.xxh64_intdigest(lines[number].encode(), 42) for number in filled]
     rolling = [signed(value ^ (before << 1 | before >> 63)) for before, value in zip([0, *hashes], hashes)]
-    cuts = [place + 1 for place in range(1, len(filled) - 2) if rolling[place - 1] > rolling[place] <= rolling[place + 1]]
+    cuts = [at + 1 for at in range(1, len(filled) - 2) if rolling[at - 1] > rolling[at] <= rolling[at + 1]]
     for first, after in zip([0, *cuts], [*cuts, len(filled)]):
         if after - first > 1:
             spanned = range(filled[first], [*filled, len(lines)][after])

@@ -12,6 +12,7 @@ from tabcluster.llm.packing import PackingRules, best_fit, pack_documents
 from tests.llm.corpora import Doc, frame_of, in_order, odd_docs, table_docs, words_of
 
 RULES = PackingRules(100, max_sources=2, source_conflicts=[("web", None), ("Books", "absent")])
+PIECES = st.tuples(st.integers(0, 100), st.sampled_from(["web", "a", "b", None]), st.none() | st.integers(0, 3))
 
 
 def is_allowed(pieces, rules):
@@ -43,7 +44,7 @@ def assert_packed(rows, docs, rules):
 
 
 @settings(deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 100), st.sampled_from(["web", "a", "b", None]), st.none() | st.integers(0, 3))))
+@given(st.lists(PIECES))
 def test_each_piece_takes_the_tightest_compatible_bin(pieces):
     bins, expected = [], []
     for piece in pieces:

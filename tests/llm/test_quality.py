@@ -4,7 +4,6 @@ import random
 import re
 from collections import Counter, defaultdict
 from functools import cache
-from math import log10
 
 import numpy as np
 import pyarrow as pa
@@ -85,7 +84,7 @@ def test_discounts_by_hand():
 def test_perplexities_match_the_textbook(spark, order, prune, trained, sizing):
     training, docs = odd_docs()[:trained], [*odd_docs(), Doc(900, "w1 w8 never seen w8 w57")]
     probability = textbook_model(training, order, prune)
-    expected = [(doc.doc_id, -np.mean([log10(probability(gram)) for gram in grams_of(doc.text, order)])) for doc in docs]
+    expected = [(doc.doc_id, -np.log10(list(map(probability, grams_of(doc.text, order)))).mean()) for doc in docs]
     model = KneserNeyModel.fit(frame_of(spark, training), order, prune, sizing)
     scored = model.score(frame_of(spark, docs).select("doc_id", "text"))
     assert in_order(scored.collect()) == list(map(pytest.approx, in_order(expected)))

@@ -39,7 +39,7 @@ def test_a_third_of_copies_is_split_by_refined_probes_and_rows_move_once(spark,
     monkeypatch.setattr(sharding, "PROBES", 64)
     docs = [Doc(number, "copied" if number % 3 == 0 else str(number**2)) for number in range(9000)]
     result = sharding.shard_documents(frame_of(spark, docs), 8, tolerance=0.002)
-    assert plan_of(result).count("Exchange hashpartitioning") == 1
+    assert plan_of(result).count(" Exchange ") == 1
     rows = placed(result)
     assert boundary_errors(rows, 8).max() <= 0.002 * sum(row.size for row in rows) / 8
     assert len({row.shard for row in rows if row.text == "copied"}) > 2

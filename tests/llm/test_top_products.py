@@ -1,5 +1,7 @@
 """Pruned inner-product search against all products."""
 
+from operator import mul
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ def vector_table(spark, rows):
 def all_products(asked, rows, k):
     expected = []
     for query_id, query in asked:
-        scores = sorted((-sum(a * b for a, b in zip(query, vector)), other) for other, vector in rows if other != query_id)
+        scores = sorted((-sum(map(mul, query, vector)), other) for other, vector in rows if other != query_id)
         expected += [(query_id, rank, other, -score) for rank, (score, other) in enumerate(scores[:k], 1)]
     return sorted(expected)
 
