@@ -4,7 +4,6 @@ import base64
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -46,27 +45,53 @@ class BytePairTokenizer:
 
     def batch_encoder(self) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
         """A function from texts to all their ids, each text closed by the end token, and each text's number of ids."""
-        return partial(_encode, self.encoding(), self.end_token, self.dtype)
+        token_bytes = np.zeros(self.end_token, np.int64)
+        token_bytes[list(self.ranks.values())] = list(map(len, self.ranks))
+        merge = partial(_merge_words, self.encoding(), token_bytes)
+        return partial(_encode, merge, self.end_token, self.dtype)
 
 
-def _encode(encoding: tiktoken.Encoding, end: int, dtype: np.dtype, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _ends_visible(data: np.ndarray) -> np.ndarray:
+    """For each byte of UTF-8, whether it ends a character that one or two bytes show not to be white space."""
+    visible = (data > 0x20) & (data < 0x7F)
+    visible[1:] |= (data[:-1] > 0xC2) & (data[:-1] < 0xE0)
+    return visible
+
+
+def _encode(merge: Callable, end: int, dtype: np.dtype, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Merging is the slow step, so each distinct word is merged once.
 
-    The pattern always cuts before a space that follows a visible character. Cutting there first, after characters
-    that one or two bytes show to be visible, therefore changes no token.
+    The pattern always cuts before a space that follows a visible character, so cutting there first changes no token.
     """
     texts = texts.fill_null("")
     data, text_ends = from_binary(texts, np.uint8), np.cumsum(pc.binary_length(texts).to_numpy())
-    visible = (data > 0x20) & (data < 0x7F)
-    visible[1:] |= (data[:-1] > 0xC2) & (data[:-1] < 0xE0)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = visible[:-1] & (data[1:] == 0x20)
+    is_cut[1:-1] = _ends_visible(data)[:-1] & (data[1:] == 0x20)
     is_cut[0] = is_cut[text_ends] = True
     cuts = np.flatnonzero(is_cut)
 
     words = to_binary(data, cuts).dictionary_encode()
-    merged = [encoding.encode_ordinary(word.decode(errors="replace")) for word in words.dictionary.to_numpy(False)]
-    sizes, ids = np.fromiter(map(len, merged), np.int64), words.indices.to_numpy()
-    tokens = np.fromiter(chain.from_iterable(merged), dtype)[spans(run_starts(sizes)[ids], sizes[ids])]
+    merged, starts, sizes = merge(words.dictionary)
+    ids = words.indices.to_numpy()
+    tokens = merged.astype(dtype)[spans(starts[ids], sizes[ids])]
     token_ends = np.append(0, np.cumsum(sizes[ids]))[np.searchsorted(cuts, text_ends)]
     return np.insert(tokens, token_ends, end), np.diff(token_ends, prepend=0) + 1
+
+
+def _merge_words(
+    encoding: tiktoken.Encoding, token_bytes: np.ndarray, words: pa.Array
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids of all words in one array, with each word's start and number of ids.
+
+    For the same reason, words that begin with a space and end visibly can be strung together and take one call.
+    """
+    data, lengths = from_binary(words, np.uint8), pc.binary_length(words).to_numpy()
+    is_inner = (data[run_starts(lengths)] == 0x20) & _ends_visible(data)[np.cumsum(lengths) - 1]
+    texts = [from_binary(words.filter(is_inner), np.uint8).tobytes(), *words.filter(~is_inner).to_pylist()]
+    merged = np.concatenate([encoding.encode_to_numpy(text.decode()) for text in texts])
+    order = np.argsort(~is_inner, kind="stable")
+    ends = np.searchsorted(np.cumsum(token_bytes[merged]), np.cumsum(lengths[order])) + 1
+    starts, sizes = np.empty((2, len(words)), np.int64)
+    sizes[order] = np.diff(ends, prepend=0)
+    starts[order] = ends - sizes[order]
+    return merged, starts, sizes
