@@ -108,18 +108,21 @@ def write_token_shards(
     folder = Location(spark, path)
     if folder.exists():
         raise FileExistsError(f"{folder} already exists")
-    texts = docs.select(corpus.doc_id(), F.xxhash64(F.lit(key), corpus.doc_id(), corpus.text()), corpus.text())
+    draw = F.xxhash64(F.lit(key), corpus.doc_id(), corpus.text())
+    texts = docs.select(corpus.doc_id(), draw.alias("draw"), corpus.valid_text())
     tokenize = partial(_tokenize, spark.sparkContext.broadcast(tokenizer.ranks))
-    rows = texts.toDF("doc_id", "draw", "text").mapInArrow(tokenize, "doc_id long, draw long, size long, tokens binary")
+    rows = texts.mapInArrow(tokenize, "doc_id bigint, draw bigint, size bigint, tokens binary")
 
     with temporary_folder(spark, "stream") as scratch, session_settings(spark, RELEASE_SHUFFLES):
         offsets = Offsets.of(rows, groups=[], ties=["doc_id"], path=f"{scratch}/documents")
-        total = offsets.totals().first().total
+        # Without groups there are only a few buckets for each shuffle partition, whatever the size of the corpus.
+        table = offsets.starts.frame.toArrow().sort_by("bucket")
+        starts = spark.sparkContext.broadcast((table["bucket"].to_numpy(), table["bucket_start"].to_numpy()))
+        total = int(table["bucket_size"].to_numpy().sum())
         layout = ShardLayout(total, sequence_length, shard_sequences, tokenizer.dtype.str, tokenizer.end_token, key)
-        stream = offsets.assign().select("doc_id", "offset", "size", "tokens")
         waves = max(1, min(max_waves, -(-layout.shards // spark.sparkContext.defaultParallelism)))
         for wave in range(waves):
-            fragments = stream.mapInArrow(partial(_cut, layout, wave, waves), _FRAGMENT_FIELDS)
+            fragments = offsets.rows.mapInArrow(partial(_cut, layout, starts, wave, waves), _FRAGMENT_FIELDS)
             ranges = fragments.repartition("shard").sortWithinPartitions("slot", "start")
             index = ranges.mapInArrow(partial(_write, layout, str(folder)), from_arrow_schema(_INDEX))
             index.write.parquet(str(folder / "index"), mode="append")
@@ -161,11 +164,13 @@ def _tokenize(ranks: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         yield batch.drop_columns("text").append_column("size", pa.array(sizes)).append_column("tokens", spelt)
 
 
-def _cut(layout: ShardLayout, wave: int, waves: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(
+    layout: ShardLayout, bucket_starts: Broadcast, wave: int, waves: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Cut documents where sequences end, and address the fragments whose shards belong to this wave."""
-    length = layout.sequence_length
+    length, (buckets, before) = layout.sequence_length, bucket_starts.value
     for batch in batches:
-        begins = batch["offset"].to_numpy()
+        begins = before[np.searchsorted(buckets, batch["bucket"].to_numpy())] + batch["offset"].to_numpy()
         ends = begins + batch["size"].to_numpy()
         counts = (ends - 1) // length - begins // length + 1
         owners, sequences = np.repeat(np.arange(len(counts)), counts), spans(begins // length, counts)
