@@ -12,13 +12,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tabcluster.llm.arrays import GOLDEN, from_binary, hash_bytes, number_words, spans
+from tabcluster.llm.arrays import GOLDEN, from_binary, hash_words, number_words, spans
 
 # Added to the counts of the labels 0 and 1, so that a model without examples leans towards 0.
 PRIOR_COUNTS = (0.9, 0.1)
 
 _MARGIN = np.array([-1.0, 1.0])
 
+# A table of this many flags, by the low bits of a bucket, rules out most subwords before any search.
+_FILTER_SIZE = 2**20
+
 
 @dataclass(frozen=True)
 class SubwordSettings:
@@ -26,7 +29,8 @@ class SubwordSettings:
 
     shortest: int = 3
     longest: int = 5
-    bucket_bits: int = 20
+    # Only buckets with an embedding are stored, so there can be enough of them for subwords not to collide.
+    bucket_bits: int = 48
     dimensions: int = 8
     # A shorter text is padded with zero embeddings, or one n-gram that it shares by chance would decide its class.
     min_subwords: int = 250
@@ -76,11 +80,14 @@ class Bags:
         return np.bincount(self.buckets, per_word[self.word_of_subword], buckets)
 
     def restricted(self, chosen: np.ndarray) -> "Bags":
-        """The same bags over the flagged buckets only, renumbered. Shares stay those of the whole bags."""
-        subwords = chosen[self.buckets]
+        """The same bags over some sorted buckets only, numbered by their place. Shares stay those of the whole bags."""
+        may_be_chosen = np.zeros(_FILTER_SIZE, bool)
+        may_be_chosen[chosen & (_FILTER_SIZE - 1)] = True
+        subwords = np.flatnonzero(may_be_chosen[self.buckets & (_FILTER_SIZE - 1)])
+        subwords = subwords[np.isin(self.buckets[subwords], chosen)]
         uses = np.bincount(self.word_of_subword[subwords], minlength=self.words)[self.word_of_use] > 0
         of_uses = self.text_of_use[uses], self.word_of_use[uses], self.shares[uses]
-        numbers = (np.cumsum(chosen) - 1)[self.buckets[subwords]]
+        numbers = np.searchsorted(chosen, self.buckets[subwords])
         return Bags(self.texts, self.words, *of_uses, self.word_of_subword[subwords], numbers)
 
 
@@ -105,11 +112,10 @@ class SubwordClassifier:
         output = np.random.default_rng(settings.seed).normal(0, 0.1, (settings.dimensions, 2))
         bias = np.log(np.bincount(labels, weights, 2) + PRIOR_COUNTS)
         bags = Bags.of(texts, settings)
-        chosen = _telling_buckets(bags, labels, settings)
-        buckets = np.flatnonzero(chosen)
+        buckets = _telling_buckets(bags, labels, settings)
         embeddings = np.zeros((len(buckets), settings.dimensions))
         if len(buckets):
-            _descend(bags.restricted(chosen), labels, weights / weights.sum(), [embeddings, output, bias], settings)
+            _descend(bags.restricted(buckets), labels, weights / weights.sum(), [embeddings, output, bias], settings)
         return cls(settings, buckets, embeddings, output, bias)
 
     def predict(self, texts: pa.Array) -> np.ndarray:
@@ -117,9 +123,8 @@ class SubwordClassifier:
 
         The softmax of two classes depends on their margin only, so embeddings are projected before averaging.
         """
-        per_bucket = np.zeros(2**self.settings.bucket_bits)
-        per_bucket[self.buckets] = self.embeddings @ self.output @ _MARGIN
-        return _logistic(Bags.of(texts, self.settings).average(per_bucket) + self.bias @ _MARGIN)
+        bags = Bags.of(texts, self.settings).restricted(self.buckets)
+        return _logistic(bags.average(self.embeddings @ self.output @ _MARGIN) + self.bias @ _MARGIN)
 
 
 def subword_buckets(words: pa.Array, settings: SubwordSettings) -> tuple[np.ndarray, np.ndarray]:
@@ -130,7 +135,7 @@ def subword_buckets(words: pa.Array, settings: SubwordSettings) -> tuple[np.ndar
     owner, letters_left = np.repeat(np.arange(len(words)), lengths), -spans(-lengths, lengths)
     shift = np.uint64(64 - settings.bucket_bits)
     owners = [np.arange(len(words))]
-    buckets = [hash_bytes(marked.cast(pa.binary()).to_numpy(zero_copy_only=False)) >> shift]
+    buckets = [hash_words(marked) >> shift]
     rolling = np.zeros(len(letters), np.uint64)
     for n in range(1, settings.longest + 1):
         rolling = (rolling + np.roll(letters, 1 - n)) * GOLDEN
@@ -146,12 +151,15 @@ def _logistic(margins: np.ndarray) -> np.ndarray:
 
 
 def _telling_buckets(bags: Bags, labels: np.ndarray, settings: SubwordSettings) -> np.ndarray:
-    """Flags from a likelihood-ratio test on how often each bucket's words appear in texts of either label."""
-    appearances, size = replace(bags, shares=np.ones(len(bags.shares))), 2**settings.bucket_bits
-    seen = np.stack([appearances.spread(labels == label, size) for label in (0, 1)])
+    """The buckets that pass a likelihood-ratio test on how often their words appear in texts of either label."""
+    numbered = pa.array(bags.buckets).dictionary_encode()
+    buckets = numbered.dictionary.to_numpy()
+    appearances = replace(bags, shares=np.ones(len(bags.shares)), buckets=numbered.indices.to_numpy())
+    seen = np.stack([appearances.spread(labels == label, len(buckets)) for label in (0, 1)])
     expected = np.outer(seen.sum(axis=1), seen.sum(axis=0)) / max(seen.sum(), 1)
     surprise = 2 * (seen * np.log(np.divide(seen, expected, out=np.ones(seen.shape), where=seen > 0))).sum(axis=0)
-    return (surprise > 1e-6) & (surprise >= min(settings.evidence**2, np.sort(surprise)[-settings.min_buckets :][0]))
+    needed = np.sort(surprise)[::-1][: settings.min_buckets].min(initial=settings.evidence**2)
+    return np.sort(buckets[surprise >= max(needed, 1e-6)])
 
 
 def _descend(

@@ -43,9 +43,9 @@ def test_unseen_misspellings_are_caught_and_clean_texts_are_not(model):
 
 def test_a_score_is_the_softmax_of_the_averaged_embeddings(model):
     _, buckets = subword_buckets(pa.array(["w1"] * 90 + ["blorfgast"]), model.settings)
-    table = np.zeros((2**model.settings.bucket_bits, model.settings.dimensions))
-    table[model.buckets] = model.embeddings
-    odds = np.exp(table[buckets].mean(axis=0) @ model.output + model.bias)
+    table = dict(zip(model.buckets, model.embeddings))
+    average = sum(table.get(bucket, 0) for bucket in buckets) / len(buckets)
+    odds = np.exp(average @ model.output + model.bias)
     assert_allclose(model.predict(pa.array(["W1, w1 " * 45 + "blorfgast."])), odds[1] / odds.sum())
 
 
