@@ -14,6 +14,9 @@ BROADCAST_BYTES = 32 * 2**20
 HOT_KEY_ROWS = 500_000
 HOT_KEY_SAMPLE = 0.01
 MAX_HOT_KEYS = 10_000
+HOT_ENTRY_BYTES = 128 * 2**20
+
+_SALT = "lookup_salt"
 
 
 def is_small(table: Snapshot) -> bool:
@@ -41,10 +44,20 @@ def join_lookup(
     if not hot:
         return _join(rows, shuffled, keys, how)
     is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})")
-    hot_part = _join(rows.where(is_hot), F.broadcast(lookup.frame.where(is_hot)), keys, how)
+    hot_part = _join_hot(rows.where(is_hot), snapshot(lookup.frame.where(is_hot)), keys, how)
     return hot_part.unionByName(_join(rows.where(~is_hot), shuffled, keys, how))
 
 
+def _join_hot(rows: DataFrame, entries: Snapshot, keys: Sequence[str], how: str) -> DataFrame:
+    """Entries too large to broadcast are copied once for each shuffle partition, and their rows spread over those."""
+    if entries.bytes <= HOT_ENTRY_BYTES:
+        return _join(rows, F.broadcast(entries.frame), keys, how)
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = entries.frame.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    spread = rows.withColumn(_SALT, F.spark_partition_id() % salts)
+    return _join(spread, copies.hint("merge"), [*keys, _SALT], how).drop(_SALT)
+
+
 def _hot_hashes(rows: DataFrame, key_hash: str) -> list[int]:
     counts = rows.selectExpr(f"{key_hash} AS key").sample(HOT_KEY_SAMPLE, seed=0).groupBy("key").count()
     frequent = counts.where(F.col("count") >= HOT_KEY_ROWS * HOT_KEY_SAMPLE)

@@ -9,6 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabcluster.functions.batches import to_lists
+from tabcluster.functions.columns import text_array
 from tabcluster.functions.geometry import Moments, merge_moments, moments, squared_norms
 from tabcluster.operators.points import Points, with_computed
 
@@ -39,14 +41,14 @@ class Covariance:
 
     def correlations(self, spark: SparkSession, names: Sequence[str]) -> DataFrame:
         """The Pearson correlation of every two features, in order of name; null if either is constant."""
-        by_name = np.array(sorted(range(len(names)), key=names.__getitem__))
-        first, second = by_name[np.array(np.triu_indices(len(names), 1))]
-        deviations = np.sqrt(self.matrix.diagonal())
-        scale = deviations[first] * deviations[second]
-        values = np.clip(self.matrix[first, second] / np.where(scale > 0, scale, 1), -1, 1)
-        labels = pa.array(names)
-        columns = [labels.take(first), labels.take(second), pa.array(values, mask=scale == 0)]
-        return spark.createDataFrame(pa.table(columns, names=["feature_a", "feature_b", "correlation"]))
+        order = sorted(range(len(names)), key=names.__getitem__)
+        deviations = np.sqrt(self.matrix.diagonal())[order]
+        scale = np.outer(deviations, deviations).ravel()
+        values = np.clip(self.matrix[np.ix_(order, order)].ravel() / np.where(scale > 0, scale, 1), -1, 1)
+        rows = to_lists(np.full(len(names), len(names)), pa.array(values, mask=scale == 0))
+        matrix = spark.createDataFrame(pa.table({"place": range(len(names)), "feature_a": sorted(names), "row": rows}))
+        pairs = matrix.select("place", "feature_a", F.posexplode("row")).where("pos > place")
+        return pairs.selectExpr("feature_a", f"{text_array(sorted(names))}[pos] AS feature_b", "col AS correlation")
 
 
 @dataclass(frozen=True, eq=False)

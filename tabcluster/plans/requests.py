@@ -76,8 +76,8 @@ def run_requests(
         models = SegmentModel.fit_many(raw, roles, settings)
         for request, setting in zip(accepted, settings):
             model = models[setting]
-            if len(model.centres.ids) < request.k:
-                logger.warning("%s has %d of the %d clusters asked for", request.name, len(model.centres.ids), request.k)
+            if (centres := len(model.centres.ids)) < request.k:
+                logger.warning("%s has %d of the %d clusters asked for", request.name, centres, request.k)
             store.replace(EXPERIMENTS, request.name, model.labelled_features(raw, carry))
             model.save(store.spark, f"{model_root}/{folder_name(request.name)}", overwrite=True)
             counts = store.read(EXPERIMENTS, request.name).agg(F.count("*"), F.count_distinct("prediction")).first()

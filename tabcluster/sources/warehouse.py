@@ -64,6 +64,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None, temporary: bool = False):
         self.spark, self.temporary = spark, temporary
+        self._listed_at: dict[str, str] = {}
         self.root = Location(spark, root or spark.conf.get("spark.sql.warehouse.dir"))
         if not root and not is_single_process(spark) and str(self.root) == f"file:{os.path.abspath('spark-warehouse')}":
             raise RuntimeError("give a warehouse folder, or set spark.sql.warehouse.dir, that every executor can reach")
@@ -193,14 +194,17 @@ class Warehouse:
         if is_taken:
             return
         is_intact = listed.keys() == {public, stored} and marks == {self._mark}
-        if is_intact and previous and previous.definition == version.definition:
+        if not (is_intact and previous and previous.definition == version.definition):
+            location = _sql_text(self.root / folder_name(namespace))
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{namespace}` LOCATION {location}")
+            for table, entry in listed.items():
+                self.spark.sql(f"DROP {'VIEW' if entry.tableType == 'VIEW' else 'TABLE'} {table}")
+            self._define(public, stored, version)
+        elif self._listed_at.get(stored) == version.location:
+            catalog.refreshTable(stored)
+        else:
             self.spark.sql(f"ALTER TABLE {stored} SET LOCATION {_sql_text(version.location)}")
-            return
-        location = _sql_text(self.root / folder_name(namespace))
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{namespace}` LOCATION {location}")
-        for table, entry in listed.items():
-            self.spark.sql(f"DROP {'VIEW' if entry.tableType == 'VIEW' else 'TABLE'} {table}")
-        self._define(public, stored, version)
+        self._listed_at[stored] = version.location
 
     @property
     def _mark(self) -> str:

@@ -186,8 +186,9 @@ def test_requests_are_validated_and_run(spark, awkward_dir):
     prepared = brute_force.prepared_products(awkward_dir)
     rows, distinct = len(prepared.rows), len(np.unique(prepared.scaled, axis=0))
     result = sorted(storage.experiment_batch(spark, awkward_dir).collect())
-    statuses = "replaced done bad_k done bad_name bad_name bad_name bad_k bad_k bad_state bad_state"
+    statuses = "replaced done bad_k done bad_name bad_name bad_name bad_k bad_k bad_state bad_state done"
     assert [row.status for row in result] == statuses.split()
     assert result[1][2:] == ("experiments.test", 3, rows, 3)
     assert result[3][2:] == ("experiments.select", 999_999_999, rows, distinct)
+    assert result[-1][2:] == (f"experiments.{'n' * 300}", 2, rows, 2)
     assert {row[2:] for row in result if row.status != "done"} == {(None,) * 4}
