@@ -36,7 +36,8 @@ def mix_sources(
 
     A null source is a source like any other, a null ``doc_id`` is carried, and repeated rows each count. Texts
     without words, null ones included, and sources without a schedule are never drawn. With ``keep_unused``,
-    documents that are not drawn are listed once, with a null epoch and position.
+    documents that are not drawn are listed once, with a null epoch and position. Long texts are never cut, ties in
+    position follow the seeded order, and an empty table gives an empty result.
     """
     uses = _ordered_uses(docs, schedules, budget, max_epochs, seed, keep_unused)
     return corpus.restore(uses, docs.columns, "size", "source_size", "target", "taken", "epoch", "position")

@@ -86,6 +86,7 @@ class InterpolatedModel:
 
         It has ``doc_id``, ``n_tokens``, ``n_known`` (those seen in training), ``train_tokens``, and the text's log10
         probability as ``score``. ``base_score`` is that of an additively smoothed unigram model, for comparison.
+        A null or empty text is its end mark alone, long texts are scored whole, and an empty table gives no rows.
         """
         return self.table.look_up(_texts(docs), partial(_score_block, self.totals, self.weights), _SCORE_FIELDS)
 

@@ -3,6 +3,9 @@
 A rolling hash runs over the hashes of a text's lines, and the text is cut wherever that hash has a local minimum.
 A cut depends only on the few lines around it, so a passage is cut in the same places whatever comes before it.
 Chunks whose hashes repeat are then compared byte by byte, and all but the first occurrence are removed.
+
+The lines of a passage before its first cut and after its last share their chunks with the surrounding text, and stay.
+So does a passage of only a few lines, unless the cuts happen to enclose it.
 """
 
 from functools import reduce
@@ -25,7 +28,8 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) ->
     appended, replacing columns of those names. ``window`` and ``radius`` are those of ``line_chunks``.
 
     Null, empty and one-line texts are returned unchanged, and a later copy of a longer text becomes empty. Rows
-    equal in ``doc_id`` and text are one document and get the same result. A null ``doc_id`` sorts first.
+    equal in ``doc_id`` and text are one document and get the same result. A null ``doc_id`` sorts first. Texts of
+    any length are chunked whole, and an empty table gives an empty result.
     """
     return corpus.restore(_rewritten(docs, window, radius), docs.columns, "text", "removed_chunks", "removed_lines")
 

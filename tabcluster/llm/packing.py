@@ -56,7 +56,8 @@ def pack_documents(
 
     A null or empty text is one piece of size 0, and texts without words form no default cluster. A null source is
     a source like any other, a null cluster conflicts with nothing, and a null ``doc_id`` is carried. Repeated
-    rows are all packed, told apart by ``copy``, from 0. Other columns are ignored.
+    rows are all packed, told apart by ``copy``, from 0. Other columns are ignored. Pieces of equal size are placed
+    by cluster and id, and an empty table gives an empty result.
     """
     size = corpus.word_count(corpus.text()) if size is None else F.greatest(size.cast("bigint"), F.lit(0))
     if cluster is None:

@@ -52,7 +52,8 @@ def judge_quality(
     fitted on ``docs`` unless one is given.
 
     A null text is an empty one, and fails as too short. Null is a language like any other; one in which every text
-    fails has a null band. Null ids are carried, repeated rows each count, and other columns are ignored.
+    fails has a null band. Null ids are carried, repeated rows each count, and other columns are ignored. Long texts
+    are measured whole, a perplexity at either end of its band is kept, and an empty table gives an empty result.
     """
     texts = docs.select(corpus.doc_id(), F.col("lang").cast("string").alias("lang"), corpus.text())
     model = model or KneserNeyModel.fit(texts)

@@ -58,6 +58,7 @@ def shard_documents(
 
     Each boundary is within ``tolerance`` of a shard's size from its ideal place, or else as near as whole rows
     allow. Rows equal in both order and id stay together in consecutive slots. With too few rows, shards are empty.
+    A text longer than a shard is not cut, and an empty table gives an empty result.
     """
     if not 1 <= shards <= MAX_PARTS or tolerance < 0:
         raise ValueError(f"there can be 1 to {MAX_PARTS} shards, and the tolerance must not be negative")

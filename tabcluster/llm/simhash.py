@@ -48,6 +48,7 @@ def near_duplicate_classes(
 
     Texts without words, null ones included, have fingerprint 0 and are linked like any other. Repeated rows get
     the same result. A null ``doc_id`` leads only a component that has no other id. Other columns are ignored.
+    Every shingle of a long text counts, a tied bit is 0, and an empty table gives an empty result.
     """
     if shingle_words < 1 or not 0 <= max_distance < BITS:
         raise ValueError(f"shingles need a word at least, and the distance must be from 0 to {BITS - 1} bits")

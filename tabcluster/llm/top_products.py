@@ -57,6 +57,7 @@ def top_inner_products(
     id, and ties go to the lower id. Rows with a null id, vector or component take no part. Shorter vectors, empty
     ones included, are padded with zeros. Repeated rows each count, as queries and as candidates. Vectors so long
     that a score might not fit 64 bits are refused. ``block_values`` bounds a task's memory and changes no result.
+    If either table is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be 1 or more")

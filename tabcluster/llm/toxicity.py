@@ -63,7 +63,8 @@ def score_toxicity(docs: DataFrame, model: SubwordClassifier) -> DataFrame:
     """Every row of ``docs`` with its ``score`` from 0 to 1, and ``predicted``: 1 from a score of 0.5, else 0.
 
     Only the text counts, all of it. Null and empty texts get the model's score for no evidence. Null ids and
-    repeated rows pass through, and columns with the names of the results are replaced. Nothing is shuffled.
+    repeated rows pass through, and columns with the names of the results are replaced. An empty table gives an
+    empty result. Nothing is shuffled.
     """
     scored = corpus.set_aside(docs, score=_score(docs, model))
     scored = scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))

@@ -34,6 +34,13 @@ def test_every_stage_takes_effect_and_spares_clean_documents(spark):
     assert_packed(outputs[4], outputs[3], PACKING_RULES)
 
 
+def test_an_empty_table_stays_empty(spark, sample_dir):
+    docs = read_table(spark, sample_dir, "documents").where("doc_id IS NULL")
+    for _, stage in corpus_pipeline.STAGES:
+        docs = written(stage(spark, docs, sample_dir))
+        assert docs.isEmpty()
+
+
 def test_run_packs_documents_of_the_folder(spark, sample_dir):
     uses = Counter(row.doc_id for row in corpus_pipeline.run(spark, sample_dir).where("piece = 0").collect())
     ids = {doc.doc_id for doc in table_docs(sample_dir)}
