@@ -2,6 +2,10 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the one before it kept. All but the last
 return the columns that they were given. ``sf_dir`` is the folder of the tables ``documents`` and ``labels``.
+
+Odd rows are treated as each operator's docstring says. Null and empty texts pass the first two stages, count as one
+group of near duplicates, and are not drawn into the mix. Repeated rows are reduced to one by the third stage. Null
+ids and sources are carried, long texts are handled whole, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
