@@ -27,6 +27,11 @@ DRAWING_PASSES = 3
 # The first centres are the best of up to this many choices among the candidates.
 MAX_ATTEMPTS = 8
 
+# A choice takes this many steps at most, and is then improved for as long as this many distances allow. For a
+# large k that leaves the improving to the passes over the data, where the whole cluster does it.
+CHOOSING_STEPS = 64
+IMPROVING_DISTANCES = 10**7
+
 # Takes ``summarise(vectors, group)`` and ``merge``, and gives the merged summaries of all batches by key.
 Fold = Callable[..., Mapping[Hashable, Any]]
 
@@ -116,19 +121,24 @@ def _first_centres(candidates: np.ndarray, totals: np.ndarray, k: int, seed: int
         return {key: tally(points, centres, weights=weights) for key, centres in sets.items()}
 
     random, attempts = np.random.default_rng(seed % 2**64), np.clip(MIN_DRAWS // k, 1, MAX_ATTEMPTS)
-    fits = converge(tally_all, {attempt: _spread_out(points, weights, k, random) for attempt in range(attempts)})
+    choices = {attempt: _spread_out(points, weights, k, random) for attempt in range(attempts)}
+    fits = converge(tally_all, choices, min(MAX_ITERATIONS, IMPROVING_DISTANCES // (k * len(points))))
     best = min(fits.values(), key=lambda fit: fit.costs.sum())
     return top_up(best.centres[best.sizes > 0], k, candidates)
 
 
 def _spread_out(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Pick up to ``k`` weighted points by greedy k-means++ (Arthur and Vassilvitskii, 2007)."""
+    """Pick up to ``k`` weighted points by greedy k-means++ (Arthur and Vassilvitskii, 2007), a few at each step."""
     chosen = [random.choice(len(points), p=weights / weights.sum())]
     costs = weights * squared_norms(points - points[chosen[0]])
+    per_step = -(-k // CHOOSING_STEPS)
     while len(chosen) < k and costs.any():
-        trials = random.choice(len(points), size=2 + int(np.log(k)), p=costs / costs.sum())
-        outcomes = np.minimum(costs, weights * squared_norms(points - points[trials, None]))
-        best = outcomes.sum(axis=1).argmin()
-        chosen.append(trials[best])
+        chances = costs / costs.sum()
+        size, tries = min(per_step, k - len(chosen), np.count_nonzero(chances)), -(-(2 + int(np.log(k))) // per_step)
+        trials = [random.choice(len(points), size, replace=False, p=chances) for _ in range(tries)]
+        gaps = (squared_norms(points - points[trial[nearest(points, points[trial])]]) for trial in trials)
+        outcomes = [np.minimum(costs, weights * gap) for gap in gaps]
+        best = np.argmin([outcome.sum() for outcome in outcomes])
+        chosen.extend(trials[best])
         costs = outcomes[best]
     return points[chosen]

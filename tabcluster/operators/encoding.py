@@ -3,7 +3,6 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tabcluster.functions.columns import cells, column, distinct_names, quoted, require_columns, text_array
 

@@ -76,20 +76,21 @@ class Preparation:
         """The usable rows as ``carry``, one float column per feature, ``features`` and ``scaled_features``."""
         parts = [f"cast(array({', '.join(map(quoted, self.rule.numeric))}) AS array<double>)"]
         parts += [category_flags(name, values) for name, values in self.vocabularies.items()]
-        packed = self._typed(frame, carry).withColumn(FEATURES, array_to_vector(F.expr(f"concat({', '.join(parts)})")))
+        require_columns(frame, self.rule.columns)
+        typed = self._typed(frame.where(self.rule.accepts()), carry)
+        packed = typed.withColumn(FEATURES, array_to_vector(F.expr(f"concat({', '.join(parts)})")))
         wide = one_hot_encode(packed, self.vocabularies, flag_type="float", keep=carry)
         return self.scaler.transform(move_last(wide, FEATURES))
 
-    def feature_columns(self, frame: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-        """The usable rows as ``carry`` and one unscaled float column per feature."""
-        return one_hot_encode(self._typed(frame, carry), self.vocabularies, flag_type="float", keep=carry)
+    def feature_columns(self, usable: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+        """Rows that the rule has already accepted, as ``carry`` and one unscaled float column per feature."""
+        return one_hot_encode(self._typed(usable, carry), self.vocabularies, flag_type="float", keep=carry)
 
-    def _typed(self, frame: DataFrame, carry: Sequence[str]) -> DataFrame:
-        require_columns(frame, [*carry, *self.rule.columns])
+    def _typed(self, usable: DataFrame, carry: Sequence[str]) -> DataFrame:
+        require_columns(usable, [*carry, *self.rule.columns])
         if clashing := set(carry) & set(self.rule.numeric):
             raise ValueError(f"columns cannot be both carried along and features: {', '.join(sorted(clashing))}")
         floats = [f"{to_float(quoted(name))} AS {quoted(name)}" for name in self.rule.numeric]
-        usable = frame.where(self.rule.accepts())
         return usable.selectExpr(*dict.fromkeys([*map(quoted, carry), *floats, *map(quoted, self.rule.categorical)]))
 
     def with_points(self, frame: DataFrame, keep_unusable: bool = False) -> DataFrame:
@@ -122,12 +123,18 @@ class Preparation:
     def feature_rows(self, prepared: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         """A result of ``transform`` as rows of ``feature``, ``value`` and ``scaled``, without unset flags."""
         kept = [quoted(name) for name in carry]
-        pairs = F.arrays_zip(
-            as_array(prepared, FEATURES).alias("value"), as_array(prepared, SCALED_FEATURES).alias("scaled")
+        positions, start = list(map(str, range(len(self.rule.numeric)))), len(self.rule.numeric)
+        for size in map(len, self.vocabularies.values()):
+            positions.append(f"{start} + nullif(int(array_position(slice(plain, {start + 1}, {size}), 1D)), 0) - 1")
+            start += size
+        arrays = as_array(prepared, FEATURES).alias("plain"), as_array(prepared, SCALED_FEATURES).alias("scaled")
+        entries = prepared.select(*kept, *arrays).selectExpr("*", f"explode(array({', '.join(positions)})) AS position")
+        return entries.where("position IS NOT NULL").selectExpr(
+            *kept,
+            f"{text_array(self.feature_names)}[position] AS feature",
+            "plain[position] AS value",
+            "scaled[position] AS scaled",
         )
-        entries = prepared.select(*kept, F.posexplode(pairs).alias("position", "entry"))
-        shown = entries.where(f"position < {len(self.rule.numeric)} OR entry.value != 0")
-        return shown.selectExpr(*kept, f"{text_array(self.feature_names)}[position] AS feature", "entry.*")
 
     def statistics(self, spark: SparkSession) -> DataFrame:
         """One row per feature: its place, name, unscaled mean, deviation and number of non-zero rows."""

@@ -4,8 +4,6 @@ Files must appear whole. Spark ignores names that start with an underscore or a
 and then rename it. A file that is really called so has to land under another name.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession

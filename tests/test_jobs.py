@@ -7,6 +7,7 @@ from itertools import permutations
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeansModel
 
 from tabcluster import cli
 from tabcluster.food import PRODUCT_COLUMNS
@@ -189,3 +190,16 @@ def test_command_line_from_files_to_scores(spark, exports, awkward_dir, tmp_path
     assert sorted(sizes) == [0, 1, 2] and len(run("results")) == sum(sizes.values())
     scored = run("score", table_path(awkward_dir, "product_updates"), *model, "--experiment", "new")
     assert {row.status for row in scored} == {"scored", "incomplete", "invalid"}
+
+
+def test_command_line_refreshes_and_publishes_with_chosen_columns(spark, stocked, awkward_dir, tmp_path):
+    model, target = ["--model", str(tmp_path / "model")], str(tmp_path / "public")
+    fit = [*model, "--warehouse", str(stocked.root), "--numeric", "fat_100g", "--categorical", "ecoscore_grade"]
+    cli.main(["cluster", *fit], spark)
+    cli.main(["publish", target, *model], spark)
+    cli.main(["refresh", table_path(awkward_dir, "product_updates"), *fit, "--k", "3"], spark)
+    with pytest.raises(FileExistsError):
+        cli.main(["publish", target, *model], spark)
+    cli.main(["publish", target, *model, "--replace"], spark)
+    saved = SegmentModel.load(spark, model[1]).centres.coordinates
+    assert saved.shape == (3, 3) and np.array_equal(KMeansModel.load(target).clusterCenters(), saved)

@@ -182,6 +182,12 @@ def test_new_products_are_scored_or_explained(spark, folder):
     assert Counter(storage.score_new_products(spark, folder).collect()) == Counter(expected)
 
 
+def test_mixed_dishes_are_shared_between_segments(spark, sample_dir):
+    result = clustering.blend_memberships(spark, sample_dir).toPandas()
+    assert result.panel_id.is_unique and np.allclose(result.filter(like="membership_").sum(axis=1), 1)
+    assert (result.uncertainty > 0.05).any()
+
+
 def test_requests_are_validated_and_run(spark, awkward_dir):
     prepared = brute_force.prepared_products(awkward_dir)
     rows, distinct = len(prepared.rows), len(np.unique(prepared.scaled, axis=0))
