@@ -61,8 +61,8 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge a Parquet feed of edits into a dataset."""
-    applied = ingest.merge_updates(_store(spark, args), spark.read.parquet(args.path), args.dataset)
-    return count_by_key(applied, ["outcome"])
+    merge = ingest.merge_updates(_store(spark, args), spark.read.parquet(args.path), args.dataset)
+    return count_by_key(merge.applied, ["outcome"])
 
 
 def _profile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -25,13 +25,18 @@ def is_small(table: Snapshot) -> bool:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame | Snapshot, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame | Snapshot,
+    keys: Sequence[str],
+    how: str = "inner",
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has one row per key. Null keys match each other.
 
     The lookup is measured, and broadcast if it is small. Otherwise only its entries for the most
     frequent keys are broadcast, so their rows are never shuffled, and the rest meet in a shuffle join.
-    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
+    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. The frequent keys are found in a sample of the rows,
+    unless ``key_counts`` already has the keys with their ``count``.
     """
     if not isinstance(lookup, Snapshot):
         lookup = snapshot(lookup)
@@ -40,7 +45,7 @@ def join_lookup(
 
     key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
     shuffled = lookup.frame.hint("merge")
-    hot = _hot_hashes(rows, key_hash)
+    hot = _hot_hashes(rows, key_hash, key_counts)
     if not hot:
         return _join(rows, shuffled, keys, how)
     is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})")
@@ -58,9 +63,12 @@ def _join_hot(rows: DataFrame, entries: Snapshot, keys: Sequence[str], how: str)
     return _join(spread, copies.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
-def _hot_hashes(rows: DataFrame, key_hash: str) -> list[int]:
-    counts = rows.selectExpr(f"{key_hash} AS key").sample(HOT_KEY_SAMPLE, seed=0).groupBy("key").count()
-    frequent = counts.where(F.col("count") >= HOT_KEY_ROWS * HOT_KEY_SAMPLE)
+def _hot_hashes(rows: DataFrame, key_hash: str, key_counts: DataFrame | None) -> list[int]:
+    if key_counts is None:
+        counts = rows.selectExpr(f"{key_hash} AS key").sample(HOT_KEY_SAMPLE, seed=0).groupBy("key").count()
+        frequent = counts.where(F.col("count") >= HOT_KEY_ROWS * HOT_KEY_SAMPLE)
+    else:
+        frequent = key_counts.where(F.col("count") >= HOT_KEY_ROWS).selectExpr(f"{key_hash} AS key", "count")
     return [row.key for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
 
 

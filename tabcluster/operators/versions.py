@@ -38,19 +38,41 @@ def latest_updates(updates: DataFrame, versioning: Versioning) -> DataFrame:
     return top_per_group(keyed, [versioning.key], order, 1).drop("place")
 
 
-def effective_updates(stored: DataFrame, updates: DataFrame, versioning: Versioning) -> DataFrame:
-    """The winning updates that no stored row is newer than, with the ``outcome`` inserted or replaced."""
-    versions = stored.groupBy(column(versioning.key).alias("stored_key")).agg(
-        F.expr(f"max({versioning.version}) AS stored_version")
-    )
-    matched = latest_updates(updates, versioning).join(versions, column(versioning.key) == F.col("stored_key"), "left")
-    effective = matched.where(f"coalesce(stored_version, -1) <= {versioning.version}")
-    outcome = F.expr("if(stored_key IS NULL, 'inserted', 'replaced')")
-    return checkpoint(effective.withColumn("outcome", outcome).drop("stored_key", "stored_version"))
-
-
-def apply_updates(stored: DataFrame, effective: DataFrame, versioning: Versioning) -> DataFrame:
-    """The stored table with each effective update in place of all rows of its key."""
-    untouched = join_lookup(stored, select_columns(effective, [versioning.key]), [versioning.key], "anti")
-    edited = select_columns(effective, [name for name in stored.columns if name in effective.columns])
-    return untouched.unionByName(edited, allowMissingColumns=True)
+@dataclass(frozen=True)
+class Merge:
+    """A feed held against a stored table. Its keys are counted once, which shows every later join the hot ones."""
+
+    stored: DataFrame
+    versioning: Versioning
+    key_counts: DataFrame
+    effective: DataFrame
+
+    @classmethod
+    def of(cls, stored: DataFrame, updates: DataFrame, versioning: Versioning) -> "Merge":
+        """Find the winning updates that no stored row is newer than, with the ``outcome`` inserted or replaced."""
+        summary = F.expr(f"max({versioning.version}) AS stored_version"), F.count("*").alias("count")
+        key_counts = checkpoint(stored.groupBy(column(versioning.key)).agg(*summary))
+        versions = key_counts.select(column(versioning.key).alias("stored_key"), "stored_version")
+        latest = latest_updates(updates, versioning)
+        matched = latest.join(versions, column(versioning.key) == F.col("stored_key"), "left")
+        effective = matched.where(f"coalesce(stored_version, -1) <= {versioning.version}")
+        effective = effective.withColumn("outcome", F.expr("if(stored_key IS NULL, 'inserted', 'replaced')"))
+        return cls(stored, versioning, key_counts, checkpoint(effective.drop("stored_key", "stored_version")))
+
+    @property
+    def applied(self) -> DataFrame:
+        """The key, ``outcome`` and update id of each edit that takes effect."""
+        return select_columns(self.effective, [self.versioning.key, "outcome", self.versioning.update_id])
+
+    def merged(self) -> DataFrame:
+        """The stored table with each effective update in place of all rows of its key."""
+        keys = [self.versioning.key]
+        untouched = join_lookup(self.stored, select_columns(self.effective, keys), keys, "anti", self.key_counts)
+        shared = [name for name in self.stored.columns if name in self.effective.columns]
+        return untouched.unionByName(select_columns(self.effective, shared), allowMissingColumns=True)
+
+    def traced(self, merged: DataFrame) -> DataFrame:
+        """Merged rows with the id of the update that they came from, and their ``outcome``: ``kept`` without one."""
+        rows = merged.drop("outcome", self.versioning.update_id)
+        joined = join_lookup(rows, self.applied, [self.versioning.key], "left", self.key_counts)
+        return joined.fillna({"outcome": "kept"})

@@ -6,7 +6,6 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from tabcluster.functions.matching import best_assignment
-from tabcluster.operators.joins import join_lookup
 from tabcluster.operators.kmeans import Centres
 from tabcluster.operators.versions import Versioning
 from tabcluster.plans.experiment import Experiment
@@ -26,7 +25,7 @@ def refresh_segments(
     """
     spark = store.spark
     old = SegmentModel.load(spark, experiment.model_path)
-    applied = merge_updates(store, updates, experiment.dataset, versioning).drop("outcome")
+    merge = merge_updates(store, updates, experiment.dataset, versioning)
     merged = store.read(DATASETS, experiment.dataset)
     with_old = old.label(merged, "old_prediction", keep_unusable=True)
 
@@ -35,9 +34,8 @@ def refresh_segments(
     store.replace(EXPERIMENTS, experiment.name, new.labelled_features(merged, experiment.carry))
     new.save(spark, experiment.model_path, overwrite=True)
 
-    labelled = SegmentModel.load(spark, experiment.model_path).label(with_old).drop(versioning.update_id)
-    traced = join_lookup(labelled, applied, [versioning.key], "left")
-    return traced.selectExpr("*", "old_prediction != prediction AS moved")
+    labelled = SegmentModel.load(spark, experiment.model_path).label(with_old)
+    return merge.traced(labelled).selectExpr("*", "old_prediction != prediction AS moved")
 
 
 def _renumbered(new: Centres, old: Centres, labelled: DataFrame, k: int) -> Centres:

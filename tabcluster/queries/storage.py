@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tabcluster.food import CORE_NUTRIENTS, FOOD_ROLES, PRODUCT_COLUMNS
 from tabcluster.functions.columns import row_text, small_frame
 from tabcluster.functions.vectors import as_array
-from tabcluster.operators.joins import join_lookup
 from tabcluster.operators.kmeans import KMeans, Setting, entries
 from tabcluster.operators.scaling import SCALED_FEATURES
 from tabcluster.plans import refresh
@@ -125,10 +124,9 @@ def score_new_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_product_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dataset after the update feed is merged in, with where each row came from."""
     warehouse = product_warehouse(spark, data_dir)
-    applied = merge_updates(warehouse, read_table(spark, data_dir, "product_updates"))
+    merge = merge_updates(warehouse, read_table(spark, data_dir, "product_updates"))
     merged = warehouse.read(DATASETS, DEFAULT_DATASET)
-    traced = join_lookup(merged, applied, ["code"], "left")
-    return traced.select("code", F.expr("nvl(outcome, 'kept') AS outcome"), "update_id", row_text(merged.columns))
+    return merge.traced(merged).select("code", "outcome", "update_id", row_text(merged.columns))
 
 
 def export_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:

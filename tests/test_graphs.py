@@ -50,6 +50,10 @@ def test_search_is_exact_however_the_table_is_cut(spark, monkeypatch, shape, sea
     assert lists_of(found) == brute_force.neighbors(np.arange(len(vectors)), vectors, 7)
 
 
+def test_regions_grow_in_proportion_to_a_large_table():
+    assert Search().regions_for(2 * 10**8, 30) == pytest.approx(100 * Search().regions_for(2 * 10**6, 30), rel=0.01)
+
+
 @pytest.mark.parametrize("shape", SHAPES)
 def test_approximate_search_leaves_no_list_short(spark, shape):
     search = Search(reach=0.05, region_rows=300, cell_rows=12)
