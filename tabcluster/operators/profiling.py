@@ -1,6 +1,8 @@
 """Reports on a raw table that guide cleaning: what is missing, where, and what each column holds."""
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,9 @@ from tabcluster.sources.scratch import checkpoint
 
 THRESHOLD_PERCENTAGES = tuple(range(10, 100, 10))
 
+# Spark generates no whole-stage code for over 100 counters. Each aggregate reads only its own columns.
+COLUMNS_PER_AGGREGATE = 32
+
 
 def table_shape(frame: DataFrame) -> DataFrame:
     """One row: ``row_count`` and ``column_count``."""
@@ -35,14 +40,8 @@ def for_every_column(summary: DataFrame, columns: Sequence[str], counts: Sequenc
 
 def missing_profile(frame: DataFrame, threshold: float = MAX_MISSING_SHARE) -> DataFrame:
     """Per column: its nulls, its NaNs, their share of all rows and whether that makes it sparse."""
-    names = [quoted(name) for name in frame.columns]
-    totals = frame.selectExpr(
-        "nullif(count(1), 0) AS rows",
-        f"{text_array(frame.columns)} AS column_name",
-        f"array({', '.join(count_where(f'{name} IS NULL') for name in names)}) AS null_count",
-        f"array({', '.join(count_where(is_nan(name)) for name in names)}) AS nan_count",
-    )
-    return totals.selectExpr("rows", "inline(arrays_zip(column_name, null_count, nan_count))").selectExpr(
+    parts = (_null_and_nan_counts(frame, columns) for columns in batched(frame.columns, COLUMNS_PER_AGGREGATE))
+    return reduce(DataFrame.union, parts).selectExpr(
         "column_name",
         "null_count",
         "nan_count",
@@ -52,6 +51,18 @@ def missing_profile(frame: DataFrame, threshold: float = MAX_MISSING_SHARE) -> D
     )
 
 
+def _null_and_nan_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Aggregate to one row first, and only then give each column a row of its own."""
+    names = [quoted(name) for name in columns]
+    totals = frame.selectExpr(
+        "nullif(count(1), 0) AS rows",
+        f"{text_array(columns)} AS column_name",
+        f"array({', '.join(count_where(f'{name} IS NULL') for name in names)}) AS null_count",
+        f"array({', '.join(count_where(is_nan(name)) for name in names)}) AS nan_count",
+    )
+    return totals.selectExpr("rows", "inline(arrays_zip(column_name, null_count, nan_count))")
+
+
 def missing_threshold_sweep(frame: DataFrame, percentages: Sequence[int] = THRESHOLD_PERCENTAGES) -> DataFrame:
     """How many columns each missing-share threshold would drop and keep. A plateau marks a stable choice."""
     counts = MissingCounts.of(frame, frame.columns)
