@@ -1,11 +1,12 @@
 """Removing passages that repeat across a corpus, in DataFrame operations only.
 
-A rolling hash runs over the hashes of a text's lines, and the text is cut wherever that hash has a local minimum.
-A cut depends only on the few lines around it, so a passage is cut in the same places whatever comes before it.
-Chunks whose hashes repeat are then compared byte by byte, and all but the first occurrence are removed.
+A rolling hash runs over the hashes of a text's lines, one window of lines at a time, and chooses the boundaries of
+chunks in two ways. A chunk ends wherever that hash stops rising. It also ends where a window is not followed by the
+same next window throughout the corpus, which is where a shared passage meets the text around it. Neither depends on
+a line's position, so a passage is cut alike wherever it stands, from its first line to its last.
 
-The lines of a passage before its first cut and after its last share their chunks with the surrounding text, and stay.
-So does a passage of only a few lines, unless the cuts happen to enclose it.
+Neighbouring chunks overlap as their windows do, so no line falls between two. Only the chunks whose hashes repeat
+are cut out of their texts. They are compared byte by byte, and all but the first occurrence are removed.
 """
 
 from functools import reduce
@@ -17,74 +18,91 @@ from tabcluster.llm import corpus
 from tabcluster.operators.joins import join_lookup
 from tabcluster.sources.scratch import RELEASE_SHUFFLES, Snapshot, session_settings, snapshot, temporary_folder, written
 
+# A line with more words than this is an unwrapped paragraph, and so a passage by itself.
+PARAGRAPH_WORDS = 50
+
 _DOCUMENT = ["doc_id", "text_hash"]
 
 
-def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
+def remove_repeated_chunks(
+    docs: DataFrame, window: int = 2, paragraph_words: int | None = PARAGRAPH_WORDS
+) -> DataFrame:
     """Every row of ``docs``, with the repeated chunks taken out of its ``text``.
 
-    The first occurrence, by ``doc_id`` and then by line, stays; repeats within one text go too. The blank lines
-    after a chunk go with it, and all other lines stay as they are. ``removed_chunks`` and ``removed_lines`` are
-    appended, replacing columns of those names. ``window`` and ``radius`` are those of ``line_chunks``.
+    A passage of ``window`` or more lines with a word goes whole if the same lines occur earlier, by ``doc_id`` and
+    then by line; repeats within one text go too. So does a single line of over ``paragraph_words`` words, unless
+    that is None. Shorter single lines stay, and so does the first occurrence of every line. Blank lines are not
+    compared, and go with the line before them. ``removed_chunks`` and ``removed_lines`` are appended, replacing
+    columns of those names.
 
-    Null, empty and one-line texts are returned unchanged, and a later copy of a longer text becomes empty. Rows
-    equal in ``doc_id`` and text are one document and get the same result. A null ``doc_id`` sorts first. Texts of
-    any length are chunked whole, and an empty table gives an empty result.
+    Null and empty texts are returned unchanged, and a later copy of a passage-long text loses every word. Rows
+    equal in ``doc_id`` and text are one document and get the same result; the hash of the text orders other rows of
+    one id, and a null id comes last. Texts of any length are chunked whole, and an empty table gives an empty result.
     """
-    return corpus.restore(_rewritten(docs, window, radius), docs.columns, "text", "removed_chunks", "removed_lines")
+    rows = _rewritten(docs, window, paragraph_words)
+    return corpus.restore(rows, docs.columns, "text", "removed_chunks", "removed_lines")
 
 
-def drop_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
+def drop_repeated_chunks(docs: DataFrame, window: int = 2, paragraph_words: int | None = PARAGRAPH_WORDS) -> DataFrame:
     """Like ``remove_repeated_chunks``, but with the given columns only, and without the rows that lost every word."""
-    rows = _rewritten(docs, window, radius)
+    rows = _rewritten(docs, window, paragraph_words)
     rows = _computed_once(rows.withColumnRenamed("text", "rewritten"), "text", F.col("rewritten"))
     left = rows.where((F.col("removed_chunks") == 0) | F.col("text").rlike(corpus.WORD))
     return corpus.restore(left, docs.columns, "text")
 
 
-def line_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
-    """The chunks of all texts that have two or more lines with a word.
+def line_windows(docs: DataFrame, window: int = 2, paragraph_words: int | None = PARAGRAPH_WORDS) -> DataFrame:
+    """The ``rolling`` hash of every ``window`` consecutive lines with a word, and the hash of every paragraph.
 
-    The rolling hash covers ``window`` such lines. A chunk ends where it is the lowest within ``radius`` lines on
-    either side, so chunks have two lines at least and about ``2 * radius + 1`` on average. Each row has
-    ``doc_id``, ``text_hash``, ``first_line`` (from 0), ``next_line`` (where the next chunk begins) and ``chunk``.
+    Each row also has ``doc_id``, ``text_hash``, the ``place`` of its first line among those lines, and their ``span``.
     """
-    if not 1 <= window <= 64 or radius < 1:
-        raise ValueError("the window must span 1 to 64 lines, and the radius one line or more")
-    texts = docs.select(corpus.doc_id(), corpus.text()).where(F.col("text").contains("\n"))
-    texts = _computed_once(texts, "text_hash", F.xxhash64("text"))
-    texts = _computed_once(texts, "lines", F.split("text", "\n"))
-    numbers = F.sequence(F.lit(0), F.size("lines") - 1)
-    texts = _computed_once(texts, "filled", F.filter(numbers, lambda line: F.get("lines", line).rlike(corpus.WORD)))
-    texts = texts.where(F.size("filled") > 1)
+    if not 2 <= window <= 64 or (paragraph_words or 0) < 0:
+        raise ValueError("the window must span 2 to 64 lines, and the words of a paragraph must not be negative")
+    texts = _with_lines(_identified(docs))
     texts = _computed_once(texts, "hashes", F.transform("filled", lambda line: F.xxhash64(F.get("lines", line))))
-    places, last = F.sequence(F.lit(0), F.size("filled") - 1), F.size("filled") - 1
 
-    def rolling_hash(place: Column) -> Column:
-        earlier = (_rotated(F.coalesce(F.get("hashes", place - back), F.lit(0)), back) for back in range(1, window))
-        return reduce(lambda mixed, term: mixed.bitwiseXOR(term), earlier, F.get("hashes", place))
+    def hashed(place: Column, span: int) -> Column:
+        terms = (_rotated(F.get("hashes", place + step), step) for step in range(1, span))
+        rolling = reduce(lambda mixed, term: mixed.bitwiseXOR(term), terms, F.get("hashes", place))
+        return F.struct(place.alias("place"), F.lit(span).alias("span"), rolling.alias("rolling"))
 
-    def ends_chunk(place: Column) -> Column:
-        here, lowest = F.get("rolling", place), place.between(radius, last - radius - 1)
-        for step in range(1, radius + 1):
-            lowest &= (here < F.get("rolling", place - step)) & (here <= F.get("rolling", place + step))
-        return (place == last) | lowest
+    def paragraph(line: Column, place: Column) -> Column:
+        return F.when(F.get("lines", line).rlike(rf"^(?:\s*+\S++){{{paragraph_words + 1}}}"), hashed(place, 1))
+
+    windows = F.transform("filled", lambda line, place: hashed(place, window))
+    if paragraph_words is not None:
+        windows = F.concat(windows, F.transform("filled", paragraph))
+    return texts.select(*_DOCUMENT, F.inline(windows)).where(F.col("rolling").isNotNull())
 
-    def chunk(end: Column, number: Column) -> Column:
-        first_line = F.get("filled", F.coalesce(F.get("ends", number - 1) + 1, F.lit(0)))
-        return F.struct(
-            first_line.alias("first_line"),
-            F.coalesce(F.get("filled", end + 1), F.size("lines")).alias("next_line"),
-            _joined(F.sequence(first_line, F.get("filled", end))).alias("chunk"),
-        )
 
-    texts = _computed_once(texts, "rolling", F.transform(places, rolling_hash))
-    texts = _computed_once(texts, "ends", F.filter(places, ends_chunk))
-    return texts.select(*_DOCUMENT, F.inline(F.transform("ends", chunk)))
+def chunk_bounds(windows: DataFrame) -> DataFrame:
+    """For each document with windows whose hash repeats: the places at which their chunks ``begin`` and ``end``.
 
+    Summed hashes of the places at which a window occurs, and of those one line further, tell without listing them
+    whether two windows always come together. An end is the place after a chunk's last line.
+    """
+    here, further = (F.try_sum(F.hash(*_DOCUMENT, F.col("place") + step)) for step in (0, 1))
+    figures = F.count("*").alias("count"), here.alias("here"), further.alias("further")
+    repeated = windows.groupBy("rolling").agg(*figures).where("count > 1").drop("count")
+    in_order = F.sort_array(F.collect_set(F.struct("span", "place", "rolling", "here", "further")))
+    texts = join_lookup(windows, repeated, ["rolling"]).groupBy(*_DOCUMENT).agg(in_order.alias("shared"))
 
-def _rewritten(docs: DataFrame, window: int, radius: int) -> DataFrame:
-    cuts = _cuts(line_chunks(docs, window, radius))
+    def opens_chunk(number: Column) -> Column:
+        before, this = F.get("shared", number - 1), F.get("shared", number)
+        together = (before["span"] > 1) & (before["place"] + 1 == this["place"]) & (before["further"] == this["here"])
+        return ~F.coalesce(together & (before["rolling"] < this["rolling"]), F.lit(False))
+
+    def end(opening: Column, chunk: Column) -> Column:
+        last = F.get("shared", F.coalesce(F.get("openings", chunk + 1), F.size("shared")) - 1)
+        return last["place"] + last["span"]
+
+    texts = _computed_once(texts, "openings", F.filter(F.sequence(F.lit(0), F.size("shared") - 1), opens_chunk))
+    begin = F.transform("openings", lambda opening: F.get("shared", opening)["place"])
+    return texts.select(*_DOCUMENT, begin.alias("begin"), F.transform("openings", end).alias("end"))
+
+
+def _rewritten(docs: DataFrame, window: int, paragraph_words: int | None) -> DataFrame:
+    cuts = _cuts(docs, line_windows(docs, window, paragraph_words))
     rows = corpus.set_aside(docs, doc_id=corpus.doc_id(), text=corpus.text(), text_hash=F.xxhash64(corpus.text()))
     rows = join_lookup(rows, cuts, _DOCUMENT, "left")
     is_cut = F.col("removed").isNotNull()
@@ -92,27 +110,50 @@ def _rewritten(docs: DataFrame, window: int, radius: int) -> DataFrame:
     remaining = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     results = {
         "text": F.when(is_cut, _joined(remaining)).otherwise(F.col("text")),
-        "removed_chunks": F.coalesce("removed_chunks", F.lit(0)),
+        "removed_chunks": F.coalesce("removed_chunks", F.lit(0)).cast("bigint"),
         "removed_lines": F.when(is_cut, F.size("removed")).otherwise(0).cast("bigint"),
     }
     return rows.withColumns(results)
 
 
-def _cuts(chunks: DataFrame) -> Snapshot:
-    """For each document that loses any: the numbers of its ``removed`` lines, and its ``removed_chunks``.
-
-    Hashes are counted first, so that only chunks that may repeat are grouped and joined by their bytes.
-    """
-    spark = chunks.sparkSession
-    hashed = chunks.withColumn("chunk_hash", F.xxhash64("chunk"))
-    repeated = hashed.groupBy("chunk_hash").count().where("count > 1").drop("count")
-    place = F.struct(*_DOCUMENT, "first_line")
+def _cuts(docs: DataFrame, windows: DataFrame) -> Snapshot:
+    """For each document that loses any: the numbers of its ``removed`` lines, and its ``removed_chunks``."""
+    spark = docs.sparkSession
+    place = F.struct(F.isnull("doc_id").alias("unnamed"), *_DOCUMENT, "first_line")
     with temporary_folder(spark, "chunks") as folder, session_settings(spark, RELEASE_SHUFFLES):
-        suspects = written(join_lookup(hashed, repeated, ["chunk_hash"], "semi"), f"{folder}/suspects")
+        bounds = chunk_bounds(written(windows, f"{folder}/windows"))
+        suspects = written(_chunks(docs, bounds).withColumn("chunk_hash", F.xxhash64("chunk")), f"{folder}/suspects")
         firsts = suspects.groupBy("chunk_hash", "chunk").agg(F.min(place).alias("first_place"))
         later = join_lookup(suspects, firsts, ["chunk_hash", "chunk"]).where(place != F.col("first_place"))
-        lines = F.flatten(F.collect_list(F.sequence("first_line", F.col("next_line") - 1)))
-        return snapshot(later.groupBy(*_DOCUMENT).agg(lines.alias("removed"), F.count("*").alias("removed_chunks")))
+        ranges = F.collect_set(F.struct("first_line", "next_line"))
+        lines = F.flatten(F.transform(ranges, lambda chunk: F.sequence(chunk["first_line"], chunk["next_line"] - 1)))
+        results = F.array_distinct(lines).alias("removed"), F.size(ranges).alias("removed_chunks")
+        return snapshot(later.groupBy(*_DOCUMENT).agg(*results))
+
+
+def _chunks(docs: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Each ``chunk`` within the bounds, with its ``first_line`` from 0 and the ``next_line`` that has a word."""
+
+    def chunk(begin: Column, end: Column) -> Column:
+        return F.struct(
+            F.get("filled", begin).alias("first_line"),
+            F.coalesce(F.get("filled", end), F.size("lines")).alias("next_line"),
+            _joined(F.transform(F.sequence(begin, end - 1), lambda place: F.get("filled", place))).alias("chunk"),
+        )
+
+    texts = _with_lines(join_lookup(_identified(docs), bounds, _DOCUMENT))
+    return texts.select(*_DOCUMENT, F.inline(F.zip_with("begin", "end", chunk)))
+
+
+def _identified(docs: DataFrame) -> DataFrame:
+    return _computed_once(docs.select(corpus.doc_id(), corpus.text()), "text_hash", F.xxhash64("text"))
+
+
+def _with_lines(texts: DataFrame) -> DataFrame:
+    """Add the ``lines`` of each text, and the numbers of those ``filled`` with a word."""
+    texts = _computed_once(texts, "lines", F.split("text", "\n"))
+    numbers = F.sequence(F.lit(0), F.size("lines") - 1)
+    return _computed_once(texts, "filled", F.filter(numbers, lambda line: F.get("lines", line).rlike(corpus.WORD)))
 
 
 def _computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:

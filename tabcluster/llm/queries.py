@@ -103,7 +103,7 @@ def packed_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the multi-line chunks that occur earlier in the corpus."""
+    """Each document's text without the multi-line chunks and long paragraphs that occur earlier in the corpus."""
     cleaned = remove_repeated_chunks(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "text", "removed_chunks", "removed_lines")
 

@@ -1,4 +1,4 @@
-"""Removal of repeated chunks against a plain walk through the corpus."""
+"""Removal of repeated chunks against a plain walk through the corpus that knows neither hashes nor chunks."""
 
 import random
 
@@ -12,37 +12,35 @@ from tests.llm.corpora import Doc, frame_of, in_order, odd_docs, prose, table_do
 from tests.support import plan_of
 
 
-def signed(value):
-    return (value + 2**63) % 2**64 - 2**63
+def reading_order(document):
+    doc_id, text = document
+    return doc_id is None, doc_id, xxhash.xxh64_intdigest((text or "").encode(), 42) ^ 2**63
 
 
-def chunks_of(text):
-    """Each chunk's text with the lines that go if it is removed."""
-    lines = (text or "").split("\n")
-    filled = [number for number, line in enumerate(lines) if words_of(line)]
-    hashes = [xxhash.xxh64_intdigest(lines[number].encode(), 42) for number in filled]
-    rolling = [signed(value ^ (before << 1 | before >> 63)) for before, value in zip([0, *hashes], hashes)]
-    cuts = [at + 1 for at in range(1, len(filled) - 2) if rolling[at - 1] > rolling[at] <= rolling[at + 1]]
-    for first, after in zip([0, *cuts], [*cuts, len(filled)]):
-        if after - first > 1:
-            spanned = range(filled[first], [*filled, len(lines)][after])
-            yield "\n".join(lines[filled[first] : filled[after - 1] + 1]), spanned
-
-
-def expected_rows(docs):
+def expected_rows(docs, window=2, paragraph_words=50):
+    """Each document's id, what is left of its text, and the number of lines that it loses."""
     seen, results = set(), {}
-    for doc_id, text in in_order({doc[:2] for doc in docs}):
-        removed = []
-        for chunk, spanned in chunks_of(text):
-            if chunk in seen:
-                removed.append(spanned)
-            seen.add(chunk)
-        gone = {number for spanned in removed for number in spanned}
-        left = text and "\n".join(line for number, line in enumerate(text.split("\n")) if number not in gone)
-        results[doc_id, text] = doc_id, left, len(removed), len(gone)
+    for doc_id, text in sorted({doc[:2] for doc in docs}, key=reading_order):
+        lines = (text or "").split("\n")
+        filled = [number for number, line in enumerate(lines) if words_of(line)]
+        passages = [(at, at + window) for at in range(len(filled) - window + 1)]
+        if paragraph_words is not None:
+            passages += [(at, at + 1) for at, line in enumerate(filled) if len(words_of(lines[line])) > paragraph_words]
+        gone, starts = set(), [*filled, len(lines)]
+        for begin, end in passages:
+            passage = tuple(lines[number] for number in filled[begin:end])
+            if passage in seen:
+                gone.update(range(starts[begin], starts[end]))
+            seen.add(passage)
+        left = text and "\n".join(line for number, line in enumerate(lines) if number not in gone)
+        results[doc_id, text] = doc_id, left, len(gone)
     return in_order(results[doc[:2]] for doc in docs)
 
 
+def outcomes(rows):
+    return in_order((row.doc_id, row.text, row.removed_lines) for row in rows)
+
+
 def corpus_with_passages():
     pick = random.Random(2)
     passage = [f"shared {prose(pick, 8)}" for _ in range(30)]
@@ -51,32 +49,55 @@ def corpus_with_passages():
         for shift in range(40)
     ]
     spaced = "\n\nfirst\r\n\n \nsecond\n\n"
-    return [*odd_docs(), *docs, Doc(400, spaced), Doc(401, spaced), Doc(402, docs[5].text), Doc(403, "a\nb\nc\n" * 900)]
+    copies = [Doc(400, spaced), Doc(401, spaced), Doc(402, docs[5].text), *[Doc(403, docs[5].text)] * 3]
+    return [*odd_docs(), *docs, *copies, Doc(None, spaced), Doc(404, "a\nb\nc\n" * 900), Doc(405, "again\n" * 500)]
 
 
 @pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
 def test_passages_go_at_any_shift_and_the_rest_stays(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     docs = corpus_with_passages()
-    result = line_chunks.remove_repeated_chunks(frame_of(spark, docs))
-    rows = result.select("doc_id", "text", "removed_chunks", "removed_lines", "lines").collect()
-    assert in_order(row[:4] for row in rows) == expected_rows(docs) and {row.lines for row in rows} == {"mine"}
+    rows = line_chunks.remove_repeated_chunks(frame_of(spark, docs)).collect()
+    assert outcomes(rows) == expected_rows(docs) and {row.lines for row in rows} == {"mine"}
     texts = {row.doc_id: row.text for row in rows}
-    assert texts[300].count("shared") == 30 and all(texts[301 + shift].count("shared") < 12 for shift in range(39))
-    assert texts[402] == "" and len(texts[403]) < 30
+    assert texts[300].count("shared") == 30 and not any("shared" in texts[301 + shift] for shift in range(39))
+    assert (texts[402], texts[404], texts[405]) == ("", "a\nb\nc", "again")
+    assert len({row.removed_chunks for row in rows if row.doc_id in (402, 403)}) == 1
+    (chunks,) = {row.removed_chunks for row in rows if row.doc_id in range(301, 340)}
+    assert 5 < chunks < 25
+
+
+@pytest.mark.parametrize("lines", [1, 2, 3])
+def test_a_short_passage_goes_whole_even_if_its_first_text_has_copies(spark, lines):
+    pick = random.Random(lines)
+    passage = "\n".join(prose(pick, 54 // lines) for _ in range(lines))
+    own = [(prose(pick, 12), prose(pick, 12)) for _ in range(30)]
+    docs = [Doc(number, f"{before}\n{passage}\n{after}") for number, (before, after) in enumerate(own)]
+    kept = line_chunks.drop_repeated_chunks(frame_of(spark, [*docs, Doc(99, docs[0].text)]))
+    assert [row.text for row in sorted(kept.collect())] == [docs[0].text, *map("\n".join, own[1:])]
+
+
+@pytest.mark.parametrize("window, paragraph_words", [(2, None), (3, 1), (5, 2)])
+def test_tangled_repeats_go_and_every_line_survives_once(spark, window, paragraph_words):
+    pick, lines = random.Random(window), ["a", "b", "c", "d", "e f", " g\th i", ""]
+    docs = [Doc(number // 2, "\n".join(pick.choices(lines, k=pick.randint(1, 14)))) for number in range(150)]
+    rows = line_chunks.remove_repeated_chunks(frame_of(spark, docs), window, paragraph_words).collect()
+    assert outcomes(rows) == expected_rows(docs, window, paragraph_words)
+    assert {line for row in rows for line in row.text.split("\n")} == set(lines)
 
 
 def test_equal_hashes_remove_nothing_without_equal_bytes(spark, monkeypatch):
     real_hash = F.xxhash64
-    monkeypatch.setattr(F, "xxhash64", lambda value: F.lit(7) if str(value) == "chunk" else real_hash(value))
+    monkeypatch.setattr(F, "xxhash64", lambda value: real_hash(value if "text" in str(value) else F.lit(7)))
     docs = [Doc(1, "a\nb"), Doc(2, "a\nB"), Doc(3, "a\nb"), Doc(4, None)]
     frame = frame_of(spark, docs)
+    assert line_chunks.line_windows(frame).select("rolling").distinct().count() == 1
     kept = line_chunks.drop_repeated_chunks(frame)
     assert kept.columns == frame.columns and in_order(row[:4] for row in kept.collect()) == [docs[0], docs[1], docs[3]]
 
 
-def test_chunks_are_cut_without_python_or_a_shuffle(spark):
-    plan = plan_of(line_chunks.line_chunks(frame_of(spark, odd_docs())))
+def test_windows_are_hashed_without_python_or_a_shuffle(spark):
+    plan = plan_of(line_chunks.line_windows(frame_of(spark, odd_docs())))
     assert not any(node in plan for node in ("Python", "Arrow", "Exchange"))
 
 
@@ -85,4 +106,4 @@ def test_empty_table(spark):
 
 
 def test_query(spark, sample_dir):
-    assert in_order(queries.deduplicated_lines(spark, sample_dir).collect()) == expected_rows(table_docs(sample_dir))
+    assert outcomes(queries.deduplicated_lines(spark, sample_dir).collect()) == expected_rows(table_docs(sample_dir))
