@@ -58,7 +58,7 @@ def line_windows(docs: DataFrame, window: int = 2, paragraph_words: int | None =
     """
     if not 2 <= window <= 64 or (paragraph_words or 0) < 0:
         raise ValueError("the window must span 2 to 64 lines, and the words of a paragraph must not be negative")
-    texts = _with_lines(_identified(docs))
+    texts = _with_lines(_identified(docs), F.col("text"))
     texts = _computed_once(texts, "hashes", F.transform("filled", lambda line: F.xxhash64(F.get("lines", line))))
 
     def hashed(place: Column, span: int) -> Column:
@@ -102,58 +102,58 @@ def chunk_bounds(windows: DataFrame) -> DataFrame:
 
 
 def _rewritten(docs: DataFrame, window: int, paragraph_words: int | None) -> DataFrame:
-    cuts = _cuts(docs, line_windows(docs, window, paragraph_words))
+    spark, windows = docs.sparkSession, line_windows(docs, window, paragraph_words)
+    with session_settings(spark, RELEASE_SHUFFLES):
+        with temporary_folder(spark, "chunks") as folder:
+            bounds = snapshot(chunk_bounds(written(windows, f"{folder}/windows")))
+        cuts = snapshot(_cuts(docs, bounds))
     rows = corpus.set_aside(docs, doc_id=corpus.doc_id(), text=corpus.text(), text_hash=F.xxhash64(corpus.text()))
-    rows = join_lookup(rows, cuts, _DOCUMENT, "left")
-    is_cut = F.col("removed").isNotNull()
-    rows = _computed_once(rows, "lines", F.when(is_cut, F.split("text", "\n")))
+    is_cut = F.col("places").isNotNull()
+    rows = _with_lines(join_lookup(rows, cuts, _DOCUMENT, "left"), F.when(is_cut, F.col("text")))
+
+    def with_blanks(place: Column) -> Column:
+        return F.sequence(F.get("filled", place), F.coalesce(F.get("filled", place + 1), F.size("lines")) - 1)
+
+    rows = _computed_once(rows, "removed", F.flatten(F.transform("places", with_blanks)))
     remaining = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     results = {
         "text": F.when(is_cut, _joined(remaining)).otherwise(F.col("text")),
-        "removed_chunks": F.coalesce("removed_chunks", F.lit(0)).cast("bigint"),
+        "removed_chunks": F.coalesce("removed_chunks", F.lit(0)),
         "removed_lines": F.when(is_cut, F.size("removed")).otherwise(0).cast("bigint"),
     }
     return rows.withColumns(results)
 
 
-def _cuts(docs: DataFrame, windows: DataFrame) -> Snapshot:
-    """For each document that loses any: the numbers of its ``removed`` lines, and its ``removed_chunks``."""
-    spark = docs.sparkSession
-    place = F.struct(F.isnull("doc_id").alias("unnamed"), *_DOCUMENT, "first_line")
-    with temporary_folder(spark, "chunks") as folder, session_settings(spark, RELEASE_SHUFFLES):
-        bounds = chunk_bounds(written(windows, f"{folder}/windows"))
-        suspects = written(_chunks(docs, bounds).withColumn("chunk_hash", F.xxhash64("chunk")), f"{folder}/suspects")
-        firsts = suspects.groupBy("chunk_hash", "chunk").agg(F.min(place).alias("first_place"))
-        later = join_lookup(suspects, firsts, ["chunk_hash", "chunk"]).where(place != F.col("first_place"))
-        ranges = F.collect_set(F.struct("first_line", "next_line"))
-        lines = F.flatten(F.transform(ranges, lambda chunk: F.sequence(chunk["first_line"], chunk["next_line"] - 1)))
-        results = F.array_distinct(lines).alias("removed"), F.size(ranges).alias("removed_chunks")
-        return snapshot(later.groupBy(*_DOCUMENT).agg(*results))
+def _cuts(docs: DataFrame, bounds: Snapshot) -> DataFrame:
+    """For each document that loses any: the ``places`` of the lines that go, and its ``removed_chunks``.
 
+    Chunks are grouped by their bytes in one shuffle, to which a task sends each distinct chunk once. Only the place
+    of each group's first occurrence comes out, and every other chunk within the bounds is a repeat.
+    """
+    spans = F.inline(F.arrays_zip("begin", "end"))
+    texts = _with_lines(join_lookup(_identified(docs), bounds, _DOCUMENT), F.col("text"))
 
-def _chunks(docs: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Each ``chunk`` within the bounds, with its ``first_line`` from 0 and the ``next_line`` that has a word."""
-
-    def chunk(begin: Column, end: Column) -> Column:
-        return F.struct(
-            F.get("filled", begin).alias("first_line"),
-            F.coalesce(F.get("filled", end), F.size("lines")).alias("next_line"),
-            _joined(F.transform(F.sequence(begin, end - 1), lambda place: F.get("filled", place))).alias("chunk"),
-        )
+    def cut_out(begin: Column, end: Column) -> Column:
+        chunk = _joined(F.transform(F.sequence(begin, end - 1), lambda place: F.get("filled", place)))
+        return F.struct(begin.alias("begin"), end.alias("end"), chunk.alias("chunk"))
 
-    texts = _with_lines(join_lookup(_identified(docs), bounds, _DOCUMENT))
-    return texts.select(*_DOCUMENT, F.inline(F.zip_with("begin", "end", chunk)))
+    chunks = texts.select(*_DOCUMENT, F.inline(F.zip_with("begin", "end", cut_out)))
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), *_DOCUMENT, "begin", "end"))
+    firsts = chunks.groupBy(F.xxhash64("chunk"), "chunk").agg(first.alias("first")).select("first.*").drop("unnamed")
+    later = bounds.frame.select(*_DOCUMENT, spans).exceptAll(firsts)
+    places = F.array_distinct(F.flatten(F.collect_list(F.sequence("begin", F.col("end") - 1))))
+    return later.groupBy(*_DOCUMENT).agg(places.alias("places"), F.count("*").alias("removed_chunks"))
 
 
 def _identified(docs: DataFrame) -> DataFrame:
     return _computed_once(docs.select(corpus.doc_id(), corpus.text()), "text_hash", F.xxhash64("text"))
 
 
-def _with_lines(texts: DataFrame) -> DataFrame:
-    """Add the ``lines`` of each text, and the numbers of those ``filled`` with a word."""
-    texts = _computed_once(texts, "lines", F.split("text", "\n"))
+def _with_lines(rows: DataFrame, text: Column) -> DataFrame:
+    """Add the ``lines`` of a text, and the numbers of those ``filled`` with a word."""
+    rows = _computed_once(rows, "lines", F.split(text, "\n"))
     numbers = F.sequence(F.lit(0), F.size("lines") - 1)
-    return _computed_once(texts, "filled", F.filter(numbers, lambda line: F.get("lines", line).rlike(corpus.WORD)))
+    return _computed_once(rows, "filled", F.filter(numbers, lambda line: F.get("lines", line).rlike(corpus.WORD)))
 
 
 def _computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
