@@ -6,45 +6,53 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tabcluster.functions.sparse import COMPRESSED_WIDTH, MATRIX_VALUES, SparseRows, Vectors, expanded
+
 _DENSE = 1
 
-# Sparse vectors are expanded this many values at a time.
-MATRIX_VALUES = 2**22
+
+def to_vectors(vectors: pa.Array) -> Vectors:
+    """A non-empty batch of arrays, or of unwrapped Spark ML vectors: compressed if wide and sparse, else a matrix."""
+    if pa.types.is_struct(vectors.type):
+        rows = _compress_ml_vectors(vectors)
+        is_sparse = 4 * len(rows.values) < len(rows) * rows.width
+        return rows if is_sparse and rows.width > COMPRESSED_WIDTH else rows.expanded()
+    values = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    _require_well_formed(vectors.value_lengths().fill_null(-1).to_numpy(), values)
+    return values.reshape(len(vectors), -1)
 
 
 def to_matrix(vectors: pa.Array) -> np.ndarray:
-    """A non-empty batch of arrays, or of unwrapped Spark ML vectors, as a matrix of doubles."""
-    if pa.types.is_struct(vectors.type):
-        matrix = _expand_ml_vectors(vectors)
-    else:
-        widths = vectors.value_lengths().unique()
-        if len(widths) != 1 or widths.null_count:
-            raise ValueError("feature vectors must be non-null and equally long")
-        values = vectors.flatten().to_numpy(zero_copy_only=False)
-        matrix = values.astype(np.float64).reshape(len(vectors), -1)
-    if not np.isfinite(matrix).all():
-        raise ValueError("feature vectors must hold finite values only")
-    return matrix
+    """The same batch as a matrix of doubles, however wide it is."""
+    return expanded(to_vectors(vectors))
 
 
-def matrix_slices(vectors: pa.Array) -> list[slice]:
-    """The stretches of a non-empty batch that are small enough to become a matrix each."""
-    width = vectors.field("size")[0].as_py() if pa.types.is_struct(vectors.type) else None
+def vector_parts(vectors: pa.Array, sparse: bool) -> Iterator[tuple[slice, Vectors]]:
+    """A non-empty batch in stretches that are small enough to be matrices, or whole if it may be ``sparse``."""
+    width = vectors.field("size")[0].as_py() if pa.types.is_struct(vectors.type) and not sparse else None
     step = max(1, MATRIX_VALUES // width) if width else len(vectors)
-    return [slice(start, start + step) for start in range(0, len(vectors), step)]
-
-
-def _expand_ml_vectors(vectors: pa.StructArray) -> np.ndarray:
-    lengths = vectors.field("values").value_lengths().to_numpy()
-    values = vectors.field("values").flatten().to_numpy()
-    dense = vectors.field("type").to_numpy() == _DENSE
-    width = lengths[0] if dense[0] else vectors.field("size")[0].as_py()
-    of_dense_row = np.repeat(dense, lengths)
-    matrix = np.zeros((len(vectors), width))
-    matrix[dense] = values[of_dense_row].reshape(-1, width)
-    sparse_rows = np.repeat(np.flatnonzero(~dense), lengths[~dense])
-    matrix[sparse_rows, vectors.field("indices").flatten().to_numpy()] = values[~of_dense_row]
-    return matrix
+    for start in range(0, len(vectors), step):
+        part = slice(start, start + step)
+        yield part, (to_vectors if sparse else to_matrix)(vectors[part])
+
+
+def _compress_ml_vectors(vectors: pa.StructArray) -> SparseRows:
+    kinds, sizes, indices, values = vectors.flatten()
+    lengths, entries = values.value_lengths().fill_null(-1).to_numpy(), values.flatten().to_numpy(zero_copy_only=False)
+    dense = kinds.fill_null(_DENSE).to_numpy() == _DENSE
+    widths = np.where(dense, lengths, sizes.fill_null(-1).to_numpy())
+    _require_well_formed(widths, entries)
+    columns, of_dense_row = np.empty(len(entries), np.int64), np.repeat(dense, lengths)
+    columns[of_dense_row] = np.tile(np.arange(widths[0]), np.count_nonzero(dense))
+    columns[~of_dense_row] = indices.flatten().to_numpy()
+    return SparseRows(lengths, columns, entries, int(widths[0]))
+
+
+def _require_well_formed(widths: np.ndarray, values: np.ndarray) -> None:
+    if widths[0] < 0 or (widths != widths[0]).any():
+        raise ValueError("feature vectors must be non-null and equally long")
+    if not np.isfinite(values).all():
+        raise ValueError("feature vectors must hold finite values only")
 
 
 def to_arrow(values: np.ndarray) -> pa.Array:

@@ -1,5 +1,6 @@
 """Naming and reshaping of columns, safe for names that come from the data."""
 
+import json
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -26,6 +27,16 @@ def text_array(texts: Iterable[str]) -> str:
     return "cast(array({}) AS array<string>)".format(", ".join(f"X'{text.encode().hex()}'" for text in texts))
 
 
+def constant(value: Sequence, data_type: str) -> str:
+    """SQL for a large constant array. As one JSON text it is a single expression to plan, not one per element.
+
+    Spark evaluates expressions over local rows before it folds constants, and would parse the text for each row.
+    The subquery makes it wait, and is itself folded away.
+    """
+    spelt = json.dumps(value, separators=(",", ":")).encode().hex()
+    return f"(SELECT from_json(cast(X'{spelt}' AS string), '{data_type}'))"
+
+
 def count_where(condition: str) -> str:
     """SQL that counts the rows meeting a condition.
 

@@ -1,29 +1,59 @@
 """Distances and mergeable summaries for one batch of vectors.
 
 Distance arithmetic over many centres is too large for Spark's generated code and too slow as
-higher-order functions, so tasks do it on NumPy matrices with one vector per row.
+higher-order functions, so tasks do it on NumPy matrices with one vector per row. A function that takes ``Vectors``
+also works on compressed rows, at a cost that follows their entries instead of their width. Centres are always dense.
 """
 
 import numpy as np
 
+from tabcluster.functions.sparse import COMPRESSED_WIDTH, SparseRows, Vectors, expanded
+
 # Matrix products only shortlist. Differences below this share of the squared norms are settled by
 # direct subtraction, so that ties and equal vectors never depend on a row's place in its batch.
 PRODUCT_ERROR = 1e-12
 
-# Row count, mean, and the scatter around the mean: a full matrix or just its trace.
+# The directions that stand in for a wide sparse vector where only its whereabouts matter.
+OUTLINE_WIDTH = 32
+
+# Row count, mean, and the scatter around the mean: a full matrix, its diagonal or just its trace.
 Moments = tuple[float, np.ndarray, np.ndarray]
 
 # Sorted hashes and the distinct vectors that have them.
 Sample = tuple[np.ndarray, np.ndarray]
 
 
-def squared_norms(vectors: np.ndarray) -> np.ndarray:
+def squared_norms(vectors: Vectors) -> np.ndarray:
     """The squared length of each row."""
+    if isinstance(vectors, SparseRows):
+        return vectors.row_sums(vectors.values**2)
     return (vectors * vectors).sum(axis=-1)
 
 
+def squared_gaps(vectors: Vectors, centres: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Each vector's squared distance to the centre that its label names."""
+    if isinstance(vectors, SparseRows):
+        return vectors.squared_gaps(centres, labels)
+    return squared_norms(vectors - centres[labels])
+
+
+def along(vectors: Vectors, axis: np.ndarray) -> np.ndarray:
+    """Dot products as row-wise sums. A matrix product could give equal vectors results that differ slightly."""
+    if isinstance(vectors, SparseRows):
+        return vectors.row_sums(vectors.values * axis[vectors.columns])
+    return (vectors * axis).sum(axis=1)
+
+
+def outline(vectors: Vectors) -> np.ndarray:
+    """A matrix in which near vectors are near: the batch itself, or a fixed random projection if it is wide."""
+    if vectors.shape[1] <= COMPRESSED_WIDTH:
+        return expanded(vectors)
+    directions = np.random.default_rng(0).standard_normal((OUTLINE_WIDTH, vectors.shape[1]), np.float32)
+    return np.column_stack([along(vectors, direction) for direction in directions])
+
+
 def nearest(
-    vectors: np.ndarray,
+    vectors: Vectors,
     centres: np.ndarray,
     penalties: np.ndarray | None = None,
     barred: np.ndarray | None = None,
@@ -35,18 +65,20 @@ def nearest(
     penalties = np.zeros(len(centres)) if penalties is None else penalties
     offsets = squared_norms(centres) + penalties
     labels = np.empty(len(vectors), dtype=np.int64)
-    step = max(16, 2**15 // len(centres))
+    is_sparse = isinstance(vectors, SparseRows)
+    step = max(16, (2**19 if is_sparse else 2**15) // len(centres))
     for start in range(0, len(vectors), step):
         chunk = vectors[start : start + step]
-        scores = (-2 * centres) @ chunk.T
+        scores = -2 * chunk.products(centres) if is_sparse else (-2 * centres) @ chunk.T
         scores += offsets[:, None]
         if barred is not None:
             scores[barred[start : start + step], np.arange(len(chunk))] = np.inf
         lowest = scores.min(axis=0)
-        slack = PRODUCT_ERROR * (np.einsum("ij,ij->i", chunk, chunk) + np.abs(lowest))
+        sq_norms = squared_norms(chunk) if is_sparse else np.einsum("ij,ij->i", chunk, chunk)
+        slack = PRODUCT_ERROR * (sq_norms + np.abs(lowest))
         centre, row = np.divmod(np.flatnonzero(scores <= lowest + slack), len(chunk))
         if len(row) > len(chunk):
-            exact = squared_norms(chunk[row] - centres[centre]) + penalties[centre]
+            exact = squared_gaps(chunk[row], centres, centre) + penalties[centre]
             order = np.lexsort((exact, row))
             best = order[np.unique(row[order], return_index=True)[1]]
             centre, row = centre[best], row[best]
@@ -54,34 +86,67 @@ def nearest(
     return labels
 
 
-def moments(vectors: np.ndarray, full: bool = False) -> Moments:
+def moments(vectors: Vectors, full: bool = False) -> Moments:
     """Count, mean and scatter of a batch. A constant coordinate gets a scatter of exactly 0."""
+    if isinstance(vectors, SparseRows) and not full:
+        mean, scatter = vectors.column_moments()
+        return len(vectors), mean, scatter.sum()
+    mean, centred = _centred(expanded(vectors))
+    return len(vectors), mean, centred.T @ centred if full else np.vdot(centred, centred)
+
+
+def column_moments(vectors: Vectors) -> Moments:
+    """The same with the scatter of each coordinate by itself."""
+    if isinstance(vectors, SparseRows):
+        return len(vectors), *vectors.column_moments()
+    mean, centred = _centred(vectors)
+    return len(vectors), mean, squared_norms(centred.T)
+
+
+def _centred(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     shifted = vectors - vectors[0]
     offset = shifted.mean(axis=0)
     shifted -= offset
-    return len(vectors), vectors[0] + offset, shifted.T @ shifted if full else np.vdot(shifted, shifted)
+    return vectors[0] + offset, shifted
+
+
+def scatter_along(vectors: Vectors, mean: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """``axes`` times the batch's scatter matrix around ``mean``, which is never formed. Those of batches add up."""
+    if isinstance(vectors, SparseRows):
+        scores = vectors.products(axes) - (axes @ mean)[:, None]
+        return vectors.combinations(scores) - np.outer(scores.sum(axis=1), mean)
+    centred = vectors - mean
+    return (axes @ centred.T) @ centred
 
 
 def merge_moments(left: Moments, right: Moments) -> Moments:
     """Combine the moments of two batches without cancellation (Chan, Golub and LeVeque, 1979)."""
     count = left[0] + right[0]
     step = right[1] - left[1]
-    between = np.outer(step, step) if np.ndim(left[2]) else step @ step
+    between = (np.dot, np.multiply, np.outer)[np.ndim(left[2])](step, step)
     share = right[0] / count
     return count, left[1] + step * share, left[2] + right[2] + between * (left[0] * share)
 
 
-def vector_hashes(vectors: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each row's values."""
-    bits = np.ascontiguousarray(vectors + 0.0).view(np.uint64)
+def vector_hashes(vectors: Vectors) -> np.ndarray:
+    """A 64-bit hash of each row's values. Zeros add nothing to it, so it doesn't depend on how a row is held."""
     multipliers = scramble(np.arange(1, vectors.shape[1] + 1)) | 1
-    return scramble((bits ^ (bits >> 32)) @ multipliers)
+    if not isinstance(vectors, SparseRows):
+        return scramble(_folded_bits(vectors) @ multipliers)
+    sums = np.zeros(len(vectors), np.uint64)
+    np.add.at(sums, vectors.owners, _folded_bits(vectors.values) * multipliers[vectors.columns])
+    return scramble(sums)
+
+
+def _folded_bits(values: np.ndarray) -> np.ndarray:
+    bits = np.ascontiguousarray(values + 0.0).view(np.uint64)
+    return bits ^ (bits >> 32)
 
 
-def distinct_sample(vectors: np.ndarray, size: int) -> Sample:
+def distinct_sample(vectors: Vectors, size: int) -> Sample:
     """The ``size`` distinct vectors with the lowest hashes: a sample that ignores row order."""
     hashes, rows = np.unique(vector_hashes(vectors), return_index=True)
-    return hashes[:size], vectors[rows[:size]]
+    return hashes[:size], expanded(vectors[rows[:size]])
 
 
 def merge_samples(left: Sample, right: Sample, size: int) -> Sample:

@@ -6,6 +6,7 @@ from typing import NamedTuple
 import numpy as np
 
 from tabcluster.functions.geometry import nearest, squared_norms
+from tabcluster.functions.sparse import SparseRows, Vectors
 
 MAX_ITERATIONS = 20
 TOLERANCE = 1e-4
@@ -26,16 +27,20 @@ class Fit(NamedTuple):
 
 
 def tally(
-    vectors: np.ndarray, centres: np.ndarray, labels: np.ndarray | None = None, weights: np.ndarray | None = None
+    vectors: Vectors, centres: np.ndarray, labels: np.ndarray | None = None, weights: np.ndarray | None = None
 ) -> np.ndarray:
     """Tally a batch by nearest centre, each vector counting as its weight. The tallies of several batches add up."""
     labels = nearest(vectors, centres) if labels is None else labels
     weights = np.ones(len(vectors)) if weights is None else weights
     count, width = centres.shape
-    gaps = centres[labels]
-    gaps -= vectors
     result = np.empty((count, width + 2))
     result[:, SIZE] = np.bincount(labels, weights, count)
+    if isinstance(vectors, SparseRows):
+        result[:, COST] = np.bincount(labels, weights * vectors.squared_gaps(centres, labels), count)
+        result[:, SUM] = vectors.sums_by_label(labels, weights, count)
+        return result
+    gaps = centres[labels]
+    gaps -= vectors
     result[:, COST] = np.bincount(labels, weights * np.einsum("ij,ij->i", gaps, gaps), count)
     if count <= 32:
         result[:, SUM] = ((labels == np.arange(count)[:, None]) * weights) @ vectors

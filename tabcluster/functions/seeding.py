@@ -14,8 +14,17 @@ from typing import Any
 
 import numpy as np
 
-from tabcluster.functions.geometry import Sample, merge_samples, nearest, scramble, squared_norms, vector_hashes
+from tabcluster.functions.geometry import (
+    Sample,
+    merge_samples,
+    nearest,
+    scramble,
+    squared_gaps,
+    squared_norms,
+    vector_hashes,
+)
 from tabcluster.functions.lloyd import MAX_ITERATIONS, SIZE, CentreSets, Fit, converge, means, tally, top_up
+from tabcluster.functions.sparse import Vectors, expanded
 
 # Centres are sent to every task.
 MAX_CENTRES = 100_000
@@ -42,12 +51,16 @@ def tally_sets(fold: Fold, sets: CentreSets) -> CentreSets:
 
 
 def fit_all(
-    fold: Fold, settings: Iterable[tuple[int, int]], max_iterations: int = MAX_ITERATIONS
+    fold: Fold,
+    settings: Iterable[tuple[int, int]],
+    max_iterations: int = MAX_ITERATIONS,
+    rival: np.ndarray | None = None,
 ) -> dict[tuple[Hashable, tuple[int, int]], Fit]:
     """Fit every ``(k, seed)`` within every group, in shared passes. Each fit is what it would be alone.
 
     No centre is without vectors, so a group with fewer than ``k`` distinct ones gets fewer centres. A fit that
-    would have more than ``MAX_CENTRES`` is refused.
+    would have more than ``MAX_CENTRES`` is refused. Given ``rival`` centres, every fit is also run from those, cut or
+    topped up to ``k``, and the cheaper outcome is kept.
     """
     plans = {setting: (min(max(MIN_DRAWS, 2 * setting[0]), MAX_CENTRES + 1), setting[1]) for setting in settings}
     candidates = _draw_candidates(fold, sorted(set(plans.values())))
@@ -61,10 +74,15 @@ def fit_all(
         raise ValueError(f"over {MAX_CENTRES} centres, too many to send to every task")
     weights = tally_sets(fold, candidates)
     starts = {key: _first_centres(drawn, weights[key[0], plans[key[1]]], *key[1]) for key, drawn in spares.items()}
-    return converge(partial(tally_sets, fold), starts, max_iterations, spares=spares)
+    if rival is not None:
+        for (group, (k, seed)), drawn in spares.items():
+            starts[group, (k, seed), "rival"] = top_up(rival[:k], k, drawn)
+    fits = converge(partial(tally_sets, fold), starts, max_iterations, spares={key: spares[key[:2]] for key in starts})
+    outcomes = {key: (fits[key], fits.get((*key, "rival"), fits[key])) for key in spares}
+    return {key: min(both, key=lambda fit: fit.costs.sum()) for key, both in outcomes.items()}
 
 
-def fit_batch(vectors: np.ndarray, k: int, seed: int) -> Fit:
+def fit_batch(vectors: Vectors, k: int, seed: int) -> Fit:
     """The same fit for vectors that one task holds."""
     return fit_all(lambda summarise, merge: summarise(vectors, None), [(k, seed)])[None, (k, seed)]
 
@@ -72,7 +90,7 @@ def fit_batch(vectors: np.ndarray, k: int, seed: int) -> Fit:
 def _fold_sets(fold: Fold, sets: Mapping[tuple, Any], summarise: Callable, merge: Callable) -> dict[tuple, Any]:
     """One pass that summarises each group's vectors against every value that is keyed by that group."""
     by_group: dict[Hashable, dict] = {}
-    for number, ((group, _), value) in enumerate(sets.items()):
+    for number, ((group, *_), value) in enumerate(sets.items()):
         by_group.setdefault(group, {})[number] = value
 
     def summarise_group(vectors: np.ndarray, group: Hashable) -> dict[int, Any]:
@@ -93,16 +111,16 @@ def _draw_candidates(fold: Fold, plans: list[tuple[int, int]]) -> CentreSets:
     return candidates
 
 
-def _draw(vectors: np.ndarray, plan: tuple[int, int, np.ndarray | None]) -> tuple[int, Sample]:
+def _draw(vectors: Vectors, plan: tuple[int, int, np.ndarray | None]) -> tuple[int, Sample]:
     """A race in which each vector waits an exponential time, at the rate of its squared distance from the known."""
     draws, seed, known = plan
     salt = np.random.SeedSequence([seed % 2**64, 0 if known is None else len(known)]).generate_state(1, np.uint64)
     waits = -np.log1p(-(scramble(vector_hashes(vectors) ^ salt) >> 11).astype(np.float64) / 2**53)
     if known is not None:
-        gaps = squared_norms(vectors - known[nearest(vectors, known)])
+        gaps = squared_gaps(vectors, known, nearest(vectors, known))
         vectors, waits = vectors[gaps > 0], waits[gaps > 0] / gaps[gaps > 0]
     waits, rows = np.unique(waits, return_index=True)
-    return draws, (waits[:draws], vectors[rows[:draws]])
+    return draws, (waits[:draws], expanded(vectors[rows[:draws]]))
 
 
 def _merge_draws(left: tuple[int, Sample], right: tuple[int, Sample]) -> tuple[int, Sample]:
@@ -116,6 +134,15 @@ def _first_centres(candidates: np.ndarray, totals: np.ndarray, k: int, seed: int
     # The last bits of a mean depend on the order of summation, and must not decide any choice.
     fractions, exponents = np.frexp(means(totals, candidates))
     points, weights = np.ldexp(np.round(fractions * 2**32), exponents - 32), totals[:, SIZE]
+    if points.shape[1] <= len(points):
+        return top_up(_best_choice(points, weights, k, seed), k, candidates)
+    # Wide points span no more dimensions than there are of them, so the choice is made within that span.
+    span, coordinates = np.linalg.qr(points.T)
+    return top_up(_best_choice(coordinates.T.copy(), weights, k, seed) @ span.T, k, candidates)
+
+
+def _best_choice(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """The used centres of the cheapest of several k-means runs on a few weighted points."""
 
     def tally_all(sets: CentreSets) -> CentreSets:
         return {key: tally(points, centres, weights=weights) for key, centres in sets.items()}
@@ -124,7 +151,7 @@ def _first_centres(candidates: np.ndarray, totals: np.ndarray, k: int, seed: int
     choices = {attempt: _spread_out(points, weights, k, random) for attempt in range(attempts)}
     fits = converge(tally_all, choices, min(MAX_ITERATIONS, IMPROVING_DISTANCES // (k * len(points))))
     best = min(fits.values(), key=lambda fit: fit.costs.sum())
-    return top_up(best.centres[best.sizes > 0], k, candidates)
+    return best.centres[best.sizes > 0]
 
 
 def _spread_out(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:

@@ -93,9 +93,14 @@ class RowRule:
         """The columns that must hold numbers, in table order."""
         return [name for name in self.columns if name not in self.categorical]
 
+    @property
+    def condition(self) -> str:
+        """SQL that is true for usable rows and false for all others."""
+        return f"{is_complete(self.columns)} AND {are_numbers([quoted(name) for name in self.numeric])}"
+
     def accepts(self) -> Column:
-        """True for usable rows and false for all others."""
-        return F.expr(f"{is_complete(self.columns)} AND {are_numbers([quoted(name) for name in self.numeric])}")
+        """The same condition as a column."""
+        return F.expr(self.condition)
 
     def rejected(self, frame: DataFrame) -> DataFrame:
         """The unusable rows, whole, with the ``reason`` and the first ``column_name`` and ``raw_value`` at fault.

@@ -1,14 +1,20 @@
-"""One-hot encoding into named 0/1 columns, with no level left out."""
+"""One-hot encoding with no level left out: into named 0/1 columns, or into sparse vectors of any width."""
 
+import zlib
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import OneHotEncoder, OneHotEncoderModel
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tabcluster.functions.columns import cells, column, distinct_names, quoted, require_columns, text_array
+from tabcluster.functions.columns import cells, column, constant, distinct_names, quoted, require_columns
 
 # Every category value becomes a column, which stops being workable beyond a few thousand.
 MAX_FLAGS = 4096
 
+# A row is compared with about this many values of a vocabulary, however large that is.
+BUCKET_VALUES = 8
+
 Vocabularies = Mapping[str, Sequence[str]]
 
 
@@ -46,15 +52,37 @@ def category_indicator(name: str, value: str) -> Column:
     return column(name).eqNullSafe(value).cast("int")
 
 
+def hash_buckets(values: Sequence[str]) -> list[dict[str, int]]:
+    """A vocabulary as a hash table: each value with its place from 1, in the bucket that its CRC-32 names."""
+    buckets: list[dict[str, int]] = [{} for _ in range(len(values) // BUCKET_VALUES + 1)]
+    for number, value in enumerate(values, start=1):
+        buckets[zlib.crc32(value.encode()) % len(buckets)].setdefault(value, number)
+    return buckets
+
+
 def category_number(name: str, values: Sequence[str]) -> str:
-    """SQL for the place of the column's value among ``values``, from 1; 0 for null and any other value."""
-    return f"nvl(int(array_position({text_array(values)}, cast({quoted(name)} AS string))), 0)"
+    """SQL for the place of the column's value among ``values``, from 1; 0 for null and any other value.
 
+    The hash table is a constant of the expression, so it needs no join and can be saved with a Spark ML pipeline.
+    """
+    buckets, text = hash_buckets(values), f"cast({quoted(name)} AS string)"
+    own = f"int(crc32(cast({text} AS binary)) % {len(buckets)})"
+    texts = constant([list(bucket) for bucket in buckets], "array<array<string>>")
+    numbers = constant([[0, *bucket.values()] for bucket in buckets], "array<array<int>>")
+    return f"coalesce({numbers}[{own}][int(array_position({texts}[{own}], {text}))], 0)"
 
-def category_flags(name: str, values: Sequence[str]) -> str:
-    """SQL for the column's flags as one array of doubles."""
-    with_spare_first = f"array_insert(array_repeat(0D, {len(values)}), {category_number(name, values)} + 1, 1D)"
-    return f"slice({with_spare_first}, 2, {len(values)})"
+
+def flag_encoder(spark: SparkSession, sizes: Mapping[str, int], outputs: Sequence[str]) -> OneHotEncoderModel:
+    """A Spark ML stage from columns of places, counted from 0, to sparse vectors of flags with the given sizes.
+
+    A place equal to the size stands for an unseen value and sets no flag. No data is read.
+    """
+    places = (
+        F.col("id").alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": size + 1}})
+        for name, size in sizes.items()
+    )
+    encoder = OneHotEncoder(inputCols=list(sizes), outputCols=list(outputs), dropLast=True)
+    return encoder.fit(spark.range(0).select(*places))
 
 
 def one_hot_encode(

@@ -2,7 +2,7 @@
 
 A fit is started by k-means|| over all rows. Each iteration is one pass in which tasks tally their own
 vectors; only the centres travel. Unlike MLlib's estimator, a pass serves any number of models, a fit can
-start from given centres, and the result doesn't depend on row order or file layout.
+start from given centres, and the result doesn't depend on row order or file layout. Sparse vectors stay sparse.
 ``KMeans(method="mllib")`` uses MLlib's estimator instead.
 """
 
@@ -18,9 +18,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 
 from tabcluster.functions.columns import column
-from tabcluster.functions.geometry import distinct_sample, merge_samples, nearest, squared_norms
+from tabcluster.functions.geometry import distinct_sample, merge_samples, nearest, squared_gaps
 from tabcluster.functions.lloyd import MAX_ITERATIONS, TOLERANCE, CentreSets, Fit, converge
 from tabcluster.functions.seeding import MAX_CENTRES, fit_all, tally_sets
+from tabcluster.functions.sparse import Vectors
 from tabcluster.functions.vectors import is_ml_vector
 from tabcluster.operators.points import Points, with_computed
 from tabcluster.operators.scaling import SCALED_FEATURES
@@ -52,16 +53,32 @@ class Centres:
         """Append the nearest ``centre_id``, ties to the lower one, and the ``sq_distance`` to it."""
         ids, coordinates = self.ids, self.coordinates
 
-        def locate(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        def locate(vectors: Vectors) -> tuple[np.ndarray, np.ndarray]:
             labels = nearest(vectors, coordinates)
-            return ids[labels], squared_norms(vectors - coordinates[labels])
+            return ids[labels], squared_gaps(vectors, coordinates, labels)
 
-        return with_computed(frame, vector, locate, "centre_id bigint, sq_distance double")
+        return with_computed(frame, vector, locate, "centre_id bigint, sq_distance double", sparse=True)
 
     def predict(self, frame: DataFrame, vector: str, output: str = "prediction") -> DataFrame:
         """Append just the id of the nearest centre, as an integer."""
         ids, coordinates = self.ids, self.coordinates
-        return with_computed(frame, vector, lambda vectors: [ids[nearest(vectors, coordinates)]], f"{output} int")
+
+        def label(vectors: Vectors) -> list[np.ndarray]:
+            return [ids[nearest(vectors, coordinates)]]
+
+        return with_computed(frame, vector, label, f"{output} int", sparse=True)
+
+    def totals(self, frame: DataFrame, vector: str, label: str) -> tuple[np.ndarray, np.ndarray]:
+        """For each centre, the number of rows whose ``label`` is its id, and their squared distances to it."""
+        centres = dict(zip(self.ids.tolist(), self.coordinates))
+
+        def summarise(vectors: Vectors, centre_id: int) -> dict[int, np.ndarray]:
+            gaps = squared_gaps(vectors, centres[centre_id][None], np.zeros(len(vectors), np.int64))
+            return {centre_id: np.array([len(gaps), gaps.sum()])}
+
+        found = Points.of(frame, vector, label).sparse().fold(summarise)
+        sizes, costs = np.transpose([found.get(centre_id, np.zeros(2)) for centre_id in centres])
+        return sizes.astype(np.int64), costs
 
     def to_record(self) -> dict[str, Any]:
         """The model as JSON-ready data."""
@@ -109,37 +126,38 @@ def refine(
 ) -> dict[Hashable, Fit]:
     """Improve named sets of centres in shared passes. A centre without vectors stays where it is."""
     keyed = {(None, name): centres for name, centres in starts.items()}
-    with points.cached() as cached:
+    with points.sparse().cached() as cached:
         fits = converge(partial(tally_sets, cached.fold), keyed, max_iterations, tolerance)
     return {name: fits[None, name] for name in starts}
 
 
 def sample_distinct(points: Points, size: int) -> dict[Hashable, np.ndarray]:
     """Up to ``size`` distinct vectors of each group, the same ones for any order of the rows."""
-    samples = points.fold(
+    samples = points.sparse().fold(
         lambda vectors, group: {group: distinct_sample(vectors, size)}, partial(merge_samples, size=size)
     )
     return {group: vectors for group, (_, vectors) in samples.items()}
 
 
 def fit_groups(
-    points: Points, settings: Iterable[Setting], max_iterations: int = MAX_ITERATIONS
+    points: Points, settings: Iterable[Setting], max_iterations: int = MAX_ITERATIONS, rival: np.ndarray | None = None
 ) -> dict[tuple[Hashable, Setting], Fit]:
     """Fit every setting within every group of the points, in shared passes.
 
     No fitted centre is without vectors; a group with fewer than ``k`` distinct ones gets fewer centres.
+    ``rival`` centres are a second start for each fit, which counts if it ends cheaper.
     """
     settings = [setting.validated() for setting in settings]
-    with points.cached() as cached:
-        return fit_all(cached.fold, settings, max_iterations)
+    with points.sparse().cached() as cached:
+        return fit_all(cached.fold, settings, max_iterations, rival)
 
 
 def fit_settings(
-    points: Points, settings: Iterable[Setting], max_iterations: int = MAX_ITERATIONS
+    points: Points, settings: Iterable[Setting], max_iterations: int = MAX_ITERATIONS, rival: np.ndarray | None = None
 ) -> dict[Setting, Fit]:
     """Fit one model per setting to all of the points. Many settings take as many passes as one."""
     settings = list(settings)
-    fits = fit_groups(points, settings, max_iterations)
+    fits = fit_groups(points, settings, max_iterations, rival)
     if settings and not fits:
         raise ValueError("there are no usable rows to fit")
     return {setting: fits[None, setting] for setting in settings}

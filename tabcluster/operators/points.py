@@ -1,6 +1,7 @@
 """The two ways in which operators compute on feature vectors: per row, and summed over the table.
 
-Either way Spark hands each task Arrow batches of its own rows, and the task works on one batch at a time.
+Either way Spark hands each task Arrow batches of its own rows, and the task works on one batch at a time. A batch
+is a matrix, unless the operator says that it takes ``sparse`` ones: then wide sparse vectors stay compressed rows.
 """
 
 import pickle
@@ -8,6 +9,7 @@ import zlib
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
+from functools import partial
 from threading import Event
 from typing import Any
 
@@ -19,8 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from tabcluster.functions.batches import matrix_slices, rows_by_group, to_arrow, to_matrix
+from tabcluster.functions.batches import rows_by_group, to_arrow, vector_parts
 from tabcluster.functions.columns import column
+from tabcluster.functions.sparse import Vectors
 from tabcluster.functions.vectors import is_ml_vector
 
 # Tasks merge partial results by key, first into this many for each key and then into one.
@@ -33,7 +36,7 @@ DIRECT_BYTES = 4 * 2**20
 # A fold keeps one partial result per key in every task.
 MAX_FOLD_KEYS = 200_000
 
-Summarise = Callable[[np.ndarray, Hashable], Mapping[Hashable, Any]]
+Summarise = Callable[[Vectors, Hashable], Mapping[Hashable, Any]]
 Merge = Callable[[Any, Any], Any]
 
 _STATES = "bucket bigint, state binary"
@@ -44,9 +47,14 @@ def _transferable(frame: DataFrame, vector: str) -> Column:
 
 
 def with_computed(
-    frame: DataFrame, vector: str, compute: Callable[..., Sequence[np.ndarray]], schema: str, *others: str
+    frame: DataFrame,
+    vector: str,
+    compute: Callable[..., Sequence[np.ndarray]],
+    schema: str,
+    *others: str,
+    sparse: bool = False,
 ) -> DataFrame:
-    """Append the columns of ``schema``, which ``compute`` derives from a matrix of vectors.
+    """Append the columns of ``schema``, which ``compute`` derives from a batch of vectors.
 
     ``compute`` also gets the ``others`` columns as Arrow arrays. A null vector gives nulls.
     """
@@ -58,7 +66,7 @@ def with_computed(
         if not valid.any():
             return pa.nulls(len(valid), arrow_type)
         vectors, *rest = columns if valid.all() else (values.filter(valid) for values in columns)
-        parts = [compute(to_matrix(vectors[part]), *(other[part] for other in rest)) for part in matrix_slices(vectors)]
+        parts = [compute(batch, *(other[part] for other in rest)) for part, batch in vector_parts(vectors, sparse)]
         results = (to_arrow(np.concatenate(pieces)) for pieces in zip(*parts))
         typed = [values.cast(result.type) for values, result in zip(results, arrow_type, strict=True)]
         rows = pa.StructArray.from_arrays(typed, fields=list(arrow_type))
@@ -79,7 +87,8 @@ class Points:
     frame: DataFrame
     cached_partitions: int | None = None
     router: Callable[[np.ndarray], np.ndarray] | None = None
-    # Set once a pass has had partial results too large to collect, so that later passes don't try again.
+    keeps_sparse: bool = False
+    # Set while passes have partial results too large to collect, so that the next one doesn't try again.
     has_large_results: Event = field(default_factory=Event)
 
     @classmethod
@@ -107,28 +116,34 @@ class Points:
         """The same vectors, in the groups that ``router`` gives to the rows of a matrix."""
         return replace(self, router=router)
 
+    def sparse(self) -> "Points":
+        """The same vectors, for summaries and routers that take compressed rows too."""
+        return replace(self, keeps_sparse=True)
+
     def fold(self, summarise: Summarise, merge: Merge = np.add) -> dict[Hashable, Any]:
         """Summarise each batch of each group under some keys, and merge all summaries per key, in one pass.
 
         Keys and summaries must be made of plain Python and NumPy values.
         """
-        packed, router = self.cached_partitions is not None, self.router
+        packed, split = self.cached_partitions is not None, partial(_split, self.router, self.keeps_sparse)
 
         def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = (part for batch in (_unpack(batches) if packed else batches) for part in _split(batch, router))
+            parts = (part for batch in (_unpack(batches) if packed else batches) for part in split(batch))
             yield _encode(_merge_all((summarise(vectors, group) for vectors, group in parts), merge))
 
         def merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            states = (pickle.loads(state.as_py()) for batch in batches for state in batch["state"])
+            states = (_loads(state.as_py()) for batch in batches for state in batch["state"])
             yield _encode(_merge_all(states, merge))
 
         states = self._collect_if_small(fold_partition)
         if states is None:
-            partial = self.frame.mapInArrow(fold_partition, _STATES)
-            mergers = partial.withColumn("merger", F.spark_partition_id() % FAN_IN)
+            by_task = self.frame.mapInArrow(fold_partition, _STATES)
+            mergers = by_task.withColumn("merger", F.spark_partition_id() % FAN_IN)
             fewer = mergers.repartition("merger").mapInArrow(merge_partition, _STATES)
             states = fewer.repartition("bucket").mapInArrow(merge_partition, _STATES).collect()
-        return _merge_all((pickle.loads(row.state) for row in states), merge)
+            if sum(len(row.state) for row in states) * (self.cached_partitions or 0) <= DIRECT_BYTES:
+                self.has_large_results.clear()
+        return _merge_all((_loads(row.state) for row in states), merge)
 
     def _collect_if_small(self, fold_partition: Callable) -> list[Row] | None:
         """Every task's own result, unless one of them exceeds its share of ``DIRECT_BYTES`` and is withheld."""
@@ -161,11 +176,10 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from pa.ipc.open_stream(block.as_buffer())
 
 
-def _split(batch: pa.RecordBatch, router: Callable | None) -> Iterator[tuple[np.ndarray, Hashable]]:
+def _split(router: Callable | None, sparse: bool, batch: pa.RecordBatch) -> Iterator[tuple[Vectors, Hashable]]:
     if not batch.num_rows:
         return
-    for part in matrix_slices(batch["vector"]):
-        vectors = to_matrix(batch["vector"][part])
+    for part, vectors in vector_parts(batch["vector"], sparse):
         if router is None and batch.num_columns == 1:
             yield vectors, None
             continue
@@ -187,5 +201,15 @@ def _encode(state: Mapping[Hashable, Any]) -> pa.RecordBatch:
     buckets: dict[int, dict] = {}
     for key, summary in state.items():
         buckets.setdefault(zlib.crc32(ascii(key).encode()) % KEY_BUCKETS, {})[key] = summary
-    states = pa.array(map(pickle.dumps, buckets.values()), pa.binary())
+    states = pa.array(map(_dumps, buckets.values()), pa.binary())
     return pa.record_batch({"bucket": pa.array(buckets.keys(), pa.int64()), "state": states})
+
+
+def _dumps(state: Mapping[Hashable, Any]) -> bytes:
+    """Summaries of sparse vectors are mostly zeros, so they travel compressed, after their length."""
+    plain = pickle.dumps(state, protocol=5)
+    return len(plain).to_bytes(8) + pa.compress(plain, "zstd", asbytes=True)
+
+
+def _loads(data: bytes) -> Mapping[Hashable, Any]:
+    return pickle.loads(pa.decompress(data[8:], int.from_bytes(data[:8]), "zstd"))

@@ -5,15 +5,24 @@ from dataclasses import asdict, dataclass
 from math import sqrt
 from typing import Any
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabcluster.functions.columns import move_last, quoted, require_columns, small_frame, text_array
+from tabcluster.functions.columns import (
+    constant,
+    move_last,
+    quoted,
+    require_columns,
+    select_columns,
+    small_frame,
+    text_array,
+)
 from tabcluster.functions.values import to_float
 from tabcluster.functions.vectors import as_array
 from tabcluster.operators.cleaning import RowRule
-from tabcluster.operators.encoding import Vocabularies, category_flags, category_number, flag_names, one_hot_encode
+from tabcluster.operators.encoding import Vocabularies, category_number, flag_encoder, flag_names, one_hot_encode
 from tabcluster.operators.scaling import FEATURES, SCALED_FEATURES, Scaler, deviation
 from tabcluster.roles import ColumnRoles
 from tabcluster.sources.models import load_record, save_record
@@ -74,14 +83,45 @@ class Preparation:
 
     def transform(self, frame: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         """The usable rows as ``carry``, one float column per feature, ``features`` and ``scaled_features``."""
-        parts = [f"cast(array({', '.join(map(quoted, self.rule.numeric))}) AS array<double>)"]
-        parts += [category_flags(name, values) for name, values in self.vocabularies.items()]
-        require_columns(frame, self.rule.columns)
-        typed = self._typed(frame.where(self.rule.accepts()), carry)
-        packed = typed.withColumn(FEATURES, array_to_vector(F.expr(f"concat({', '.join(parts)})")))
-        wide = one_hot_encode(packed, self.vocabularies, flag_type="float", keep=carry)
+        wide = one_hot_encode(self._with_features(frame, carry), self.vocabularies, flag_type="float", keep=carry)
         return self.scaler.transform(move_last(wide, FEATURES))
 
+    def vectors(self, frame: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+        """The usable rows as ``carry``, ``features`` and ``scaled_features``, for vocabularies of any size.
+
+        They are sparse Spark ML vectors wherever that is shorter, made in the JVM without ever being dense.
+        """
+        return self.scaler.transform(select_columns(self._with_features(frame, carry), [*carry, FEATURES]))
+
+    def stages(self, spark: SparkSession) -> list[Transformer]:
+        """Standard Spark ML stages that drop unusable raw rows, and append both vectors to the others."""
+        inputs, encoders, working = self._encoding(spark)
+        return [
+            SQLTransformer(statement=f"SELECT *, {', '.join(inputs)} FROM __THIS__ WHERE {self.rule.condition}"),
+            *encoders,
+            self.scaler.stage(),
+            SQLTransformer(statement=f"SELECT * EXCEPT ({', '.join(working)}) FROM __THIS__"),
+        ]
+
+    def _encoding(self, spark: SparkSession) -> tuple[list[str], list[Transformer], list[str]]:
+        """SQL for the numbers and category places, the stages from there to ``features``, and all working columns."""
+        numbers = {f"_number_{index}": to_float(quoted(name)) for index, name in enumerate(self.rule.numeric)}
+        places, sizes = {}, {}
+        for index, (name, values) in enumerate(self.vocabularies.items()):
+            places[f"_place_{index}"] = f"pmod({category_number(name, values)} - 1, {len(values) + 1})"
+            sizes[f"_place_{index}"] = len(values)
+        flags = [f"{place}_flags" for place in places]
+        encoders = [flag_encoder(spark, sizes, flags)] if flags else []
+        assembler = VectorAssembler(inputCols=[*numbers, *flags], outputCol=FEATURES)
+        inputs = [f"{value} AS {name}" for name, value in (numbers | places).items()]
+        return inputs, [*encoders, assembler], [*numbers, *places, *flags]
+
+    def _with_features(self, frame: DataFrame, carry: Sequence[str]) -> DataFrame:
+        require_columns(frame, self.rule.columns)
+        inputs, encoders, working = self._encoding(frame.sparkSession)
+        typed = self._typed(frame.where(self.rule.accepts()), carry).selectExpr("*", *inputs)
+        return PipelineModel(encoders).transform(typed).drop(*working).withMetadata(FEATURES, {})
+
     def feature_columns(self, usable: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         """Rows that the rule has already accepted, as ``carry`` and one unscaled float column per feature."""
         return one_hot_encode(self._typed(usable, carry), self.vocabularies, flag_type="float", keep=carry)
@@ -100,15 +140,16 @@ class Preparation:
         its cost doesn't grow with the vocabularies. ``keep_unusable`` keeps the other rows, with a null.
         """
         require_columns(frame, self.rule.columns)
-        factors = [f"{factor!r}D" for factor in self.scaler.factors]
+        factors = self.scaler.factors
         indices = [str(index) for index in range(len(self.rule.numeric))]
-        values = [f"{to_float(quoted(name))} * {factors[index]}" for index, name in enumerate(self.rule.numeric)]
+        values = [f"{to_float(quoted(name))} * {factors[index]!r}D" for index, name in enumerate(self.rule.numeric)]
         numbers, offset = {}, len(indices)
         for name, vocabulary in self.vocabularies.items():
             number = f"category_number_{len(numbers)}"
             numbers[number] = F.expr(category_number(name, vocabulary))
             indices.append(f"{offset} + greatest({number} - 1, 0)")
-            values.append(f"get(array(0D, {', '.join(factors[offset : offset + len(vocabulary)])}), {number})")
+            scaled_flags = constant([0.0, *factors[offset : offset + len(vocabulary)]], "array<double>")
+            values.append(f"get({scaled_flags}, {number})")
             offset += len(vocabulary)
         point = F.expr(
             f"named_struct('type', 0Y, 'size', {offset}, "

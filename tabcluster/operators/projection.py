@@ -1,7 +1,13 @@
-"""Principal components and correlations, both from a covariance matrix that takes a single pass."""
+"""Principal components and correlations.
+
+Few features have a small covariance matrix, which takes a single pass. That of many features is never formed: their
+axes come from block power iteration, in which each pass multiplies the matrix with a few directions. A task then
+holds only those directions, and sparse vectors stay sparse.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +17,18 @@ from pyspark.sql import functions as F
 
 from tabcluster.functions.batches import to_lists
 from tabcluster.functions.columns import text_array
-from tabcluster.functions.geometry import Moments, merge_moments, moments, squared_norms
+from tabcluster.functions.geometry import (
+    Moments,
+    along,
+    column_moments,
+    merge_moments,
+    moments,
+    scatter_along,
+    squared_gaps,
+    squared_norms,
+)
+from tabcluster.functions.sparse import SparseRows, Vectors
+from tabcluster.functions.spectrum import leading_eigenpairs
 from tabcluster.operators.points import Points, with_computed
 
 COMPONENTS = 5
@@ -23,6 +40,16 @@ SIGN_LOADING = 1e-9
 # Every task holds a dense matrix of this many features squared.
 MAX_COVARIANCE_WIDTH = 5000
 
+# Axes among more features than this are found by iteration, with this many directions beyond those wanted.
+DIRECT_WIDTH = 512
+SPARE_AXES = 11
+
+# Iteration ends once the covariance turns no axis aside by more than this share of its variance.
+AXIS_TOLERANCE = 1e-11
+
+# Enough for a plot: the components' variances are then right to about five digits.
+PLOT_TOLERANCE = 1e-3
+
 
 @dataclass(frozen=True, eq=False)
 class Covariance:
@@ -53,38 +80,56 @@ class Covariance:
 
 @dataclass(frozen=True, eq=False)
 class PrincipalAxes:
-    """Unit ``axes``, one per row by falling variance, with each one's share of the total variance."""
+    """Unit ``axes``, one per row by falling variance, with those ``variances`` and their shares of the total."""
 
     mean: np.ndarray
     axes: np.ndarray
+    variances: np.ndarray
     explained_shares: np.ndarray
 
     @classmethod
-    def fit(cls, points: Points, components: int = COMPONENTS, min_rows: int = 2) -> "PrincipalAxes":
+    def fit(
+        cls,
+        points: Points,
+        components: int = COMPONENTS,
+        min_rows: int = 2,
+        tolerance: float = AXIS_TOLERANCE,
+        direct_width: int = DIRECT_WIDTH,
+        allow_fewer: bool = False,
+    ) -> "PrincipalAxes":
         """Find the leading axes, signed by a fixed rule so that a one-sided cut means the same every time.
 
-        Under two rows determine no axes. A lower ``min_rows`` accepts arbitrary ones instead of failing.
+        Under two rows determine no axes. A lower ``min_rows`` accepts arbitrary ones instead of failing, and
+        ``allow_fewer`` accepts as many axes as there are features.
+
+        Vectors beyond ``direct_width`` take several passes. By default their axes are those of a single pass to
+        about nine digits; a larger ``tolerance`` saves passes, and variances err only by about its square.
         """
-        covariance = Covariance.of(points)
-        if covariance.rows < min_rows:
-            raise ValueError(f"principal components need at least {min_rows} rows; there are {covariance.rows}")
-        if not covariance.rows:
-            return cls(covariance.mean, np.empty((components, 0)), np.zeros(components))
-        if len(covariance.mean) < components:
-            raise ValueError(f"{components} components need as many features; there are {len(covariance.mean)}")
-        variances = covariance.matrix.diagonal()
-        # A negative stand-in variance sorts constant features last, even among axes without variance.
-        spectrum, directions = np.linalg.eigh(covariance.matrix - np.diag(variances == 0) * variances.max())
-        axes = directions.T[::-1][:components]
-        leading = axes[np.arange(components), (np.abs(axes) > SIGN_LOADING).argmax(axis=1)]
-        shares = np.maximum(spectrum[::-1][:components], 0) / (variances.sum() or 1)
-        return cls(covariance.mean, axes * np.sign(leading)[:, None], shares)
+        found = points.sparse().fold(partial(_affordable_moments, direct_width), merge_moments)
+        rows, mean, scatter = found.get("all", (0, np.empty(0), None))
+        if rows < min_rows:
+            raise ValueError(f"principal components need at least {min_rows} rows; there are {rows}")
+        if not rows:
+            return cls(mean, np.empty((components, 0)), np.zeros(components), np.zeros(components))
+        if len(mean) < components and not allow_fewer:
+            raise ValueError(f"{components} components need as many features; there are {len(mean)}")
+        if scatter.ndim == 2:
+            total, (spectrum, axes) = scatter.trace(), _direct_axes(scatter, components)
+        else:
+            total, (spectrum, axes) = scatter.sum(), _iterated_axes(points, mean, scatter > 0, components, tolerance)
+        signs = np.sign(axes[np.arange(len(axes)), (np.abs(axes) > SIGN_LOADING).argmax(axis=1)])
+        spectrum = np.maximum(spectrum, 0)
+        return cls(mean, axes * signs[:, None], spectrum / max(rows - 1, 1), spectrum / (total or 1))
 
     def project(self, frame: DataFrame, vector: str) -> DataFrame:
         """Append ``pc1``, ``pc2``, ...: the dot products of each vector, not centred, with the axes."""
         axes = self.axes
+
+        def components(vectors: Vectors) -> list[np.ndarray]:
+            return [along(vectors, axis) for axis in axes]
+
         schema = ", ".join(f"pc{number} double" for number in range(1, len(axes) + 1))
-        return with_computed(frame, vector, lambda vectors: [_along(vectors, axis) for axis in axes], schema)
+        return with_computed(frame, vector, components, schema, sparse=True)
 
     def transform(self, frame: DataFrame, vector: str, output: str = "pca") -> DataFrame:
         """Append the same components as one vector, for operators that work on vectors."""
@@ -96,13 +141,25 @@ class PrincipalAxes:
         """Append ``residual``: the squared length of what the mean and the axes leave unexplained."""
         mean, axes = self.mean, self.axes
 
-        def residuals(vectors: np.ndarray) -> list[np.ndarray]:
+        def residuals(vectors: Vectors) -> list[np.ndarray]:
+            if isinstance(vectors, SparseRows):
+                whole = squared_gaps(vectors, mean[None], np.zeros(len(vectors), np.int64))
+                return [np.maximum(whole - sum((along(vectors, axis) - mean @ axis) ** 2 for axis in axes), 0)]
             left = vectors - mean
             for axis in axes:
-                left -= np.outer(_along(left, axis), axis)
+                left -= np.outer(along(left, axis), axis)
             return [squared_norms(left)]
 
-        return with_computed(frame, vector, residuals, "residual double")
+        return with_computed(frame, vector, residuals, "residual double", sparse=True)
+
+    def to_record(self) -> dict[str, list]:
+        """The axes as JSON-ready data."""
+        return {name: values.tolist() for name, values in vars(self).items()}
+
+    @classmethod
+    def from_record(cls, record: dict[str, list]) -> "PrincipalAxes":
+        """The inverse of ``to_record``."""
+        return cls(**{name: np.array(values) for name, values in record.items()})
 
 
 def _full_moments(vectors: np.ndarray, _group: None) -> dict[str, Moments]:
@@ -111,9 +168,29 @@ def _full_moments(vectors: np.ndarray, _group: None) -> dict[str, Moments]:
     return {"all": moments(vectors, full=True)}
 
 
-def _along(vectors: np.ndarray, axis: np.ndarray) -> np.ndarray:
-    """Dot products as row-wise sums. A matrix product could give equal vectors results that differ slightly."""
-    return (vectors * axis).sum(axis=1)
+def _affordable_moments(direct_width: int, vectors: Vectors, _group: None) -> dict[str, Moments]:
+    return {"all": moments(vectors, full=True) if vectors.shape[1] <= direct_width else column_moments(vectors)}
+
+
+def _direct_axes(scatter: np.ndarray, components: int) -> tuple[np.ndarray, np.ndarray]:
+    spreads = scatter.diagonal()
+    # A negative stand-in variance sorts constant features last, even among axes without variance.
+    spectrum, directions = np.linalg.eigh(scatter - np.diag(spreads == 0) * spreads.max())
+    return spectrum[::-1][:components], directions.T[::-1][:components]
+
+
+def _iterated_axes(
+    points: Points, mean: np.ndarray, varies: np.ndarray, components: int, tolerance: float
+) -> tuple[np.ndarray, np.ndarray]:
+    # Constant features get loadings only if the others are too few to carry all axes.
+    usable = varies | (np.cumsum(~varies) <= components - np.count_nonzero(varies))
+    start = np.random.default_rng(0).normal(size=(components + SPARE_AXES, len(mean))) * usable
+    with points.sparse().cached() as cached:
+
+        def multiply(axes: np.ndarray) -> np.ndarray:
+            return cached.fold(lambda vectors, _: {"all": scatter_along(vectors, mean, axes)})["all"] * varies
+
+        return leading_eigenpairs(multiply, start, components, tolerance)
 
 
 def without_outliers(projected: DataFrame, cut: float = OUTLIER_CUT) -> DataFrame:

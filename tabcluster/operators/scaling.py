@@ -75,13 +75,16 @@ class Scaler:
         """What each position is multiplied by: one over its deviation, or 0 if it is constant."""
         return [1 / spread if spread else 0.0 for spread in self.deviations]
 
+    def stage(self, vector: str = FEATURES, output: str = SCALED_FEATURES) -> ElementwiseProduct:
+        """The scaling, without centring, as a Spark ML stage. It keeps sparse vectors sparse."""
+        return ElementwiseProduct(scalingVec=Vectors.dense(self.factors), inputCol=vector, outputCol=output)
+
     def transform(
         self, frame: DataFrame, vector: str = FEATURES, output: str = SCALED_FEATURES, with_mean: bool = False
     ) -> DataFrame:
         """Append the scaled vector, in the input's form. Centring is opt-in: it makes sparse vectors dense."""
         if is_ml_vector(frame, vector) and not with_mean:
-            product = ElementwiseProduct(scalingVec=Vectors.dense(self.factors), inputCol=vector, outputCol=output)
-            return product.transform(frame)
+            return self.stage(vector, output).transform(frame)
         values = as_array(frame, vector)
         if with_mean:
             means = F.lit(list(self.means)).cast("array<double>")

@@ -143,6 +143,8 @@ def write_tables(folder: Path, empty: bool = False) -> str:
             for index, (name, k, seed) in enumerate(_REQUESTS)
         ],
     }
+    dishes = _panels(random.Random(1), [[(one + other) / 2 for one, other in zip(anchors[0], far)] for far in anchors])
+    tables["blend_panels"] = [{"panel_id": row["panel_id"], "readings": row["readings"]} for row in dishes]
     for name, rows in tables.items():
         kept = [] if empty and name != "start_centres" else pick.sample(rows, len(rows))
         table = pa.Table.from_pylist(kept, to_arrow_schema(DataType.fromDDL(TABLE_SCHEMAS[name])))

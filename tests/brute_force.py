@@ -42,11 +42,12 @@ def parse_exports(folder: str) -> list[dict]:
 class Prepared:
     """The usable rows of a raw table with their scaled feature matrix."""
 
-    def __init__(self, raw: list[dict]):
-        self.columns = [name for name in DATA_COLUMNS if 2 * sum(is_missing(row[name]) for row in raw) <= len(raw)]
-        self.numeric = [name for name in self.columns if name not in CATEGORY_COLUMNS]
+    def __init__(self, raw: list[dict], further_categories: tuple[str, ...] = ()):
+        candidates, categories = (*further_categories, *DATA_COLUMNS), (*CATEGORY_COLUMNS, *further_categories)
+        self.columns = [name for name in candidates if 2 * sum(is_missing(row[name]) for row in raw) <= len(raw)]
+        self.numeric = [name for name in self.columns if name not in categories]
         self.rows = [row for row in raw if self.status(row) == "scored"]
-        self.categorical = [name for name in CATEGORY_COLUMNS if name in self.columns]
+        self.categorical = [name for name in categories if name in self.columns]
         self.flags = [(name, value) for name in self.categorical for value in sorted({row[name] for row in self.rows})]
         self.names = self.numeric + [f"{name}_{value}" for name, value in self.flags]
         features = self._features(self.rows)
@@ -74,11 +75,11 @@ def prepared_products(folder: str) -> Prepared:
 
 
 @cache
-def panels(folder: str) -> tuple[np.ndarray, np.ndarray]:
+def panels(folder: str, name: str = "nutrient_panels") -> tuple[np.ndarray, np.ndarray]:
     """The ids, ascending, and the readings of the usable panels."""
     usable = sorted(
         (row["panel_id"], row["readings"])
-        for row in table(folder, "nutrient_panels")
+        for row in table(folder, name)
         if len(row["readings"] or []) == PANEL_WIDTH and np.isfinite(np.array(row["readings"], dtype=float)).all()
     )
     return tuple(map(np.array, zip(*usable)))

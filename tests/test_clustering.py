@@ -93,11 +93,12 @@ def test_large_summaries_reach_the_session_once_however_many_tasks_made_them(spa
         return rows
 
     monkeypatch.setattr(type(frame), "collect", measured)
+    incompressible = np.random.default_rng(0).integers(2**55, size=100_000)
     for partitions in (2, 9):
         collected.append(0)
         with Points.of(frame.repartition(partitions), "vector").cached() as cached:
-            sums = cached.fold(lambda vectors, _: {key: np.full(100_000, len(vectors)) for key in "abc"})
-        assert {key: set(values) for key, values in sums.items()} == dict.fromkeys("abc", {200})
+            sums = cached.fold(lambda vectors, _: {key: incompressible * len(vectors) for key in "abc"})
+        assert sorted(sums) == list("abc") and all((values == 200 * incompressible).all() for values in sums.values())
     assert collected[0] == collected[1] < 2_500_000
 
 
