@@ -9,7 +9,17 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
+from pyspark.sql.types import (
+    ArrayType,
+    AtomicType,
+    BinaryType,
+    BooleanType,
+    DataType,
+    NumericType,
+    StringType,
+    StructType,
+    UserDefinedType,
+)
 
 from tabcluster.functions.columns import quoted
 from tabcluster.sources.files import Location
@@ -104,7 +114,7 @@ class Snapshot:
 
 def snapshot(frame: DataFrame, **figures: Column) -> Snapshot:
     """Checkpoint a table and measure it in the same pass. Retried tasks can only raise the counts."""
-    row_bytes = " + ".join(map(_field_bytes, frame.schema))
+    row_bytes = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in frame.schema)
     observation = Observation()
     observed = frame.observe(
         observation,
@@ -117,12 +127,15 @@ def snapshot(frame: DataFrame, **figures: Column) -> Snapshot:
     return Snapshot(stored, measured.pop("rows"), measured.pop("bytes"), measured)
 
 
-def _field_bytes(field: StructField) -> str:
-    name, kind = quoted(field.name), field.dataType
+def _bytes_of(name: str, kind: DataType) -> str:
     if isinstance(kind, StringType | BinaryType):
         return f"24L + coalesce(octet_length({name}), 0)"
     if isinstance(kind, AtomicType):
         return "16L"
-    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType | BooleanType):
         return f"32L + 8L * coalesce(array_size({name}), 0)"
+    if isinstance(kind, UserDefinedType):
+        return _bytes_of(f"cast({name} AS {kind.sqlType().simpleString()})", kind.sqlType())
+    if isinstance(kind, StructType):
+        return " + ".join(["16L", *(_bytes_of(f"{name}.{quoted(field.name)}", field.dataType) for field in kind)])
     return f"32L + 2L * coalesce(octet_length(to_json({name})), 0)"
