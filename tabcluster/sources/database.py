@@ -1,41 +1,77 @@
 """Named tables in a relational database, reached over JDBC with the caller's connection settings."""
 
+import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
+from itertools import accumulate
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, StringType
 
-from tabcluster.functions.columns import require_columns
+from tabcluster.functions.columns import column, require_columns
 from tabcluster.sources.files import Location
-from tabcluster.sources.scratch import is_single_process
+from tabcluster.sources.key_ranges import range_conditions, ranking_query
+from tabcluster.sources.scratch import is_single_process, temporary_folder, written
 from tabcluster.sources.store import identifier, table_name
 
-# Datasets have no key, so each stored row gets one: unique, and spread evenly over all 64-bit integers.
-# Reads are split on it, and it shows whether a retried task has written its rows twice.
+logger = logging.getLogger(__name__)
+
+# Datasets have no key, so each stored row gets a number. Its unique index turns away a second commit of the same
+# rows, and reads are split on it.
 _ROW_KEY = "row_key"
+
+# A load commits this many rows at a time at most, and tries each such part this often.
+PART_ROWS = 1_000_000
 _LOAD_ATTEMPTS = 3
 
+# A table without integers is split on this many text columns: the most varied ones among its first rows.
+_TEXT_KEYS = 3
+_GLANCE_ROWS = 1000
+
+# The JDBC type codes of CHAR, VARCHAR, NCHAR and NVARCHAR. Other text is a large object, which can't be compared.
+_COMPARABLE_TEXT = (1, 12, -15, -9)
+
 # Session settings with this prefix are the JDBC options of ``Database.from_session``.
 SETTING_PREFIX = "spark.tabcluster.jdbc."
 
-# How to rename a table, by JDBC subprotocol.
-_STANDARD_RENAME = "ALTER TABLE {old} RENAME TO {new}"
-_RENAME = {
-    "db2": "RENAME TABLE {old} TO {new}",
-    "derby": "RENAME TABLE {old} TO {new}",
-    "sqlserver": "EXEC sp_rename '{old}', {new}",
+
+class _Syntax(NamedTuple):
+    """What databases spell differently and Spark's dialects don't cover."""
+
+    rename: str = "ALTER TABLE {old} RENAME TO {new}"
+    text: str = "'{}'"
+    start_of_text: str = "CAST({} AS VARCHAR(64))"
+    orders_windows: bool = True
+
+
+# By JDBC subprotocol.
+_SYNTAX = {
+    "db2": _Syntax("RENAME TABLE {old} TO {new}"),
+    "derby": _Syntax("RENAME TABLE {old} TO {new}", orders_windows=False),
+    "mysql": _Syntax(start_of_text="LEFT({}, 64)"),
+    "sqlserver": _Syntax("EXEC sp_rename '{old}', {new}", "N'{}'", "CAST({} AS NVARCHAR(64))"),
 }
 
 
+class _Part(NamedTuple):
+    """A staged file of rows, which get consecutive keys."""
+
+    path: str
+    first_key: int
+    rows: int
+
+
 class Database:
     """Tables ``schema.name`` behind a JDBC ``url``, read and written over up to ``connections`` at once.
 
     ``options`` go to Spark's JDBC source unchanged: user, password, batch size and so on. ``split_on``
-    names, for tables ``schema.name`` that others wrote, an integer column on which jobs split their reads.
+    names, for tables ``schema.name`` that others wrote, the columns on which jobs split their reads.
     """
 
     def __init__(
@@ -44,7 +80,8 @@ class Database:
         url: str,
         options: Mapping[str, str] | None = None,
         connections: int = 8,
-        split_on: Mapping[str, str] | None = None,
+        split_on: Mapping[str, str | Sequence[str]] | None = None,
+        part_rows: int = PART_ROWS,
     ):
         if not url or not url.startswith("jdbc:"):
             raise ValueError("a JDBC url is required")
@@ -52,7 +89,8 @@ class Database:
         self._split_on = {table.lower(): key for table, key in (split_on or {}).items()}
         self._options = {"url": url, "numPartitions": str(connections), **(options or {})}
         self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
-        self._rename = _RENAME.get(url.split(":")[1], _STANDARD_RENAME)
+        self._syntax = _SYNTAX.get(url.split(":")[1], _Syntax())
+        self._connections, self._part_rows = int(self._options["numPartitions"]), part_rows
         with closing(self._connect()) as connection:
             self._upper_case = connection.getMetaData().storesUpperCaseIdentifiers()
 
@@ -75,6 +113,11 @@ class Database:
         # Derby stores text as CLOBs, which it cannot compare.
         return cls(spark, f"jdbc:derby:{path}/database;create=true", {"pushDownPredicate": "false"})
 
+    @property
+    def options(self) -> dict[str, str]:
+        """The options with which Spark's own JDBC source reaches this database."""
+        return dict(self._options)
+
     def exists(self, namespace: str, name: str) -> bool:
         """Whether the table has been completely written."""
         schema, table = self._folded(namespace), self._folded(name)
@@ -82,58 +125,108 @@ class Database:
             found = connection.getMetaData().getTables(None, schema, table, None)
             return _lists(found, {"TABLE_SCHEM": schema, "TABLE_NAME": table})
 
-    def read(self, namespace: str, name: str, split_on: str | None = None) -> DataFrame:
-        """The table's rows, read in parallel.
+    def read(self, namespace: str, name: str, split_on: str | Sequence[str] | None = None) -> DataFrame:
+        """The table's rows, read in parallel, each once.
 
-        Reads are split on the integer column ``split_on``; by default on the key that ``replace`` adds, or else on
-        the first integer column. Only a table without any is read over one connection.
+        Reads are split on ``split_on``: one integer column, or one or more text columns, which may hold nulls and
+        repeated values. The default is the key that ``replace`` adds, else the first integer column, else the most
+        varied text columns. Only a table with neither integers nor text is read over one connection.
         """
         if not self.exists(namespace, name):
             raise LookupError(f"{table_name(namespace, name)} does not exist in the database")
         table = self._address(namespace, name)
         whole = self._scan(dbtable=table)
-        split_on = split_on or self._split_on.get(table_name(namespace, name))
-        if split_on is None and _ROW_KEY not in whole.columns:
-            split_on = next((field.name for field in whole.schema if isinstance(field.dataType, IntegralType)), None)
-        if split_on is not None:
-            require_columns(whole, [split_on])
-            key = self._dialect.quoteIdentifier(split_on)
-            low, high = self._scan(query=f"SELECT MIN({key}) AS low, MAX({key}) AS high FROM {table}").first()
-        elif _ROW_KEY in whole.columns:
-            split_on, low, high = _ROW_KEY, -(2**63), 2**63 - 1
-        else:
-            return whole
-        ranges = self._scan(dbtable=table, partitionColumn=split_on, lowerBound=low or 0, upperBound=high or 0)
-        return ranges.drop(_ROW_KEY)
+        integers, texts = _columns_of(whole, IntegralType), _columns_of(whole, StringType)
+        keys = split_on or self._split_on.get(table_name(namespace, name))
+        keys = keys or (_ROW_KEY if _ROW_KEY in integers else integers[:1] or _most_varied(whole, texts))
+        keys = [keys] if isinstance(keys, str) else list(keys)
+        require_columns(whole, keys)
+        if len(keys) == 1 and keys[0] in integers:
+            return self._integer_ranges(table, keys[0]).drop(_ROW_KEY)
+        if not set(keys) <= set(texts):
+            raise ValueError("reads can be split on one integer column, or on text columns")
+        return (self._text_ranges(table, keys) if keys else whole).drop(*{_ROW_KEY} & set(integers))
+
+    def _integer_ranges(self, table: str, name: str) -> DataFrame:
+        key = self._dialect.quoteIdentifier(name)
+        low, high = self._scan(query=f"SELECT MIN({key}) AS low, MAX({key}) AS high FROM {table}").first()
+        return self._scan(dbtable=table, partitionColumn=name, lowerBound=low or 0, upperBound=high or 0)
+
+    def _text_ranges(self, table: str, names: Sequence[str]) -> DataFrame:
+        keys = [self._dialect.quoteIdentifier(name) for name in names]
+        with closing(self._connect()) as connection:
+            described = connection.createStatement().executeQuery(f"SELECT {', '.join(keys)} FROM {table} WHERE 1 = 0")
+            for place, key in enumerate(keys):
+                if described.getMetaData().getColumnType(place + 1) not in _COMPARABLE_TEXT:
+                    keys[place] = self._syntax.start_of_text.format(key)
+        rows, boundaries = self._count(table), []
+        if places := sorted({1 + rows * part // self._connections for part in range(1, self._connections)}):
+            ranked = self._scan(query=ranking_query(table, keys, places, self._syntax.orders_windows))
+            boundaries = [row[1:] for row in sorted(ranked.collect())]
+        conditions = range_conditions(keys, boundaries, self._syntax.text)
+        return self.spark.read.jdbc(self._options["url"], table, predicates=conditions, properties=self._options)
 
     def replace(self, namespace: str, name: str, frame: DataFrame) -> None:
-        """Replace the table's definition and rows. The old table stays until the new one is complete."""
-        target = self._address(namespace, name)
+        """Replace the table's definition and rows. The old table stays until the new one is complete.
+
+        The rows are staged in the shared folder and committed part by part. Committing a part again changes nothing,
+        so a retried task does no harm, and a failed part is written again by itself.
+        """
+        target, draft_name = self._address(namespace, name), f"draft_{uuid.uuid4().hex[:16]}"
+        draft = self._address(namespace, draft_name)
         with closing(self._connect()) as connection:
             has_schema = _lists(connection.getMetaData().getSchemas(), {"TABLE_SCHEM": self._folded(namespace)})
         if not has_schema:
             self._execute(f"CREATE SCHEMA {self._address(namespace)}")
-        draft = self._load_draft(namespace, frame)
-        drop = [f"DROP TABLE {target}"] if self.exists(namespace, name) else []
-        self._execute(*drop, self._rename.format(old=draft, new=self._address(name)))
-
-    def _load_draft(self, namespace: str, frame: DataFrame) -> str:
-        """Write the rows to a new table. A task lost just after its commit is run again, so check for that."""
-        spread = frame.repartition(int(self._options["numPartitions"]))
-        keyed = spread.withColumn(_ROW_KEY, F.xxhash64(F.monotonically_increasing_id()))
+        try:
+            definition = frame.limit(0).select("*", F.lit(0).cast("bigint").alias(_ROW_KEY))
+            definition.write.jdbc(self._options["url"], draft, properties=self._options)
+            index, key = self._address(f"{draft_name}_key"), self._dialect.quoteIdentifier(_ROW_KEY)
+            self._execute(f"CREATE UNIQUE INDEX {index} ON {draft} ({key})")
+            with temporary_folder(self.spark, "load") as folder:
+                self._load(draft, self._stage(frame, f"{folder}/parts"), frame)
+            drop = [f"DROP TABLE {target}"] if self.exists(namespace, name) else []
+            self._execute(*drop, self._syntax.rename.format(old=draft, new=self._address(name)))
+        finally:
+            if self.exists(namespace, draft_name):
+                self._execute(f"DROP TABLE {draft}")
+
+    def _stage(self, frame: DataFrame, folder: str) -> list[_Part]:
+        """Fix which rows form which part, so that every attempt at a part writes the same rows under the same keys."""
+        staged = written(frame.repartition(self._connections), folder, maxRecordsPerFile=str(self._part_rows))
+        files = sorted(staged.groupBy(staged.metadataColumn("_metadata")["file_name"]).count().collect())
+        first_keys = accumulate((rows for _, rows in files), initial=0)
+        return [_Part(f"{folder}/{name}", first_key, rows) for (name, rows), first_key in zip(files, first_keys)]
+
+    def _load(self, draft: str, parts: Sequence[_Part], frame: DataFrame) -> None:
+        """Commit each part in a Spark job of its own, so that the failure of one leaves the others running."""
+
+        def commit(part: _Part) -> None:
+            rows = self.spark.read.schema(frame.schema).parquet(part.path)
+            keyed = rows.withColumn(_ROW_KEY, rows.metadataColumn("_metadata")["row_index"] + part.first_key)
+            keyed.coalesce(1).write.format("jdbc").options(**self._options, dbtable=draft).mode("append").save()
+
+        for attempts_left in reversed(range(_LOAD_ATTEMPTS)):
+            with ThreadPoolExecutor(self._connections) as pool:
+                jobs = {part: pool.submit(inheritable_thread_target(self.spark)(commit), part) for part in parts}
+            parts = [part for part, job in jobs.items() if job.exception() and not self._keep_if_whole(draft, part)]
+            if not parts:
+                return
+            if not attempts_left:
+                raise jobs[parts[0]].exception()
+            logger.warning("writing %d of the parts of %s again", len(parts), draft)
+
+    def _keep_if_whole(self, draft: str, part: _Part) -> bool:
+        """Whether a part whose job failed had been committed all the same. Any fragment of it is removed."""
         key = self._dialect.quoteIdentifier(_ROW_KEY)
-        for _ in range(_LOAD_ATTEMPTS):
-            name, is_sound = f"draft_{uuid.uuid4().hex[:16]}", False
-            draft = self._address(namespace, name)
-            try:
-                keyed.write.format("jdbc").options(**self._options, dbtable=draft).save()
-                is_sound = self._scan(query=f"SELECT {key} FROM {draft} GROUP BY {key} HAVING COUNT(*) > 1").isEmpty()
-            finally:
-                if not is_sound and self.exists(namespace, name):
-                    self._execute(f"DROP TABLE {draft}")
-            if is_sound:
-                return draft
-        raise RuntimeError(f"retried tasks wrote rows twice in each of {_LOAD_ATTEMPTS} loads")
+        rows = f"{draft} WHERE {key} BETWEEN {part.first_key} AND {part.first_key + part.rows - 1}"
+        if self._count(rows) == part.rows:
+            return True
+        self._execute(f"DELETE FROM {rows}")
+        return False
+
+    def _count(self, rows: str) -> int:
+        return int(self._scan(query=f"SELECT COUNT(*) AS total FROM {rows}").first()[0])
 
     def _scan(self, **options: object) -> DataFrame:
         return self.spark.read.format("jdbc").options(**self._options | options).load()
@@ -162,6 +255,17 @@ class Database:
         return ".".join(self._dialect.quoteIdentifier(self._folded(name)) for name in names)
 
 
+def _columns_of(frame: DataFrame, kind: type) -> list[str]:
+    return [field.name for field in frame.schema if isinstance(field.dataType, kind)]
+
+
+def _most_varied(table: DataFrame, names: Sequence[str]) -> list[str]:
+    """The columns with the most distinct values among the table's first rows. Only hashes are fetched to here."""
+    hashes = table.select(*(F.hash(column(name)) for name in names)).take(_GLANCE_ROWS)
+    variety = {name: len(set(values)) for name, values in zip(names, zip(*hashes))}
+    return sorted(variety, key=variety.get, reverse=True)[:_TEXT_KEYS]
+
+
 def _lists(results: JavaObject, wanted: Mapping[str, str]) -> bool:
     """Whether a JDBC result set has a row with these values."""
     while results.next():

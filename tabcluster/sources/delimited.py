@@ -2,12 +2,15 @@
 
 Exports are read as lines and cut into fields by column expressions. Spark's CSV reader would fail the whole load on
 a line with too many fields, and would silently skip a line that holds nothing but a control character.
+
+Spark gives text lines no numbers, but it does count the rows of a task. Exports are therefore scanned with one file
+split per task, and a header is the first row of a task whose split starts its file. No line leaves the JVM.
 """
 
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Sequence
+from math import ceil
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,9 @@ _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'((?:"{_QUOTED_TEXT})?+[^\t]*+)(?:\t|\z)'
 _QUOTED_FIELD = rf'\A"({_QUOTED_TEXT})"?\z'
 
+# The low bits of ``monotonically_increasing_id`` count the rows of a task.
+_TASK_ROWS = 2**33
+
 
 def _required(path: str) -> str:
     if not path:
@@ -27,34 +33,66 @@ def _required(path: str) -> str:
 
 def read_tsv(spark: SparkSession, path: str) -> DataFrame:
     """Read tab-separated files by the rules of ``parse_tsv``. Names come from the header, and values stay text."""
-    lines = spark.read.text(_required(path))
+    lines = _copied_session(spark).read.text(_required(path))
     header = lines.select(_fields(F.col("value"))).first()
     if header is None:
         raise ValueError(f"{path} has no header line")
     names = list(header[0])
     while names and not names[-1]:
         names.pop()
-    return parse_tsv(lines, distinct_names(name or f"_c{place}" for place, name in enumerate(names)))
+    names = distinct_names(name or f"_c{place}" for place, name in enumerate(names))
+    tasks = _scan_splits_singly(lines)
+    return _adopted(spark, parse_tsv(lines, F.monotonically_increasing_id() % _TASK_ROWS == 0, names)).coalesce(tasks)
 
 
-def parse_tsv(lines: DataFrame, names: Sequence[str], *leading: Column) -> DataFrame:
+def parse_tsv(lines: DataFrame, opens_split: Column, names: Sequence[str], *leading: Column) -> DataFrame:
     """The lines of a text reader, batch or streaming, as the ``leading`` columns and one text column per name.
 
-    Each file's first line and lines of nothing but ASCII white space are left out. Fields fill the columns by
-    position: empty and absent ones are null, and extra ones are dropped. A field that starts with a double quote
-    runs to the closing quote, or else to the end of the line, and loses those quotes.
+    ``opens_split`` marks the first line of each file split. Each file's first line and lines of nothing but ASCII
+    white space are left out. Fields fill the columns by position: empty and absent ones are null, and extra ones are
+    dropped. A field that starts with a double quote runs to the closing quote, or else to the end of the line, and
+    loses those quotes.
     """
-    # Being stateful, the function must see every line, so no filter may be moved in front of it.
-    opens_split = F.arrow_udf(_opens_run, "boolean").asNondeterministic()
-    start = F.col("_metadata.file_block_start")
-    is_header = opens_split(F.xxhash64("_metadata.file_path", start)) & (start == 0)
+    is_header = opens_split & (F.col("_metadata.file_block_start") == 0)
     marked = lines.select(*leading, "value", is_header.alias("is_header"))
     kept = marked.columns[: len(leading)]
     rows = marked.where(~F.col("is_header") & F.col("value").rlike(r"\S"))
     # Through a generator, a line is cut once however many later expressions read its fields.
     cut = rows.select(*kept, F.explode(F.array(_fields(F.col("value"), len(names) + 1))).alias("fields"))
-    values = (F.expr(f"nullif(get(fields, {place}), '')").alias(name) for place, name in enumerate(names))
-    return cut.select(*kept, *values)
+    values = (f"if(get(fields, {place}) != '', get(fields, {place}), NULL)" for place in range(len(names)))
+    return cut.selectExpr(*kept, *values).toDF(*kept, *names)
+
+
+def _copied_session(spark: SparkSession) -> SparkSession:
+    """A scan keeps the settings of the session that made it, so a copy's can be changed without touching other jobs."""
+    copy = spark.newSession()
+    for name, value in spark.conf.getAll.items() - copy.conf.getAll.items():
+        if copy.conf.isModifiable(name) or not name.startswith("spark."):
+            copy.conf.set(name, value)
+    return copy
+
+
+def _scan_splits_singly(lines: DataFrame) -> int:
+    """Keep the splits that Spark would choose, but never pack two into a task. Returns the tasks that they'd fill."""
+    session = lines.sparkSession
+    settings, cores = session._jsparkSession.sessionState().conf(), session.sparkContext.defaultParallelism
+    size = int(str(lines._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    cost = size + len(lines._jdf.inputFiles()) * settings.filesOpenCostInBytes()
+    split_bytes = min(settings.filesMaxPartitionBytes(), max(settings.filesOpenCostInBytes(), ceil(cost / cores)))
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    session.conf.set("spark.sql.files.openCostInBytes", split_bytes)
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    return ceil(cost / split_bytes)
+
+
+def _adopted(spark: SparkSession, frame: DataFrame) -> DataFrame:
+    """Another session's table as one of this session."""
+    view = f"lines_{uuid.uuid4().hex}"
+    frame.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def _fields(line: Column, limit: int = -1) -> Column:
@@ -66,15 +104,6 @@ def _fields(line: Column, limit: int = -1) -> Column:
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, "\t", limit))
 
 
-def _opens_run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Whether each value differs from the one before it in its task. Spark gives text lines no row numbers."""
-    last = None
-    for batch in batches:
-        values = batch.to_numpy()
-        yield pa.array(np.append(values[:1] != last, values[1:] != values[:-1]))
-        last = values[-1] if len(values) else last
-
-
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as one ``line`` per row. A byte order mark that opens a file is no part of its text."""
     return spark.read.text(_required(path)).select(F.col("value").alias("line"))

@@ -4,6 +4,8 @@ Files must appear whole. Spark ignores names that start with an underscore or a
 and then rename it. A file that is really called so has to land under another name.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,7 +41,19 @@ def watch_exports(
     """
     lines = _reader(spark, "value string", files_per_batch).text(folder)
     name = source_file_name() if file_name is None else file_name.alias("file_name")
-    return parse_tsv(lines, DataType.fromDDL(schema).names, name)
+    # Being stateful, the function must see every line, so no filter may be moved in front of it.
+    opens_run = F.arrow_udf(_opens_run, "boolean").asNondeterministic()
+    opens_split = opens_run(F.xxhash64("_metadata.file_path", "_metadata.file_block_start"))
+    return parse_tsv(lines, opens_split, DataType.fromDDL(schema).names, name)
+
+
+def _opens_run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Whether each value differs from the one before it in its task. Spark refuses its own row counter in streams."""
+    last = None
+    for batch in batches:
+        values = batch.to_numpy()
+        yield pa.array(np.append(values[:1] != last, values[1:] != values[:-1]))
+        last = values[-1] if len(values) else last
 
 
 def without_copies(stream: DataFrame, row_id: str) -> DataFrame:

@@ -1,7 +1,12 @@
 """Files, the shared scratch folder, and both kinds of table store."""
 
+import gzip
+import re
+import uuid
 from collections import Counter
+from itertools import count
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -13,6 +18,9 @@ from tabcluster.sources.database import Database
 from tabcluster.sources.delimited import read_located_lines, read_tsv
 from tabcluster.sources.files import Journal
 from tabcluster.sources.warehouse import Warehouse
+from tabcluster.streaming.feeds import watch_exports
+from tabcluster.streaming.sinks import run_available
+from tests.support import plan_of
 
 # Made-up damaged lines under the header "a, b, c", each with the row that it gives.
 LINES = {
@@ -49,6 +57,31 @@ def test_only_the_first_line_of_each_file_is_its_header(spark, tmp_path):
     assert read_tsv(session, str(tmp_path)).where("b = 'b'").count() == 2000
 
 
+def test_exports_are_read_without_python_a_shuffle_or_a_change_to_the_session(spark, tmp_path):
+    for number in range(30):
+        (tmp_path / f"{number}.tsv").write_text(f"a\tb\n{number}\t1\n" + "a\tb\n" * (number % 2))
+    (tmp_path / "other header.tsv").write_text("x\n30\t1")
+    (tmp_path / "packed.tsv.gz").write_bytes(gzip.compress(b"a\tb\n31\t1\n"))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionNum", 1)
+    before, table = session.conf.getAll, read_tsv(session, str(tmp_path))
+    assert not re.search("Python|Arrow|Exchange", plan_of(table))
+    assert table.sparkSession is session and session.conf.getAll == before
+    assert table.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 1
+    expected = Counter({(str(number), "1"): 1 for number in range(32)} | {("a", "b"): 15})
+    assert Counter(table.collect()) == Counter(table.coalesce(1).collect()) == expected
+    assert table.where("b = '1'").count() == 32 and table.union(table).count() == 94
+
+
+def test_streamed_files_lose_their_headers_in_the_same_way(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for number in range(40):
+        (tmp_path / f"inbox/{number}.tsv").write_text(f"a\tb\n{number}\t1\na\tb")
+    stream = watch_exports(spark, str(tmp_path / "inbox"), "a string, b string")
+    run_available(stream.writeStream.format("parquet").option("path", str(tmp_path / "rows")), str(tmp_path / "state"))
+    assert dict(spark.read.parquet(str(tmp_path / "rows")).groupBy("b").count().collect()) == {"1": 40, "b": 40}
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     files = {"a b+%20.txt": [f"line {number}" for number in range(300)], "short.txt": ["", "x"]}
     for name, lines in files.items():
@@ -137,7 +170,7 @@ def test_database_reads_are_spread_over_its_connections(spark, database, split_o
 
 
 def test_a_database_from_the_session_splits_the_reads_of_tables_that_others_wrote(spark, database):
-    url = database._options["url"]
+    url = database.options["url"]
     spark.range(4000).selectExpr("id % 2 AS parity", "id").write.jdbc(url, "data.theirs")
     session = spark.newSession()
     assert Database.from_session(session) is None
@@ -159,6 +192,61 @@ def test_rows_written_twice_by_retried_tasks_never_reach_the_table(spark, databa
     assert database.read("data", "retried").count() == 50
 
 
+@pytest.mark.parametrize(("rows_committed", "rewrites"), [(10, 0), (0, 1), (4, 1)], ids=["all", "none", "some"])
+def test_a_lost_task_concerns_only_its_own_part(spark, database, monkeypatch, rows_committed, rewrites):
+    options, writes, turn = DataFrameWriter.options, [], count()
+
+    def fail_once(writer, **given):
+        if "dbtable" in given:
+            writes.append(writer._df.inputFiles()[0])
+            if next(turn) == 3:
+                options(writer._df.limit(rows_committed).write, **given).save(format="jdbc", mode="append")
+                raise ConnectionError("the executor is gone")
+        return options(writer, **given)
+
+    monkeypatch.setattr(DataFrameWriter, "options", fail_once)
+    in_parts = Database(spark, database.options["url"], connections=2, part_rows=10)
+    in_parts.replace("data", "retried", spark.range(0, 60, 1, 1).selectExpr("id div 2 AS twice"))
+    assert sorted(Counter(writes).values()) == [1] * 5 + [1 + rewrites]
+    assert Counter(in_parts.read("data", "retried").collect()) == {(number,): 2 for number in range(30)}
+
+
+def test_a_part_that_keeps_failing_leaves_the_old_table_and_no_draft(spark, database, monkeypatch):
+    database.replace("data", "steady", spark.range(3))
+    monkeypatch.setattr(DataFrameWriter, "save", Mock(side_effect=ConnectionError("the database is gone")))
+    with pytest.raises(ConnectionError):
+        database.replace("data", "steady", spark.range(1))
+    assert DataFrameWriter.save.call_count == 3 and database.read("data", "steady").count() == 3
+    tables = spark.read.jdbc(database.options["url"], "sys.systables").collect()
+    assert not [row for row in tables if row.TABLENAME.startswith("DRAFT")]
+
+
+@pytest.mark.parametrize(("kind", "split_on"), [("CLOB", None), ("CLOB", ["co de", "name"]), ("VARCHAR(999)", "name")])
+def test_other_peoples_text_tables_are_read_in_even_parts(spark, database, kind, split_on):
+    # Made-up keys, some of which would break SQL if they were spelt into it. A third are null and a third equal.
+    odd = ["", " ", "a", "A", "a ", "o'neil", "back\\", "'); --", "\xe9", "\U0001f600", "\t", "{}", "x" * 900]
+    codes = [f"{odd[number % len(odd)]}{number % 3 or ''}" for number in range(300)]
+    codes += ["0000"] * 300 + ([None] if kind == "CLOB" else ["none"]) * 300
+    rows = [(code, f"name {number * 7 % 450}", "same") for number, code in enumerate(codes)] * 2
+    rows += [("y" * 40_000, None, None)] * (kind == "CLOB")
+    name = f"texts_{uuid.uuid4().hex}"
+    writer = small_frame(spark, rows, "`co de` string, name string, constant string").write
+    types = {} if kind == "CLOB" else {"createTableColumnTypes": f"`co de` {kind}, name {kind}"}
+    writer.jdbc(database.options["url"], f"data.{name}", properties=types)
+
+    found = database.read("data", name, split_on).selectExpr("*", "spark_partition_id()").collect()
+    sizes = Counter(row[-1] for row in found)
+    assert Counter(row[:-1] for row in found) == Counter(rows)
+    assert len(sizes) == 8 and max(sizes.values()) < 1.3 * len(rows) / 8
+    assert Counter(database.read("data", name, "co de").collect()) == Counter(rows)
+
+
+def test_text_tables_without_rows_or_without_variety(spark, database):
+    for rows in (0, 20):
+        spark.range(rows).selectExpr("string(NULL) AS text").write.jdbc(database.options["url"], f"data.dull_{rows}")
+        assert [database.read("data", f"dull_{rows}", key).count() for key in ("text", None)] == [rows, rows]
+
+
 def test_warehouse_tables_show_in_the_catalog_and_outlive_it(spark, warehouse):
     warehouse.replace("fresh", "numbers", spark.range(2))
     warehouse.replace("fresh", "numbers", spark.range(3), {"note": "second"})
