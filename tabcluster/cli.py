@@ -8,12 +8,14 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabcluster.food import FOOD_ROLES
+from tabcluster.food import FOOD_ROLES, PANEL_WIDTH
+from tabcluster.functions.vectors import is_usable
 from tabcluster.operators import profiling
 from tabcluster.operators.audit import number_lines
 from tabcluster.operators.encoding import count_by_key
 from tabcluster.operators.kmeans import DEFAULT_K, DEFAULT_SEED
-from tabcluster.plans import experiment, ingest, refresh, requests, scoring, study, words
+from tabcluster.operators.neighbors import APPROXIMATE, EXACT
+from tabcluster.plans import experiment, ingest, maps, refresh, requests, scoring, study, wide, words
 from tabcluster.roles import ColumnRoles
 from tabcluster.session import build_session
 from tabcluster.sources.database import Database
@@ -39,6 +41,7 @@ def _experiment(args: argparse.Namespace) -> experiment.Experiment:
     roles = FOOD_ROLES
     if args.numeric or args.categorical:
         roles = ColumnRoles(numeric=tuple(args.numeric), categorical=tuple(args.categorical))
+    roles = roles.with_categories(*args.also_categorical)
     return experiment.Experiment(args.model, args.dataset, args.experiment, args.k, args.seed, tuple(args.carry), roles)
 
 
@@ -87,6 +90,11 @@ def _cluster(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return count_by_key(results, ["prediction"])
 
 
+def _cluster_wide(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Cluster and project a dataset with thousands of category values, storing components instead of flags."""
+    return count_by_key(wide.segment_and_project(_store(spark, args), _experiment(args)), ["prediction"])
+
+
 def _ingest_and_cluster(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load export files and cluster them, picking up after an earlier stop."""
     results = experiment.ingest_and_cluster(Warehouse(spark, args.warehouse), args.path, _experiment(args))
@@ -102,7 +110,8 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write a saved model in Spark ML's format, and show the features that it expects."""
     model = scoring.SegmentModel.load(spark, args.model)
-    model.publish(spark, args.target, args.replace)
+    publish = model.publish_pipeline if args.with_preparation else model.publish
+    publish(spark, args.target, args.replace)
     return model.preparation.statistics(spark)
 
 
@@ -123,6 +132,22 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return count_by_key(scored, ["status", "prediction"])
 
 
+def _usable_panels(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return spark.read.parquet(args.path).where(is_usable("readings", PANEL_WIDTH))
+
+
+def _map(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Draw a neighbour map of the laboratory panels in Parquet files, and save it."""
+    panels, search = _usable_panels(spark, args), APPROXIMATE if args.approximate else EXACT
+    saved = maps.SavedMap.draw(panels, "panel_id", "readings", args.model, search=search, overwrite=args.replace)
+    return saved.rows.drop("vector")
+
+
+def _place(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Place the laboratory panels in Parquet files on a saved map."""
+    return maps.SavedMap.load(spark, args.model).place(_usable_panels(spark, args), "panel_id", "readings")
+
+
 def _wordcount(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Count the words in text files."""
     return words.word_count(spark, args.path)
@@ -139,6 +164,9 @@ _ARGUMENTS = {
     "--carry": {"nargs": "*", "default": ["code"], "help": "columns that identify rows in the results"},
     "--numeric": {"nargs": "*", "default": [], "help": "numeric columns; by default the roles of food products apply"},
     "--categorical": {"nargs": "*", "default": [], "help": "category columns"},
+    "--also-categorical": {"nargs": "*", "default": [], "help": "category columns beyond those of the roles"},
+    "--with-preparation": {"action": "store_true", "help": "write a whole pipeline, which takes raw rows"},
+    "--approximate": {"action": "store_true", "help": "find neighbours by descent, for very large tables"},
     "--replace": {"action": "store_true", "help": "replace a model that is already there"},
     "--overwrite": {"action": argparse.BooleanOptionalAction, "default": True},
     "--strict": {"action": "store_true", "help": "fail on a value that is no number"},
@@ -149,7 +177,8 @@ _ARGUMENTS = {
 }
 
 _STORE = ("--warehouse", "--database")
-_FIT = ("--dataset", "--experiment", "--model", "--k", "--seed", "--carry", "--numeric", "--categorical")
+_ROLES = ("--numeric", "--categorical", "--also-categorical")
+_FIT = ("--dataset", "--experiment", "--model", "--k", "--seed", "--carry", *_ROLES)
 
 _COMMANDS: dict[str, tuple[Job, tuple[str, ...]]] = {
     "ingest": (_ingest, ("path", "--dataset", *_STORE)),
@@ -160,12 +189,15 @@ _COMMANDS: dict[str, tuple[Job, tuple[str, ...]]] = {
     "rejects": (_rejects, ("--dataset", "--strict", *_STORE)),
     "study": (_study, ("path",)),
     "cluster": (_cluster, (*_FIT, "--overwrite", *_STORE)),
+    "cluster-wide": (_cluster_wide, (*_FIT, *_STORE)),
     "ingest-and-cluster": (_ingest_and_cluster, ("path", *_FIT, "--warehouse")),
     "refresh": (_refresh, ("path", *_FIT, *_STORE)),
-    "publish": (_publish, ("target", "--model", "--replace")),
+    "publish": (_publish, ("target", "--model", "--with-preparation", "--replace")),
     "batch": (_batch, ("path", "--dataset", "--model", *_STORE)),
     "results": (_results, ("--experiment", *_STORE)),
     "score": (_score, ("path", "--model", "--experiment", "--carry", *_STORE)),
+    "map": (_map, ("path", "--model", "--approximate", "--replace")),
+    "place": (_place, ("path", "--model")),
     "wordcount": (_wordcount, ("path",)),
 }
 

@@ -17,6 +17,9 @@ METADATA_COLUMNS = (
 # Broad food group, narrow food group and environmental grade.
 CATEGORY_COLUMNS = ("pnns_groups_1", "pnns_groups_2", "ecoscore_grade")
 
+# The contributing account and the brand: metadata that can serve as categories with thousands of values.
+WIDE_CATEGORY_COLUMNS = ("creator", "brands")
+
 CORE_NUTRIENTS = (
     "energy_100g", "fat_100g", "saturated_fat_100g", "carbohydrates_100g", "sugars_100g",
     "proteins_100g", "salt_100g", "sodium_100g",

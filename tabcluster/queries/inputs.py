@@ -7,6 +7,7 @@ from tabcluster.functions.vectors import is_usable
 from tabcluster.operators.kmeans import Centres, collect_centre_sets
 from tabcluster.operators.preparation import Preparation
 from tabcluster.plans.ingest import DEFAULT_DATASET
+from tabcluster.sources.database import Database
 from tabcluster.sources.scratch import new_folder
 from tabcluster.sources.store import DATASETS
 from tabcluster.sources.warehouse import Warehouse
@@ -38,9 +39,9 @@ def product_points(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Prepa
     return preparation.with_points(raw), preparation
 
 
-def usable_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+def usable_panels(spark: SparkSession, data_dir: str, table: str = "nutrient_panels") -> DataFrame:
     """The laboratory panels whose ``readings`` are complete and finite."""
-    return read_table(spark, data_dir, "nutrient_panels").where(is_usable("readings", PANEL_WIDTH))
+    return read_table(spark, data_dir, table).where(is_usable("readings", PANEL_WIDTH))
 
 
 def centre_sets(spark: SparkSession, data_dir: str) -> dict[str, Centres]:
@@ -63,3 +64,8 @@ def product_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = scratch_warehouse(spark)
     warehouse.attach(DATASETS, DEFAULT_DATASET, table_path(data_dir, "food_products"))
     return warehouse
+
+
+def default_database(spark: SparkSession) -> Database:
+    """The database in the session's settings, or else a stand-in inside this process."""
+    return Database.from_session(spark) or Database.embedded(spark, new_folder(spark, "database"))

@@ -2,23 +2,25 @@
 
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabcluster.food import CORE_NUTRIENTS, FOOD_ROLES, PRODUCT_COLUMNS
+from tabcluster.food import CORE_NUTRIENTS, FOOD_ROLES, PRODUCT_COLUMNS, WIDE_CATEGORY_COLUMNS
 from tabcluster.functions.columns import row_text, small_frame
-from tabcluster.functions.vectors import as_array
-from tabcluster.operators.kmeans import KMeans, Setting, entries
+from tabcluster.operators.kmeans import Centres, KMeans, Setting, entries
 from tabcluster.operators.scaling import SCALED_FEATURES
 from tabcluster.plans import refresh
 from tabcluster.plans.experiment import DEFAULT_EXPERIMENT, Experiment, run_experiment
 from tabcluster.plans.ingest import DEFAULT_DATASET, audit_exports, merge_updates
 from tabcluster.plans.requests import run_requests
 from tabcluster.plans.scoring import SegmentModel, score_products
+from tabcluster.plans.wide import segment_and_project
 from tabcluster.queries.inputs import (
     SEGMENTS,
     centre_sets,
+    default_database,
     labelled_panels,
     product_warehouse,
     products,
@@ -94,17 +96,37 @@ def publish_portable_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model.publish(spark, path)
 
     loaded = KMeansModel.load(path)
-    centres, labelled = loaded.clusterCenters(), loaded.transform(model.preparation.transform(raw))
-    own_centre = F.array(*(F.lit(centre.tolist()) for centre in centres))[F.col("prediction")]
-    offsets = F.zip_with(as_array(labelled, SCALED_FEATURES), own_centre, lambda value, centre: value - centre)
-    cost = F.aggregate(offsets, F.lit(0.0), lambda total, offset: total + offset * offset)
-    totals = {row[0]: row[1:] for row in labelled.groupBy("prediction").agg(F.count("*"), F.sum(cost)).collect()}
-    names = model.preparation.feature_names
-    rows = [(centre, at, names[at - 1], value, *totals.get(centre, (0, 0.0))) for centre, at, value in entries(centres)]
+    centres, labelled = Centres.from_mllib(loaded), loaded.transform(model.preparation.vectors(raw))
+    members, costs = centres.totals(labelled, SCALED_FEATURES, "prediction")
+    names, coordinates = model.preparation.feature_names, entries(centres.coordinates)
+    rows = [(centre, at, names[at - 1], value, members[centre], costs[centre]) for centre, at, value in coordinates]
     schema = "prediction int, feature_no int, feature string, coordinate double, members bigint, cost double"
     return small_frame(spark, rows, schema)
 
 
+def portable_raw_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored and new raw products, as a published pipeline of plain Spark stages cleans, scales and labels them."""
+    stored, path = products(spark, data_dir), new_folder(spark, "model")
+    SegmentModel.fit(stored, FOOD_ROLES, Setting(SEGMENTS)).publish_pipeline(spark, path)
+    pipeline = PipelineModel.load(path)
+    values = F.unwrap_udt(SCALED_FEATURES)["values"]
+    sq_length = F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value).alias("sq_length")
+
+    def scored(origin: str, raw: DataFrame) -> DataFrame:
+        labelled = pipeline.transform(raw).withColumn("origin", F.lit(origin))
+        return labelled.select("origin", "update_id", "code", sq_length, "prediction")
+
+    new = scored("new", read_table(spark, data_dir, "product_updates")).distinct()
+    return scored("stored", stored.withColumn("update_id", F.lit(None).cast("bigint"))).unionByName(new)
+
+
+def wide_category_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four segments and five components of the products, with a flag for every brand and contributing account too."""
+    roles, carry = FOOD_ROLES.with_categories(*WIDE_CATEGORY_COLUMNS), ("code", *WIDE_CATEGORY_COLUMNS)
+    experiment = Experiment(new_folder(spark, "model"), k=SEGMENTS, carry=carry, roles=roles)
+    return segment_and_project(product_warehouse(spark, data_dir), experiment)
+
+
 def refresh_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's segment before and after the update feed is merged in and the four segments are refitted."""
     warehouse, experiment = product_warehouse(spark, data_dir), Experiment(new_folder(spark, "model"), k=SEGMENTS)
@@ -140,14 +162,9 @@ def namespaced_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(f"{DATASETS}.label_texts")
 
 
-def _or_embedded(spark: SparkSession, database: Database | None) -> Database:
-    """The given database, else the one in the session's settings, else a stand-in inside this process."""
-    return database or Database.from_session(spark) or Database.embedded(spark, new_folder(spark, "database"))
-
-
 def database_dataset_round_trip(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """The products read back from a database in which they replaced the update feed."""
-    database = _or_embedded(spark, database)
+    database = database or default_database(spark)
     for table in ("product_updates", "food_products"):
         database.replace(DATASETS, DEFAULT_DATASET, read_table(spark, data_dir, table))
     stored = database.read(DATASETS, DEFAULT_DATASET)
@@ -156,7 +173,7 @@ def database_dataset_round_trip(spark: SparkSession, data_dir: str, database: Da
 
 def jdbc_scan(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """The panel register, read from a database over several connections."""
-    database = _or_embedded(spark, database)
+    database = database or default_database(spark)
     register = read_table(spark, data_dir, "nutrient_panels").select("panel_id", "code", "food_group")
     database.replace(DATASETS, "panels", register)
     return database.read(DATASETS, "panels")
@@ -164,7 +181,7 @@ def jdbc_scan(spark: SparkSession, data_dir: str, database: Database | None = No
 
 def jdbc_overwrite(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """An experiment in a database, after a rerun with other columns and rows has replaced it."""
-    database, labelled = _or_embedded(spark, database), labelled_panels(spark, data_dir)
+    database, labelled = database or default_database(spark), labelled_panels(spark, data_dir)
     database.replace(EXPERIMENTS, DEFAULT_EXPERIMENT, labelled.groupBy("centre_id").count())
     database.replace(EXPERIMENTS, DEFAULT_EXPERIMENT, labelled.select("panel_id", "centre_id", "sq_distance"))
     return database.read(EXPERIMENTS, DEFAULT_EXPERIMENT)

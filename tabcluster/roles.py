@@ -1,7 +1,7 @@
 """What each column of a raw table is for."""
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 MAX_MISSING_SHARE = 0.5
 
@@ -19,6 +19,11 @@ class ColumnRoles:
     max_missing_share: float = MAX_MISSING_SHARE
     numeric: tuple[str, ...] | None = None
 
+    def with_categories(self, *names: str) -> "ColumnRoles":
+        """The same roles with further category columns, which may have been ignored so far."""
+        ignored = tuple(name for name in self.ignored if name not in names)
+        return replace(self, ignored=ignored, categorical=tuple(dict.fromkeys([*self.categorical, *names])))
+
     def candidates(self, columns: Iterable[str]) -> list[str]:
         """The columns that may become features, in their original order."""
         if self.numeric is not None:

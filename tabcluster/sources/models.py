@@ -3,14 +3,18 @@
 import json
 import time
 import uuid
+from collections.abc import Sequence
 from typing import Any
 
 import numpy as np
+from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import SparkSession
 
 from tabcluster.functions.columns import small_frame
 from tabcluster.sources.files import Journal, Location
+from tabcluster.sources.scratch import temporary_folder
 
 
 def require_unused(spark: SparkSession, path: str) -> None:
@@ -44,7 +48,7 @@ def save_portable_kmeans(spark: SparkSession, path: str, centres: np.ndarray, ve
     folder, version = Location(spark, path), uuid.uuid4().hex
     rows = small_frame(spark, enumerate(centres.tolist()), "clusterIdx int, centre array<double>").coalesce(1)
     rows = rows.select("clusterIdx", array_to_vector("centre").alias("clusterCenter"))
-    rows.write.parquet(str(folder / f"_data-{version}"))
+    rows.write.parquet(str(folder / f"_draft-{version}/data"))
     metadata = {
         "class": "org.apache.spark.ml.clustering.KMeansModel",
         "timestamp": time.time_ns() // 10**6,
@@ -53,8 +57,28 @@ def save_portable_kmeans(spark: SparkSession, path: str, centres: np.ndarray, ve
         "paramMap": {"featuresCol": vector, "predictionCol": "prediction", "k": max(len(centres), 2)},
         "defaultParamMap": {},
     }
-    (folder / f"_metadata-{version}/part-00000").write_text(json.dumps(metadata))
-    for part in ("data", "metadata"):
+    (folder / f"_draft-{version}/metadata/part-00000").write_text(json.dumps(metadata))
+    _install(folder, version, ["data", "metadata"])
+
+
+def kmeans_stage(spark: SparkSession, centres: np.ndarray, vector: str) -> KMeansModel:
+    """Given centres as a Spark ML stage. Spark ML makes such a model only by fitting or loading one."""
+    with temporary_folder(spark, "centres") as folder:
+        save_portable_kmeans(spark, f"{folder}/model", centres, vector, overwrite=False)
+        return KMeansModel.read().session(spark).load(f"{folder}/model")
+
+
+def save_pipeline(spark: SparkSession, path: str, pipeline: PipelineModel, overwrite: bool) -> None:
+    """Write a pipeline for ``PipelineModel.load``. An earlier one gives way only once the new one is whole."""
+    if not overwrite:
+        require_unused(spark, path)
+    folder, version = Location(spark, path), uuid.uuid4().hex
+    pipeline.write().session(spark).save(str(folder / f"_draft-{version}"))
+    _install(folder, version, ["stages", "metadata"])
+
+
+def _install(folder: Location, version: str, parts: Sequence[str]) -> None:
+    for part in parts:
         if (folder / part).exists():
             (folder / part).move_to(folder / f"_earlier-{part}-{version}")
-        (folder / f"_{part}-{version}").move_to(folder / part)
+        (folder / f"_draft-{version}/{part}").move_to(folder / part)
