@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from tabcluster.llm.curriculum import mix_sources
 from tabcluster.llm.interpolation import InterpolatedModel
 from tabcluster.llm.line_chunks import remove_repeated_chunks
+from tabcluster.llm.mask_search import rank_documents
+from tabcluster.llm.minhash import similar_classes
 from tabcluster.llm.packing import PackingRules, pack_documents
+from tabcluster.llm.path_trees import Forest
 from tabcluster.llm.quality import judge_quality
 from tabcluster.llm.sharding import shard_documents
 from tabcluster.llm.simhash import near_duplicate_classes
@@ -27,6 +30,8 @@ VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 SHARDS = 40
 TOP_K = 20
 QUERY_EVERY = 20
+TOP_DOCUMENTS = 10
+NEAR_DUPLICATES = Forest(percent=85)
 PACKING_RULES = PackingRules(capacity=2048, max_sources=4)
 
 # Weights at the start, middle and end of training: one fades, one peaks midway, one rises. They average 3, 1 and 2.
@@ -34,7 +39,7 @@ SCHEDULES = ([4.5, 3.0, 1.5], [0.5, 1.5, 0.5], [1.0, 1.5, 4.0])
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One of the tables ``documents``, ``labels`` and ``embeddings``."""
+    """One of the tables ``documents``, ``labels``, ``embeddings``, ``benchmark`` and ``conversations``."""
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
@@ -123,3 +128,14 @@ def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's plain quality measures, its perplexity, and whether it passes both."""
     return judge_quality(read_table(spark, data_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the ten documents with the highest BM25 score: where it may have leaked."""
+    docs, items = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return rank_documents(docs, items, TOP_DOCUMENTS)
+
+
+def minhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of texts that share 85% of their five-word shingles, and whether it is the one to keep."""
+    return similar_classes(read_table(spark, data_dir, "documents"), NEAR_DUPLICATES)
