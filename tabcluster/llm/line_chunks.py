@@ -1,14 +1,14 @@
-"""Removing passages that repeat across a corpus, in DataFrame operations only.
+"""Removing passages that repeat across a corpus, by content-defined chunking in DataFrame operations only.
 
-A rolling hash runs over the hashes of a text's lines, one window of lines at a time, and chooses the boundaries of
-chunks in two ways. A chunk ends wherever that hash stops rising. It also ends where a window is not followed by the
-same next window throughout the corpus, which is where a shared passage meets the text around it. Neither depends on
-a line's position, so a passage is cut alike wherever it stands, from its first line to its last.
+A rolling hash runs over the hashes of a text's lines, and the text is cut wherever that hash is lower than on either
+side. A cut depends on the few lines around it and on nothing else, so a passage is cut alike wherever it stands. Only
+the chunks whose hashes repeat leave their texts. They are compared byte by byte, and all but the first are removed.
 
-Neighbouring chunks overlap as their windows do, so no line falls between two. Only the chunks whose hashes repeat
-are cut out of their texts. They are compared byte by byte, and all but the first occurrence are removed.
+The edges of a passage share their chunks with the text around them, so about three lines at either end survive, and
+so do most passages that are no longer than that. The start and the end of a text are cuts too: a copy goes whole.
 """
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -18,98 +18,100 @@ from tabcluster.llm import corpus
 from tabcluster.operators.joins import join_lookup
 from tabcluster.sources.scratch import RELEASE_SHUFFLES, Snapshot, session_settings, snapshot, temporary_folder, written
 
-# A line with more words than this is an unwrapped paragraph, and so a passage by itself.
-PARAGRAPH_WORDS = 50
-
 _DOCUMENT = ["doc_id", "text_hash"]
 
 
-def remove_repeated_chunks(
-    docs: DataFrame, window: int = 2, paragraph_words: int | None = PARAGRAPH_WORDS
-) -> DataFrame:
+@dataclass(frozen=True)
+class Chunking:
+    """The rolling hash covers ``window`` lines. Chunks have two lines at least and three on average.
+
+    A line that is repeated over and over gives the hash no minimum, so a long stretch is also cut every ``max_lines``.
+    """
+
+    window: int = 2
+    max_lines: int = 8
+
+    def __post_init__(self) -> None:
+        if not 2 <= self.window <= 64 or self.max_lines < 2:
+            raise ValueError("the window must span 2 to 64 lines, and a chunk have room for two")
+
+
+def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Every row of ``docs``, with the repeated chunks taken out of its ``text``.
 
-    A passage of ``window`` or more lines with a word goes whole if the same lines occur earlier, by ``doc_id`` and
-    then by line; repeats within one text go too. So does a single line of over ``paragraph_words`` words, unless
-    that is None. Shorter single lines stay, and so does the first occurrence of every line. Blank lines are not
-    compared, and go with the line before them. ``removed_chunks`` and ``removed_lines`` are appended, replacing
-    columns of those names.
+    A chunk goes if one with the same lines comes earlier, by ``doc_id`` and then by line; repeats within one text go
+    too. The first occurrence of every line therefore stays. Blank lines are neither counted nor compared, and go with
+    the line before them. ``removed_chunks`` and ``removed_lines`` are appended, replacing columns of those names.
 
-    Null and empty texts are returned unchanged, and a later copy of a passage-long text loses every word. Rows
-    equal in ``doc_id`` and text are one document and get the same result; the hash of the text orders other rows of
-    one id, and a null id comes last. Texts of any length are chunked whole, and an empty table gives an empty result.
+    Null, empty and one-line texts are returned unchanged, and a later copy of a longer text loses every word. Rows
+    equal in ``doc_id`` and text are one document and get the same result; the hash of the text breaks the tie between
+    other rows of one id, and a null id comes last. Texts of any length are chunked whole, and an empty table gives an
+    empty result.
     """
-    rows = _rewritten(docs, window, paragraph_words)
-    return corpus.restore(rows, docs.columns, "text", "removed_chunks", "removed_lines")
+    return corpus.restore(_rewritten(docs, chunking), docs.columns, "text", "removed_chunks", "removed_lines")
+
 
+def drop_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking(), stub_share: float = 0.0) -> DataFrame:
+    """Like ``remove_repeated_chunks``, but with the given columns only, and without the stubs that copies leave.
 
-def drop_repeated_chunks(docs: DataFrame, window: int = 2, paragraph_words: int | None = PARAGRAPH_WORDS) -> DataFrame:
-    """Like ``remove_repeated_chunks``, but with the given columns only, and without the rows that lost every word."""
-    rows = _rewritten(docs, window, paragraph_words)
+    A stub is a text that lost a chunk and is left with at most ``stub_share`` of its words: by default, with none.
+    """
+    rows = _rewritten(docs, chunking)
     rows = _computed_once(rows.withColumnRenamed("text", "rewritten"), "text", F.col("rewritten"))
-    left = rows.where((F.col("removed_chunks") == 0) | F.col("text").rlike(corpus.WORD))
-    return corpus.restore(left, docs.columns, "text")
+    is_stub = corpus.word_count(F.col("text")) <= stub_share * corpus.word_count(F.col("original"))
+    return corpus.restore(rows.where((F.col("removed_chunks") == 0) | ~is_stub), docs.columns, "text")
 
 
-def line_windows(docs: DataFrame, window: int = 2, paragraph_words: int | None = PARAGRAPH_WORDS) -> DataFrame:
-    """The ``rolling`` hash of every ``window`` consecutive lines with a word, and the hash of every paragraph.
+def line_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
+    """The chunks of every text of several lines: ``doc_id``, ``text_hash``, ``begin``, ``end`` and ``chunk_hash``.
 
-    Each row also has ``doc_id``, ``text_hash``, the ``place`` of its first line among those lines, and their ``span``.
+    Places count the lines with a word, and an end is the place after a chunk's last line.
     """
-    if not 2 <= window <= 64 or (paragraph_words or 0) < 0:
-        raise ValueError("the window must span 2 to 64 lines, and the words of a paragraph must not be negative")
-    texts = _with_lines(_identified(docs), F.col("text"))
+    texts = _with_lines(_identified(docs), F.col("text")).where(F.size("filled") > 1)
     texts = _computed_once(texts, "hashes", F.transform("filled", lambda line: F.xxhash64(F.get("lines", line))))
 
-    def hashed(place: Column, span: int) -> Column:
-        terms = (_rotated(F.get("hashes", place + step), step) for step in range(1, span))
-        rolling = reduce(lambda mixed, term: mixed.bitwiseXOR(term), terms, F.get("hashes", place))
-        return F.struct(place.alias("place"), F.lit(span).alias("span"), rolling.alias("rolling"))
+    def rolling(first: Column, place: Column) -> Column:
+        """A cyclic polynomial of the window that starts here; null where it runs past the end."""
+        terms = (_rotated(F.get("hashes", place + step), step) for step in range(1, chunking.window))
+        return reduce(lambda mixed, term: mixed.bitwiseXOR(term), terms, first)
 
-    def paragraph(line: Column, place: Column) -> Column:
-        return F.when(F.get("lines", line).rlike(rf"^(?:\s*+\S++){{{paragraph_words + 1}}}"), hashed(place, 1))
+    def cut(value: Column, place: Column) -> Column:
+        is_minimum = (value < F.get("rolling", place - 1)) & (value < F.get("rolling", place + 1))
+        return F.when(place == 0, 0).when(is_minimum, place + chunking.window // 2)
 
-    windows = F.transform("filled", lambda line, place: hashed(place, window))
-    if paragraph_words is not None:
-        windows = F.concat(windows, F.transform("filled", paragraph))
-    return texts.select(*_DOCUMENT, F.inline(windows)).where(F.col("rolling").isNotNull())
+    def end_of(starts: str, number: Column) -> Column:
+        return F.coalesce(F.get(starts, number + 1), F.size("hashes"))
 
+    def subdivided(begin: Column, number: Column) -> Column:
+        return F.sequence(begin, end_of("cuts", number) - 2, F.lit(chunking.max_lines))
 
-def chunk_bounds(windows: DataFrame) -> DataFrame:
-    """For each document with windows whose hash repeats: the places at which their chunks ``begin`` and ``end``.
-
-    Summed hashes of the places at which a window occurs, and of those one line further, tell without listing them
-    whether two windows always come together. An end is the place after a chunk's last line.
-    """
-    here, further = (F.try_sum(F.hash(*_DOCUMENT, F.col("place") + step)) for step in (0, 1))
-    figures = F.count("*").alias("count"), here.alias("here"), further.alias("further")
-    repeated = windows.groupBy("rolling").agg(*figures).where("count > 1").drop("count")
-    in_order = F.sort_array(F.collect_set(F.struct("span", "place", "rolling", "here", "further")))
-    texts = join_lookup(windows, repeated, ["rolling"]).groupBy(*_DOCUMENT).agg(in_order.alias("shared"))
+    def chunk(begin: Column, number: Column) -> Column:
+        end = end_of("begins", number)
+        chunk_hash = F.xxhash64(F.slice("hashes", begin + 1, end - begin))
+        return F.struct(begin.alias("begin"), end.alias("end"), chunk_hash.alias("chunk_hash"))
 
-    def opens_chunk(number: Column) -> Column:
-        before, this = F.get("shared", number - 1), F.get("shared", number)
-        together = (before["span"] > 1) & (before["place"] + 1 == this["place"]) & (before["further"] == this["here"])
-        return ~F.coalesce(together & (before["rolling"] < this["rolling"]), F.lit(False))
+    texts = _computed_once(texts, "rolling", F.transform("hashes", rolling))
+    texts = _computed_once(texts, "cuts", F.array_compact(F.transform("rolling", cut)))
+    texts = _computed_once(texts, "begins", F.flatten(F.transform("cuts", subdivided)))
+    return texts.select(*_DOCUMENT, F.inline(F.transform("begins", chunk)))
 
-    def end(opening: Column, chunk: Column) -> Column:
-        last = F.get("shared", F.coalesce(F.get("openings", chunk + 1), F.size("shared")) - 1)
-        return last["place"] + last["span"]
 
-    texts = _computed_once(texts, "openings", F.filter(F.sequence(F.lit(0), F.size("shared") - 1), opens_chunk))
-    begin = F.transform("openings", lambda opening: F.get("shared", opening)["place"])
-    return texts.select(*_DOCUMENT, begin.alias("begin"), F.transform("openings", end).alias("end"))
+def _suspects(chunks: DataFrame) -> DataFrame:
+    """For each document that has any: the ``spans`` of its chunks whose hash occurs more than once."""
+    repeated = chunks.groupBy("chunk_hash").count().where("count > 1").drop("count")
+    spans = F.collect_set(F.struct("begin", "end")).alias("spans")
+    return join_lookup(chunks, repeated, ["chunk_hash"], "semi").groupBy(*_DOCUMENT).agg(spans)
 
 
-def _rewritten(docs: DataFrame, window: int, paragraph_words: int | None) -> DataFrame:
-    spark, windows = docs.sparkSession, line_windows(docs, window, paragraph_words)
+def _rewritten(docs: DataFrame, chunking: Chunking) -> DataFrame:
+    spark = docs.sparkSession
     with session_settings(spark, RELEASE_SHUFFLES):
         with temporary_folder(spark, "chunks") as folder:
-            bounds = snapshot(chunk_bounds(written(windows, f"{folder}/windows")))
-        cuts = snapshot(_cuts(docs, bounds))
+            suspects = snapshot(_suspects(written(line_chunks(docs, chunking), f"{folder}/hashes")))
+        removals = snapshot(_removals(docs, suspects))
     rows = corpus.set_aside(docs, doc_id=corpus.doc_id(), text=corpus.text(), text_hash=F.xxhash64(corpus.text()))
     is_cut = F.col("places").isNotNull()
-    rows = _with_lines(join_lookup(rows, cuts, _DOCUMENT, "left"), F.when(is_cut, F.col("text")))
+    rows = _with_lines(join_lookup(rows, removals, _DOCUMENT, "left"), F.when(is_cut, F.col("text")))
 
     def with_blanks(place: Column) -> Column:
         return F.sequence(F.get("filled", place), F.coalesce(F.get("filled", place + 1), F.size("lines")) - 1)
@@ -117,6 +119,7 @@ def _rewritten(docs: DataFrame, window: int, paragraph_words: int | None) -> Dat
     rows = _computed_once(rows, "removed", F.flatten(F.transform("places", with_blanks)))
     remaining = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     results = {
+        "original": F.col("text"),
         "text": F.when(is_cut, _joined(remaining)).otherwise(F.col("text")),
         "removed_chunks": F.coalesce("removed_chunks", F.lit(0)),
         "removed_lines": F.when(is_cut, F.size("removed")).otherwise(0).cast("bigint"),
@@ -124,23 +127,21 @@ def _rewritten(docs: DataFrame, window: int, paragraph_words: int | None) -> Dat
     return rows.withColumns(results)
 
 
-def _cuts(docs: DataFrame, bounds: Snapshot) -> DataFrame:
+def _removals(docs: DataFrame, suspects: Snapshot) -> DataFrame:
     """For each document that loses any: the ``places`` of the lines that go, and its ``removed_chunks``.
 
     Chunks are grouped by their bytes in one shuffle, to which a task sends each distinct chunk once. Only the place
-    of each group's first occurrence comes out, and every other chunk within the bounds is a repeat.
+    of each group's first occurrence comes out, and every other suspect is a repeat.
     """
-    spans = F.inline(F.arrays_zip("begin", "end"))
-    texts = _with_lines(join_lookup(_identified(docs), bounds, _DOCUMENT), F.col("text"))
+    texts = _with_lines(join_lookup(_identified(docs), suspects, _DOCUMENT), F.col("text"))
 
-    def cut_out(begin: Column, end: Column) -> Column:
-        chunk = _joined(F.transform(F.sequence(begin, end - 1), lambda place: F.get("filled", place)))
-        return F.struct(begin.alias("begin"), end.alias("end"), chunk.alias("chunk"))
+    def cut_out(span: Column) -> Column:
+        return span.withField("chunk", _joined(F.slice("filled", span["begin"] + 1, span["end"] - span["begin"])))
 
-    chunks = texts.select(*_DOCUMENT, F.inline(F.zip_with("begin", "end", cut_out)))
+    chunks = texts.select(*_DOCUMENT, F.inline(F.transform("spans", cut_out)))
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), *_DOCUMENT, "begin", "end"))
     firsts = chunks.groupBy(F.xxhash64("chunk"), "chunk").agg(first.alias("first")).select("first.*").drop("unnamed")
-    later = bounds.frame.select(*_DOCUMENT, spans).exceptAll(firsts)
+    later = suspects.frame.select(*_DOCUMENT, F.inline("spans")).exceptAll(firsts)
     places = F.array_distinct(F.flatten(F.collect_list(F.sequence("begin", F.col("end") - 1))))
     return later.groupBy(*_DOCUMENT).agg(places.alias("places"), F.count("*").alias("removed_chunks"))
 

@@ -1,44 +1,63 @@
-"""Removal of repeated chunks against a plain walk through the corpus that knows neither hashes nor chunks."""
+"""Removal of repeated chunks against a plain chunker that walks through the corpus line by line."""
 
 import random
+from itertools import pairwise
 
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from tabcluster.llm import line_chunks, queries
+from tabcluster.llm.line_chunks import Chunking
 from tabcluster.operators import joins
 from tests.llm.corpora import Doc, frame_of, in_order, odd_docs, prose, table_docs, words_of
 from tests.support import plan_of
 
 
-def reading_order(document):
-    doc_id, text = document
-    return doc_id is None, doc_id, xxhash.xxh64_intdigest((text or "").encode(), 42) ^ 2**63
+def hashed(text):
+    return xxhash.xxh64_intdigest(text.encode(), 42)
 
 
-def expected_rows(docs, window=2, paragraph_words=50):
-    """Each document's id, what is left of its text, and the number of lines that it loses."""
+def reading_order(document):
+    doc_id, text = document
+    return doc_id is None, doc_id, hashed(text or "") ^ 2**63
+
+
+def chunk_spans(lines, chunking):
+    rolling = []
+    for start in range(len(lines) - chunking.window + 1):
+        value = 2**63
+        for step, bits in enumerate(map(hashed, lines[start : start + chunking.window])):
+            value ^= (bits << step | bits >> (64 - step)) % 2**64
+        rolling.append(value)
+    minima = {at for at in range(1, len(rolling) - 1) if rolling[at - 1] > rolling[at] < rolling[at + 1]}
+    cuts = [0]
+    for place in range(1, len(lines) - 1):
+        here = place - chunking.window // 2
+        if here in minima or (place - cuts[-1] == chunking.max_lines and here + 1 not in minima):
+            cuts.append(place)
+    return list(pairwise([*cuts, len(lines)])) if len(lines) > 1 else []
+
+
+def expected_rows(docs, chunking=Chunking()):
+    """Each document's id, what is left of its text, and the numbers of chunks and lines that it loses."""
     seen, results = set(), {}
     for doc_id, text in sorted({doc[:2] for doc in docs}, key=reading_order):
         lines = (text or "").split("\n")
-        filled = [number for number, line in enumerate(lines) if words_of(line)]
-        passages = [(at, at + window) for at in range(len(filled) - window + 1)]
-        if paragraph_words is not None:
-            passages += [(at, at + 1) for at, line in enumerate(filled) if len(words_of(lines[line])) > paragraph_words]
-        gone, starts = set(), [*filled, len(lines)]
-        for begin, end in passages:
-            passage = tuple(lines[number] for number in filled[begin:end])
-            if passage in seen:
+        filled = [line for line in lines if words_of(line)]
+        starts, gone, chunks = [*(number for number, line in enumerate(lines) if words_of(line)), len(lines)], set(), 0
+        for begin, end in chunk_spans(filled, chunking):
+            if (chunk := tuple(filled[begin:end])) in seen:
                 gone.update(range(starts[begin], starts[end]))
-            seen.add(passage)
+                chunks += 1
+            seen.add(chunk)
         left = text and "\n".join(line for number, line in enumerate(lines) if number not in gone)
-        results[doc_id, text] = doc_id, left, len(gone)
+        results[doc_id, text] = doc_id, left, chunks, len(gone)
     return in_order(results[doc[:2]] for doc in docs)
 
 
 def outcomes(rows):
-    return in_order((row.doc_id, row.text, row.removed_lines) for row in rows)
+    return in_order((row.doc_id, row.text, row.removed_chunks, row.removed_lines) for row in rows)
 
 
 def corpus_with_passages():
@@ -60,29 +79,46 @@ def test_passages_go_at_any_shift_and_the_rest_stays(spark, monkeypatch, broadca
     rows = line_chunks.remove_repeated_chunks(frame_of(spark, docs)).collect()
     assert outcomes(rows) == expected_rows(docs) and {row.lines for row in rows} == {"mine"}
     texts = {row.doc_id: row.text for row in rows}
-    assert texts[300].count("shared") == 30 and not any("shared" in texts[301 + shift] for shift in range(39))
-    assert (texts[402], texts[404], texts[405]) == ("", "a\nb\nc", "again")
-    assert len({row.removed_chunks for row in rows if row.doc_id in (402, 403)}) == 1
-    (chunks,) = {row.removed_chunks for row in rows if row.doc_id in range(301, 340)}
-    assert 5 < chunks < 25
-
-
-@pytest.mark.parametrize("lines", [1, 2, 3])
-def test_a_short_passage_goes_whole_even_if_its_first_text_has_copies(spark, lines):
-    pick = random.Random(lines)
-    passage = "\n".join(prose(pick, 54 // lines) for _ in range(lines))
-    own = [(prose(pick, 12), prose(pick, 12)) for _ in range(30)]
-    docs = [Doc(number, f"{before}\n{passage}\n{after}") for number, (before, after) in enumerate(own)]
-    kept = line_chunks.drop_repeated_chunks(frame_of(spark, [*docs, Doc(99, docs[0].text)]))
-    assert [row.text for row in sorted(kept.collect())] == [docs[0].text, *map("\n".join, own[1:])]
-
-
-@pytest.mark.parametrize("window, paragraph_words", [(2, None), (3, 1), (5, 2)])
-def test_tangled_repeats_go_and_every_line_survives_once(spark, window, paragraph_words):
-    pick, lines = random.Random(window), ["a", "b", "c", "d", "e f", " g\th i", ""]
+    inner = texts[300].split("\n")[6:24]
+    assert texts[300].count("shared") == 30 and not any(line in texts[at] for line in inner for at in range(301, 340))
+    assert (texts[402], texts[403], words_of(texts[401])) == ("", "", [])
+    assert len(words_of(texts[404])) <= 12 and len(words_of(texts[405])) == 12
+
+
+def test_cuts_follow_a_texts_own_lines_and_not_their_places(spark):
+    pick = random.Random(1)
+    lines = [prose(pick, 8) for _ in range(330)]
+    docs = [Doc(shift, "\n".join(lines[shift:])) for shift in range(30)]
+    chunks = line_chunks.line_chunks(frame_of(spark, docs)).collect()
+    spans = [sorted((row.begin, row.end) for row in chunks if row.doc_id == shift) for shift in range(30)]
+    assert spans == [chunk_spans(lines[shift:], Chunking()) for shift in range(30)]
+    shared = {frozenset(row.chunk_hash for row in chunks if row.doc_id == at and row.begin + at > 31) for at in range(30)}
+    assert len(shared) == 1 and 90 < len(shared.pop()) < 110
+    assert {row.end - row.begin for row in chunks} >= {2, 3, 4, 5} and min(row.end - row.begin for row in chunks) == 2
+
+
+def test_a_single_line_stays_however_long_and_common_it_is(spark):
+    pick = random.Random(3)
+    line = prose(pick, 500)
+    docs = [Doc(number, f"{prose(pick, 12)}\n{line}\n{prose(pick, 12)}" if number % 2 else line) for number in range(20)]
+    assert in_order(row[:4] for row in line_chunks.drop_repeated_chunks(frame_of(spark, docs)).collect()) == docs
+
+
+def test_the_stub_of_a_near_copy_goes_and_a_text_that_quotes_stays(spark):
+    pick = random.Random(4)
+    original, own = ([prose(pick, 9) for _ in range(60)] for _ in range(2))
+    texts = original, [*original[:30], "an edited line", *original[31:]], [*own, *original[:20]]
+    frame = frame_of(spark, [Doc(number, "\n".join(lines)) for number, lines in enumerate(texts)])
+    assert sorted(row.doc_id for row in line_chunks.drop_repeated_chunks(frame).collect()) == [0, 1, 2]
+    assert sorted(row.doc_id for row in line_chunks.drop_repeated_chunks(frame, stub_share=0.2).collect()) == [0, 2]
+
+
+@pytest.mark.parametrize("chunking", [Chunking(), Chunking(3, 2), Chunking(5, 3)])
+def test_tangled_repeats_go_and_every_line_survives_once(spark, chunking):
+    pick, lines = random.Random(chunking.window), ["a", "b", "c", "d", "e f", " g\th i", ""]
     docs = [Doc(number // 2, "\n".join(pick.choices(lines, k=pick.randint(1, 14)))) for number in range(150)]
-    rows = line_chunks.remove_repeated_chunks(frame_of(spark, docs), window, paragraph_words).collect()
-    assert outcomes(rows) == expected_rows(docs, window, paragraph_words)
+    rows = line_chunks.remove_repeated_chunks(frame_of(spark, docs), chunking).collect()
+    assert outcomes(rows) == expected_rows(docs, chunking)
     assert {line for row in rows for line in row.text.split("\n")} == set(lines)
 
 
@@ -91,13 +127,13 @@ def test_equal_hashes_remove_nothing_without_equal_bytes(spark, monkeypatch):
     monkeypatch.setattr(F, "xxhash64", lambda value: real_hash(value if "text" in str(value) else F.lit(7)))
     docs = [Doc(1, "a\nb"), Doc(2, "a\nB"), Doc(3, "a\nb"), Doc(4, None)]
     frame = frame_of(spark, docs)
-    assert line_chunks.line_windows(frame).select("rolling").distinct().count() == 1
+    assert line_chunks.line_chunks(frame).select("chunk_hash").distinct().count() == 1
     kept = line_chunks.drop_repeated_chunks(frame)
     assert kept.columns == frame.columns and in_order(row[:4] for row in kept.collect()) == [docs[0], docs[1], docs[3]]
 
 
-def test_windows_are_hashed_without_python_or_a_shuffle(spark):
-    plan = plan_of(line_chunks.line_windows(frame_of(spark, odd_docs())))
+def test_texts_are_chunked_without_python_or_a_shuffle(spark):
+    plan = plan_of(line_chunks.line_chunks(frame_of(spark, odd_docs())))
     assert not any(node in plan for node in ("Python", "Arrow", "Exchange"))
 
 
