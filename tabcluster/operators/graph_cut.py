@@ -11,7 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabcluster.functions.batches import to_matrix
@@ -110,21 +110,34 @@ def _affinity_by_label(graph: DataFrame, labels: Snapshot) -> DataFrame:
 def _cut_coarsest(graph: DataFrame, nodes: Snapshot, points: DataFrame, size: int, setting: Setting) -> DataFrame:
     """Label the last level. A node has the id, and so the vector, of one of its rows.
 
-    There may be any number of unlinked pieces. Placing them cuts nothing, so only the largest take part in the
-    spectral cut, and the others join the node nearest them.
+    There may be any number of unlinked pieces. Merging them cuts nothing, so if there are more than the cut has room
+    for, one further level merges them with the nearest of some hosts. Every piece counts towards its cluster's size.
     """
     links = F.expr("collect_list(struct(other, affinity)) FILTER (WHERE affinity > 0 OR id = other) AS links")
     described = nodes.frame.join(graph.groupBy("id").agg(links), "id")
     located = checkpoint(join_lookup(points, described, ["id"]))
-    chief = located.orderBy((F.size("links") > 1).desc(), F.desc("volume"), "id").limit(2 * size).repartition(1)
-    cut = snapshot(chief.mapInArrow(partial(_cut_batches, setting), "id bigint, vector array<double>, label int"))
+
+    def cut(few: DataFrame) -> DataFrame:
+        return few.repartition(1).mapInArrow(partial(_cut_batches, setting), "id bigint, label int")
+
     if nodes.rows <= 2 * size:
-        return cut.frame.drop("vector")
-    table = cut.frame.toArrow()
-    places, labels = to_matrix(table["vector"].combine_chunks()), table["label"].to_numpy()
-    others = join_lookup(located.select("id", "vector"), cut.narrowed(cut.frame.select("id")), ["id"], "anti")
-    joined = with_computed(others, "vector", lambda vectors: [labels[nearest(vectors, places)]], "label int")
-    return cut.frame.drop("vector").union(joined.drop("vector"))
+        return cut(located)
+    hosts = checkpoint(located.orderBy((F.size("links") > 1).desc(), _waiting_time(), "id").limit(2 * size))
+    table = hosts.select("id", "vector").toArrow().sort_by("id")
+    ids, places = table["id"].to_numpy(), to_matrix(table["vector"].combine_chunks())
+
+    def host_of(vectors: np.ndarray, own: pa.Array) -> list[np.ndarray]:
+        return [np.where(np.isin(own, ids), own, ids[nearest(vectors, places)])]
+
+    merged = checkpoint(with_computed(located, "vector", host_of, "host bigint", "id").select("id", "host", "volume"))
+    volumes = merged.groupBy(F.col("host").alias("id")).agg(F.sum("volume").alias("volume"))
+    labels = snapshot(cut(hosts.drop("volume").join(volumes, "id")))
+    return _with_value(merged, labels, "host").select("id", "host_value")
+
+
+def _waiting_time() -> Column:
+    """An order in which each node comes first with a chance in proportion to its volume, wherever it lies."""
+    return F.try_divide(-F.log((F.pmod(F.xxhash64("id"), F.lit(2**53)) + 1) / 2**53), F.col("volume"))
 
 
 def _cut_batches(setting: Setting, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,9 +146,9 @@ def _cut_batches(setting: Setting, batches: Iterator[pa.RecordBatch]) -> Iterato
     weights = np.zeros((len(ids), len(ids)))
     rows, columns = nodes["links"].value_parent_indices().to_numpy(), np.searchsorted(ids, links.field("other"))
     weights[rows, columns] = links.field("affinity").to_numpy()
+    weights += np.diag(np.maximum(nodes["volume"].to_numpy() - weights.sum(axis=1), 0))
     labels = _spectral_cut(weights, to_matrix(nodes["vector"]), setting)
-    vectors = nodes["vector"].cast(pa.list_(pa.float64()))
-    yield pa.record_batch({"id": ids, "vector": vectors, "label": labels.astype(np.int32)})
+    yield pa.record_batch({"id": ids, "label": labels.astype(np.int32)})
 
 
 def _spectral_cut(weights: np.ndarray, places: np.ndarray, setting: Setting) -> np.ndarray:

@@ -1,13 +1,14 @@
 """Running a table of experiment requests, as people typed them."""
 
-import logging
+from itertools import groupby
+from operator import attrgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabcluster.food import FOOD_ROLES
+from tabcluster.functions import seeding
 from tabcluster.functions.columns import small_frame
-from tabcluster.functions.seeding import MAX_CENTRES
 from tabcluster.operators.joins import join_lookup
 from tabcluster.operators.kmeans import DEFAULT_K, DEFAULT_SEED, Setting
 from tabcluster.plans.experiment import DEFAULT_EXPERIMENT
@@ -19,8 +20,6 @@ from tabcluster.sources.store import DATASETS, EXPERIMENTS, IDENTIFIER, TableSto
 # Every experiment writes a table the size of the dataset.
 MAX_EXPERIMENTS = 1000
 
-logger = logging.getLogger(__name__)
-
 
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Parse rows of ``request_id``, ``experiment_name``, ``k`` and ``random_state``; null takes the default.
@@ -59,10 +58,10 @@ def run_requests(
 ) -> DataFrame:
     """Write ``experiments.<name>`` and ``<model_root>/<name>`` for each request to run, and report on all.
 
-    Every request is validated before anything is written. The experiments share one preparation and
-    their k-means passes, and each gives the same result as it would alone. A single fit refuses to have more
-    than ``MAX_CENTRES``; here, where no request may stop another, it gets that many and a warning. The report's
-    ``k`` is always the request's, and ``clusters`` what came of it.
+    Every request is validated before anything is written. The experiments share one preparation and their k-means
+    passes, and each gives the same result as it would alone. ``clusters`` is below the requested ``k`` only if the
+    dataset has fewer distinct rows. A model can't have over ``MAX_CENTRES``, so requests for more run after all
+    others, and raise an error if the dataset is large enough to need that many.
     """
     validated = validate_requests(requests)
     accepted = validated.where("status = 'done'").take(MAX_EXPERIMENTS + 1)
@@ -70,16 +69,12 @@ def run_requests(
         raise ValueError(f"over {MAX_EXPERIMENTS} experiments are requested; submit them in smaller batches")
 
     outcomes = []
-    if accepted:
-        raw = store.read(DATASETS, dataset)
-        settings = [Setting(min(request.k, MAX_CENTRES), request.seed) for request in accepted]
-        models = SegmentModel.fit_many(raw, roles, settings)
-        for request, setting in zip(accepted, settings):
-            model = models[setting]
-            if (centres := len(model.centres.ids)) < request.k:
-                logger.warning("%s has %d of the %d clusters asked for", request.name, centres, request.k)
-            store.replace(EXPERIMENTS, request.name, model.labelled_features(raw, carry))
-            model.save(store.spark, f"{model_root}/{folder_name(request.name)}", overwrite=True)
+    for _, batch in groupby(sorted(accepted, key=attrgetter("k")), lambda request: request.k > seeding.MAX_CENTRES):
+        raw, settings = store.read(DATASETS, dataset), {request: Setting(request.k, request.seed) for request in batch}
+        models = SegmentModel.fit_many(raw, roles, list(settings.values()))
+        for request, setting in settings.items():
+            store.replace(EXPERIMENTS, request.name, models[setting].labelled_features(raw, carry))
+            models[setting].save(store.spark, f"{model_root}/{folder_name(request.name)}", overwrite=True)
             counts = store.read(EXPERIMENTS, request.name).agg(F.count("*"), F.count_distinct("prediction")).first()
             outcomes.append((request.request_id, table_name(EXPERIMENTS, request.name), request.k, *counts))
 

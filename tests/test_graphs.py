@@ -107,6 +107,15 @@ def test_graph_cut_places_more_unlinked_pieces_than_its_last_level_holds(spark,
     assert len({(row.id // 4 % 2, row.cluster) for row in result}) == len({row.cluster for row in result}) == 2
 
 
+def test_thousands_of_small_pieces_take_part_in_the_cut_beside_the_largest(spark):
+    random = np.random.default_rng(0)
+    large, small = 1e6 + random.uniform(0, 1000, 650).repeat(6), random.uniform(0, 1000, 4000).repeat(3)
+    frame = vector_frame(spark, np.concatenate([large, small])[:, None])
+    result = affinity_clusters(frame, "id", "vector", Setting(2), neighbors=2).collect()
+    assert len(result) == len(large) + len(small) and {row.cohesion for row in result} == {1}
+    assert len({(row.id < len(large), row.cluster) for row in result}) == len({row.cluster for row in result}) == 2
+
+
 def test_a_map_of_several_blocks_keeps_neighbors_and_is_the_same_on_any_cluster(spark, monkeypatch):
     along, across = np.random.default_rng(0).uniform([1.5 * np.pi, 0], [4.5 * np.pi, 12], (5000, 2)).T
     frame = vector_frame(spark, np.column_stack([along * np.cos(along), along * np.sin(along), across]))

@@ -11,8 +11,10 @@ from pyspark.ml.clustering import KMeansModel
 
 from tabcluster import cli
 from tabcluster.food import PRODUCT_COLUMNS
+from tabcluster.functions import seeding
+from tabcluster.functions.columns import small_frame
 from tabcluster.operators.audit import number_lines
-from tabcluster.plans import experiment, ingest, study, words
+from tabcluster.plans import experiment, ingest, requests, study, words
 from tabcluster.plans.experiment import Experiment
 from tabcluster.plans.scoring import SegmentModel
 from tabcluster.queries import preparation, storage
@@ -203,3 +205,15 @@ def test_command_line_refreshes_and_publishes_with_chosen_columns(spark, stocked
     cli.main(["publish", target, *model, "--replace"], spark)
     saved = SegmentModel.load(spark, model[1]).centres.coordinates
     assert saved.shape == (3, 3) and np.array_equal(KMeansModel.load(target).clusterCenters(), saved)
+
+
+def test_a_request_for_too_many_centres_is_refused_after_the_others_have_run(spark, warehouse, tmp_path, monkeypatch):
+    warehouse.replace("data", "line", spark.range(40).selectExpr("id AS code", "id * id AS x"))
+    typed = [(1, "huge", "999999999", None), (2, "small", "3", None)]
+    asked = small_frame(spark, typed, "request_id bigint, experiment_name string, k string, random_state string")
+    arguments = warehouse, asked, str(tmp_path / "models"), "line", ColumnRoles(ignored=("code",))
+    with monkeypatch.context() as patch, pytest.raises(ValueError, match="over 30 centres"):
+        patch.setattr(seeding, "MAX_CENTRES", 30)
+        requests.run_requests(*arguments)
+    assert warehouse.exists("experiments", "small") and not warehouse.exists("experiments", "huge")
+    assert sorted(row.clusters for row in requests.run_requests(*arguments).collect()) == [3, 40]
