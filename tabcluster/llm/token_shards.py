@@ -21,7 +21,7 @@ from urllib.parse import quote, urlsplit
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSystem, FileType, LocalFileSystem
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +38,9 @@ from tabcluster.sources.scratch import RELEASE_SHUFFLES, session_settings, tempo
 BATCH_BYTES = 6 * 2**20
 MANIFEST = "manifest.json"
 
+# Hadoop's URI schemes that PyArrow knows under another name.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
+
 _FRAGMENT_FIELDS = "shard int, slot bigint, sequence bigint, start bigint, doc_id bigint, tokens binary"
 _INDEX = pa.schema({
     "slot": pa.int64(),
@@ -100,7 +103,8 @@ def write_token_shards(
     so that only a share of the tokens is in a shuffle at any time.
 
     A null or empty text is the end token alone, and a long text runs on over several sequences. Null ids are
-    carried, repeated rows are all written, and other columns are ignored. An empty table gives no shard.
+    carried, repeated rows are all written, ties in the hashed order go to the lower id, and other columns are ignored.
+    An empty table gives no shard. A folder that PyArrow can't reach is refused before any text is read.
     """
     if min(sequence_length, shard_sequences, max_waves) < 1:
         raise ValueError("sequences, shards and waves must not be empty")
@@ -108,6 +112,7 @@ def write_token_shards(
     folder = Location(spark, path)
     if folder.exists():
         raise FileExistsError(f"{folder} already exists")
+    _make_reachable(folder)
     draw = F.xxhash64(F.lit(key), corpus.doc_id(), corpus.text())
     texts = docs.select(corpus.doc_id(), draw.alias("draw"), corpus.valid_text())
     tokenize = partial(_tokenize, spark.sparkContext.broadcast(tokenizer.ranks))
@@ -147,8 +152,22 @@ def read_sequences(path: str, first_slot: int = 0) -> Iterator[np.ndarray]:
                 yield np.frombuffer(record, layout.dtype)
 
 
+def arrow_uri(path: str) -> str:
+    """PyArrow's spelling of a path that Hadoop has qualified with a scheme."""
+    scheme, _, rest = path.partition(":")
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe=':/@')}"
+
+
 def _file_system(path: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(path, safe=":/@")) if urlsplit(path).scheme else (LocalFileSystem(), path)
+    return FileSystem.from_uri(arrow_uri(path)) if urlsplit(path).scheme else (LocalFileSystem(), path)
+
+
+def _make_reachable(folder: Location) -> None:
+    """Make the folder through Hadoop, and see that PyArrow finds the same one."""
+    system, root = _file_system(str(folder))
+    folder.make_folder()
+    if system.get_file_info(root).type != FileType.Directory:
+        raise OSError(f"PyArrow does not find {folder}, so tasks could not write shards there")
 
 
 def _shard_path(root: str, shard: int) -> str:

@@ -1,9 +1,11 @@
 """Byte-level BPE with a published vocabulary, applied to one batch of texts at a time."""
 
 import base64
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +16,10 @@ import tiktoken
 from tabcluster.llm.arrays import from_binary, run_starts, spans, to_binary
 
 # The pattern by which byte-level BPE vocabularies cut text into pieces before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s"""
+
+# Python counts four separators as white space that Unicode doesn't.
+_LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{64,}")
 
 
 @dataclass(frozen=True)
@@ -88,10 +93,20 @@ def _merge_words(
     data, lengths = from_binary(words, np.uint8), pc.binary_length(words).to_numpy()
     is_inner = (data[run_starts(lengths)] == 0x20) & _ends_visible(data)[np.cumsum(lengths) - 1]
     texts = [from_binary(words.filter(is_inner), np.uint8).tobytes(), *words.filter(~is_inner).to_pylist()]
-    merged = np.concatenate([encoding.encode_to_numpy(text.decode()) for text in texts])
+    parts = (part for text in texts for part in _cut_at_long_spaces(text.decode()))
+    merged = np.concatenate(list(map(encoding.encode_to_numpy, parts)))
     order = np.argsort(~is_inner, kind="stable")
     ends = np.searchsorted(np.cumsum(token_bytes[merged]), np.cumsum(lengths[order])) + 1
     starts, sizes = np.empty((2, len(words)), np.int64)
     sizes[order] = np.diff(ends, prepend=0)
     starts[order] = ends - sizes[order]
     return merged, starts, sizes
+
+
+def _cut_at_long_spaces(text: str) -> Iterator[str]:
+    """The pattern backtracks through white space unless it ends the text, and a long run would overflow its stack.
+
+    Before a word, it cuts off the run's last character. Cutting there first makes the run an end, with equal tokens.
+    """
+    cuts = (run.end() - 1 for run in _LONG_SPACE.finditer(text) if run.end() < len(text))
+    return (text[begin:end] for begin, end in pairwise([0, *cuts, len(text)]))

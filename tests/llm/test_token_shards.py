@@ -8,18 +8,24 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from numpy.testing import assert_array_equal
 
-from tabcluster.llm import queries
+from tabcluster.llm import queries, token_shards
 from tabcluster.llm.permutation import FeistelPermutation
-from tabcluster.llm.token_shards import read_layout, read_sequences, write_token_shards
+from tabcluster.llm.token_shards import arrow_uri, read_layout, read_sequences, write_token_shards
 from tabcluster.llm.tokenizer import BytePairTokenizer
 from tests.llm.corpora import Doc, frame_of, odd_docs, table_docs
 
 PIECES = [" ", " ", "\n", "\t", "\xa0", "\x85", " ", "中", "\xe9", "it", "'s", "'", "12", "!?", "\U0001f600"]
 
+LONG_RUNS = [" " * 70, "\n" * 65, "\x1c" * 64]
+
+# The vocabulary's split pattern in its first published form.
+PUBLISHED_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 
 @pytest.fixture(scope="module")
 def tokenizer():
@@ -28,11 +34,12 @@ def tokenizer():
 
 @pytest.fixture(scope="module")
 def encoders(tokenizer):
-    return tokenizer.batch_encoder(), tokenizer.encoding().encode_ordinary, tokenizer.end_token
+    published = tiktoken.Encoding("test", pat_str=PUBLISHED_PATTERN, mergeable_ranks=tokenizer.ranks, special_tokens={})
+    return tokenizer.batch_encoder(), published.encode_ordinary, tokenizer.end_token
 
 
 @settings(deadline=None, max_examples=300)
-@given(texts=st.lists(st.none() | st.lists(st.sampled_from(PIECES)).map("".join), min_size=1))
+@given(texts=st.lists(st.none() | st.lists(st.sampled_from(PIECES + LONG_RUNS)).map("".join), min_size=1))
 def test_batches_are_tokenised_as_single_texts_are(encoders, texts):
     encode_batch, encode, end = encoders
     tokens, sizes = encode_batch(pa.array(["sliced off", *texts], pa.string())[1:])
@@ -40,6 +47,22 @@ def test_batches_are_tokenised_as_single_texts_are(encoders, texts):
     assert found == [[*encode(text or ""), end] for text in texts]
 
 
+@pytest.mark.parametrize("space", [" ", "\n", " \u2003"])
+def test_millions_of_spaces_survive_the_round_trip(tokenizer, encoders, space):
+    text = f"one{space * 2_000_000}two{space * 2_000_000}"
+    assert tokenizer.encoding().decode(encoders[0](pa.array([text]))[0][:-1].tolist()) == text
+
+
+def test_hadoop_paths_are_respelt_and_tried_before_any_work(spark, tokenizer, tmp_path, monkeypatch):
+    assert arrow_uri("s3a://bucket/a b/100%") == "s3://bucket/a%20b/100%25"
+    assert arrow_uri("hdfs://host:8020/tokens") == "hdfs://host:8020/tokens"
+    monkeypatch.setitem(token_shards._ARROW_SCHEMES, "file", "unheard")
+    unreadable = spark.range(1).selectExpr("id AS doc_id", "string(raise_error('a text was read')) AS text")
+    with pytest.raises(pa.ArrowInvalid, match="unheard"):
+        write_token_shards(unreadable, str(tmp_path / "tokens"), tokenizer)
+    assert not (tmp_path / "tokens").exists()
+
+
 @settings(deadline=None)
 @given(st.integers(0, 600), st.integers())
 def test_the_permutation_is_one_to_one_and_can_be_undone(size, key):
