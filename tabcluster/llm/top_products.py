@@ -1,32 +1,35 @@
 """Exact top-k inner-product search, pruned by norms (Teflioudi et al., 2015) and an SVD rotation (Li et al., 2017).
 
-Vectors are range-sorted into blocks by descending length. The longest block is searched first and gives each query
-a score to beat. By Cauchy-Schwarz no vector can score more than the product of the two lengths, so a query is then
-sent only to the blocks that are long enough. Within a block the same bound retires queries as the vectors get
-shorter. For the rest, a partial sum over the leading singular directions, plus the product of the lengths of what
-they leave out, bounds the score; only vectors whose bound still reaches the k-th best get their exact integer score.
+The candidates are dealt once into a few stripes for each core, and stored there by descending length. They never move
+again: queries are sent to all stripes in groups of bounded size, and only a stripe's k best for each are shuffled.
+
+A task reads its stripe block by block, and each query's score to beat rises on the way. By Cauchy-Schwarz no vector can
+score more than the product of the two lengths, so queries retire as the vectors get shorter, and the task stops with
+the last. Until then, a partial sum over the leading singular directions, plus the product of the lengths of what they
+leave out, bounds each score; only vectors whose bound still reaches the k-th best get their exact integer score.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabcluster.functions.batches import gather
 from tabcluster.llm.arrays import spans
+from tabcluster.operators.ranks import top_per_group
 from tabcluster.sources.scratch import RELEASE_SHUFFLES, checkpoint, session_settings, snapshot
 
 # The components of one block of candidates, and of one group of queries: a task holds one of each.
 BLOCK_VALUES = 2**20
 
-# With more meetings of a block and a group than this, each task takes several in turn.
-MAX_TASKS = 100_000
+STRIPES_PER_CORE = 2
 
 # Queries and candidates that are multiplied at a time. Thresholds rise after every tile.
 TILE_QUERIES = 256
@@ -38,6 +41,10 @@ HEAD_ENERGY = 0.85
 # Bounds are widened by this share of the largest possible score, far more than rounding can take away.
 ROUNDING = 1e-9
 
+# Scores beyond 64 bits are held at this size, which ranks them rightly against all others.
+_SCORE_LIMIT = 2**63 - 1
+
+_NO_FINDS = np.empty((3, 0), np.int64)
 _FOUND = "query bigint, query_id bigint, vec_id bigint, score bigint"
 
 
@@ -55,16 +62,17 @@ def top_inner_products(
 
     Both tables have a ``vec_id`` and an integer ``vector``; other columns are ignored. A query never finds its own
     id, and ties go to the lower id. Rows with a null id, vector or component take no part. Shorter vectors, empty
-    ones included, are padded with zeros. Repeated rows each count, as queries and as candidates. Vectors so long
-    that a score might not fit 64 bits are refused. ``block_values`` bounds a task's memory and changes no result.
-    If either table is empty, so is the result.
+    ones included, are padded with zeros. Repeated rows each count, as queries and as candidates. Only a score that
+    would be listed, and does not fit 64 bits, is an error. ``block_values`` bounds a task's memory and changes no
+    result. If either table is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be 1 or more")
-    with session_settings(queries.sparkSession, RELEASE_SHUFFLES):
-        found = _search(_usable(queries), _usable(candidates), k, block_values)
-    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    spark = queries.sparkSession
+    with session_settings(spark, RELEASE_SHUFFLES):
+        groups = list(_search(_usable(queries), _usable(candidates), k, block_values))
+    found = reduce(DataFrame.union, groups) if groups else spark.createDataFrame([], f"{_FOUND}, place int")
+    return found.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -73,48 +81,29 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.withColumn("length", F.sqrt(squares)).dropna(subset=["vec_id", "length"])
 
 
-def _search(queries: DataFrame, candidates: DataFrame, k: int, block_values: int) -> DataFrame:
-    """For every query, the best of each block that it has to visit."""
-    spark = queries.sparkSession
-    figures = {"width": F.max(F.size("vector")), "longest": F.max("length")}
-    asked = snapshot(queries.withColumn("query", F.monotonically_increasing_id()), **figures)
-    offered = snapshot(candidates, **figures)
+def _search(queries: DataFrame, candidates: DataFrame, k: int, block_values: int) -> Iterator[DataFrame]:
+    """The finds of one group of queries after another, numbered by ``place``."""
+    context, widest = queries.sparkSession.sparkContext, F.max(F.size("vector"))
+    asked = snapshot(queries.withColumn("query", F.monotonically_increasing_id()), width=widest)
+    offered = snapshot(candidates, width=widest)
     if not asked.rows or not offered.rows:
-        return spark.createDataFrame([], _FOUND)
-    if asked.figures["longest"] * offered.figures["longest"] * (1 + ROUNDING) >= 2**63:
-        raise ValueError("these vectors are too long for their inner products to fit 64 bits")
+        return
     width = max(asked.figures["width"], offered.figures["width"], 1)
-    block_rows = max(block_values // width, 2 * k)
+    block_rows, directions = max(block_values // width, 2 * k), _leading_directions(offered.frame, width)
+    tasks = min(ceil(offered.rows / TILE_CANDIDATES), STRIPES_PER_CORE * context.defaultParallelism)
+    stripes = checkpoint(offered.frame.repartition(tasks).sortWithinPartitions(F.desc("length")))
 
-    by_length = offered.frame.repartitionByRange(ceil(offered.rows / block_rows), F.desc("length"), "vec_id")
-    blocks = checkpoint(by_length.withColumn("block", F.spark_partition_id()))
-    numbers, ceilings = map(np.array, zip(*sorted(blocks.groupBy("block").agg(F.max("length")).collect())))
-    shared = spark.sparkContext.broadcast((_leading_directions(offered.frame, width), ceilings, numbers))
     groups = ceil(asked.rows / block_rows)
-    grouped = asked.frame.withColumn("group", F.pmod(F.xxhash64("query"), F.lit(groups)).cast("int"))
-
-    def meet(visits: DataFrame, visited: DataFrame, cells: int) -> DataFrame:
-        copies = visited.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-        tasks, cell = min(cells, MAX_TASKS), ("block", "group")
-        asking, offering = (side.repartition(tasks, *cell).groupBy(*cell) for side in (visits, copies))
-        return asking.cogroup(offering).applyInArrow(partial(_search_cell, shared, k), _FOUND)
-
-    @F.arrow_udf("int")
-    def last_block(lengths: pa.Array, thresholds: pa.Array) -> pa.Array:
-        _, longest, number = shared.value
-        needed = thresholds.to_numpy() / np.maximum(lengths.to_numpy() * (1 + ROUNDING), 1)
-        return pa.array(number[np.maximum(np.searchsorted(-longest, -needed, side="right") - 1, 0)], pa.int32())
-
-    nothing, first_block = F.lit(float("-inf")), int(numbers[0])
-    opening = grouped.withColumns({"threshold": nothing, "block": F.lit(first_block)})
-    first = checkpoint(meet(opening, blocks.where(F.col("block") == first_block), groups))
-    if len(numbers) == 1:
-        return first
-    reached = first.groupBy("query").agg(F.when(F.count("*") == k, F.min("score")).alias("threshold"))
-    bounded = grouped.join(reached, "query", "left").withColumn("threshold", F.coalesce("threshold", nothing))
-    visits = bounded.withColumn("block", F.explode(F.sequence(F.lit(first_block), last_block("length", "threshold"))))
-    later = F.col("block") > first_block
-    return first.unionByName(meet(visits.where(later), blocks.where(later), groups * (len(numbers) - 1)))
+    for group in range(groups):
+        members = asked.frame.where(F.pmod(F.xxhash64("query"), F.lit(groups)) == group).toArrow()
+        sent = context.broadcast((directions, members))
+        finds = stripes.mapInArrow(partial(_scan_stripe, sent, k, block_rows), _FOUND)
+        best = top_per_group(finds, ["query"], [F.desc("score"), "vec_id"], k)
+        listed = snapshot(best, largest=F.max(F.abs("score")))
+        sent.unpersist()
+        if listed.figures["largest"] == _SCORE_LIMIT:
+            raise ValueError("one of the best inner products does not fit 64 bits")
+        yield listed.frame
 
 
 def _leading_directions(vectors: DataFrame, width: int) -> np.ndarray:
@@ -160,47 +149,58 @@ class RotatedVectors:
 
 
 def scan_block(
-    queries: RotatedVectors, block: RotatedVectors, thresholds: np.ndarray, k: int
+    queries: RotatedVectors, block: RotatedVectors, k: int, best: np.ndarray = _NO_FINDS
 ) -> tuple[np.ndarray, int]:
-    """Search a block, sorted by descending length, for scores that reach the queries' thresholds.
+    """Improve the queries' ``best`` finds by those of a block that is sorted by descending length.
 
-    Returns the finds as three rows (query's place, id, score), and how many scores were computed exactly.
+    Finds are three rows (query's place, id, score). Also returns how many scores were computed exactly.
     """
-    thresholds, slack = thresholds.copy(), ROUNDING * queries.lengths * block.lengths[0]
-    best, computed = np.empty((3, 0), np.int64), 0
+    computed = 0
     for start in range(0, len(block.ids), TILE_CANDIDATES):
         tile = block[start : start + TILE_CANDIDATES]
-        needed = thresholds - slack
-        active = np.flatnonzero(queries.lengths * tile.lengths[0] >= needed)
+        active, needed = _still_active(queries, best, k, tile.lengths[0])
         if not len(active):
             break
         hopeful = queries.sketches[active] @ tile.sketches.T >= needed[active, None]
         hopeful &= queries.ids[active, None] != tile.ids
-        scores = np.concatenate([tile.exact[chosen] @ queries.exact[query] for query, chosen in zip(active, hopeful)])
+        scores = np.concatenate([_products(tile, chosen, queries, query) for query, chosen in zip(active, hopeful)])
         computed += len(scores)
         rows, columns = np.nonzero(hopeful)
         finds = np.stack([active[rows], tile.ids[columns], scores])
         best = np.concatenate([best, finds[:, scores >= needed[finds[0]]]], axis=1)
         best = best[:, np.lexsort((best[1], -best[2], best[0]))]
-        ranks = spans(0, np.bincount(best[0], minlength=1))
-        filled, _, kth_scores = best[:, ranks == k - 1]
-        thresholds[filled] = kth_scores
-        best = best[:, ranks < k]
+        best = best[:, spans(0, np.bincount(best[0], minlength=1)) < k]
     return best, computed
 
 
-def _search_cell(shared: Broadcast, k: int, visits: pa.Table, block: pa.Table) -> pa.Table:
-    finds = [np.empty((3, 0), np.int64)]
-    if visits.num_rows and block.num_rows:
-        directions = shared.value[0]
-        queries, candidates = (
-            RotatedVectors.of(side["vec_id"].to_numpy(), _padded(side["vector"], len(directions)), directions)
-            for side in (visits, block.sort_by([("length", "descending"), ("vec_id", "ascending")]))
-        )
-        thresholds = visits["threshold"].to_numpy()
-        for start in range(0, visits.num_rows, TILE_QUERIES):
-            tile = slice(start, start + TILE_QUERIES)
-            finds.append(scan_block(queries[tile], candidates, thresholds[tile], k)[0] + [[start], [0], [0]])
-    places, ids, scores = np.concatenate(finds, axis=1)
-    asking = visits.select(["query", "vec_id"]).take(places)
-    return pa.table({"query": asking["query"], "query_id": asking["vec_id"], "vec_id": ids, "score": scores})
+def _still_active(queries: RotatedVectors, best: np.ndarray, k: int, length: float) -> tuple[np.ndarray, np.ndarray]:
+    """The queries that vectors of up to this length may still serve, and the bound that each query needs of them."""
+    thresholds, reach = np.full(len(queries.ids), -np.inf), queries.lengths * length
+    filled, _, kth_scores = best[:, spans(0, np.bincount(best[0], minlength=1)) == k - 1]
+    thresholds[filled] = kth_scores
+    needed = thresholds - ROUNDING * reach
+    return np.flatnonzero(reach >= needed), needed
+
+
+def _products(tile: RotatedVectors, chosen: np.ndarray, queries: RotatedVectors, query: int) -> np.ndarray:
+    if queries.lengths[query] * tile.lengths[0] < _SCORE_LIMIT / 2:
+        return tile.exact[chosen] @ queries.exact[query]
+    unbounded = tile.exact[chosen].astype(object) @ queries.exact[query].astype(object)
+    return np.clip(unbounded, -_SCORE_LIMIT, _SCORE_LIMIT).astype(np.int64)
+
+
+def _scan_stripe(sent: Broadcast, k: int, block_rows: int, batches: Iterator) -> Iterator[pa.RecordBatch]:
+    directions, members = sent.value
+
+    def rotated(rows: pa.RecordBatch) -> RotatedVectors:
+        return RotatedVectors.of(rows["vec_id"].to_numpy(), _padded(rows["vector"], len(directions)), directions)
+
+    asking = list(filter(len, members.combine_chunks().to_batches(TILE_QUERIES)))
+    tiles, best = list(map(rotated, asking)), [_NO_FINDS] * len(asking)
+    for block in map(rotated, gather(batches, block_rows)):
+        best = [scan_block(queries, block, k, so_far)[0] for queries, so_far in zip(tiles, best)]
+        if not any(len(_still_active(*state, k, block.lengths[-1])[0]) for state in zip(tiles, best)):
+            break
+    for rows, (places, ids, scores) in zip(asking, best):
+        query, query_id = rows.select(["query", "vec_id"]).take(places).columns
+        yield pa.record_batch({"query": query, "query_id": query_id, "vec_id": ids, "score": scores})

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tabcluster.functions.columns import small_frame
 from tabcluster.llm import queries, queries_sql, top_products
 from tabcluster.llm.top_products import RotatedVectors, quantize, scan_block, top_inner_products
+from tabcluster.sources.scratch import session_settings
 from tests.support import assert_same_table, run_sql
 
 _RANDOM = np.random.default_rng(0)
@@ -36,7 +37,8 @@ def test_search_is_exact_over_many_blocks_and_tiles(spark, monkeypatch, shape):
     monkeypatch.setattr(top_products, "TILE_CANDIDATES", 16)
     monkeypatch.setattr(top_products, "TILE_QUERIES", 20)
     rows = list(enumerate(np.random.default_rng(1).permutation(SHAPES[shape]).tolist(), -9))
-    found = top_inner_products(vector_table(spark, rows[::4]), vector_table(spark, rows), 7, block_values=800)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        found = top_inner_products(vector_table(spark, rows[::4]), vector_table(spark, rows), 7, block_values=240)
     assert sorted(found.collect()) == all_products(rows[::4], rows, 7)
 
 
@@ -51,6 +53,29 @@ def test_odd_vectors(spark):
         top_inner_products(table, vector_table(spark, [(1, [2**62])]), 3)
 
 
+def test_huge_vectors_are_searched_as_long_as_the_listed_scores_fit(spark):
+    rows = [(0, [6_400_000_000, 0]), (1, [32, 32]), (2, [6, 12]), (3, [-(2**62), 0]), (4, [1, 2**62])]
+    found = top_inner_products(vector_table(spark, rows[:1]), vector_table(spark, rows), 3)
+    assert sorted(found.collect()) == all_products(rows[:1], rows, 3)
+
+
+def test_the_finds_that_are_shuffled_grow_in_proportion_to_the_vectors(spark, monkeypatch):
+    merge, shuffled = top_products.top_per_group, []
+
+    def measured(finds, *others):
+        shuffled[-1] += finds.count()
+        return merge(finds, *others)
+
+    monkeypatch.setattr(top_products, "top_per_group", measured)
+    monkeypatch.setattr(top_products, "TILE_CANDIDATES", 100)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    for size in (1000, 4000):
+        rows = list(enumerate(np.random.default_rng(3).integers(-64, 64, (size, 8)).tolist()))
+        shuffled.append(0)
+        top_inner_products(vector_table(spark, rows[::10]), vector_table(spark, rows), 5, block_values=1600)
+    assert shuffled[1] == 4 * shuffled[0]
+
+
 def test_quantisation_rounds_down_and_drops_what_is_not_finite(spark):
     vectors = [[0.5, -0.001, 0.999], [], None, [0.0, None], [float("nan")], [0.0, float("-inf")]]
     frame = small_frame(spark, zip(vectors), "embedding array<float>").select(quantize(F.col("embedding")))
@@ -62,7 +87,7 @@ def test_bounds_spare_most_exact_products():
     vectors = (random.normal(size=(30_000, 16)) * 100 * 0.6 ** np.arange(16) @ random.normal(size=(16, 16))).astype(int)
     vectors = vectors[np.argsort(-np.linalg.norm(vectors, axis=1))]
     block = RotatedVectors.of(np.arange(len(vectors)), vectors, np.linalg.svd(vectors, full_matrices=False).Vh[:4].T)
-    best, computed = scan_block(block[::600], block, np.full(50, -np.inf), 5)
+    best, computed = scan_block(block[::600], block, 5)
     assert best.shape == (3, 250) and computed < 0.06 * 50 * len(vectors)
 
 
