@@ -4,21 +4,27 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the one
 return the columns that they were given. ``sf_dir`` is the folder of the tables ``documents`` and ``labels``.
 
 Odd rows are treated as each operator's docstring says. Null and empty texts pass the first two stages, count as one
-group of near duplicates, and are not drawn into the mix. Repeated rows are reduced to one by the third stage. Null
-ids and sources are carried, long texts are handled whole, and an empty table stays empty.
+group of near duplicates, and are not drawn into the mix. Repeated rows are reduced to one by the third stage, and
+ties between copies go to the lower id. Null ids and sources are carried, long texts are handled whole, and an empty
+table stays empty. Extra columns, whatever their names, pass through the first four stages and are ignored by the last.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabcluster.llm.corpus import stored_order
 from tabcluster.llm.curriculum import mixed_documents
 from tabcluster.llm.line_chunks import drop_repeated_chunks
-from tabcluster.llm.packing import pack_documents
+from tabcluster.llm.packing import pack_contexts
 from tabcluster.llm.queries import PACKING_RULES, read_table, source_schedules, toxicity_model
 from tabcluster.llm.simhash import drop_near_duplicates
 from tabcluster.llm.toxicity import drop_toxic
 from tabcluster.sources.scratch import temporary_folder, written
 
+# Once its shared chunks are cut out, a near copy no longer resembles its original, and the next stage would keep it.
+# So a text that is left with a fifth of its words or less, being 80% a copy, goes at once.
+STUB_SHARE = 0.2
+
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, trained on the folder's labelled documents, takes to be toxic."""
@@ -26,8 +32,8 @@ def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that occur earlier in the corpus, and drop the documents that consist of nothing else."""
-    trimmed = drop_repeated_chunks(docs)
+    """Cut out chunks of lines that occur earlier in the corpus, and drop the documents that hold little else."""
+    trimmed = drop_repeated_chunks(docs, stub_share=STUB_SHARE)
     if "n_chars" not in docs.columns:
         return trimmed
     return trimmed.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
@@ -44,8 +50,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row in a context of 2,048 words, never beside a repeat of itself."""
-    return pack_documents(docs, PACKING_RULES)
+    """Contexts of 2,048 words with their texts, never one twice. ``bin_id`` follows the order of the stored rows."""
+    return pack_contexts(docs, PACKING_RULES, position=stored_order())
 
 
 STAGES = [
@@ -58,7 +64,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, each through Parquet in the shared folder. Only the last result stays."""
+    """Apply all stages to ``documents``, each through Parquet in the shared folder.
+
+    Only the contexts stay. They hold their own texts, and training reads them by ascending ``bin_id``.
+    """
     docs = read_table(spark, sf_dir, "documents")
     *earlier, (_, last_stage) = STAGES
     with temporary_folder(spark, "pipeline") as folder:

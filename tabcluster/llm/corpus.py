@@ -34,6 +34,12 @@ def byte_count(texts: Column) -> Column:
     return F.coalesce(F.octet_length(texts), F.lit(0)).cast("bigint")
 
 
+def stored_order() -> Column:
+    """Sorts the rows of a table as they lie in its numbered files, whichever of those Spark reads first."""
+    name = F.substring_index(F.input_file_name(), "/", -1)
+    return F.struct(F.length(name), name, F.input_file_block_start(), F.monotonically_increasing_id())
+
+
 def set_aside(frame: DataFrame, **working: Column) -> DataFrame:
     """Add an operator's working columns, and give the table's own columns names that cannot clash with any."""
     names = [f"given_{place}" for place in range(len(frame.columns))]

@@ -6,12 +6,13 @@ epoch, and each is placed where the source's cumulative demand reaches its middl
 stream whose mix follows the schedules at every point.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabcluster.llm import corpus
 from tabcluster.llm.offsets import Offsets
 from tabcluster.operators.joins import join_lookup
+from tabcluster.sources.scratch import checkpoint
 
 
 def mix_sources(
@@ -95,21 +96,19 @@ def _integrate(schedules: DataFrame) -> DataFrame:
 def _targets(sizes: DataFrame, schedules: DataFrame, budget: float, max_epochs: int) -> DataFrame:
     """Water-filling over one row per source.
 
-    Sources fill up in the order of their limit per weight. If those before a source are full, the rest of the
-    budget gives a level of words per weight; the true level is the highest of these.
+    The budget that the full sources leave gives a level of words per weight, at which more sources may be full. That
+    is Newton's method, and ends after a few aggregations however many sources there are.
     """
     weight = F.coalesce(F.element_at("demand", -1) / (F.size("demand") - 1), F.lit(0.0))
-    limit = (F.col("source_size") * max_epochs).cast("double")
-    sources = join_lookup(sizes, _integrate(schedules), ["source"], "left").withColumn("weight", weight)
-    filling = Window.orderBy(F.asc_nulls_last(F.try_divide(limit, F.col("weight"))), "source")
-    everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    given = F.sum(limit).over(filling.rowsBetween(Window.unboundedPreceding, 0)) - limit
-    emptying = Window.orderBy(F.desc_nulls_first(F.try_divide(limit, F.col("weight"))), F.desc("source"))
-    open_weight = F.sum("weight").over(emptying.rowsBetween(Window.unboundedPreceding, 0))
-    level = F.try_divide(budget * F.sum("source_size").over(everything) - given, open_weight)
-    levels = sources.withColumn("level", level)
-    target = F.least(limit, F.col("weight") * F.coalesce(F.max("level").over(everything), F.lit(0.0)))
-    return levels.select("source", "source_size", "weights", "demand", target.alias("target"))
+    limit, level = (F.col("source_size") * max_epochs).cast("double"), 0.0
+    sources = checkpoint(join_lookup(sizes, _integrate(schedules), ["source"], "left"))
+    while True:
+        is_full = weight * level >= limit
+        rest = budget * F.sum("source_size") - F.sum(F.when(is_full, limit).otherwise(0))
+        (higher,) = sources.agg(F.try_divide(rest, F.sum(F.when(~is_full, weight)))).first()
+        if higher is None or higher <= level:
+            return sources.withColumn("target", F.least(limit, weight * level))
+        level = higher
 
 
 def _with_position(uses: DataFrame, share: Column) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Open bins are ordered by the room they have left. Each carries a bitmap of its sources and one of its duplicate
 clusters. A piece starts at the tightest bin with enough room and moves on to the successor until the bitmaps allow
-it in. Pieces are first dealt by hash into pools of a few thousand, which are packed independently, so a dominant
-source or cluster is spread over all tasks.
+it in. Pieces are first dealt into pools of a few thousand, by hash or by their place in a training order. Pools are
+packed independently, so no source or cluster goes through one task. Only sizes take part; the texts follow afterwards.
 """
 
 from bisect import bisect_left, insort
@@ -18,12 +18,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabcluster.llm import corpus
+from tabcluster.operators.ranks import number_rows
 from tabcluster.sources.scratch import checkpoint
 
-# Pools of this many pieces waste about one bin in a thousand, against packing everything at once.
+# Pools of this many pieces waste about two bins in a thousand, against packing everything at once.
 POOL_PIECES = 4096
 
-_PIECE_FIELDS = "doc_id bigint, copy int, piece int, start bigint, size int, source string, cluster bigint"
+_PLACED = (
+    "bin_id bigint, bin_offset int, doc_id bigint, copy int, piece int, start bigint, size int, source string, "
+    "cluster bigint, row_hash bigint"
+)
 
 
 @dataclass(frozen=True)
@@ -44,15 +48,19 @@ def pack_documents(
     rules: PackingRules = PackingRules(),
     size: Column | None = None,
     cluster: Column | None = None,
+    position: Column | None = None,
     pool_pieces: int = POOL_PIECES,
 ) -> DataFrame:
     """One row per piece of a document, with the ``bin_id`` and ``bin_offset`` at which it is placed.
 
     ``size`` is a document's length, by default in words. One longer than a bin is cut into full pieces and a rest;
     others are never cut. A row names its span by ``doc_id``, ``piece``, ``start`` and ``size``, and has the
-    ``source`` and ``cluster``. ``cluster`` is a bigint shared by duplicates, such as a SimHash component; by
-    default it is the hash of the text. A bin holds at most ``max_sources`` distinct sources, and no pair of
-    ``source_conflicts``. Bin ids are unique but not consecutive, and do not depend on partitioning.
+    ``source``, the ``cluster`` and a ``row_hash`` of id and text. ``cluster`` is a bigint shared by duplicates, such
+    as a SimHash component; by default it is the hash of the text. A bin holds at most ``max_sources`` distinct sources,
+    and no pair of ``source_conflicts``. Bin ids are unique but not consecutive, and do not depend on partitioning.
+
+    Given a ``position`` of any sortable type, such as that of ``mix_sources``, each pool is a range of that order and
+    bin ids rise with it. Nulls come first, and ties are cut into pools like any other range.
 
     A null or empty text is one piece of size 0, and texts without words form no default cluster. A null source is
     a source like any other, a null cluster conflicts with nothing, and a null ``doc_id`` is carried. Repeated
@@ -62,28 +70,68 @@ def pack_documents(
     size = corpus.word_count(corpus.text()) if size is None else F.greatest(size.cast("bigint"), F.lit(0))
     if cluster is None:
         cluster = F.when(corpus.text().rlike(corpus.WORD), F.xxhash64(corpus.text()))
-    items = docs.select(corpus.doc_id(), F.col("source").cast("string"), cluster.cast("bigint"), size)
-    items = items.toDF("doc_id", "source", "cluster", "length")
+    items = docs.select(
+        corpus.doc_id(),
+        F.col("source").cast("string").alias("source"),
+        cluster.cast("bigint").alias("cluster"),
+        size.alias("length"),
+        _row_hash(),
+        (F.lit(0) if position is None else position).alias("position"),
+    )
     last_piece = F.expr(f"cast(greatest(length - 1, 0) div {rules.capacity} AS int)")
     measured = checkpoint(items)
-    pools = max(1, ceil((measured.agg(F.sum(last_piece + 1)).first()[0] or 0) / pool_pieces))
+    total = measured.agg(F.sum(last_piece + 1)).first()[0] or 1
+    pools = ceil(total / pool_pieces)
 
-    copy = F.row_number().over(Window.partitionBy(*items.columns).orderBy("length")) - 1
+    *document, _ = items.columns
+    copy = F.row_number().over(Window.partitionBy(*document).orderBy("position")) - 1
     pieces = measured.withColumn("copy", copy).withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece)))
+    draw = F.xxhash64(*document, "copy", "piece")
+    if position is None:
+        pieces, pool = pieces.withColumn("turn", draw), F.pmod("turn", F.lit(pools))
+    else:
+        pieces, pool = number_rows(pieces, ["position", draw], "turn"), F.expr(f"turn div {ceil(total / pools)}")
     start = F.col("piece").cast("bigint") * rules.capacity
-    pooled = pieces.select(
-        F.pmod(F.xxhash64(*pieces.columns), F.lit(pools)).alias("pool"),
-        "doc_id",
-        "copy",
-        "piece",
-        start.alias("start"),
-        F.least(F.col("length") - start, F.lit(rules.capacity)).cast("int").alias("size"),
-        "source",
-        "cluster",
-    )
+    span = start.alias("start"), F.least(F.col("length") - start, F.lit(rules.capacity)).cast("int").alias("size")
+    described = "doc_id", "copy", "piece", *span, "source", "cluster", "row_hash"
+    pooled = pieces.select(pool.alias("pool"), "turn", *described)
     tasks = min(pools, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    grouped = pooled.repartition(tasks, "pool").groupBy("pool")
-    return grouped.applyInArrow(lambda pool: _pack_pool(rules, pool), f"bin_id bigint, bin_offset int, {_PIECE_FIELDS}")
+    return pooled.repartition(tasks, "pool").groupBy("pool").applyInArrow(lambda rows: _pack_pool(rules, rows), _PLACED)
+
+
+def pack_contexts(
+    docs: DataFrame,
+    rules: PackingRules = PackingRules(),
+    cluster: Column | None = None,
+    position: Column | None = None,
+    pool_pieces: int = POOL_PIECES,
+) -> DataFrame:
+    """One row per bin of ``pack_documents``, with its ``bin_id``, its ``size`` in words and what it holds.
+
+    ``texts`` lists the pieces in the order in which they lie there, so a trainer can mark the boundaries between them.
+    ``doc_ids``, ``sources``, ``starts`` and ``sizes`` say for each which words of which document it is. A long text is
+    cut before a word, and its pieces put together are the text again. A null text is an empty piece. All other odd
+    rows are treated as ``pack_documents`` says.
+    """
+    placed = pack_documents(docs, rules, None, cluster, position, pool_pieces)
+    cut = F.posexplode(_cut_by_words(F.coalesce(corpus.text(), F.lit("")), rules.capacity)).alias("piece", "text")
+    known_id, piece = F.coalesce(corpus.doc_id(), F.lit(0)).alias("known_id"), ["known_id", "row_hash", "piece"]
+    texts = docs.select(known_id, _row_hash(), "text").select(*piece[:2], cut).dropDuplicates(piece)
+    filled = placed.select("*", known_id).join(texts.hint("merge"), piece)
+    held = F.sort_array(F.collect_list(F.struct("bin_offset", "size", "doc_id", "source", "start", "text")))
+    contexts = filled.groupBy("bin_id").agg(F.sum("size").alias("size"), held.alias("held"))
+    lists = (F.col("held")[name].alias(f"{name}s") for name in ("doc_id", "source", "start", "size", "text"))
+    return contexts.select("bin_id", "size", *lists)
+
+
+def _row_hash() -> Column:
+    return F.xxhash64(corpus.doc_id(), corpus.text()).alias("row_hash")
+
+
+def _cut_by_words(text: Column, words: int) -> Column:
+    """A text as pieces of this many words and a rest. One with too few bytes for more words needs no search."""
+    pieces = F.regexp_extract_all(text, F.lit(rf"\G(?!\z)\s*+(?:\S++\s*+){{0,{words}}}+"), 0)
+    return F.when(F.octet_length(text) > 2 * words, pieces).otherwise(F.array(text))
 
 
 def best_fit(
@@ -118,9 +166,11 @@ def best_fit(
 
 
 def _pack_pool(rules: PackingRules, pool: pa.Table) -> pa.Table:
-    ties = [(name, "ascending") for name in ("cluster", "doc_id", "source", "copy", "piece")]
+    """Place a pool's pieces, largest first, and number its bins by the mean ``turn`` of their pieces."""
+    ties = [(name, "ascending") for name in ("cluster", "doc_id", "turn")]
     pieces = pool.sort_by([("size", "descending"), *ties])
     places = best_fit(*(pieces[name].to_pylist() for name in ("size", "source", "cluster")), rules)
     bins, offsets = np.array(places).T
-    placed = pieces.set_column(0, "bin_id", pc.add(pc.shift_left(pieces["pool"], 32), pa.array(bins)))
-    return placed.add_column(1, "bin_offset", pa.array(offsets, pa.int32()))
+    numbers = np.argsort(np.bincount(bins, pieces["turn"].to_numpy()) / np.bincount(bins), kind="stable").argsort()
+    placed = pieces.set_column(0, "bin_id", pc.add(pc.shift_left(pieces["pool"], 32), pa.array(numbers[bins])))
+    return placed.set_column(1, "bin_offset", pa.array(offsets, pa.int32()))

@@ -2,7 +2,7 @@
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabcluster.llm.curriculum import mix_sources
@@ -10,7 +10,7 @@ from tabcluster.llm.interpolation import InterpolatedModel
 from tabcluster.llm.line_chunks import remove_repeated_chunks
 from tabcluster.llm.mask_search import rank_documents
 from tabcluster.llm.minhash import similar_classes
-from tabcluster.llm.packing import PackingRules, pack_documents
+from tabcluster.llm.packing import PackingRules, pack_contexts
 from tabcluster.llm.path_trees import Forest
 from tabcluster.llm.quality import judge_quality
 from tabcluster.llm.sharding import shard_documents
@@ -20,6 +20,7 @@ from tabcluster.llm.token_shards import write_token_shards
 from tabcluster.llm.tokenizer import BytePairTokenizer
 from tabcluster.llm.top_products import quantize, top_inner_products
 from tabcluster.llm.toxicity import fit_toxicity, score_toxicity
+from tabcluster.operators.ranks import number_rows
 from tabcluster.sources.scratch import new_folder
 
 # One document in this many is kept out of training, to measure each model on.
@@ -44,8 +45,8 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def is_held_out(folds: int) -> Column:
-    """Whether a row's ``doc_id`` falls in the fold that no model learns from."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 0
+    """Whether a row's ``doc_id`` falls in the fold that no model learns from. A null id does not."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(0)
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> SubwordClassifier:
@@ -56,9 +57,9 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> SubwordClassifier:
 
 def source_schedules(docs: DataFrame) -> DataFrame:
     """The sources in code point order, null last, taking the three schedules in turn."""
-    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(SCHEDULES)
-    weights = F.get(F.array(*map(F.lit, SCHEDULES)), turn)
-    return docs.select(F.col("source").cast("string")).distinct().withColumn("weights", weights)
+    sources = number_rows(docs.select(F.col("source").cast("string")).distinct(), [F.asc_nulls_last("source")], "turn")
+    weights = F.get(F.array(*map(F.lit, SCHEDULES)), (F.col("turn") % len(SCHEDULES)).cast("int"))
+    return sources.select("source", weights.alias("weights"))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,11 +105,11 @@ def training_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str |
 
 def packed_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into contexts of 2,048 words, each with four sources at most and no text twice."""
-    return pack_documents(read_table(spark, data_dir, "documents"), PACKING_RULES)
+    return pack_contexts(read_table(spark, data_dir, "documents"), PACKING_RULES)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the multi-line chunks and long paragraphs that occur earlier in the corpus."""
+    """Each document's text without the multi-line chunks that occur earlier in the corpus."""
     cleaned = remove_repeated_chunks(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "text", "removed_chunks", "removed_lines")
 

@@ -1,5 +1,6 @@
 """Best-fit packing against a search of all bins, and the rules that every bin must keep."""
 
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -7,8 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tabcluster.llm import queries
-from tabcluster.llm.packing import PackingRules, best_fit, pack_documents
+from tabcluster.llm import corpus, queries
+from tabcluster.llm.packing import PackingRules, best_fit, pack_contexts, pack_documents
+from tabcluster.sources.scratch import written
 from tests.llm.corpora import Doc, frame_of, in_order, odd_docs, table_docs, words_of
 
 RULES = PackingRules(100, max_sources=2, source_conflicts=[("web", None), ("Books", "absent")])
@@ -43,6 +45,22 @@ def assert_packed(rows, docs, rules):
     return sum(row.size for row in rows) / (len(bins) * rules.capacity)
 
 
+def assert_filled(contexts, docs, rules):
+    """The contexts alone give back every word of every document. Returns the share of them that is filled."""
+    expected = [
+        (doc.doc_id, doc.source, start, words[start : start + rules.capacity])
+        for doc in docs
+        for words in [words_of(doc.text)]
+        for start in range(0, max(len(words), 1), rules.capacity)
+    ]
+    held = (zip(row.doc_ids, row.sources, row.starts, map(words_of, row.texts)) for row in contexts)
+    assert in_order(piece for pieces in held for piece in pieces) == in_order(expected)
+    for row in contexts:
+        assert row.sizes == [len(words_of(text)) for text in row.texts] and row.size == sum(row.sizes)
+        assert row.size <= rules.capacity and len(set(row.sources)) <= rules.max_sources
+    return sum(row.size for row in contexts) / (len(contexts) * rules.capacity)
+
+
 @settings(deadline=None)
 @given(st.lists(PIECES))
 def test_each_piece_takes_the_tightest_compatible_bin(pieces):
@@ -71,10 +89,34 @@ def test_a_dominant_cluster_is_spread_over_all_pools(spark):
     assert len(bins) == 1000 and max(Counter(bin_id >> 32 for bin_id in bins).values()) < 150
 
 
+def test_contexts_hold_the_texts_of_their_bins_byte_for_byte(spark):
+    spaced = " \n" + "a\xa0b \t\U0001f600\r\n\n" * 250 + "last "
+    docs = [*odd_docs(), Doc(900, spaced), Doc(901, " " * 5000), Doc(0, odd_docs()[2].text)]
+    frame = frame_of(spark, docs)
+    contexts = pack_contexts(frame, RULES, pool_pieces=130).collect()
+    assert assert_filled(contexts, docs, RULES) > 0.95
+    pieces = in_order((*piece, row.bin_id) for row in contexts for piece in zip(row.doc_ids, row.starts, row.texts))
+    placed = pack_documents(frame, RULES, pool_pieces=130).select("doc_id", "start", "bin_id")
+    assert in_order((doc_id, start, bin_id) for doc_id, start, _, bin_id in pieces) == in_order(placed.collect())
+    for doc in docs[-3:-1]:
+        assert "".join(text for doc_id, _, text, _ in pieces if doc_id == doc.doc_id) == doc.text
+
+
+def test_bins_follow_the_order_in_which_a_table_was_stored(spark):
+    pick = random.Random(0)
+    docs = [Doc(number, f"w{number} " * pick.randint(1, 60)) for number in pick.sample(range(3000), 3000)]
+    stored = written(frame_of(spark, docs).repartitionByRange(12, "doc_id").sortWithinPartitions("doc_id"))
+    rows = pack_documents(stored, RULES, position=corpus.stored_order(), pool_pieces=200).collect()
+    assert assert_packed(rows, docs, RULES) > 0.95 and all(row.bin_id >> 32 == row.doc_id // 200 for row in rows)
+    tied = pack_documents(stored, RULES, position=F.when(F.col("doc_id") > 1000, 1), pool_pieces=200).collect()
+    assert set(Counter(row.bin_id >> 32 for row in tied).values()) == {200}
+
+
 def test_empty_table(spark):
     assert pack_documents(frame_of(spark, [])).collect() == []
+    assert pack_contexts(frame_of(spark, []), position=F.col("doc_id")).collect() == []
 
 
 def test_query(spark, sample_dir):
-    rows = queries.packed_contexts(spark, sample_dir).collect()
-    assert assert_packed(rows, table_docs(sample_dir), queries.PACKING_RULES) > 0.9
+    contexts = queries.packed_contexts(spark, sample_dir).collect()
+    assert assert_filled(contexts, table_docs(sample_dir), queries.PACKING_RULES) > 0.9

@@ -2,12 +2,16 @@
 
 import random
 from collections import Counter
+from functools import partial
+
+import numpy as np
 
 import corpus_pipeline
+from tabcluster.llm.packing import pack_contexts
 from tabcluster.llm.queries import PACKING_RULES, read_table
 from tabcluster.sources.scratch import written
 from tests.llm.corpora import Doc, frame_of, odd_docs, prose, table_docs
-from tests.llm.test_packing import assert_packed
+from tests.llm.test_packing import assert_filled
 from tests.support import data_dir
 
 
@@ -31,7 +35,7 @@ def test_every_stage_takes_effect_and_spares_clean_documents(spark):
     assert trimmed[300] == passage and 301 not in trimmed and len(trimmed[302]) < len(passage)
     assert 304 in trimmed and 304 not in distinct and distinct.keys() >= {*range(120), 300, 302, 303}
     assert {row.doc_id for row in outputs[3]} <= distinct.keys() and set(Counter(outputs[3]).values()) == {1, 2}
-    assert_packed(outputs[4], outputs[3], PACKING_RULES)
+    assert_filled(outputs[4], outputs[3], PACKING_RULES)
 
 
 def test_an_empty_table_stays_empty(spark, sample_dir):
@@ -41,7 +45,21 @@ def test_an_empty_table_stays_empty(spark, sample_dir):
         assert docs.isEmpty()
 
 
-def test_run_packs_documents_of_the_folder(spark, sample_dir):
-    uses = Counter(row.doc_id for row in corpus_pipeline.run(spark, sample_dir).where("piece = 0").collect())
-    ids = {doc.doc_id for doc in table_docs(sample_dir)}
-    assert uses.keys() < ids and len(uses) > len(ids) / 2 and max(uses.values()) == 2
+def test_run_gives_the_trimmed_texts_in_the_order_of_the_schedules(spark, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "pack_contexts", partial(pack_contexts, pool_pieces=150))
+    folder = data_dir("sf0.01")
+    contexts, docs = sorted(corpus_pipeline.run(spark, folder).collect()), read_table(spark, folder, "documents")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = written(stage(spark, docs, folder))
+    mixed, given = docs.collect(), {doc.doc_id: doc.text for doc in table_docs(folder)}
+    assert assert_filled(contexts, mixed, PACKING_RULES) > 0.9
+    assert any(row.text != given[row.doc_id] for row in mixed) and all(row.n_chars == len(row.text) for row in mixed)
+    uses = Counter(row.doc_id for row in mixed)
+    assert uses.keys() < given.keys() and len(uses) > len(given) / 2 and max(uses.values()) == 2
+
+    sources = sorted({row.source for row in mixed})
+    fading, peaking, rising = times = [], [], []
+    for number, row in enumerate(contexts):
+        for source, start in zip(row.sources, row.starts):
+            times[sources.index(source) % 3].extend([number / len(contexts)] * (start == 0))
+    assert np.mean(fading) + 0.04 < np.mean(peaking) < np.mean(rising) - 0.04
