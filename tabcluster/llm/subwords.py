@@ -32,8 +32,9 @@ class SubwordSettings:
     # Only buckets with an embedding are stored, so there can be enough of them for subwords not to collide.
     bucket_bits: int = 48
     dimensions: int = 8
-    # A shorter text is padded with zero embeddings, or one n-gram that it shares by chance would decide its class.
-    min_subwords: int = 250
+    # Every text ends in this many subwords with a zero embedding. They are a prior: without them, one n-gram that a
+    # two-word text shares by chance would decide its class.
+    end_subwords: int = 150
     steps: int = 100
     learning_rate: float = 0.04
     weight_decay: float = 1e-3
@@ -66,7 +67,7 @@ class Bags:
         text_of_use, word_of_use = uses >> 32, uses & (2**32 - 1)
         word_of_subword, buckets = subword_buckets(plain.dictionary, settings)
         sizes = np.bincount(text_of_use, counts * np.bincount(word_of_subword)[word_of_use], len(texts))
-        shares = counts / np.maximum(sizes, settings.min_subwords)[text_of_use]
+        shares = counts / (sizes + settings.end_subwords)[text_of_use]
         return cls(len(texts), len(plain.dictionary), text_of_use, word_of_use, shares, word_of_subword, buckets)
 
     def average(self, per_bucket: np.ndarray) -> np.ndarray:

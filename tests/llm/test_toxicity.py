@@ -1,6 +1,9 @@
 """The subword classifier by held-out accuracy. The insults and their misspellings are made up for the tests."""
 
 import random
+from collections import Counter
+from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -9,10 +12,10 @@ from numpy.testing import assert_allclose, assert_array_equal
 
 from tabcluster.functions.columns import small_frame
 from tabcluster.llm import queries
-from tabcluster.llm.subwords import Bags, SubwordSettings, subword_buckets
+from tabcluster.llm.subwords import Bags, SubwordClassifier, SubwordSettings, subword_buckets
 from tabcluster.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.corpora import Doc, frame_of, in_order, odd_docs, prose
-from tests.support import data_dir
+from tests.support import data_dir, run_sql
 
 LABEL_FIELDS = "doc_id bigint, toxic int"
 INSULTS = ["blorfgast", "snivelwump", "kr\xf6tzling"]
@@ -20,6 +23,11 @@ HARMLESS = ["line", "swivel", "coast"]
 MISSPELT = ["blorfgaast", "SNIVELWUMPS!", "kr\xd6tzlinge"]
 
 
+def subwords_of(word):
+    marked = f"<{word}>"
+    return Counter([(word,), *(marked[at : at + n] for n in (3, 4, 5) for at in range(len(marked) - n + 1))])
+
+
 def labelled_docs():
     pick = random.Random(3)
     texts = [f"{prose(pick, 20)} {pick.choice(HARMLESS if number % 5 else INSULTS)}" for number in range(600)]
@@ -41,12 +49,46 @@ def test_unseen_misspellings_are_caught_and_clean_texts_are_not(model):
     assert model.predict(pa.array([*(prose(pick, 20) for _ in range(200)), "", None])).max() < 0.5
 
 
-def test_a_score_is_the_softmax_of_the_averaged_embeddings(model):
-    _, buckets = subword_buckets(pa.array(["w1"] * 90 + ["blorfgast"]), model.settings)
+def test_words_share_a_bucket_for_each_subword_that_they_share():
+    words = [*INSULTS, *HARMLESS, "blorfgaast", "kr\xf6te", "a", "", "aaaaaa", "\U0001f600\U0001f600"]
+    owners, buckets = subword_buckets(pa.array(words), SubwordSettings())
+    found = [Counter(buckets[owners == number]) for number in range(len(words))]
+    for (one, its_buckets), (other, other_buckets) in product(zip(words, found), repeat=2):
+        assert (its_buckets & other_buckets).total() == (subwords_of(one) & subwords_of(other)).total()
+
+
+def test_the_first_step_of_training_descends_the_cross_entropy():
+    texts, labels = ["blorfgast w1", "w1 w2 w2", "coast", "w2 blorfgast blorfgast", ""], np.array([1, 0, 0, 1, 0])
+    start, moved = (
+        SubwordClassifier.fit(pa.array(texts), labels, np.ones(5), SubwordSettings(steps=steps)) for steps in (0, 1)
+    )
+
+    def loss(embeddings):
+        chances = replace(start, embeddings=embeddings).predict(pa.array(texts))
+        return -np.log(np.where(labels, chances, 1 - chances)).sum()
+
+    nudges = 1e-3 * np.eye(start.embeddings.size).reshape(-1, *start.embeddings.shape)
+    assert_array_equal(np.sign(moved.embeddings.ravel()), [np.sign(loss(-nudge) - loss(nudge)) for nudge in nudges])
+
+
+def test_leaving_out_subwords_without_evidence_costs_no_accuracy():
+    rows = run_sql(data_dir("sf0.1"), "SELECT text, toxic FROM documents JOIN labels USING (doc_id) ORDER BY doc_id")
+    texts, labels, half = rows["text"].combine_chunks(), rows["toxic"].to_numpy(), rows.num_rows // 2
+
+    def errors(settings):
+        fitted = SubwordClassifier.fit(texts[:half], labels[:half], np.ones(half), settings)
+        return np.count_nonzero((fitted.predict(texts[half:]) >= 0.5) != labels[half:])
+
+    assert errors(SubwordSettings()) <= errors(SubwordSettings(evidence=0))
+
+
+@pytest.mark.parametrize("pairs", [0, 3, 45, 2000])
+def test_a_score_is_the_softmax_of_the_averaged_embeddings_at_any_length(model, pairs):
+    _, buckets = subword_buckets(pa.array(["w1"] * 2 * pairs + ["blorfgast"]), model.settings)
     table = dict(zip(model.buckets, model.embeddings))
-    average = sum(table.get(bucket, 0) for bucket in buckets) / len(buckets)
+    average = sum(table.get(bucket, 0) for bucket in buckets) / (len(buckets) + model.settings.end_subwords)
     odds = np.exp(average @ model.output + model.bias)
-    assert_allclose(model.predict(pa.array(["W1, w1 " * 45 + "blorfgast."])), odds[1] / odds.sum())
+    assert_allclose(model.predict(pa.array(["W1, w1 " * pairs + "blorfgast."])), odds[1] / odds.sum())
 
 
 def test_gradients_flow_back_along_the_transpose_of_the_average():
@@ -86,3 +128,9 @@ def test_query_is_accurate_on_held_out_documents(spark):
     assert rows.doc_id.is_unique and len(rows) == queries.read_table(spark, folder, "documents").count()
     flagged = rows[rows.held_out].groupby("toxic").predicted.mean()
     assert flagged[1] > 0.8 and flagged[0] < 0.05 and rows.score.between(0, 1).all()
+
+
+def test_query_scores_a_text_without_an_id(spark, tmp_path):
+    frame_of(spark, [Doc(None, "a b")]).select(*Doc._fields).write.parquet(str(tmp_path / "documents.parquet"))
+    small_frame(spark, [(None, 1)], LABEL_FIELDS).write.parquet(str(tmp_path / "labels.parquet"))
+    assert queries.toxicity_scores(spark, str(tmp_path)).drop("score").collect() == [(None, False, 0)]
