@@ -9,6 +9,7 @@ predict those texts. The finished model uses all counts again.
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from operator import add, mul
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabcluster.functions.batches import to_lists
+from tabcluster.functions.columns import small_frame
 from tabcluster.llm import corpus
 from tabcluster.llm.arrays import run_sums
 from tabcluster.llm.ngram_table import Counting, Found, NgramTable, Sizing
@@ -28,7 +31,7 @@ CLASS_LIMITS = np.append(0, 4 ** np.arange(23))
 CLASSES = len(CLASS_LIMITS) + 1
 
 # Held-out tokens are counted by the ratios between their estimates, on a logarithmic grid over this many octaves.
-# The grid has about 2^GRID_BITS cells, which bounds what a task holds for one bucket at any corpus size.
+# By default it has about 2^GRID_BITS cells, which bounds what a task holds for one bucket at any corpus size.
 GRID_OCTAVES = 32
 GRID_BITS = 21
 
@@ -38,6 +41,7 @@ EM_TOLERANCE = 1e-6
 # What the unigram baseline adds to every count.
 BASE_SMOOTHING = 0.1
 
+_PER_COMPONENT = "bucket bigint, values array<double>"
 _SCORE_FIELDS = "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
 
 
@@ -62,24 +66,41 @@ class InterpolatedModel:
     weights: dict[int, np.ndarray]
 
     @classmethod
-    def fit(cls, docs: DataFrame, order: int = 3, folds: int = 10, sizing: Sizing = Sizing()) -> "InterpolatedModel":
+    def fit(
+        cls,
+        docs: DataFrame,
+        order: int = 3,
+        folds: int = 10,
+        sizing: Sizing = Sizing(),
+        grid_bits: int = GRID_BITS,
+        exact_steps: int = 0,
+    ) -> "InterpolatedModel":
         """Count all of ``docs``, repeated rows included, and learn the weights on one in ``folds``, by id hash.
 
+        EM first sees the held-out tokens rounded to a grid of ``2 ** grid_bits`` cells, which takes one pass. By
+        default a step of it is a quarter octave at order 3, and two octaves at order 5. Up to ``exact_steps`` further
+        steps see them unrounded, at one pass each, and end once the weights have settled.
+
         Without held-out texts the weights are equal. Without any text, every token has probability 1.
         """
-        if not 1 <= order <= MAX_ORDER or folds < 2:
-            raise ValueError(f"the order must be from 1 to {MAX_ORDER}, with two folds or more")
+        if not 1 <= order <= min(MAX_ORDER, grid_bits) or folds < 2:
+            raise ValueError(f"the order must be from 1 to {MAX_ORDER}, with a grid bit for each and two folds or more")
         texts = _texts(docs).withColumn("deleted", F.pmod(F.hash("doc_id"), F.lit(folds)) == 0)
         counting = Counting.of(texts, order, sizing, fold_case=True)
         waves = (counting.sent(wave, partial(_occurrences, order)) for wave in range(counting.waves))
         table, tallies = counting.table(waves, [2] * order, _tally)
         totals, remaining = (Totals(*figures) for figures in tallies.get(1, np.zeros(6, int)).reshape(2, 3).tolist())
 
-        count_cells = partial(_held_out_cells, remaining)
-        cells = table.look_up(texts.where("deleted"), count_cells, "bucket bigint, cell bigint, tokens bigint")
+        held_out, steps = texts.where("deleted"), 2 ** min(grid_bits // order, 8)
+        count_cells = partial(_held_out_cells, remaining, steps)
+        cells = table.look_up(held_out, count_cells, "bucket bigint, cell bigint, tokens bigint")
         by_bucket = cells.groupBy("bucket", "cell").agg(F.sum("tokens").alias("tokens")).groupBy("bucket")
-        fitted = by_bucket.applyInArrow(lambda rows: _fit_bucket(order, rows), "bucket bigint, weights array<double>")
-        return cls(table, totals, {bucket: np.array(weights) for bucket, weights in sorted(fitted.collect())})
+        fitted = by_bucket.applyInArrow(lambda rows: _fit_bucket(order, steps, rows), _PER_COMPONENT)
+        weights = {bucket: np.array(values) for bucket, values in sorted(fitted.collect())}
+        if exact_steps and weights:
+            estimates = table.look_up(held_out, partial(_held_out_estimates, remaining), _PER_COMPONENT)
+            weights = _refined(weights, estimates, exact_steps)
+        return cls(table, totals, weights)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per row of ``docs``, null ids and repeats included; other columns are ignored.
@@ -87,6 +108,7 @@ class InterpolatedModel:
         It has ``doc_id``, ``n_tokens``, ``n_known`` (those seen in training), ``train_tokens``, and the text's log10
         probability as ``score``. ``base_score`` is that of an additively smoothed unigram model, for comparison.
         A null or empty text is its end mark alone, long texts are scored whole, and an empty table gives no rows.
+        Equal texts tie exactly. A bucket without held-out tokens takes the nearest one's weights, the lower in a tie.
         """
         return self.table.look_up(_texts(docs), partial(_score_block, self.totals, self.weights), _SCORE_FIELDS)
 
@@ -152,14 +174,10 @@ def _classes(buckets: np.ndarray | int, order: int) -> np.ndarray:
     return np.asarray(buckets, np.int64)[..., None] // CLASSES ** np.arange(order - 1)[::-1] % CLASSES
 
 
-def _grid_steps(order: int) -> int:
-    return 2 ** min(GRID_BITS // order, 8)
-
-
-def _held_out_cells(totals: Totals, docs: pa.Table, tokens: Tokens, found: Iterator[Found]) -> pa.Table:
+def _held_out_cells(totals: Totals, steps: int, docs: pa.Table, tokens: Tokens, found: Iterator[Found]) -> pa.Table:
     """Count tokens by bucket and grid cell. Only ratios matter to EM, so estimates are relative to the largest."""
     _, estimates, buckets = _counts_in_context(totals, _remaining, tokens, found)
-    uniform, steps = 1 / (totals.vocabulary + 1), _grid_steps(len(estimates))
+    uniform = 1 / (totals.vocabulary + 1)
     largest, cells = np.maximum(np.maximum.reduce(estimates), uniform), np.zeros_like(buckets)
     for estimate in (uniform, *estimates):
         octaves = -np.log2(np.maximum(estimate / largest, 2.0**-GRID_OCTAVES))
@@ -168,13 +186,36 @@ def _held_out_cells(totals: Totals, docs: pa.Table, tokens: Tokens, found: Itera
     return counted.aggregate([([], "count_all")]).rename_columns({"count_all": "tokens"})
 
 
-def _fit_bucket(order: int, rows: pa.Table) -> pa.Table:
-    rows, steps = rows.sort_by("cell"), _grid_steps(order)
+def _fit_bucket(order: int, steps: int, rows: pa.Table) -> pa.Table:
+    rows = rows.sort_by("cell")
     bucket = rows["bucket"][0].as_py()
     octaves = np.stack(np.unravel_index(rows["cell"].to_numpy(), [steps] * (order + 1)), 1) * GRID_OCTAVES / (steps - 1)
     usable = np.append([True, True], _classes(bucket, order) > 0)
     weights = expectation_maximisation(2.0**-octaves, rows["tokens"].to_numpy(), usable)
-    return pa.table({"bucket": [bucket], "weights": [weights]})
+    return pa.table({"bucket": [bucket], "values": [weights]})
+
+
+def _held_out_estimates(totals: Totals, docs: pa.Table, tokens: Tokens, found: Iterator[Found]) -> pa.Table:
+    _, estimates, buckets = _counts_in_context(totals, _remaining, tokens, found)
+    uniform = np.full(len(buckets), 1 / (totals.vocabulary + 1))
+    values = pa.array(np.column_stack([uniform, *estimates]).ravel())
+    return pa.table({"bucket": buckets, "values": to_lists(np.full(len(buckets), len(estimates) + 1), values)})
+
+
+def _refined(weights: dict[int, np.ndarray], estimates: DataFrame, steps: int) -> dict[int, np.ndarray]:
+    """Steps of ``expectation_maximisation`` for all buckets at once, each as one aggregation over the tokens."""
+    for _ in range(steps):
+        rows = [(bucket, values.tolist()) for bucket, values in weights.items()]
+        current = F.broadcast(small_frame(estimates.sparkSession, rows, "bucket bigint, weights array<double>"))
+        weighted = estimates.join(current, "bucket").withColumn("parts", F.zip_with("values", "weights", mul))
+        parts = weighted.select("bucket", F.aggregate("parts", F.lit(0.0), add).alias("whole"), F.posexplode("parts"))
+        expected = {bucket: (values > 0).astype(np.float64) for bucket, values in weights.items()}
+        for bucket, component, tokens in parts.groupBy("bucket", "pos").agg(F.expr("sum(col / whole)")).collect():
+            expected[bucket][component] += tokens
+        weights, before = {bucket: tokens / tokens.sum() for bucket, tokens in expected.items()}, weights
+        if all(np.abs(weights[bucket] - before[bucket]).max() < EM_TOLERANCE for bucket in weights):
+            break
+    return weights
 
 
 def _weights_of(bucket: int, order: int, totals: Totals, fitted: dict[int, np.ndarray]) -> np.ndarray:

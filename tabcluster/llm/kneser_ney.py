@@ -4,9 +4,12 @@ The longest n-grams are summed by shard. Each distinct one then adds to the stat
 once for its suffix, which gives the next order's continuation counts. Everything ends in one table of sorted hash
 arrays. An n-gram's entry holds its count and, as a context, its followers' total and how many of them were seen
 once, twice and more often. The three discounts of each order come from its counts of counts.
+
+An n-gram, its suffixes and their contexts all hold its last word but one. Waves are chosen by that word, so each wave
+finishes every order but the lowest, and only what the model keeps outlives it.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -15,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tabcluster.llm import corpus
-from tabcluster.llm.arrays import Words, run_sums
+from tabcluster.llm.arrays import Words, run_sums, spans
 from tabcluster.llm.ngram_table import JOB_SETTINGS, Counting, Found, NgramTable, Sizing
 from tabcluster.llm.ngrams import START, Entries, Tokens, start_key
 from tabcluster.sources.scratch import session_settings, temporary_folder, written
@@ -23,6 +26,9 @@ from tabcluster.sources.scratch import session_settings, temporary_folder, writt
 # The discounts for counts of 1, 2 and more, where a corpus is too small or too odd to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
+# N-grams travel spelt out as words here, which takes more room than their hashes would, and so more waves.
+SIZING = Sizing(wave_bytes=32 * 2**20, max_waves=8)
+
 # Below the top order an entry has its count, its followers' total, and three numbers of followers.
 _DEPTH = 5
 
@@ -41,16 +47,19 @@ class Smoothing:
     discounts: np.ndarray
     openings: np.ndarray
 
-    def probabilities(self, tokens: Tokens, found: Iterator[Found]) -> np.ndarray:
+    def probabilities(self, tokens: Tokens, found: Sequence[Found], leave_out: bool) -> np.ndarray:
         """Each token's probability, built up from the uniform distribution one order at a time."""
         result, shorter = np.full(len(tokens.hashes), 1 / (self.vocabulary + 1)), None
-        for discounts, opening, grams in zip(self.discounts, self.openings, found):
+        own_counts = _own_counts(tokens, found) if leave_out else [0] * len(found)
+        for discounts, opening, grams, own in zip(self.discounts, self.openings, found, own_counts):
             total, freed = opening[0], discounts[1:] @ opening[1:]
             if shorter:
                 total = tokens.before(shorter.counts[1][shorter.places], total)
                 freed = tokens.before((discounts[1:] @ shorter.counts[2:])[shorter.places], freed)
-            discounted = grams.counts[0] - discounts[np.minimum(grams.counts[0], 3)]
-            np.divide(discounted[grams.places] + freed * result, total, out=result, where=total > 0)
+            counted = np.maximum(grams.counts[0][grams.places], own)
+            discount = discounts.take(counted - own, mode="clip")
+            total, freed = total - own, freed + discount - discounts.take(counted, mode="clip")
+            np.divide(counted - own - discount + freed * result, total, out=result, where=total > 0)
             shorter = grams
         return result
 
@@ -66,7 +75,7 @@ class KneserNeyModel:
     smoothing: Smoothing
 
     @classmethod
-    def fit(cls, docs: DataFrame, order: int = 2, prune: bool = True, sizing: Sizing = Sizing()) -> "KneserNeyModel":
+    def fit(cls, docs: DataFrame, order: int = 3, prune: bool = True, sizing: Sizing = SIZING) -> "KneserNeyModel":
         """Count all of ``docs``, repeated rows included. Without any text, every token has probability 1.
 
         With ``prune``, n-grams of two or more words that count once give all their mass to the next lower order
@@ -79,13 +88,13 @@ class KneserNeyModel:
         with temporary_folder(spark, "counts") as folder, session_settings(spark, JOB_SETTINGS):
             parts = []
             for wave in range(counting.waves):
-                part = counting.derived(counting.sent(wave, partial(_occurrences, order)), derive)
+                part = counting.sent(wave, partial(_occurrences, order), lambda grams: grams.keys[-2])
+                for _ in range(order - 1):
+                    part = counting.derived(part, derive)
                 if counting.waves > 1:
-                    part = written(counting.derived(part, lambda sums: [sums]), f"{folder}/{wave}")
+                    part = written(counting.derived(part, derive), f"{folder}/{wave}")
                 parts.append(part)
             entries = reduce(DataFrame.unionByName, parts)
-            for _ in range(order - 2):
-                entries = counting.derived(entries, derive)
             table, tallies = counting.table([entries], [_DEPTH] * (order - 1) + [1], partial(_tally, order))
         return cls(table, _smoothing(order, prune, tallies))
 
@@ -94,14 +103,16 @@ class KneserNeyModel:
         texts: DataFrame,
         describe: Callable[[pa.RecordBatch, Words], pa.RecordBatch] = lambda block, words: block,
         described: str = "",
+        leave_out: bool = False,
     ) -> DataFrame:
         """Replace ``text`` by its ``log_perplexity``: minus the mean log10 probability of its tokens.
 
         ``texts`` also has ``doc_id``. ``describe`` may append more columns, declared in ``described``, to each block.
+        For the texts that the model was fitted on, ``leave_out`` scores each token without its own occurrence.
         """
         fields = [texts.drop("text").schema.toDDL(), described, "log_perplexity double"]
         schema = ", ".join(filter(None, fields))
-        return self.table.look_up(texts, partial(_score_block, self.smoothing), schema, describe)
+        return self.table.look_up(texts, partial(_score_block, self.smoothing, leave_out), schema, describe)
 
 
 def estimate_discounts(counts_of_counts: np.ndarray) -> np.ndarray:
@@ -126,9 +137,13 @@ def _counts_of_counts(counts: np.ndarray) -> np.ndarray:
 
 
 def _derive(order: int, prune: bool, grams: Entries) -> Iterator[Entries]:
-    """What fully counted n-grams, still spelt out as words, add to the table and to the next lower order."""
+    """What fully counted n-grams, still spelt out as words, add to the table and to the next lower order.
+
+    Hashed ones are entries already. A context whose followers were all pruned acts like an unseen one, so it goes.
+    """
     if len(grams.keys) == 1:
-        yield grams
+        may_go = prune and _SUMMARY < grams.n < order
+        yield grams.where((grams.counts[0] > 0) | (grams.counts[1] > grams.counts[2])) if may_go else grams
         return
     n, counts = grams.n, grams.counts[0]
 
@@ -165,6 +180,17 @@ def _smoothing(order: int, prune: bool, tallies: dict[int, np.ndarray]) -> Smoot
     return Smoothing(int(openings[0, 1:].sum()), discounts, openings)
 
 
-def _score_block(smoothing: Smoothing, docs: pa.Table, tokens: Tokens, found: Iterator[Found]) -> pa.Table:
-    scores = run_sums(np.log10(smoothing.probabilities(tokens, found)), tokens.lengths, np.float64)
+def _own_counts(tokens: Tokens, found: Sequence[Found]) -> list[np.ndarray]:
+    """For each order, whether a token adds to its n-gram's count. Lower orders count distinct longer n-grams."""
+    own, places = [np.ones(len(tokens.hashes), bool)], spans(0, tokens.lengths)
+    for n in range(len(found) - 1, 0, -1):
+        is_only, opens_text = (found[n].counts[0] <= 1)[found[n].places], places < n - 1
+        own.insert(0, own[0] & (is_only | opens_text))
+    return own
+
+
+def _score_block(
+    smoothing: Smoothing, leave_out: bool, docs: pa.Table, tokens: Tokens, found: Iterator[Found]
+) -> pa.Table:
+    scores = run_sums(np.log10(smoothing.probabilities(tokens, list(found), leave_out)), tokens.lengths, np.float64)
     return docs.append_column("log_perplexity", pa.array(-scores / tokens.lengths))

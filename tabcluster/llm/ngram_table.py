@@ -4,6 +4,11 @@ The counts grow with the corpus, so they are never broadcast or collected. Each
 that is bucketed by shard, so the table is never shuffled either. Texts are handled in blocks of a few megabytes.
 A block sends each distinct n-gram once, however often it occurs there, so frequent words make no hot keys.
 
+Blocks and shards both grow in number with the corpus, so a message from each block to each shard would end up holding
+a single n-gram. Instead a block addresses a bounded number of ranges of shards. There, relays merge the messages of a
+bounded number of senders and pass them on to narrower ranges, and answers return the same way. Messages stay full, and
+no shard hears from every block.
+
 N-grams take several times the space of their text. Large jobs therefore run in waves, counting a share of the
 shards or looking up a share of the documents at a time, and release each wave's shuffle files before the next.
 """
@@ -12,7 +17,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import batched, starmap
+from itertools import batched, count, pairwise, starmap
 from math import ceil
 from typing import NamedTuple
 
@@ -50,7 +55,9 @@ SHARDS_PER_TASK = 12
 # Spark's limit on the buckets of a table.
 MAX_TASKS = 100_000
 
-_ADDRESS_FIELDS = "shard int, n int, block bigint"
+# A request goes to a ``shard``, or a range of them. Its answer returns to the ``block``, or the relay, that sent it.
+_REQUEST_FIELDS = "shard int, n int, block bigint, keys binary"
+_ANSWER_FIELDS = f"shard int, n int, block bigint, {COUNT_FIELDS}"
 
 
 @dataclass(frozen=True)
@@ -68,6 +75,18 @@ class Sizing:
     # There is a wave for this much text, up to ``max_waves``. More waves need less disk and more time.
     wave_bytes: int = 128 * 2**20
     max_waves: int = 4
+    # A block or relay addresses this many ranges of shards at most. More shards than that take a further shuffle.
+    fan_out: int = 1024
+
+    def __post_init__(self) -> None:
+        if self.fan_out < 2:
+            raise ValueError("a message must have two ranges to choose from")
+
+    def route(self, shards: int) -> list[int]:
+        """For each hop of a message, the span of shards that its address stands for. The last one is 1."""
+        hops = next(hops for hops in count(1) if self.fan_out**hops >= shards)
+        step = next(step for step in count(1) if step**hops >= shards)
+        return [step**hop for hop in reversed(range(hops))]
 
     def waves(self, text_bytes: int) -> int:
         """The number of waves for this much text."""
@@ -94,25 +113,31 @@ class Counting:
         tasks = min(max(ceil(shards / SHARDS_PER_TASK), cores), MAX_TASKS)
         return cls(texts, order, fold_case, sizing, shards, tasks, sizing.waves(size))
 
-    def sent(self, wave: int, occurrences: Callable[[pa.RecordBatch, Tokens], Iterable[Entries]]) -> DataFrame:
-        """The ``occurrences`` that fall in one wave's shards. A task sums a block's worth before it sends any."""
+    def sent(
+        self,
+        wave: int,
+        occurrences: Callable[[pa.RecordBatch, Tokens], Iterable[Entries]],
+        wave_hashes: Callable[[Entries], np.ndarray] = Entries.hashes,
+    ) -> DataFrame:
+        """The ``occurrences`` whose ``wave_hashes`` fall in one wave. A task sums a block's worth before it sends."""
         split, shards, waves = partial(_split, BATCH_BYTES, self.fold_case), self.shards, self.waves
         batches_per_block = ceil(waves * self.sizing.block_bytes / self.order / BATCH_BYTES)
+        span = self.sizing.route(shards)[0]
 
         def in_wave(batch: pa.RecordBatch, texts: pa.Array) -> list[Entries]:
             found = occurrences(batch, Tokens.of(texts))
-            return [entries.where(shard_of(entries.hashes(), shards) % waves == wave) for entries in found]
+            return [entries.where(shard_of(wave_hashes(entries), shards) % waves == wave) for entries in found]
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in batched(starmap(in_wave, split(batches)), batches_per_block):
-                yield from (Entries.concatenate(parts).summed().encode(shards) for parts in zip(*block))
+                yield from (Entries.concatenate(parts).summed().encode(shards, span) for parts in zip(*block))
 
         return self.texts.mapInArrow(send, ENTRY_FIELDS)
 
     def derived(self, sent: DataFrame, derive: Callable[[Entries], Iterable[Entries]]) -> DataFrame:
         """Sum what was sent to each shard, and replace the sums by the summed entries that follow from them."""
-        shards = self.shards
-        return self._summed(sent, lambda sums: (entries.encode(shards) for entries in derive(sums)), ENTRY_FIELDS)
+        encode = partial(Entries.encode, shards=self.shards, span=self.sizing.route(self.shards)[0])
+        return self._summed(sent, lambda sums: map(encode, derive(sums)), ENTRY_FIELDS)
 
     def table(
         self, parts: Iterable[DataFrame], depths: Sequence[int], tally: Callable[[Entries], np.ndarray]
@@ -133,6 +158,13 @@ class Counting:
         return NgramTable(stored.drop("tally"), shards, tuple(depths), self.fold_case, self.sizing), totals
 
     def _summed(self, sent: DataFrame, finish: Callable[[Entries], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
+        """Carry messages to their shards, summing at every hop. A range has as many relays as shards."""
+        for span, narrower in pairwise(self.sizing.route(self.shards)):
+            dealt = sent.withColumn("relay", F.pmod(F.xxhash64("keys", F.spark_partition_id()), F.lit(span)))
+            sent = self._hop(dealt, ["shard", "relay"], partial(_pass_on, self.shards, narrower), ENTRY_FIELDS)
+        return self._hop(sent, ["shard"], finish, schema)
+
+    def _hop(self, sent: DataFrame, address: Sequence[str], finish: Callable, schema: str) -> DataFrame:
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts = []
             for batch in batches:
@@ -141,7 +173,7 @@ class Counting:
                 parts.append(Entries.decode(batch))
             yield from finish(Entries.concatenate(parts).summed())
 
-        return sent.repartition(self.tasks, "shard").groupBy("shard", "n", "width").applyInArrow(add_up, schema)
+        return sent.repartition(self.tasks, *address).groupBy(*address, "n", "width").applyInArrow(add_up, schema)
 
 
 class Found(NamedTuple):
@@ -174,7 +206,7 @@ class NgramTable:
         tokens, and what was found for n = 1, 2, ... An n-gram that the table lacks has counts of 0.
         """
         spark, size = texts.sparkSession, _text_bytes(texts)
-        waves, order = self.sizing.waves(size), len(self.depths)
+        waves, order, route = self.sizing.waves(size), len(self.depths), self.sizing.route(self.shards)
         copies = ceil(size / waves / (2 * self.shards * self.sizing.shard_bytes))
         to_blocks = partial(_to_blocks, partial(_split, self.sizing.block_bytes // order, self.fold_case), describe)
         results = []
@@ -183,11 +215,23 @@ class NgramTable:
             with temporary_folder(spark, "blocks") as folder, session_settings(spark, JOB_SETTINGS):
                 blocks = share.mapInArrow(to_blocks, f"block bigint, others binary, {TOKEN_FIELDS}")
                 blocks = written(blocks, f"{folder}/rows")
-                requests = blocks.mapInArrow(partial(_ask, order, self.shards), f"{_ADDRESS_FIELDS}, keys binary")
-                answered = blocks.groupBy("block").cogroup(self._answers(requests, copies).groupBy("block"))
+                requests = blocks.mapInArrow(partial(_ask, order, self.shards, route[0]), _REQUEST_FIELDS)
+                answered = blocks.groupBy("block").cogroup(self._relayed(requests, route, copies).groupBy("block"))
                 results.append(written(answered.applyInArrow(partial(_finish_block, self.depths, finish), schema)))
         return reduce(DataFrame.unionByName, results)
 
+    def _relayed(self, requests: DataFrame, route: Sequence[int], copies: int) -> DataFrame:
+        """Answer requests to ranges of shards. A relay asks once for all its senders, just as a block would."""
+        span, *onward = route
+        if not onward:
+            return self._answers(requests, copies)
+        relay = F.shiftleft(F.col("shard").cast("bigint"), 32) + F.pmod(F.xxhash64("block"), F.lit(span * copies))
+        relays = requests.withColumn("relay", relay).repartition("relay").groupBy("relay")
+        shards = self.shards
+        merged = relays.applyInArrow(lambda asked: _merge_requests(shards, onward[0], asked), _REQUEST_FIELDS)
+        answered = relays.cogroup(self._relayed(merged, onward, copies).groupBy("block"))
+        return answered.applyInArrow(partial(_hand_back, self.depths), _ANSWER_FIELDS)
+
     def _answers(self, requests: DataFrame, copies: int) -> DataFrame:
         """Far more text than was counted would crowd the shards, so it is spread over copies of them."""
         rows, keys = self.rows, ["shard"]
@@ -196,7 +240,7 @@ class NgramTable:
             requests = requests.withColumn("copy", F.pmod(F.hash("block"), F.lit(copies)))
             keys.append("copy")
         met = requests.groupBy(*keys).cogroup(rows.groupBy(*keys))
-        return met.applyInArrow(partial(_answer, self.depths), f"{_ADDRESS_FIELDS}, {COUNT_FIELDS}")
+        return met.applyInArrow(partial(_answer, self.depths), _ANSWER_FIELDS)
 
 
 def _text_bytes(texts: DataFrame) -> int:
@@ -230,32 +274,66 @@ def _to_blocks(split: Callable, describe: Callable, batches: Iterator[pa.RecordB
         yield pa.record_batch({"block": [number], "others": [sink.getvalue().to_pybytes()], **encode_words(words)})
 
 
-def _ask(order: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pass_on(shards: int, span: int, sums: Entries) -> list[pa.RecordBatch]:
+    return [sums.encode(shards, span)]
+
+
+def _of_length(rows: pa.Table, n: int) -> pa.Table:
+    return rows.filter(pc.equal(rows["n"], n))
+
+
+def _distinct(hashes: np.ndarray) -> np.ndarray:
+    ordered = np.sort(hashes)
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])]
+
+
+def _requests(sender: int, n: int, distinct: np.ndarray, shards: int, span: int) -> pa.RecordBatch:
+    numbers, cuts = shard_cuts(distinct, shards, span)
+    address = {"shard": numbers, "n": np.full_like(numbers, n), "block": np.full(len(numbers), sender)}
+    return pa.record_batch(address | {"keys": to_binary(distinct, cuts)})
+
+
+def _ask(order: int, shards: int, span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
         for n, hashes in enumerate(Tokens.decode(block).grams(order), 1):
-            ordered = np.sort(hashes)
-            distinct = ordered[np.append(True, ordered[1:] != ordered[:-1])]
-            numbers, cuts = shard_cuts(distinct, shards)
-            yield pa.record_batch({
-                "shard": numbers,
-                "n": np.full_like(numbers, n),
-                "block": pa.repeat(block["block"][0], len(numbers)),
-                "keys": to_binary(distinct, cuts),
-            })
+            yield _requests(block["block"][0].as_py(), n, _distinct(hashes), shards, span)
+
+
+def _wanted(requests: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    """For each n, the sorted hashes that any of the requests asks for."""
+    for n in pc.unique(requests["n"]).to_pylist():
+        yield n, _distinct(from_binary(_of_length(requests, n)["keys"], np.uint64))
+
+
+def _merge_requests(shards: int, span: int, requests: pa.Table) -> pa.Table:
+    relay = requests["relay"][0].as_py()
+    return pa.Table.from_batches([_requests(relay, n, keys, shards, span) for n, keys in _wanted(requests)])
+
+
+def _hand_back(depths: Sequence[int], requests: pa.Table, answers: pa.Table) -> pa.Table:
+    """The answers to a relay's merged requests are a small table, from which it answers its own senders."""
+    known = {
+        n: Entries(n, keys[None], decode_counts(_of_length(answers, n).sort_by("shard")).reshape(len(keys), -1).T)
+        for n, keys in _wanted(requests)
+    }
+    return _search(depths, requests, known)
 
 
 def _answer(depths: Sequence[int], requests: pa.Table, shard: pa.Table) -> pa.Table:
-    """Binary search of one shard's sorted hashes."""
+    return _search(depths, requests, {n: Entries.decode(_of_length(shard, n)) for n in shard["n"].to_pylist()})
+
+
+def _search(depths: Sequence[int], requests: pa.Table, known: dict[int, Entries]) -> pa.Table:
+    """Binary search of the sorted hashes of each n."""
     answers = []
     for n, depth in enumerate(depths, 1):
-        asked, stored = (side.filter(pc.equal(side["n"], n)) for side in (requests, shard))
+        asked = _of_length(requests, n)
         keys = from_binary(asked["keys"], np.uint64)
         counts = np.zeros((len(keys), depth), np.int64)
-        if len(keys) and stored.num_rows:
-            known = Entries.decode(stored)
-            places = np.minimum(np.searchsorted(known.keys[0], keys), len(known) - 1)
-            counts = known.counts.T.take(places, axis=0)
-            counts[known.keys[0][places] != keys] = 0
+        if len(keys) and n in known:
+            places = np.minimum(np.searchsorted(known[n].keys[0], keys), len(known[n]) - 1)
+            counts = known[n].counts.T.take(places, axis=0)
+            counts[known[n].keys[0][places] != keys] = 0
         cuts = np.append(0, np.cumsum(pc.binary_length(asked["keys"]).to_numpy(), dtype=np.int64)) // keys.itemsize
         answers.append(pa.table({name: asked[name] for name in ("shard", "n", "block")} | encode_counts(counts, cuts)))
     return pa.concat_tables(answers)

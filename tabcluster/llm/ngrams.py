@@ -122,9 +122,9 @@ class Entries:
         reached = np.cumsum(self.counts.take(order, axis=1), axis=1, dtype=np.int64).take(ends, axis=1)
         return Entries(self.n, self.keys.take(order[ends], axis=1), np.diff(reached, axis=1, prepend=0))
 
-    def encode(self, shards: int) -> pa.RecordBatch:
-        """Summed entries as rows of ``ENTRY_FIELDS``, one for each shard that gets any."""
-        numbers, cuts = shard_cuts(self.hashes(), shards)
+    def encode(self, shards: int, span: int = 1) -> pa.RecordBatch:
+        """Summed entries as rows of ``ENTRY_FIELDS``, one for each range of ``span`` shards that gets any."""
+        numbers, cuts = shard_cuts(self.hashes(), shards, span)
         width = len(self.keys)
         return pa.record_batch({
             "shard": numbers,
@@ -146,9 +146,9 @@ def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int32)
 
 
-def shard_cuts(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The shards that sorted hashes fall in, and the places at which those begin and end."""
-    numbers = shard_of(hashes, shards)
+def shard_cuts(hashes: np.ndarray, shards: int, span: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ranges of ``span`` shards that sorted hashes fall in, and the places at which those begin and end."""
+    numbers = shard_of(hashes, shards) // span
     starts = np.flatnonzero(np.diff(numbers, prepend=np.int32(-1)))
     return numbers[starts], np.append(starts, len(hashes))
 

@@ -49,15 +49,16 @@ def judge_quality(
     lines with a word that equal an earlier line; and ``n_repeat_words``, the words in five-word windows that occur
     twice or more. A text that is too short or too repetitive has ``base_failed``. The others set the bands of their
     ``lang``, and are kept if their ``perplexity`` is from ``min_perplexity`` to ``max_perplexity``. The model is
-    fitted on ``docs`` unless one is given.
+    fitted on ``docs`` unless one is given, and each token is then scored without its own occurrence. A text with
+    several copies is predictable all the same and may fall below its band, so remove duplicates first to keep one.
 
     A null text is an empty one, and fails as too short. Null is a language like any other; one in which every text
     fails has a null band. Null ids are carried, repeated rows each count, and other columns are ignored. Long texts
     are measured whole, a perplexity at either end of its band is kept, and an empty table gives an empty result.
     """
     texts = docs.select(corpus.doc_id(), F.col("lang").cast("string").alias("lang"), corpus.text())
-    model = model or KneserNeyModel.fit(texts)
-    scored = model.score(texts, _with_measures, ", ".join(f"{name} bigint" for name in MEASURES))
+    fields = ", ".join(f"{name} bigint" for name in MEASURES)
+    scored = (model or KneserNeyModel.fit(texts)).score(texts, _with_measures, fields, leave_out=model is None)
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     scored = scored.withColumn("base_failed", (F.col("n_words") < rules.min_words) | repetitive)
     banded = join_lookup(scored, perplexity_bands(scored.where("NOT base_failed"), rules), ["lang"], "left")

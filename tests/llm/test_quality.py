@@ -11,11 +11,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tabcluster.functions.columns import small_frame
 from tabcluster.llm import queries
 from tabcluster.llm.arrays import number_words
 from tabcluster.llm.kneser_ney import FALLBACK_DISCOUNTS, KneserNeyModel, estimate_discounts
-from tabcluster.llm.ngram_table import Sizing
-from tabcluster.llm.quality import judge_quality, measure_texts
+from tabcluster.llm.ngram_table import NgramTable, Sizing
+from tabcluster.llm.quality import judge_quality, measure_texts, perplexity_bands
 from tests.llm.corpora import Doc, frame_of, in_order, odd_docs, prose, table_docs, words_of
 
 
@@ -24,15 +25,21 @@ def grams_of(text, order):
     return list(zip(*(tokens[start:] for start in range(order))))
 
 
-def textbook_model(docs, order, prune):
-    counts = {order: Counter(gram for doc in docs for gram in grams_of(doc.text, order))}
+def textbook_counts(longest, order):
+    counts = {order: longest}
     for n in range(order - 1, 0, -1):
         counts[n] = Counter()
         for gram, count in counts[n + 1].items():
             counts[n][gram[1:]] += count if gram[1] == " start" else 1
+    return counts
+
+
+def textbook_model(docs, order, prune, without=None):
+    """Leaving out one occurrence of an n-gram changes the counts, but neither the vocabulary nor the discounts."""
+    counts = textbook_counts(Counter(gram for doc in docs for gram in grams_of(doc.text, order)), order)
     discounted, totals, freed = defaultdict(float), Counter(), Counter()
-    for n, of_order in counts.items():
-        counts_of_counts = Counter(of_order.values())
+    for n, of_order in textbook_counts(counts[order] - Counter([without]), order).items():
+        counts_of_counts = Counter(counts[n].values())
         once, *others = estimate_discounts(np.array([counts_of_counts[count] for count in (1, 2, 3, 4)]))
         for gram, count in of_order.items():
             discount = [1 if prune and n > 1 else once, *others][min(count, 3) - 1]
@@ -78,8 +85,10 @@ def test_discounts_by_hand():
         (2, True, 30, Sizing(block_bytes=9000, shard_bytes=500)),
         (3, False, None, Sizing(block_bytes=9000, shard_bytes=4000, wave_bytes=100_000)),
         (4, True, None, Sizing()),
+        (3, True, None, Sizing(block_bytes=9000, shard_bytes=4000, wave_bytes=100_000, fan_out=7)),
+        (2, True, 30, Sizing(block_bytes=9000, shard_bytes=500, fan_out=3)),
     ],
-    ids=["copied shards", "waves", "four-grams"],
+    ids=["copied shards", "waves", "four-grams", "pruned waves over relays", "copies behind several relays"],
 )
 def test_perplexities_match_the_textbook(spark, order, prune, trained, sizing):
     training, docs = odd_docs()[:trained], [*odd_docs(), Doc(900, "w1 w8 never seen w8 w57")]
@@ -90,6 +99,49 @@ def test_perplexities_match_the_textbook(spark, order, prune, trained, sizing):
     assert in_order(scored.collect()) == list(map(pytest.approx, in_order(expected)))
 
 
+@pytest.mark.parametrize(("order", "prune"), [(3, True), (4, False)])
+def test_each_token_of_a_training_text_is_scored_as_if_it_had_not_been_counted(spark, order, prune):
+    pick = random.Random(order)
+    docs = [Doc(number, " ".join(pick.choices("aaabbcdef", k=number % 9))) for number in range(50)]
+    docs += [Doc(50, "once"), *[Doc(51, "one of two copies")] * 2, *[Doc(52, "one of three copies")] * 3]
+    expected = [
+        (doc.doc_id, -np.log10([textbook_model(docs, order, prune, gram)(gram) for gram in grams]).mean())
+        for doc in docs
+        for grams in [grams_of(doc.text, order)]
+    ]
+    frame = frame_of(spark, docs).select("doc_id", "text")
+    scored = KneserNeyModel.fit(frame, order, prune).score(frame, leave_out=True)
+    assert in_order(scored.collect()) == list(map(pytest.approx, in_order(expected)))
+
+
+def test_requests_grow_with_the_text_and_no_shard_hears_from_every_block(spark, monkeypatch):
+    relayed, hops, pick = NgramTable._relayed, [], random.Random(2)
+
+    def measured(table, requests, *others):
+        hops[-1].append(requests.select("shard", "block").toPandas())
+        return relayed(table, requests, *others)
+
+    monkeypatch.setattr(NgramTable, "_relayed", measured)
+    for texts in (80, 160):
+        hops.append([])
+        frame = frame_of(spark, [Doc(number, prose(pick, 500)) for number in range(texts)]).select("doc_id", "text")
+        KneserNeyModel.fit(frame, 2, sizing=Sizing(block_bytes=2000, shard_bytes=2000, fan_out=16)).score(frame)
+    smaller, larger = (sum(map(len, requests)) for requests in hops)
+    from_blocks, to_shards = hops[1]
+    assert larger < 3.1 * smaller
+    assert from_blocks.block.nunique() == 160 and to_shards.groupby("shard").block.nunique().max() <= 16
+
+
+def test_band_limits_follow_from_the_median_and_the_upper_quartile(spark):
+    values = {"wide": np.arange(1, 5, 1 / 8), "narrow": np.full(9, 2.5), None: np.array([3.0, 4.0])}
+    rows = [(lang, float(value)) for lang, of_lang in values.items() for value in of_lang]
+    bands = perplexity_bands(small_frame(spark, rows, "lang string, log_perplexity double")).collect()
+    assert len(bands) == 3
+    for lang, lowest, highest in bands:
+        median, upper = np.quantile(values[lang], [0.5, 0.75], method="inverted_cdf")
+        assert (lowest, highest) == pytest.approx((median / 4, median + 4 * max(upper - median, 0.1)))
+
+
 @settings(deadline=None)
 @given(st.lists(st.none() | st.lists(st.sampled_from(["a ", "a b\n", "\n", " ", "\xe9#\r", "\xa0"])).map("".join)))
 def test_measures_of_any_texts(texts):
