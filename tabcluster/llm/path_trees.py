@@ -24,7 +24,7 @@ from tabcluster.llm.arrays import whole_groups
 from tabcluster.llm.shingle_sets import TOKENS
 from tabcluster.operators.components import lowest_connected
 from tabcluster.operators.joins import join_lookup
-from tabcluster.sources.scratch import checkpoint, snapshot
+from tabcluster.sources.scratch import snapshot, written
 
 # The columns that hold a set's sketch, 64 bits each.
 SKETCH = [f"sketch_{number}" for number in range(TOKENS // 64)]
@@ -91,7 +91,7 @@ class Forest:
         leaves, circles, grown, depth = [], [], 0, _PLANNED_DEPTH
         while grown < (needed := self.trees_for(depth)):
             roots = F.array(*(F.xxhash64(F.lit(self.seed), F.lit(tree)) for tree in range(grown, needed)))
-            for level, (small, tight) in enumerate(self._levels(sets.withColumn("node", F.explode(roots))), start=1):
+            for level, (small, tight) in enumerate(self._levels(sets.withColumn("nodes", roots)), start=1):
                 leaves.append(small.select("node", "id", *SKETCH))
                 circles.append(tight)
                 depth = max(depth, level)
@@ -101,9 +101,13 @@ class Forest:
         return reduce(DataFrame.union, filter(None, circles), compared).distinct()
 
     def _levels(self, pending: DataFrame) -> Iterator[tuple[DataFrame, DataFrame | None]]:
-        """For each level: the members of its small nodes, and the circles of its nodes of near copies."""
+        """For each level below the sets' ``nodes``: the members of small nodes, and the circles of near copies.
+
+        A level is stored without tokens, and a set that branches again is stored once, with a list of its nodes.
+        """
+        branches = F.explode(F.array(*map(self._child, range(BRANCHES)))).alias("node")
         while True:
-            children = pending.withColumn("node", F.explode(F.array(*map(self._child, range(BRANCHES)))))
+            children = written(pending.withColumn("node", F.explode("nodes")).select(branches, "id", *SKETCH))
             sizes = children.groupBy("node").agg(F.count("*").alias("sets"), F.min("id").alias("circle"))
             crowded = snapshot(sizes.where(F.col("sets") > self.leaf_sets).drop("sets"))
             if not crowded.rows:
@@ -119,7 +123,8 @@ class Forest:
             yield rows.where("is_tight IS NULL"), rows.where("is_tight").select("circle", "id")
             if not verdicts.figures["loose"]:
                 return
-            pending = checkpoint(rows.where("NOT is_tight").select(pending.columns))
+            loose = rows.where("NOT is_tight").groupBy("id").agg(F.collect_list("node").alias("nodes"))
+            pending = written(join_lookup(pending.drop("nodes"), loose, ["id"]))
 
     def _child(self, branch: int) -> Column:
         """The hash of a set's path after one more step. Each token takes two bytes of ``tokens``."""
