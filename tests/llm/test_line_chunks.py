@@ -92,7 +92,8 @@ def test_cuts_follow_a_texts_own_lines_and_not_their_places(spark):
     chunks = line_chunks.line_chunks(frame_of(spark, docs)).collect()
     spans = [sorted((row.begin, row.end) for row in chunks if row.doc_id == shift) for shift in range(30)]
     assert spans == [chunk_spans(lines[shift:], Chunking()) for shift in range(30)]
-    shared = {frozenset(row.chunk_hash for row in chunks if row.doc_id == at and row.begin + at > 31) for at in range(30)}
+    inner = [row for row in chunks if row.begin + row.doc_id > 31]
+    shared = {frozenset(row.chunk_hash for row in inner if row.doc_id == shift) for shift in range(30)}
     assert len(shared) == 1 and 90 < len(shared.pop()) < 110
     assert {row.end - row.begin for row in chunks} >= {2, 3, 4, 5} and min(row.end - row.begin for row in chunks) == 2
 
@@ -100,7 +101,7 @@ def test_cuts_follow_a_texts_own_lines_and_not_their_places(spark):
 def test_a_single_line_stays_however_long_and_common_it_is(spark):
     pick = random.Random(3)
     line = prose(pick, 500)
-    docs = [Doc(number, f"{prose(pick, 12)}\n{line}\n{prose(pick, 12)}" if number % 2 else line) for number in range(20)]
+    docs = [Doc(at, f"{prose(pick, 12)}\n{line}\n{prose(pick, 12)}" if at % 2 else line) for at in range(20)]
     assert in_order(row[:4] for row in line_chunks.drop_repeated_chunks(frame_of(spark, docs)).collect()) == docs
 
 
