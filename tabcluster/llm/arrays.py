@@ -116,13 +116,29 @@ def hash_words(words: pa.Array) -> np.ndarray:
 
     Each piece of eight bytes is mixed with the number of bytes from there to the word's end, and the pieces are summed.
     """
-    if len(words) > _CACHED_WORDS:
-        parts = (words.slice(start, _CACHED_WORDS) for start in range(0, len(words), _CACHED_WORDS))
-        return np.concatenate([hash_words(part) for part in parts])
     sizes = pc.binary_length(words).to_numpy().astype(np.int64)
-    data, starts = np.append(from_binary(words, np.uint8), np.zeros(8, np.uint8)), run_starts(sizes)
-    at_every_byte = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+    return _hash_spans(from_binary(words, np.uint8), run_starts(sizes), sizes)
 
+
+def hash_all_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """``hash_words`` of ``split_words``, without cutting the words out of their texts."""
+    texts = texts.fill_null("")
+    data, text_ends = from_binary(texts, np.uint8), np.cumsum(pc.binary_length(texts).to_numpy())
+    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    goes_on = np.zeros(len(data) + 1, bool)
+    np.logical_and(in_word[:-1], in_word[1:], out=goes_on[1:-1])
+    goes_on[text_ends] = False
+    starts, lasts = np.flatnonzero(in_word > goes_on[:-1]), np.flatnonzero(in_word > goes_on[1:])
+    return _hash_spans(data, starts, lasts - starts + 1), np.diff(np.searchsorted(starts, text_ends), prepend=0)
+
+
+def _hash_spans(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    at_every_byte = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+    cuts = range(_CACHED_WORDS, len(starts), _CACHED_WORDS)
+    return np.concatenate(list(map(_hash_few, repeat(at_every_byte), np.split(starts, cuts), np.split(sizes, cuts))))
+
+
+def _hash_few(at_every_byte: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     def pieces(places: np.ndarray, remaining: np.ndarray) -> np.ndarray:
         values = at_every_byte[places] & _BYTE_MASKS.take(remaining, mode="clip")
         return scramble(values + remaining.view(np.uint64) * GOLDEN)

@@ -87,8 +87,7 @@ class InterpolatedModel:
             raise ValueError(f"the order must be from 1 to {MAX_ORDER}, with a grid bit for each and two folds or more")
         texts = _texts(docs).withColumn("deleted", F.pmod(F.hash("doc_id"), F.lit(folds)) == 0)
         counting = Counting.of(texts, order, sizing, fold_case=True)
-        waves = (counting.sent(wave, partial(_occurrences, order)) for wave in range(counting.waves))
-        table, tallies = counting.table(waves, [2] * order, _tally)
+        table, tallies = counting.table(counting.sent_in_waves(partial(_occurrences, order)), [2] * order, _tally)
         totals, remaining = (Totals(*figures) for figures in tallies.get(1, np.zeros(6, int)).reshape(2, 3).tolist())
 
         held_out, steps = texts.where("deleted"), 2 ** min(grid_bits // order, 8)

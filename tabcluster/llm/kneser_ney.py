@@ -5,8 +5,8 @@ once for its suffix, which gives the next order's continuation counts. Everythin
 arrays. An n-gram's entry holds its count and, as a context, its followers' total and how many of them were seen
 once, twice and more often. The three discounts of each order come from its counts of counts.
 
-An n-gram, its suffixes and their contexts all hold its last word but one. Waves are chosen by that word, so each wave
-finishes every order but the lowest, and only what the model keeps outlives it.
+N-grams are sent to the shard of their last two words, so their suffixes are complete there too, and one large shuffle
+serves all orders. Those that end in a common pair are spread out instead, and finished in small further shuffles.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -16,9 +16,10 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tabcluster.llm import corpus
-from tabcluster.llm.arrays import Words, run_sums, spans
+from tabcluster.llm.arrays import Words, extend_hashes, run_sums, spans
 from tabcluster.llm.ngram_table import JOB_SETTINGS, Counting, Found, NgramTable, Sizing
 from tabcluster.llm.ngrams import START, Entries, Tokens, start_key
 from tabcluster.sources.scratch import session_settings, temporary_folder, written
@@ -27,7 +28,12 @@ from tabcluster.sources.scratch import session_settings, temporary_folder, writt
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 # N-grams travel spelt out as words here, which takes more room than their hashes would, and so more waves.
-SIZING = Sizing(wave_bytes=32 * 2**20, max_waves=8)
+SIZING = Sizing(wave_bytes=32 * 2**20, max_waves=6)
+
+# A pair of words is common if its slot is hit this often in a sample of this much text. That changes no result.
+COMMON_HITS = 16
+SAMPLE_BYTES = 8 * 2**20
+_SLOTS = 2**20
 
 # Below the top order an entry has its count, its followers' total, and three numbers of followers.
 _DEPTH = 5
@@ -83,19 +89,21 @@ class KneserNeyModel:
         """
         if order < 2:
             raise ValueError("the order must be 2 or more")
-        spark = docs.sparkSession
-        counting, derive = Counting.of(docs.select(corpus.text()), order, sizing), partial(_derive, order, prune)
+        spark, counting = docs.sparkSession, Counting.of(docs.select(corpus.text()), order, sizing)
+        common = _common_slots(counting)
+        in_wave, derive = counting.for_one_wave(partial(_address, common)), partial(_derive, order, prune, common)
         with temporary_folder(spark, "counts") as folder, session_settings(spark, JOB_SETTINGS):
             parts = []
             for wave in range(counting.waves):
-                part = counting.sent(wave, partial(_occurrences, order), lambda grams: grams.keys[-2])
-                for _ in range(order - 1):
-                    part = counting.derived(part, derive)
-                if counting.waves > 1:
-                    part = written(counting.derived(part, derive), f"{folder}/{wave}")
-                parts.append(part)
-            entries = reduce(DataFrame.unionByName, parts)
-            table, tallies = counting.table([entries], [_DEPTH] * (order - 1) + [1], partial(_tally, order))
+                part = in_wave.derived(in_wave.sent(partial(_occurrences, order, counting.waves, wave)), derive)
+                parts.append(written(in_wave.derived(part, lambda sums: [sums], counting), f"{folder}/{wave}"))
+            stored = reduce(DataFrame.unionByName, parts)
+            unfinished = stored.where("width > 1")
+            for _ in range(order - 2):
+                unfinished = counting.derived(unfinished, derive)
+            entries = stored.where("width = 1").unionByName(written(unfinished, f"{folder}/common"))
+            shares = (entries.where(F.col("shard") % counting.waves == wave) for wave in range(counting.waves))
+            table, tallies = counting.table(shares, [_DEPTH] * (order - 1) + [1], partial(_tally, order))
         return cls(table, _smoothing(order, prune, tallies))
 
     def score(
@@ -125,38 +133,90 @@ def estimate_discounts(counts_of_counts: np.ndarray) -> np.ndarray:
     return np.array(FALLBACK_DISCOUNTS)
 
 
-def _occurrences(order: int, block: pa.RecordBatch, tokens: Tokens) -> list[Entries]:
+def _slots(pairs: np.ndarray) -> np.ndarray:
+    return pairs.astype(np.int32) & (_SLOTS - 1)
+
+
+def _common_slots(counting: Counting) -> np.ndarray:
+    def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, pairs = Tokens.of(batch["text"]).grams(2)
+            yield pa.record_batch(list(np.unique(_slots(pairs), return_counts=True)), ["slot", "hits"])
+
+    sample = counting.texts.sample(min(1.0, SAMPLE_BYTES / max(counting.text_bytes, 1)), seed=0)
+    counted = sample.mapInArrow(hits, "slot int, hits bigint").groupBy("slot").agg(F.sum("hits").alias("hits"))
+    return counted.where(F.col("hits") >= COMMON_HITS).toArrow()["slot"].to_numpy()
+
+
+def _ends_commonly(common: np.ndarray, grams: Entries) -> np.ndarray:
+    return np.isin(_slots(extend_hashes(*grams.keys[-2:])), common, kind="table")
+
+
+def _address(common: np.ndarray, grams: Entries) -> np.ndarray:
+    hashes, spread = extend_hashes(*grams.keys[-2:]), _ends_commonly(common, grams)
+    hashes[spread] = grams.where(spread).hashes()
+    return hashes
+
+
+def _occurrences(order: int, waves: int, wave: int, block: pa.RecordBatch, tokens: Tokens) -> list[Entries]:
+    """The longest n-grams whose last two words belong to this wave."""
     words = [tokens.hashes]
     while len(words) < order:
         words.insert(0, tokens.before(words[0], START))
-    return [Entries(order, np.stack(words), np.ones((1, len(tokens.hashes)), bool))]
+    chosen = np.flatnonzero(_slots(extend_hashes(*words[-2:])) % waves == wave)
+    return [Entries(order, np.stack([hashes[chosen] for hashes in words]), np.ones((1, len(chosen)), bool))]
 
 
 def _counts_of_counts(counts: np.ndarray) -> np.ndarray:
     return np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
 
 
-def _derive(order: int, prune: bool, grams: Entries) -> Iterator[Entries]:
-    """What fully counted n-grams, still spelt out as words, add to the table and to the next lower order.
+def _entries(grams: Entries, first_figure: int) -> Entries:
+    """Summed n-grams as entries below the top order, of which their counts are some consecutive figures."""
+    padding = (first_figure, _DEPTH - first_figure - len(grams.counts)), (0, 0)
+    return Entries(grams.n, grams.hashes()[None], np.pad(grams.counts, padding))
 
-    Hashed ones are entries already. A context whose followers were all pruned acts like an unseen one, so it goes.
-    """
+
+def _derive(order: int, prune: bool, common: np.ndarray, grams: Entries) -> Iterator[Entries]:
+    """What fully counted n-grams, still spelt out as words, add to the table and to the lower orders."""
     if len(grams.keys) == 1:
-        may_go = prune and _SUMMARY < grams.n < order
-        yield grams.where((grams.counts[0] > 0) | (grams.counts[1] > grams.counts[2])) if may_go else grams
+        yield grams
         return
     n, counts = grams.n, grams.counts[0]
-
-    def entries(hashed: Entries) -> Entries:
-        return hashed if hashed.n == order else Entries(hashed.n, hashed.keys, np.pad(hashed.counts, ((0, 4), (0, 0))))
-
     yield Entries(_SUMMARY, np.array([[n]], np.uint64), _counts_of_counts(counts)[:, None])
-    yield entries(Entries(n, grams.hashes()[None], grams.counts).where(counts > prune))
-    followers = np.stack([np.zeros_like(counts), counts, counts == 1, counts == 2, counts > 2])
-    yield Entries(n - 1, Entries(n - 1, grams.keys[:-1], followers).hashes()[None], followers).summed()
+    kept = grams.where(counts > prune)
+    yield Entries(n, kept.hashes()[None], kept.counts) if n == order else _entries(kept, 0)
+
     # Nothing but the start can come before the start, so such suffixes keep their plain counts.
-    suffixes = Entries(n - 1, grams.keys[1:], np.where(grams.keys[1] == START, grams.counts, 1)).summed()
-    yield suffixes if n > 2 else entries(suffixes)
+    suffixes = Entries(n - 1, grams.keys[1:], np.stack([np.where(grams.keys[1] == START, counts, 1), counts])).summed()
+    is_complete = ~_ends_commonly(common, suffixes) if n > 2 else np.zeros(len(suffixes), bool)
+    if n == order:
+        yield from _longest_contexts(grams, suffixes.where(~is_complete | (suffixes.counts[1] > prune)))
+    else:
+        followers = np.stack([counts, counts == 1, counts == 2, counts > 2])
+        yield _entries(Entries(n - 1, grams.keys[:-1], followers).summed(), 1)
+
+    continued = Entries(n - 1, suffixes.keys, suffixes.counts[:1])
+    if n == 2:
+        yield _entries(continued, 0)
+    else:
+        yield continued.where(~is_complete)
+        yield from _derive(order, prune, common, continued.where(is_complete))
+
+
+def _longest_contexts(grams: Entries, suffixes: Entries) -> Iterator[Entries]:
+    """The statistics of the longest contexts, without a message for each of the many n-grams that were seen once.
+
+    A context has as many followers as it has occurrences as a suffix. All are first taken to be different, and the
+    repeated n-grams correct that. The start of a text is no suffix, so its followers report in full. A context that
+    occurs once may be left out under pruning, as it then acts like an unseen one.
+    """
+    yield _entries(Entries(suffixes.n, suffixes.keys, suffixes.counts[[1, 1]]), 1)
+    reporting = grams.where((grams.counts[0] > 1) | (grams.keys[-2] == START))
+    counts = reporting.counts[0]
+    assumed = np.where(reporting.keys[-2] == START, 0, counts)
+    followers = np.stack([counts - assumed, (counts == 1) - assumed, counts == 2, counts > 2])
+    yield _entries(Entries(suffixes.n, reporting.keys[:-1], followers).summed(), 1)
 
 
 def _tally(order: int, sums: Entries) -> np.ndarray:

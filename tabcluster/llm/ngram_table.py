@@ -15,9 +15,9 @@ shards or looking up a share of the documents at a time, and release each wave's
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
-from itertools import batched, count, pairwise, starmap
+from itertools import batched, count, pairwise
 from math import ceil
 from typing import NamedTuple
 
@@ -34,13 +34,14 @@ from tabcluster.llm.ngrams import (
     COUNT_FIELDS,
     ENTRY_FIELDS,
     TOKEN_FIELDS,
+    Address,
     Entries,
     Tokens,
     decode_counts,
-    encode_counts,
     encode_words,
     shard_cuts,
     shard_of,
+    take_counts,
 )
 from tabcluster.sources.scratch import RELEASE_SHUFFLES, new_folder, session_settings, temporary_folder, written
 
@@ -59,6 +60,9 @@ MAX_TASKS = 100_000
 _REQUEST_FIELDS = "shard int, n int, block bigint, keys binary"
 _ANSWER_FIELDS = f"shard int, n int, block bigint, {COUNT_FIELDS}"
 
+# Lists the n-grams of a batch of texts, with one ``Entries`` for each kind.
+Occurrences = Callable[[pa.RecordBatch, Tokens], Iterable[Entries]]
+
 
 @dataclass(frozen=True)
 class Sizing:
@@ -101,9 +105,11 @@ class Counting:
     order: int
     fold_case: bool
     sizing: Sizing
+    text_bytes: int
     shards: int
     tasks: int
     waves: int
+    address: Address | None = None
 
     @classmethod
     def of(cls, texts: DataFrame, order: int, sizing: Sizing, fold_case: bool = False) -> "Counting":
@@ -111,32 +117,33 @@ class Counting:
         size, cores = _text_bytes(texts), texts.sparkSession.sparkContext.defaultParallelism
         shards = max(ceil(size / sizing.shard_bytes), 2 * cores)
         tasks = min(max(ceil(shards / SHARDS_PER_TASK), cores), MAX_TASKS)
-        return cls(texts, order, fold_case, sizing, shards, tasks, sizing.waves(size))
+        return cls(texts, order, fold_case, sizing, size, shards, tasks, sizing.waves(size))
 
-    def sent(
-        self,
-        wave: int,
-        occurrences: Callable[[pa.RecordBatch, Tokens], Iterable[Entries]],
-        wave_hashes: Callable[[Entries], np.ndarray] = Entries.hashes,
-    ) -> DataFrame:
-        """The ``occurrences`` whose ``wave_hashes`` fall in one wave. A task sums a block's worth before it sends."""
-        split, shards, waves = partial(_split, BATCH_BYTES, self.fold_case), self.shards, self.waves
-        batches_per_block = ceil(waves * self.sizing.block_bytes / self.order / BATCH_BYTES)
-        span = self.sizing.route(shards)[0]
+    def for_one_wave(self, address: Address) -> "Counting":
+        """The same shuffles with only as many shards as one wave fills, for n-grams that go by their ``address``."""
+        return replace(self, shards=max(ceil(self.shards / self.waves), 2 * self.tasks), address=address)
 
-        def in_wave(batch: pa.RecordBatch, texts: pa.Array) -> list[Entries]:
-            found = occurrences(batch, Tokens.of(texts))
-            return [entries.where(shard_of(wave_hashes(entries), shards) % waves == wave) for entries in found]
+    def sent(self, occurrences: Occurrences) -> DataFrame:
+        """Messages with one wave's share of the n-grams. A task sums a block's worth before it sends any."""
+        split, encode = partial(_split, BATCH_BYTES, self.fold_case), self._encoder()
+        batches_per_block = ceil(self.waves * self.sizing.block_bytes / self.order / BATCH_BYTES)
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in batched(starmap(in_wave, split(batches)), batches_per_block):
-                yield from (Entries.concatenate(parts).summed().encode(shards, span) for parts in zip(*block))
+            found = (list(occurrences(batch, Tokens.of(texts))) for batch, texts in split(batches))
+            for block in batched(found, batches_per_block):
+                yield from (encode(Entries.concatenate(parts).summed()) for parts in zip(*block))
 
         return self.texts.mapInArrow(send, ENTRY_FIELDS)
 
-    def derived(self, sent: DataFrame, derive: Callable[[Entries], Iterable[Entries]]) -> DataFrame:
-        """Sum what was sent to each shard, and replace the sums by the summed entries that follow from them."""
-        encode = partial(Entries.encode, shards=self.shards, span=self.sizing.route(self.shards)[0])
+    def sent_in_waves(self, occurrences: Occurrences) -> Iterator[DataFrame]:
+        """Messages with all ``occurrences``, in waves that have no shard in common."""
+        return (self.sent(partial(_in_wave, occurrences, self.shards, self.waves, wave)) for wave in range(self.waves))
+
+    def derived(
+        self, sent: DataFrame, derive: Callable[[Entries], Iterable[Entries]], onward: "Counting | None" = None
+    ) -> DataFrame:
+        """Sum what was sent to each shard, and send the summed entries that follow from it here again or ``onward``."""
+        encode = (onward or self)._encoder()
         return self._summed(sent, lambda sums: map(encode, derive(sums)), ENTRY_FIELDS)
 
     def table(
@@ -157,11 +164,16 @@ class Counting:
         totals = {n: np.array([row[2] for row in sorted(figures) if row.n == n]) for n in {row.n for row in figures}}
         return NgramTable(stored.drop("tally"), shards, tuple(depths), self.fold_case, self.sizing), totals
 
+    def _encoder(self, span: int | None = None) -> Callable[[Entries], pa.RecordBatch]:
+        """Turns summed entries into messages, by default for the first hop."""
+        span = span or self.sizing.route(self.shards)[0]
+        return partial(Entries.encode, shards=self.shards, span=span, address=self.address)
+
     def _summed(self, sent: DataFrame, finish: Callable[[Entries], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
         """Carry messages to their shards, summing at every hop. A range has as many relays as shards."""
         for span, narrower in pairwise(self.sizing.route(self.shards)):
             dealt = sent.withColumn("relay", F.pmod(F.xxhash64("keys", F.spark_partition_id()), F.lit(span)))
-            sent = self._hop(dealt, ["shard", "relay"], partial(_pass_on, self.shards, narrower), ENTRY_FIELDS)
+            sent = self._hop(dealt, ["shard", "relay"], partial(_pass_on, self._encoder(narrower)), ENTRY_FIELDS)
         return self._hop(sent, ["shard"], finish, schema)
 
     def _hop(self, sent: DataFrame, address: Sequence[str], finish: Callable, schema: str) -> DataFrame:
@@ -274,8 +286,12 @@ def _to_blocks(split: Callable, describe: Callable, batches: Iterator[pa.RecordB
         yield pa.record_batch({"block": [number], "others": [sink.getvalue().to_pybytes()], **encode_words(words)})
 
 
-def _pass_on(shards: int, span: int, sums: Entries) -> list[pa.RecordBatch]:
-    return [sums.encode(shards, span)]
+def _in_wave(occurrences: Occurrences, shards: int, waves: int, wave: int, *texts: object) -> list[Entries]:
+    return [entries.where(shard_of(entries.hashes(), shards) % waves == wave) for entries in occurrences(*texts)]
+
+
+def _pass_on(encode: Callable[[Entries], pa.RecordBatch], sums: Entries) -> list[pa.RecordBatch]:
+    return [encode(sums)]
 
 
 def _of_length(rows: pa.Table, n: int) -> pa.Table:
@@ -312,30 +328,27 @@ def _merge_requests(shards: int, span: int, requests: pa.Table) -> pa.Table:
 
 def _hand_back(depths: Sequence[int], requests: pa.Table, answers: pa.Table) -> pa.Table:
     """The answers to a relay's merged requests are a small table, from which it answers its own senders."""
-    known = {
-        n: Entries(n, keys[None], decode_counts(_of_length(answers, n).sort_by("shard")).reshape(len(keys), -1).T)
-        for n, keys in _wanted(requests)
-    }
-    return _search(depths, requests, known)
+    return _search(depths, requests, dict(_wanted(requests)), answers.sort_by("shard"))
 
 
 def _answer(depths: Sequence[int], requests: pa.Table, shard: pa.Table) -> pa.Table:
-    return _search(depths, requests, {n: Entries.decode(_of_length(shard, n)) for n in shard["n"].to_pylist()})
+    known = {n: from_binary(_of_length(shard, n)["keys"], np.uint64) for n in shard["n"].to_pylist()}
+    return _search(depths, requests, known, shard.drop_columns("keys"))
 
 
-def _search(depths: Sequence[int], requests: pa.Table, known: dict[int, Entries]) -> pa.Table:
-    """Binary search of the sorted hashes of each n."""
+def _search(depths: Sequence[int], requests: pa.Table, known: dict[int, np.ndarray], counts: pa.Table) -> pa.Table:
+    """Binary search of the sorted hashes that are ``known`` for each n, whose ``counts`` are in the same order."""
     answers = []
     for n, depth in enumerate(depths, 1):
         asked = _of_length(requests, n)
         keys = from_binary(asked["keys"], np.uint64)
-        counts = np.zeros((len(keys), depth), np.int64)
-        if len(keys) and n in known:
-            places = np.minimum(np.searchsorted(known[n].keys[0], keys), len(known[n]) - 1)
-            counts = known[n].counts.T.take(places, axis=0)
-            counts[known[n].keys[0][places] != keys] = 0
+        places = np.full(len(keys), -1)
+        if n in known:
+            places = np.searchsorted(known[n], keys)
+            places[known[n].take(places, mode="clip") != keys] = -1
         cuts = np.append(0, np.cumsum(pc.binary_length(asked["keys"]).to_numpy(), dtype=np.int64)) // keys.itemsize
-        answers.append(pa.table({name: asked[name] for name in ("shard", "n", "block")} | encode_counts(counts, cuts)))
+        address = {name: asked[name] for name in ("shard", "n", "block")}
+        answers.append(pa.table(address | take_counts(_of_length(counts, n), depth, places, cuts)))
     return pa.concat_tables(answers)
 
 

@@ -1,6 +1,6 @@
 """The n-grams of one block of texts, and the compact rows in which they travel between tasks."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -11,10 +11,10 @@ from tabcluster.llm.arrays import (
     Words,
     extend_hashes,
     from_binary,
+    hash_all_words,
     hash_words,
     run_starts,
     sort_hashes,
-    split_words,
     to_binary,
 )
 
@@ -44,8 +44,7 @@ class Tokens:
     @classmethod
     def of(cls, texts: pa.Array) -> "Tokens":
         """Split texts, hash their words and close each."""
-        words, lengths = split_words(texts)
-        return cls.closed(hash_words(words), lengths)
+        return cls.closed(*hash_all_words(texts))
 
     @classmethod
     def closed(cls, hashes: np.ndarray, lengths: np.ndarray) -> "Tokens":
@@ -112,7 +111,10 @@ class Entries:
 
     def where(self, chosen: np.ndarray) -> "Entries":
         """The entries whose flag is set."""
-        places = np.flatnonzero(chosen)
+        return self.take(np.flatnonzero(chosen))
+
+    def take(self, places: np.ndarray) -> "Entries":
+        """The entries at these places."""
         return Entries(self.n, self.keys.take(places, axis=1), self.counts.take(places, axis=1))
 
     def summed(self) -> "Entries":
@@ -122,16 +124,26 @@ class Entries:
         reached = np.cumsum(self.counts.take(order, axis=1), axis=1, dtype=np.int64).take(ends, axis=1)
         return Entries(self.n, self.keys.take(order[ends], axis=1), np.diff(reached, axis=1, prepend=0))
 
-    def encode(self, shards: int, span: int = 1) -> pa.RecordBatch:
-        """Summed entries as rows of ``ENTRY_FIELDS``, one for each range of ``span`` shards that gets any."""
-        numbers, cuts = shard_cuts(self.hashes(), shards, span)
-        width = len(self.keys)
+    def encode(self, shards: int, span: int = 1, address: "Address | None" = None) -> pa.RecordBatch:
+        """Summed entries as rows of ``ENTRY_FIELDS``, one for each range of ``span`` shards that gets any.
+
+        An n-gram goes to the shard of its hash, or, while it is spelt out as words, to that of its ``address``.
+        """
+        entries, width = self, len(self.keys)
+        if address and width > 1:
+            hashes = address(self)
+            ranges = shard_of(hashes, shards) // span
+            order = np.argsort(ranges.astype(np.min_scalar_type(shards // span)), kind="stable")
+            entries, hashes = self.take(order), hashes[order]
+        else:
+            hashes = self.hashes()
+        numbers, cuts = shard_cuts(hashes, shards, span)
         return pa.record_batch({
             "shard": numbers,
             "n": np.full_like(numbers, self.n),
             "width": np.full_like(numbers, width),
-            "keys": to_binary(self.keys.T.ravel(), cuts * width),
-            **encode_counts(self.counts.T, cuts),
+            "keys": to_binary(entries.keys.T.ravel(), cuts * width),
+            **encode_counts(entries.counts.T, cuts),
         })
 
     @classmethod
@@ -141,6 +153,10 @@ class Entries:
         return cls(rows["n"][0].as_py(), keys.T, decode_counts(rows).reshape(len(keys), -1).T)
 
 
+# Gives each entry the hash that chooses its shard.
+Address = Callable[[Entries], np.ndarray]
+
+
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     """Shards are equal ranges of the hashes, so sorted hashes are also sorted by shard."""
     return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int32)
@@ -156,12 +172,22 @@ def shard_cuts(hashes: np.ndarray, shards: int, span: int) -> tuple[np.ndarray,
 def encode_counts(counts: np.ndarray, cuts: np.ndarray) -> dict[str, pa.Array]:
     """Stretches of a matrix's rows as ``COUNT_FIELDS``: a byte for each count, and the few that need more apart."""
     flat, cuts = counts.ravel(), cuts * counts.shape[1]
-    overflowing = np.flatnonzero(flat >= _BYTE_LIMIT)
+    overflowing = np.flatnonzero((flat < 0) | (flat >= _BYTE_LIMIT))
     small = flat.astype(np.uint8)
     small[overflowing] = _BYTE_LIMIT
     return {"small": to_binary(small, cuts), "large": to_binary(flat[overflowing], np.searchsorted(overflowing, cuts))}
 
 
+def take_counts(rows: pa.Table, depth: int, places: np.ndarray, cuts: np.ndarray) -> dict[str, pa.Array]:
+    """``encode_counts`` of the counts at these places among those of ``rows``, without decoding any. -1 gives zeros."""
+    small = np.append(from_binary(rows["small"], np.uint8), np.zeros(depth, np.uint8))
+    taken, cuts = small.reshape(-1, depth).take(places, axis=0).ravel(), cuts * depth
+    overflowing = np.flatnonzero(taken == _BYTE_LIMIT)
+    origins = places[overflowing // depth] * depth + overflowing % depth
+    large = from_binary(rows["large"], np.int64)[np.searchsorted(np.flatnonzero(small == _BYTE_LIMIT), origins)]
+    return {"small": to_binary(taken, cuts), "large": to_binary(large, np.searchsorted(overflowing, cuts))}
+
+
 def decode_counts(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
     """All counts of rows of ``COUNT_FIELDS``, end to end."""
     small = from_binary(rows["small"], np.uint8)

@@ -9,14 +9,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from numpy.testing import assert_array_equal
 
-from tabcluster.llm.arrays import hash_words, number_words, text_batches
+from tabcluster.llm.arrays import hash_all_words, hash_words, number_words, text_batches
 from tabcluster.llm.ngrams import Entries, Tokens, encode_words, shard_of
+from tests.llm.corpora import words_of
 
 HASHES = st.integers(0, 9) | st.integers(2**64 - 9, 2**64 - 1) | st.integers(0, 2**64 - 1)
 
 
 @settings(deadline=None)
-@given(st.lists(st.tuples(HASHES, st.sampled_from([0, 1, 254, 255, 256, 2**40])), min_size=1), st.integers(1, 9))
+@given(st.lists(st.tuples(HASHES, st.sampled_from([-2, -1, 0, 1, 254, 255, 256, 2**40])), min_size=1), st.integers(1, 9))
 def test_entries_are_summed_sorted_and_survive_their_encoding(pairs, shards):
     expected = Counter()
     for key, count in pairs:
@@ -45,6 +46,14 @@ def test_word_hashes_depend_on_every_byte_and_on_nothing_else():
     assert_array_equal(hash_words(pa.array(words[::-1], pa.large_string())), hashes[::-1])
 
 
+@settings(deadline=None)
+@given(st.lists(st.none() | st.text("ab \x08\t\r\x0e\x1c\xa0\U0001f600")))
+def test_words_hash_alike_inside_and_outside_their_texts(texts):
+    hashes, lengths = hash_all_words(pa.array(["sliced off", *texts], pa.string())[1:])
+    assert_array_equal(hashes, hash_words(pa.array([word for text in texts for word in words_of(text)], pa.string())))
+    assert lengths.tolist() == [len(words_of(text)) for text in texts]
+
+
 def test_text_batches_keep_every_text_whole_and_in_order():
     texts = ["x" * size for size in (5000, 0, 10, 700, 700, 700, 3)] + [None]
     given_batches = [pa.record_batch({"text": pa.array(part, pa.string())}) for part in (texts[:4], [], texts[4:])]

@@ -10,12 +10,13 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tabcluster.functions.columns import small_frame
 from tabcluster.llm import queries
 from tabcluster.llm.arrays import number_words
 from tabcluster.llm.kneser_ney import FALLBACK_DISCOUNTS, KneserNeyModel, estimate_discounts
-from tabcluster.llm.ngram_table import NgramTable, Sizing
+from tabcluster.llm.ngram_table import Counting, NgramTable, Sizing
 from tabcluster.llm.quality import judge_quality, measure_texts, perplexity_bands
 from tests.llm.corpora import Doc, frame_of, in_order, odd_docs, prose, table_docs, words_of
 
@@ -132,6 +133,20 @@ def test_requests_grow_with_the_text_and_no_shard_hears_from_every_block(spark,
     assert from_blocks.block.nunique() == 160 and to_shards.groupby("shard").block.nunique().max() <= 16
 
 
+def test_a_pair_that_ends_a_third_of_all_trigrams_is_spread_over_the_shards(spark, monkeypatch):
+    sent, loads = Counting.sent, []
+
+    def measured(counting, occurrences):
+        messages = sent(counting, occurrences)
+        loads.extend(size for _, size in messages.groupBy("shard").agg(F.sum(F.length("keys"))).collect())
+        return messages
+
+    monkeypatch.setattr(Counting, "sent", measured)
+    docs = [Doc(text, " ".join(f"word{text}-{number} of the" for number in range(100))) for text in range(100)]
+    KneserNeyModel.fit(frame_of(spark, docs), sizing=Sizing(shard_bytes=9000))
+    assert len(loads) > 15 and max(loads) < 1.2 * np.mean(loads)
+
+
 def test_band_limits_follow_from_the_median_and_the_upper_quartile(spark):
     values = {"wide": np.arange(1, 5, 1 / 8), "narrow": np.full(9, 2.5), None: np.array([3.0, 4.0])}
     rows = [(lang, float(value)) for lang, of_lang in values.items() for value in of_lang]
