@@ -21,7 +21,7 @@ from pyspark.sql.types import (
     UserDefinedType,
 )
 
-from tabcluster.functions.columns import quoted
+from tabcluster.functions.columns import column
 from tabcluster.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -114,28 +114,32 @@ class Snapshot:
 
 def snapshot(frame: DataFrame, **figures: Column) -> Snapshot:
     """Checkpoint a table and measure it in the same pass. Retried tasks can only raise the counts."""
-    row_bytes = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in frame.schema)
+    row_bytes = sum(_bytes_of(column(field.name), field.dataType) for field in frame.schema)
     observation = Observation()
     observed = frame.observe(
         observation,
         F.expr("count(1) AS rows"),
-        F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes"),
+        F.sum(F.lit(row_bytes)).alias("bytes"),
         *(figure.alias(name) for name, figure in figures.items()),
     )
     stored = checkpoint(observed)
     measured = dict(observation.get)
-    return Snapshot(stored, measured.pop("rows"), measured.pop("bytes"), measured)
+    return Snapshot(stored, measured.pop("rows"), measured.pop("bytes") or 0, measured)
 
 
-def _bytes_of(name: str, kind: DataType) -> str:
+def _bytes_of(value: Column, kind: DataType) -> Column | int:
     if isinstance(kind, StringType | BinaryType):
-        return f"24L + coalesce(octet_length({name}), 0)"
+        return 24 + _counted(F.octet_length(value))
     if isinstance(kind, AtomicType):
-        return "16L"
+        return 16
     if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType | BooleanType):
-        return f"32L + 8L * coalesce(array_size({name}), 0)"
+        return 32 + 8 * _counted(F.array_size(value))
     if isinstance(kind, UserDefinedType):
-        return _bytes_of(f"cast({name} AS {kind.sqlType().simpleString()})", kind.sqlType())
+        return _bytes_of(F.unwrap_udt(value), kind.sqlType())
     if isinstance(kind, StructType):
-        return " + ".join(["16L", *(_bytes_of(f"{name}.{quoted(field.name)}", field.dataType) for field in kind)])
-    return f"32L + 2L * coalesce(octet_length(to_json({name})), 0)"
+        return 16 + sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+    return 32 + 2 * _counted(F.octet_length(F.to_json(value)))
+
+
+def _counted(length: Column) -> Column:
+    return F.zeroifnull(length).cast("bigint")

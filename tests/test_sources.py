@@ -9,7 +9,10 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tabcluster.functions.columns import small_frame
 from tabcluster.operators.audit import number_lines
@@ -115,6 +118,13 @@ def test_checkpoints_go_to_the_folder_that_the_session_names(spark, tmp_path):
     assert list(tmp_path.rglob("part-*")) and str(tmp_path) in scratch.new_folder(session, "work")
 
 
+def test_a_snapshot_measures_sparse_vectors_by_their_entries(spark):
+    dense = spark.range(10).select(array_to_vector(F.expr("array_prepend(array_repeat(0D, 9999), 1D)")).alias("dense"))
+    sparse = VectorAssembler(inputCols=["dense"], outputCol="sparse").transform(dense).drop("dense")
+    nothing, few, many = (scratch.snapshot(frame).bytes for frame in (dense.limit(0), sparse, dense))
+    assert 0 == nothing < few < 2000 and many > 800_000
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     session = session_naming(spark, "")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
