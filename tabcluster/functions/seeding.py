@@ -9,6 +9,7 @@ the same model in any row order, whether it is spread over a cluster or held by
 """
 
 from collections.abc import Callable, Hashable, Iterable, Mapping
+from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
@@ -33,18 +34,30 @@ MAX_CENTRES = 100_000
 MIN_DRAWS = 64
 DRAWING_PASSES = 3
 
-# The first centres are the best of up to this many choices among the candidates.
-MAX_ATTEMPTS = 8
-
-# A choice takes this many steps at most, and is then improved for as long as this many distances allow. For a
-# large k that leaves the improving to the passes over the data, where the whole cluster does it.
-CHOOSING_STEPS = 64
-IMPROVING_DISTANCES = 10**7
+# The first centres are the best of this many choices among the candidates, each made one centre at a time.
+ATTEMPTS = 8
 
 # Takes ``summarise(vectors, group)`` and ``merge``, and gives the merged summaries of all batches by key.
 Fold = Callable[..., Mapping[Hashable, Any]]
 
 
+@dataclass(frozen=True)
+class Effort:
+    """Limits on choosing the first centres among the candidates, which happens in the session. None lifts a limit.
+
+    All choices together pick about ``picks`` centres. Each takes at most ``steps`` steps, and is then improved for as
+    long as this many ``distances`` allow. The defaults leave a ``k`` of up to 8 alone; for a large one they leave the
+    improving to the passes over the data, where the whole cluster does it.
+    """
+
+    picks: int | None = 64
+    steps: int | None = 64
+    distances: int | None = 10**7
+
+
+FULL_EFFORT = Effort(None, None, None)
+
+
 def tally_sets(fold: Fold, sets: CentreSets) -> CentreSets:
     """One pass that tallies sets of centres keyed ``(group, name)``, each over its own group's vectors."""
     return _fold_sets(fold, sets, tally, np.add)
@@ -55,6 +68,7 @@ def fit_all(
     settings: Iterable[tuple[int, int]],
     max_iterations: int = MAX_ITERATIONS,
     rival: np.ndarray | None = None,
+    effort: Effort = Effort(),
 ) -> dict[tuple[Hashable, tuple[int, int]], Fit]:
     """Fit every ``(k, seed)`` within every group, in shared passes. Each fit is what it would be alone.
 
@@ -72,8 +86,8 @@ def fit_all(
     }
     if any(min(k, len(drawn)) > MAX_CENTRES for (_, (k, _)), drawn in spares.items()):
         raise ValueError(f"over {MAX_CENTRES} centres, too many to send to every task")
-    weights = tally_sets(fold, candidates)
-    starts = {key: _first_centres(drawn, weights[key[0], plans[key[1]]], *key[1]) for key, drawn in spares.items()}
+    weights, choose = tally_sets(fold, candidates), partial(_first_centres, effort)
+    starts = {key: choose(drawn, weights[key[0], plans[key[1]]], *key[1]) for key, drawn in spares.items()}
     if rival is not None:
         for (group, (k, seed)), drawn in spares.items():
             starts[group, (k, seed), "rival"] = top_up(rival[:k], k, drawn)
@@ -127,7 +141,7 @@ def _merge_draws(left: tuple[int, Sample], right: tuple[int, Sample]) -> tuple[i
     return left[0], merge_samples(left[1], right[1], left[0])
 
 
-def _first_centres(candidates: np.ndarray, totals: np.ndarray, k: int, seed: int) -> np.ndarray:
+def _first_centres(effort: Effort, candidates: np.ndarray, totals: np.ndarray, k: int, seed: int) -> np.ndarray:
     """Cluster the candidates, each standing at the mean of its rows and weighing as many."""
     if len(candidates) <= k:
         return candidates
@@ -135,30 +149,32 @@ def _first_centres(candidates: np.ndarray, totals: np.ndarray, k: int, seed: int
     fractions, exponents = np.frexp(means(totals, candidates))
     points, weights = np.ldexp(np.round(fractions * 2**32), exponents - 32), totals[:, SIZE]
     if points.shape[1] <= len(points):
-        return top_up(_best_choice(points, weights, k, seed), k, candidates)
+        return top_up(_best_choice(effort, points, weights, k, seed), k, candidates)
     # Wide points span no more dimensions than there are of them, so the choice is made within that span.
     span, coordinates = np.linalg.qr(points.T)
-    return top_up(_best_choice(coordinates.T.copy(), weights, k, seed) @ span.T, k, candidates)
+    return top_up(_best_choice(effort, coordinates.T.copy(), weights, k, seed) @ span.T, k, candidates)
 
 
-def _best_choice(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
+def _best_choice(effort: Effort, points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
     """The used centres of the cheapest of several k-means runs on a few weighted points."""
 
     def tally_all(sets: CentreSets) -> CentreSets:
         return {key: tally(points, centres, weights=weights) for key, centres in sets.items()}
 
-    random, attempts = np.random.default_rng(seed % 2**64), np.clip(MIN_DRAWS // k, 1, MAX_ATTEMPTS)
-    choices = {attempt: _spread_out(points, weights, k, random) for attempt in range(attempts)}
-    fits = converge(tally_all, choices, min(MAX_ITERATIONS, IMPROVING_DISTANCES // (k * len(points))))
+    random = np.random.default_rng(seed % 2**64)
+    attempts = ATTEMPTS if effort.picks is None else np.clip(effort.picks // k, 1, ATTEMPTS)
+    choices = {attempt: _spread_out(points, weights, k, effort.steps or k, random) for attempt in range(attempts)}
+    affordable = MAX_ITERATIONS if effort.distances is None else effort.distances // (k * len(points))
+    fits = converge(tally_all, choices, min(MAX_ITERATIONS, affordable))
     best = min(fits.values(), key=lambda fit: fit.costs.sum())
     return best.centres[best.sizes > 0]
 
 
-def _spread_out(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+def _spread_out(points: np.ndarray, weights: np.ndarray, k: int, steps: int, random: np.random.Generator) -> np.ndarray:
     """Pick up to ``k`` weighted points by greedy k-means++ (Arthur and Vassilvitskii, 2007), a few at each step."""
     chosen = [random.choice(len(points), p=weights / weights.sum())]
     costs = weights * squared_norms(points - points[chosen[0]])
-    per_step = -(-k // CHOOSING_STEPS)
+    per_step = -(-k // steps)
     while len(chosen) < k and costs.any():
         chances = costs / costs.sum()
         size, tries = min(per_step, k - len(chosen), np.count_nonzero(chances)), -(-(2 + int(np.log(k))) // per_step)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabcluster.functions.columns import column
 from tabcluster.functions.geometry import distinct_sample, merge_samples, nearest, squared_gaps
 from tabcluster.functions.lloyd import MAX_ITERATIONS, TOLERANCE, CentreSets, Fit, converge
-from tabcluster.functions.seeding import MAX_CENTRES, fit_all, tally_sets
+from tabcluster.functions.seeding import MAX_CENTRES, Effort, fit_all, tally_sets
 from tabcluster.functions.sparse import Vectors
 from tabcluster.functions.vectors import is_ml_vector
 from tabcluster.operators.points import Points, with_computed
@@ -140,24 +140,33 @@ def sample_distinct(points: Points, size: int) -> dict[Hashable, np.ndarray]:
 
 
 def fit_groups(
-    points: Points, settings: Iterable[Setting], max_iterations: int = MAX_ITERATIONS, rival: np.ndarray | None = None
+    points: Points,
+    settings: Iterable[Setting],
+    max_iterations: int = MAX_ITERATIONS,
+    rival: np.ndarray | None = None,
+    effort: Effort = Effort(),
 ) -> dict[tuple[Hashable, Setting], Fit]:
     """Fit every setting within every group of the points, in shared passes.
 
     No fitted centre is without vectors; a group with fewer than ``k`` distinct ones gets fewer centres.
-    ``rival`` centres are a second start for each fit, which counts if it ends cheaper.
+    ``rival`` centres are a second start for each fit, which counts if it ends cheaper. With an ``effort`` of
+    ``FULL_EFFORT``, the first centres are chosen as thoroughly for a large ``k`` as for a small one.
     """
     settings = [setting.validated() for setting in settings]
     with points.sparse().cached() as cached:
-        return fit_all(cached.fold, settings, max_iterations, rival)
+        return fit_all(cached.fold, settings, max_iterations, rival, effort)
 
 
 def fit_settings(
-    points: Points, settings: Iterable[Setting], max_iterations: int = MAX_ITERATIONS, rival: np.ndarray | None = None
+    points: Points,
+    settings: Iterable[Setting],
+    max_iterations: int = MAX_ITERATIONS,
+    rival: np.ndarray | None = None,
+    effort: Effort = Effort(),
 ) -> dict[Setting, Fit]:
     """Fit one model per setting to all of the points. Many settings take as many passes as one."""
     settings = list(settings)
-    fits = fit_groups(points, settings, max_iterations, rival)
+    fits = fit_groups(points, settings, max_iterations, rival, effort)
     if settings and not fits:
         raise ValueError("there are no usable rows to fit")
     return {setting: fits[None, setting] for setting in settings}

@@ -117,15 +117,19 @@ class Preparation:
         return inputs, [*encoders, assembler], [*numbers, *places, *flags]
 
     def _with_features(self, frame: DataFrame, carry: Sequence[str]) -> DataFrame:
-        require_columns(frame, self.rule.columns)
         inputs, encoders, working = self._encoding(frame.sparkSession)
-        typed = self._typed(frame.where(self.rule.accepts()), carry).selectExpr("*", *inputs)
+        typed = self.usable(frame, carry).selectExpr("*", *inputs)
         return PipelineModel(encoders).transform(typed).drop(*working).withMetadata(FEATURES, {})
 
     def feature_columns(self, usable: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         """Rows that the rule has already accepted, as ``carry`` and one unscaled float column per feature."""
         return one_hot_encode(self._typed(usable, carry), self.vocabularies, flag_type="float", keep=carry)
 
+    def usable(self, frame: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+        """The usable rows as ``carry``, floats and categories. They prepare as the raw rows do, without parsing."""
+        require_columns(frame, self.rule.columns)
+        return self._typed(frame.where(self.rule.accepts()), carry)
+
     def _typed(self, usable: DataFrame, carry: Sequence[str]) -> DataFrame:
         require_columns(usable, [*carry, *self.rule.columns])
         if clashing := set(carry) & set(self.rule.numeric):

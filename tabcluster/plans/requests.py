@@ -1,9 +1,10 @@
 """Running a table of experiment requests, as people typed them."""
 
+from collections.abc import Iterator
 from itertools import groupby
 from operator import attrgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabcluster.food import FOOD_ROLES
@@ -15,6 +16,7 @@ from tabcluster.plans.experiment import DEFAULT_EXPERIMENT
 from tabcluster.plans.ingest import DEFAULT_DATASET
 from tabcluster.plans.scoring import SegmentModel
 from tabcluster.roles import ColumnRoles
+from tabcluster.sources.scratch import temporary_folder, written
 from tabcluster.sources.store import DATASETS, EXPERIMENTS, IDENTIFIER, TableStore, folder_name, table_name
 
 # Every experiment writes a table the size of the dataset.
@@ -70,14 +72,23 @@ def run_requests(
 
     outcomes = []
     for _, batch in groupby(sorted(accepted, key=attrgetter("k")), lambda request: request.k > seeding.MAX_CENTRES):
-        raw, settings = store.read(DATASETS, dataset), {request: Setting(request.k, request.seed) for request in batch}
-        models = SegmentModel.fit_many(raw, roles, list(settings.values()))
-        for request, setting in settings.items():
-            store.replace(EXPERIMENTS, request.name, models[setting].labelled_features(raw, carry))
-            models[setting].save(store.spark, f"{model_root}/{folder_name(request.name)}", overwrite=True)
-            counts = store.read(EXPERIMENTS, request.name).agg(F.count("*"), F.count_distinct("prediction")).first()
-            outcomes.append((request.request_id, table_name(EXPERIMENTS, request.name), request.k, *counts))
+        outcomes += _run_together(store, list(batch), model_root, store.read(DATASETS, dataset), roles, carry)
 
     schema = "request_id bigint, table_name string, k int, labelled_rows bigint, clusters bigint"
     done = small_frame(store.spark, outcomes, schema)
     return validated.select("request_id", "status").join(F.broadcast(done), "request_id", "left")
+
+
+def _run_together(
+    store: TableStore, batch: list[Row], model_root: str, raw: DataFrame, roles: ColumnRoles, carry: tuple[str, ...]
+) -> Iterator[tuple]:
+    """Fit, store and report on some requests. The raw text is parsed once for all of their tables."""
+    settings = [Setting(request.k, request.seed) for request in batch]
+    models = SegmentModel.fit_many(raw, roles, settings)
+    with temporary_folder(store.spark, "requests") as folder:
+        usable = written(models[settings[0]].preparation.usable(raw, carry), f"{folder}/rows")
+        for request, setting in zip(batch, settings):
+            store.replace(EXPERIMENTS, request.name, models[setting].labelled_features(usable, carry))
+            models[setting].save(store.spark, f"{model_root}/{folder_name(request.name)}", overwrite=True)
+            counts = store.read(EXPERIMENTS, request.name).agg(F.count("*"), F.count_distinct("prediction")).first()
+            yield request.request_id, table_name(EXPERIMENTS, request.name), request.k, *counts

@@ -56,6 +56,16 @@ def test_every_centre_is_used_given_enough_distinct_points(vectors, k, seed):
     assert len(set(geometry.nearest(vectors, centres))) == len(centres) == min(k, len(distinct))
 
 
+@pytest.mark.parametrize(("k", "excess"), [(8, 0), (150, 0.1)])
+def test_limited_seeding_costs_little_more_than_full_effort_and_nothing_for_a_small_k(k, excess):
+    vectors = np.random.default_rng(0).normal(size=(5000, 4))
+    limited, full = (
+        seeding.fit_all(lambda summarise, _: summarise(vectors, None), [(k, 0)], effort=effort)[None, (k, 0)]
+        for effort in (seeding.Effort(), seeding.FULL_EFFORT)
+    )
+    assert limited.costs.sum() == pytest.approx(full.costs.sum(), rel=excess) and len(full.centres) == k
+
+
 def test_too_many_centres_are_refused_rather_than_reduced(monkeypatch):
     monkeypatch.setattr(seeding, "MAX_CENTRES", 100)
     vectors = np.arange(150.0)[:, None]

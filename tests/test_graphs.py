@@ -127,6 +127,14 @@ def test_a_map_of_several_blocks_keeps_neighbors_and_is_the_same_on_any_cluster(
     assert neighbor_retention(frame.join(maps[0], "id"), "id", "vector").toPandas().kept_share.mean() > 0.55
 
 
+def test_a_map_in_blocks_keeps_about_as_many_neighbors_as_one_drawn_whole(spark):
+    frame, kept = vector_frame(spark, np.random.default_rng(0).uniform(0, [9, 9, 3], (1500, 3))), []
+    for region_rows in (1500, 150):
+        places = neighbor_layout(frame, "id", "vector", region_rows=region_rows)
+        kept.append(neighbor_retention(frame.join(places, "id"), "id", "vector").toPandas().kept_share.mean())
+    assert kept[1] > 0.95 * kept[0] > 0.4
+
+
 def test_components_of_chains_stars_and_lone_nodes(spark):
     random = np.random.default_rng(0)
     edges = [(node, node + 1) for node in range(-500, 2000)] + [(3000, leaf) for leaf in range(2500, 4000)]
