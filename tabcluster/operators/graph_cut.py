@@ -4,6 +4,9 @@ The cut is multilevel (Karypis and Kumar, 1998). In each level of coarsening eve
 that is most strongly tied to it, so groups grow along the graph's own links, and a larger graph simply has more
 levels. The last level is split by a spectral normalised cut in one task. The split is then carried back down, and
 at every level each node moves to the cluster that it is most strongly linked to.
+
+Every link is listed from both ends. So instead of asking its neighbours for their volumes or labels, a node tells them
+its own, and a level's links are joined on ``id`` throughout, for which they are partitioned once.
 """
 
 from collections.abc import Iterator
@@ -19,7 +22,7 @@ from tabcluster.functions.geometry import nearest, squared_norms
 from tabcluster.functions.seeding import fit_batch
 from tabcluster.operators.affinity import affinity_graph
 from tabcluster.operators.components import component_leaders
-from tabcluster.operators.joins import join_lookup
+from tabcluster.operators.joins import KeyedRows, join_lookup
 from tabcluster.operators.kmeans import Setting
 from tabcluster.operators.neighbors import EXACT, NEIGHBORS, Search, identified_vectors, neighbor_lists
 from tabcluster.operators.points import with_computed
@@ -58,16 +61,16 @@ def affinity_clusters(
     edges = affinity_graph(neighbor_lists(points.frame, "id", "vector", neighbors, search), neighbors)
     both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (id, other)", "affinity")
     # Every node has a link to itself, which gathers the affinity inside it as it grows.
-    graph = finest = checkpoint(both_ways.union(points.frame.selectExpr("id", "id AS other", "0D")))
+    graph = finest = _level(both_ways.union(points.frame.selectExpr("id", "id AS other", "0D")))
 
     levels, size = [], NODES_PER_CLUSTER * setting.k
-    while (nodes := _nodes(graph)).figures["linked"] > size:
+    while (nodes := _nodes(graph.rows)).figures["linked"] > size:
         parents = _parents(graph, nodes)
         levels.append((graph, parents))
-        ends = _with_value(_with_value(graph, parents, "id"), parents, "other")
-        graph = checkpoint(ends.groupBy("id_value", "other_value").sum("affinity").toDF(*graph.columns))
+        ends = _with_value(_with_own_value(graph, parents), parents, "other")
+        graph = _level(ends.groupBy("id_value", "other_value").sum("affinity"))
 
-    labels = snapshot(_cut_coarsest(graph, nodes, points.frame, size, setting))
+    labels = snapshot(_cut_coarsest(graph.rows, nodes, points.frame, size, setting))
     for graph, parents in reversed(levels):
         labels = snapshot(_with_value(parents.frame, labels, "leader").select("node", "leader_value"))
         for _ in range(sweeps):
@@ -79,6 +82,20 @@ def affinity_clusters(
     )
 
 
+def _level(links: DataFrame) -> KeyedRows:
+    return KeyedRows(checkpoint(links.toDF("id", "other", "affinity")), "id")
+
+
+def _with_own_value(graph: KeyedRows, values: Snapshot) -> DataFrame:
+    """Every link with its ``id_value``, from a table of nodes and their values."""
+    return graph.join(values.narrowed(values.frame.toDF("id", "id_value")))
+
+
+def _with_other_value(graph: KeyedRows, values: Snapshot) -> DataFrame:
+    """Every link with its ``other_value``: the same rows, read from their other ends."""
+    return _with_own_value(graph, values).toDF("other", "id", "affinity", "other_value")
+
+
 def _with_value(rows: DataFrame, values: Snapshot, node: str) -> DataFrame:
     """Append ``<node>_value`` from a table of nodes and their values."""
     return join_lookup(rows, values.narrowed(values.frame.toDF(node, f"{node}_value")), [node])
@@ -91,18 +108,18 @@ def _nodes(graph: DataFrame) -> Snapshot:
     return nodes.narrowed(nodes.frame.drop("is_linked"))
 
 
-def _parents(graph: DataFrame, nodes: Snapshot) -> Snapshot:
+def _parents(graph: KeyedRows, nodes: Snapshot) -> Snapshot:
     """Merge each node with the neighbour that gives it the largest share of its volume, which keeps sizes even."""
-    shares = _with_value(graph, nodes, "other").selectExpr(
+    shares = _with_other_value(graph, nodes).selectExpr(
         "id", "other", "CASE WHEN id = other THEN 0 WHEN affinity > 0 THEN affinity / other_value ELSE -1 END AS share"
     )
     choices = shares.groupBy("id").agg(F.expr("max_by(other, struct(float(share), id != other, other))"))
     return component_leaders(choices.toDF("src", "dst"))
 
 
-def _affinity_by_label(graph: DataFrame, labels: Snapshot) -> DataFrame:
+def _affinity_by_label(graph: KeyedRows, labels: Snapshot) -> DataFrame:
     """Per ``id`` and ``label``: the affinity to other nodes with that label, and whether it ``is_own``."""
-    return _with_value(graph, labels, "other").groupBy("id", F.col("other_value").alias("label")).agg(
+    return _with_other_value(graph, labels).groupBy("id", F.col("other_value").alias("label")).agg(
         F.expr("sum(if(id = other, 0, affinity)) AS affinity"), F.expr("max(id = other) AS is_own")
     )
 

@@ -1,12 +1,14 @@
 """Attaching per-key values to a large table in which one key may hold much of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabcluster.functions.columns import quoted
-from tabcluster.sources.scratch import Snapshot, snapshot
+from tabcluster.sources.scratch import Snapshot, bucketed, checkpoint, snapshot
 
 BROADCAST_BYTES = 32 * 2**20
 
@@ -43,16 +45,49 @@ def join_lookup(
     if is_small(lookup):
         return _join(rows, F.broadcast(lookup.frame), keys, how)
 
-    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
-    shuffled = lookup.frame.hint("merge")
-    hot = _hot_hashes(rows, key_hash, key_counts)
-    if not hot:
+    shuffled, is_hot = lookup.frame.hint("merge"), _has_hot_key(rows, keys, key_counts)
+    if is_hot is None:
         return _join(rows, shuffled, keys, how)
-    is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})")
     hot_part = _join_hot(rows.where(is_hot), snapshot(lookup.frame.where(is_hot)), keys, how)
     return hot_part.unionByName(_join(rows.where(~is_hot), shuffled, keys, how))
 
 
+@dataclass(frozen=True)
+class KeyedRows:
+    """Stored ``rows`` that meet one lookup after another on the same ``key``, which is never null.
+
+    The first lookup that is too large to broadcast has the rows bucketed by their key, and from then on only lookups
+    are shuffled. Rows with hot keys stay out of the buckets, and are joined as ``join_lookup`` joins them.
+    """
+
+    rows: DataFrame
+    key: str
+
+    def join(self, lookup: Snapshot) -> DataFrame:
+        """The inner join with a ``lookup`` that has one row per key."""
+        if is_small(lookup):
+            return join_lookup(self.rows, lookup, [self.key])
+        joined = self._buckets.join(lookup.frame.hint("merge"), self.key)
+        joined = joined.select(*map(quoted, [*self.rows.columns, *lookup.frame.drop(self.key).columns]))
+        if self._is_hot is None:
+            return joined
+        entries = snapshot(lookup.frame.where(self._is_hot))
+        return joined.unionByName(_join_hot(self._hot_rows, entries, [self.key], "inner"))
+
+    @cached_property
+    def _is_hot(self) -> Column | None:
+        return _has_hot_key(self.rows, [self.key])
+
+    @cached_property
+    def _hot_rows(self) -> DataFrame:
+        return checkpoint(self.rows.where(self._is_hot))
+
+    @cached_property
+    def _buckets(self) -> DataFrame:
+        ordinary = self.rows if self._is_hot is None else self.rows.where(~self._is_hot)
+        return bucketed(ordinary, self.key, int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _join_hot(rows: DataFrame, entries: Snapshot, keys: Sequence[str], how: str) -> DataFrame:
     """Entries too large to broadcast are copied once for each shuffle partition, and their rows spread over those."""
     if entries.bytes <= HOT_ENTRY_BYTES:
@@ -63,13 +98,16 @@ def _join_hot(rows: DataFrame, entries: Snapshot, keys: Sequence[str], how: str)
     return _join(spread, copies.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
-def _hot_hashes(rows: DataFrame, key_hash: str, key_counts: DataFrame | None) -> list[int]:
+def _has_hot_key(rows: DataFrame, keys: Sequence[str], key_counts: DataFrame | None = None) -> Column | None:
+    """A test for the most frequent keys, if there are any."""
+    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
     if key_counts is None:
         counts = rows.selectExpr(f"{key_hash} AS key").sample(HOT_KEY_SAMPLE, seed=0).groupBy("key").count()
         frequent = counts.where(F.col("count") >= HOT_KEY_ROWS * HOT_KEY_SAMPLE)
     else:
         frequent = key_counts.where(F.col("count") >= HOT_KEY_ROWS).selectExpr(f"{key_hash} AS key", "count")
-    return [row.key for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    hot = [f"{row.key}L" for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    return F.expr(f"{key_hash} IN ({', '.join(hot)})") if hot else None
 
 
 def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -29,6 +29,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Once a table is written, nothing reads the shuffles behind it, so they need not wait for a garbage collection.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Spark's limit on the buckets of a table.
+MAX_BUCKETS = 100_000
+
 
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside this session's own JVM."""
@@ -89,6 +92,20 @@ def written(frame: DataFrame, path: str | None = None, **options: str) -> DataFr
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def bucketed(frame: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Store a table in the shared folder so that joining or grouping it on ``key`` needs no further shuffle.
+
+    Each bucket is one sorted file. The catalog knows the table only while it is written.
+    """
+    spark, name, buckets = frame.sparkSession, f"buckets_{uuid.uuid4().hex}", min(buckets, MAX_BUCKETS)
+    writer = frame.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    try:
+        writer.saveAsTable(name, "parquet", path=new_folder(spark, "buckets"))
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a table once and cut its lineage, storing it in the shared folder."""
     context = frame.sparkSession.sparkContext
