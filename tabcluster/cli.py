@@ -14,8 +14,8 @@ from tabcluster.operators import profiling
 from tabcluster.operators.audit import number_lines
 from tabcluster.operators.encoding import count_by_key
 from tabcluster.operators.kmeans import DEFAULT_K, DEFAULT_SEED
-from tabcluster.operators.neighbors import APPROXIMATE, EXACT
-from tabcluster.plans import experiment, ingest, maps, refresh, requests, scoring, study, wide, words
+from tabcluster.operators.neighbors import APPROXIMATE, EXACT, neighbor_links
+from tabcluster.plans import experiment, graphs, ingest, maps, refresh, requests, scoring, study, wide, words
 from tabcluster.roles import ColumnRoles
 from tabcluster.session import build_session
 from tabcluster.sources.database import Database
@@ -136,6 +136,13 @@ def _usable_panels(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.read.parquet(args.path).where(is_usable("readings", PANEL_WIDTH))
 
 
+def _link(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Bring the stored neighbour graph in step with the laboratory panels in Parquet files."""
+    warehouse, panels = Warehouse(spark, args.warehouse), _usable_panels(spark, args)
+    stored = graphs.update_graph(warehouse, panels, "panel_id", "readings", args.graph, min_recall=args.min_recall)
+    return neighbor_links(stored.withColumnRenamed("id", "src"))
+
+
 def _map(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Draw a neighbour map of the laboratory panels in Parquet files, and save it."""
     panels, search = _usable_panels(spark, args), APPROXIMATE if args.approximate else EXACT
@@ -158,6 +165,8 @@ _ARGUMENTS = {
     "target": {"help": "folder to write"},
     "--dataset": {"default": ingest.DEFAULT_DATASET, "help": "name of the table data.<name>"},
     "--experiment": {"default": experiment.DEFAULT_EXPERIMENT, "help": "name of the table experiments.<name>"},
+    "--graph": {"default": graphs.DEFAULT_GRAPH, "help": "name of the table graphs.<name>"},
+    "--min-recall": {"type": float, "default": graphs.MIN_RECALL, "help": "keep the stored graph below this recall"},
     "--model": {"required": True, "help": "model folder"},
     "--k": {"type": int, "default": DEFAULT_K, "help": "number of clusters"},
     "--seed": {"type": int, "default": DEFAULT_SEED},
@@ -196,6 +205,7 @@ _COMMANDS: dict[str, tuple[Job, tuple[str, ...]]] = {
     "batch": (_batch, ("path", "--dataset", "--model", *_STORE)),
     "results": (_results, ("--experiment", *_STORE)),
     "score": (_score, ("path", "--model", "--experiment", "--carry", *_STORE)),
+    "link": (_link, ("path", "--graph", "--min-recall", "--warehouse")),
     "map": (_map, ("path", "--model", "--approximate", "--replace")),
     "place": (_place, ("path", "--model")),
     "wordcount": (_wordcount, ("path",)),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 DATASETS = "data"
 EXPERIMENTS = "experiments"
+GRAPHS = "graphs"
 QUARANTINE = "quarantine"
 REPORTS = "reports"
 
