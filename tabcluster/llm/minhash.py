@@ -63,6 +63,22 @@ def similar_classes(
     rows get the same result. A null ``doc_id`` leads, and is kept in, only a class without any other id. Other columns
     are ignored, and an empty table gives an empty result.
     """
+    return _classified(docs, forest, shingle_words, tiles).drop("text_hash")
+
+
+def drop_similar(
+    docs: DataFrame, forest: Forest = Forest(), shingle_words: int = 5, tiles: Tiles = Tiles()
+) -> DataFrame:
+    """The rows that ``similar_classes`` marks as kept, with all their columns unchanged, whatever those are called.
+
+    Texts without words all stay. So do all rows of a class that have its lowest id, repeated ones included.
+    """
+    losers = _classified(docs, forest, shingle_words, tiles).where("NOT kept").select(*_DOCUMENT).distinct()
+    rows = corpus.set_aside(docs, doc_id=corpus.doc_id(), text_hash=F.xxhash64(corpus.text()))
+    return corpus.restore(join_lookup(rows, losers, _DOCUMENT, "anti"), docs.columns)
+
+
+def _classified(docs: DataFrame, forest: Forest, shingle_words: int, tiles: Tiles) -> DataFrame:
     if shingle_words < 1:
         raise ValueError("a shingle needs a word at least")
     texts = docs.select(corpus.doc_id(), F.xxhash64(corpus.text()).alias("text_hash"), corpus.text())
@@ -81,8 +97,8 @@ def similar_classes(
         linked = checkpoint(_with_leaders(sets.select("id", "digest", "doc_id"), links))
         lowest = linked.groupBy("leader").agg(F.min("doc_id").alias("lowest"))
         classes = snapshot(join_lookup(linked, lowest, ["leader"]).select("digest", "lowest"))
-    rows = join_lookup(described.select("doc_id", "n_shingles", "digest"), classes, ["digest"], "left")
-    rows = rows.select("doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id"))
+    rows = join_lookup(described.select(*_DOCUMENT, "n_shingles", "digest"), classes, ["digest"], "left")
+    rows = rows.select(*_DOCUMENT, "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id"))
     return rows.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 

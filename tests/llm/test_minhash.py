@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tabcluster.llm import minhash, queries
-from tabcluster.llm.minhash import Tiles, similar_classes
+from tabcluster.llm.minhash import Tiles, drop_similar, similar_classes
 from tabcluster.llm.path_trees import Forest
 from tabcluster.llm.shingle_sets import TOKENS, ShingleSets
 from tests.brute_force import lowest_reachable
@@ -52,6 +52,14 @@ def test_odd_documents_and_pairs_at_the_threshold(spark):
     assert [row[2] for row in result if row[0] in range(300, 306)] == [300, 300, 302, 303, 205, 203]
 
 
+def test_dropping_leaves_the_kept_rows_as_they_were(spark):
+    long, other = run_of("a", 0, 30_000), run_of("b", 0, 100)
+    kept = [Doc(1, long), Doc(1, long), Doc(2, other, None, None), Doc(3, None), Doc(4, ""), Doc(None, "alone")]
+    frame = frame_of(spark, [Doc(2, f"{long} more"), Doc(5, other.upper()), Doc(None, other), *kept])
+    result = drop_similar(frame)
+    assert result.columns == frame.columns and in_order(result.collect()) == in_order(frame_of(spark, kept).collect())
+
+
 def test_no_link_is_lost_in_crowds_chains_and_common_passages(spark, monkeypatch):
     pick, compare, meetings = random.Random(0), minhash._compare, []
 
@@ -102,6 +110,7 @@ def test_tokens_agree_as_independent_draws_would_and_overlaps_are_exact():
 @pytest.mark.parametrize("docs", [[], [Doc(1, None), Doc(2, None)]], ids=["empty table", "no words"])
 def test_nothing_to_compare(spark, docs):
     assert in_order(similar_classes(frame_of(spark, docs)).collect()) == expected_classes(docs, 80)
+    assert drop_similar(frame_of(spark, docs)).count() == len(docs)
 
 
 def test_query(spark):
