@@ -35,6 +35,9 @@ STRIPES_PER_CORE = 2
 TILE_QUERIES = 256
 TILE_CANDIDATES = 1024
 
+# A query gets its first score to beat from the vectors with the highest bounds: this many for each one wanted.
+OPENING_TRIES = 2
+
 # The partial sums cover the leading directions that hold this share of the candidates' squared length.
 HEAD_ENERGY = 0.85
 
@@ -161,18 +164,30 @@ def scan_block(
         active, needed = _still_active(queries, best, k, tile.lengths[0])
         if not len(active):
             break
-        hopeful = queries.sketches[active] @ tile.sketches.T >= needed[active, None]
-        hopeful &= queries.ids[active, None] != tile.ids
-        scores = np.concatenate([_products(tile, chosen, queries, query) for query, chosen in zip(active, hopeful)])
-        computed += len(scores)
-        rows, columns = np.nonzero(hopeful)
-        finds = np.stack([active[rows], tile.ids[columns], scores])
-        best = np.concatenate([best, finds[:, scores >= needed[finds[0]]]], axis=1)
-        best = best[:, np.lexsort((best[1], -best[2], best[0]))]
-        best = best[:, spans(0, np.bincount(best[0], minlength=1)) < k]
+        bounds, untried = queries.sketches[active] @ tile.sketches.T, queries.ids[active, None] != tile.ids
+        if np.isinf(needed).any() and (tries := OPENING_TRIES * k) < len(tile.ids):
+            likeliest = untried & (bounds >= np.partition(bounds, -tries, axis=1)[:, [-tries]])
+            finds = _scored(queries, active, tile, likeliest)
+            best, computed, untried = _improved(best, finds, k), computed + finds.shape[1], untried & ~likeliest
+            _, needed = _still_active(queries, best, k, tile.lengths[0])
+        finds = _scored(queries, active, tile, untried & (bounds >= needed[active, None]))
+        best, computed = _improved(best, finds[:, finds[2] >= needed[finds[0]]], k), computed + finds.shape[1]
     return best, computed
 
 
+def _scored(queries: RotatedVectors, active: np.ndarray, tile: RotatedVectors, hopeful: np.ndarray) -> np.ndarray:
+    """The ``hopeful`` pairs of active queries and candidates as finds, with their exact scores."""
+    scores = np.concatenate([_products(tile, chosen, queries, query) for query, chosen in zip(active, hopeful)])
+    rows, columns = np.nonzero(hopeful)
+    return np.stack([active[rows], tile.ids[columns], scores])
+
+
+def _improved(best: np.ndarray, finds: np.ndarray, k: int) -> np.ndarray:
+    both = np.concatenate([best, finds], axis=1)
+    ordered = both[:, np.lexsort((both[1], -both[2], both[0]))]
+    return ordered[:, spans(0, np.bincount(ordered[0], minlength=1)) < k]
+
+
 def _still_active(queries: RotatedVectors, best: np.ndarray, k: int, length: float) -> tuple[np.ndarray, np.ndarray]:
     """The queries that vectors of up to this length may still serve, and the bound that each query needs of them."""
     thresholds, reach = np.full(len(queries.ids), -np.inf), queries.lengths * length

@@ -91,5 +91,15 @@ def test_bounds_spare_most_exact_products():
     assert best.shape == (3, 250) and computed < 0.06 * 50 * len(vectors)
 
 
+def test_bounds_prune_from_the_first_tile_on():
+    vectors = np.random.default_rng(4).integers(-64, 64, (1000, 16))
+    vectors = vectors[np.argsort(-np.linalg.norm(vectors, axis=1))]
+    block = RotatedVectors.of(np.arange(1000), vectors, np.linalg.svd(vectors, full_matrices=False).Vh[:13].T)
+    (places, ids, scores), computed = scan_block(block[::20], block, 5)
+    rows = list(enumerate(vectors.tolist()))
+    assert list(zip(20 * places, [1, 2, 3, 4, 5] * 50, ids, scores)) == all_products(rows[::20], rows, 5)
+    assert computed < 0.05 * 50 * len(vectors)
+
+
 def test_query(spark, sample_dir):
     assert_same_table(queries.best_matches(spark, sample_dir), run_sql(sample_dir, queries_sql.BEST_MATCHES))
