@@ -7,11 +7,13 @@ once, twice and more often. The three discounts of each order come from its coun
 
 N-grams are sent to the shard of their last two words, so their suffixes are complete there too, and one large shuffle
 serves all orders. Those that end in a common pair are spread out instead, and finished in small further shuffles.
+Common words travel as short codes, and each wave is smaller than the last, to leave room for the counts stored so far.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +23,17 @@ from pyspark.sql import functions as F
 from tabcluster.llm import corpus
 from tabcluster.llm.arrays import Words, extend_hashes, run_sums, spans
 from tabcluster.llm.ngram_table import JOB_SETTINGS, Counting, Found, NgramTable, Sizing
-from tabcluster.llm.ngrams import START, Entries, Tokens, start_key
+from tabcluster.llm.ngrams import START, WORD_CODES, Codebook, Entries, Tokens, start_key
 from tabcluster.sources.scratch import session_settings, temporary_folder, written
 
 # The discounts for counts of 1, 2 and more, where a corpus is too small or too odd to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 # N-grams travel spelt out as words here, which takes more room than their hashes would, and so more waves.
-SIZING = Sizing(wave_bytes=32 * 2**20, max_waves=6)
+SIZING = Sizing(wave_bytes=32 * 2**20, max_waves=5, extra_lookup_waves=3)
+
+# A wave leaves about a sixth of its disk behind as stored counts, so the next one is this much of its size.
+WAVE_TAPER = 5 / 6
 
 # A pair of words is common if its slot is hit this often in a sample of this much text. That changes no result.
 COMMON_HITS = 16
@@ -90,12 +95,13 @@ class KneserNeyModel:
         if order < 2:
             raise ValueError("the order must be 2 or more")
         spark, counting = docs.sparkSession, Counting.of(docs.select(corpus.text()), order, sizing)
-        common = _common_slots(counting)
-        in_wave, derive = counting.for_one_wave(partial(_address, common)), partial(_derive, order, prune, common)
+        common, codebook = _common_pairs_and_words(counting)
+        counting, derive = replace(counting, codebook=codebook), partial(_derive, order, prune, common)
         with temporary_folder(spark, "counts") as folder, session_settings(spark, JOB_SETTINGS):
             parts = []
-            for wave in range(counting.waves):
-                part = in_wave.derived(in_wave.sent(partial(_occurrences, order, counting.waves, wave)), derive)
+            for wave, slots in enumerate(wave_slots(counting.waves)):
+                in_wave = counting.for_one_wave(len(slots) / _SLOTS, partial(_address, common))
+                part = in_wave.derived(in_wave.sent(partial(_occurrences, order, slots)), derive)
                 parts.append(written(in_wave.derived(part, lambda sums: [sums], counting), f"{folder}/{wave}"))
             stored = reduce(DataFrame.unionByName, parts)
             unfinished = stored.where("width > 1")
@@ -133,19 +139,35 @@ def estimate_discounts(counts_of_counts: np.ndarray) -> np.ndarray:
     return np.array(FALLBACK_DISCOUNTS)
 
 
+def wave_slots(waves: int) -> list[range]:
+    """The slots of word pairs that each wave counts. Every slot is in exactly one, and none is empty."""
+    reached = np.cumsum(WAVE_TAPER ** np.arange(waves))
+    ends = np.rint(reached / reached[-1] * _SLOTS).astype(int).tolist()
+    return [range(start, end) for start, end in pairwise([0, *ends]) if start < end]
+
+
 def _slots(pairs: np.ndarray) -> np.ndarray:
     return pairs.astype(np.int32) & (_SLOTS - 1)
 
 
-def _common_slots(counting: Counting) -> np.ndarray:
+def _common_pairs_and_words(counting: Counting) -> tuple[np.ndarray, Codebook]:
+    """The slots of common pairs, and the commonest word for each code. Both are of bounded size."""
+
     def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, pairs = Tokens.of(batch["text"]).grams(2)
-            yield pa.record_batch(list(np.unique(_slots(pairs), return_counts=True)), ["slot", "hits"])
+            words, pairs = Tokens.of(batch["text"]).grams(2)
+            for n, keys in enumerate([words, _slots(pairs)], 1):
+                keys, counts = np.unique(keys.astype(np.int64), return_counts=True)
+                yield pa.record_batch({"n": np.full(len(keys), n, np.int8), "key": keys, "hits": counts})
 
     sample = counting.texts.sample(min(1.0, SAMPLE_BYTES / max(counting.text_bytes, 1)), seed=0)
-    counted = sample.mapInArrow(hits, "slot int, hits bigint").groupBy("slot").agg(F.sum("hits").alias("hits"))
-    return counted.where(F.col("hits") >= COMMON_HITS).toArrow()["slot"].to_numpy()
+    found = sample.mapInArrow(hits, "n tinyint, key bigint, hits bigint")
+    counted = found.groupBy("n", "key").agg(F.sum("hits").alias("hits"))
+    frequent = counted.where(F.col("hits") >= F.when(F.col("n") == 1, 2).otherwise(COMMON_HITS))
+    slot = F.pmod("key", F.when(F.col("n") == 1, WORD_CODES).otherwise(_SLOTS))
+    best = frequent.groupBy("n", slot).agg(F.max_by("key", "hits").alias("key")).toArrow()
+    keys, is_word = best["key"].to_numpy(), best["n"].to_numpy() == 1
+    return keys[~is_word].astype(np.int32), Codebook.of(keys[is_word].astype(np.uint64))
 
 
 def _ends_commonly(common: np.ndarray, grams: Entries) -> np.ndarray:
@@ -158,12 +180,13 @@ def _address(common: np.ndarray, grams: Entries) -> np.ndarray:
     return hashes
 
 
-def _occurrences(order: int, waves: int, wave: int, block: pa.RecordBatch, tokens: Tokens) -> list[Entries]:
-    """The longest n-grams whose last two words belong to this wave."""
+def _occurrences(order: int, slots: range, block: pa.RecordBatch, tokens: Tokens) -> list[Entries]:
+    """The longest n-grams whose last two words fall in these slots."""
     words = [tokens.hashes]
     while len(words) < order:
         words.insert(0, tokens.before(words[0], START))
-    chosen = np.flatnonzero(_slots(extend_hashes(*words[-2:])) % waves == wave)
+    found = _slots(extend_hashes(*words[-2:]))
+    chosen = np.flatnonzero((found >= slots.start) & (found < slots.stop))
     return [Entries(order, np.stack([hashes[chosen] for hashes in words]), np.ones((1, len(chosen)), bool))]
 
 

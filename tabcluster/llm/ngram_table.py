@@ -35,6 +35,7 @@ from tabcluster.llm.ngrams import (
     ENTRY_FIELDS,
     TOKEN_FIELDS,
     Address,
+    Codebook,
     Entries,
     Tokens,
     decode_counts,
@@ -79,6 +80,8 @@ class Sizing:
     # There is a wave for this much text, up to ``max_waves``. More waves need less disk and more time.
     wave_bytes: int = 128 * 2**20
     max_waves: int = 4
+    # A wave of a lookup splits only its own share of the texts, so a lookup can afford this many more of them.
+    extra_lookup_waves: int = 0
     # A block or relay addresses this many ranges of shards at most. More shards than that take a further shuffle.
     fan_out: int = 1024
 
@@ -92,9 +95,9 @@ class Sizing:
         step = next(step for step in count(1) if step**hops >= shards)
         return [step**hop for hop in reversed(range(hops))]
 
-    def waves(self, text_bytes: int) -> int:
+    def waves(self, text_bytes: int, extra: int = 0) -> int:
         """The number of waves for this much text."""
-        return min(self.max_waves, max(1, ceil(text_bytes / self.wave_bytes)))
+        return min(self.max_waves + extra, max(1, ceil(text_bytes / self.wave_bytes)))
 
 
 @dataclass(frozen=True)
@@ -109,7 +112,10 @@ class Counting:
     shards: int
     tasks: int
     waves: int
+    # The share of all n-grams that a wave carries.
+    share: float
     address: Address | None = None
+    codebook: Codebook | None = None
 
     @classmethod
     def of(cls, texts: DataFrame, order: int, sizing: Sizing, fold_case: bool = False) -> "Counting":
@@ -117,16 +123,17 @@ class Counting:
         size, cores = _text_bytes(texts), texts.sparkSession.sparkContext.defaultParallelism
         shards = max(ceil(size / sizing.shard_bytes), 2 * cores)
         tasks = min(max(ceil(shards / SHARDS_PER_TASK), cores), MAX_TASKS)
-        return cls(texts, order, fold_case, sizing, size, shards, tasks, sizing.waves(size))
+        waves = sizing.waves(size)
+        return cls(texts, order, fold_case, sizing, size, shards, tasks, waves, 1 / waves)
 
-    def for_one_wave(self, address: Address) -> "Counting":
-        """The same shuffles with only as many shards as one wave fills, for n-grams that go by their ``address``."""
-        return replace(self, shards=max(ceil(self.shards / self.waves), 2 * self.tasks), address=address)
+    def for_one_wave(self, share: float, address: Address) -> "Counting":
+        """The same shuffles with only as many shards as a ``share`` fills, for n-grams that go by their ``address``."""
+        return replace(self, shards=max(ceil(self.shards * share), 2 * self.tasks), share=share, address=address)
 
     def sent(self, occurrences: Occurrences) -> DataFrame:
         """Messages with one wave's share of the n-grams. A task sums a block's worth before it sends any."""
         split, encode = partial(_split, BATCH_BYTES, self.fold_case), self._encoder()
-        batches_per_block = ceil(self.waves * self.sizing.block_bytes / self.order / BATCH_BYTES)
+        batches_per_block = ceil(self.sizing.block_bytes / self.share / self.order / BATCH_BYTES)
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = (list(occurrences(batch, Tokens.of(texts))) for batch, texts in split(batches))
@@ -167,7 +174,7 @@ class Counting:
     def _encoder(self, span: int | None = None) -> Callable[[Entries], pa.RecordBatch]:
         """Turns summed entries into messages, by default for the first hop."""
         span = span or self.sizing.route(self.shards)[0]
-        return partial(Entries.encode, shards=self.shards, span=span, address=self.address)
+        return partial(Entries.encode, shards=self.shards, span=span, address=self.address, codebook=self.codebook)
 
     def _summed(self, sent: DataFrame, finish: Callable[[Entries], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
         """Carry messages to their shards, summing at every hop. A range has as many relays as shards."""
@@ -177,12 +184,14 @@ class Counting:
         return self._hop(sent, ["shard"], finish, schema)
 
     def _hop(self, sent: DataFrame, address: Sequence[str], finish: Callable, schema: str) -> DataFrame:
+        codebook = self.codebook
+
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts = []
             for batch in batches:
                 if parts and sum(map(len, parts)) > 2 * len(parts[0]):
                     parts = [Entries.concatenate(parts).summed()]
-                parts.append(Entries.decode(batch))
+                parts.append(Entries.decode(batch, codebook))
             yield from finish(Entries.concatenate(parts).summed())
 
         return sent.repartition(self.tasks, *address).groupBy(*address, "n", "width").applyInArrow(add_up, schema)
@@ -218,7 +227,8 @@ class NgramTable:
         tokens, and what was found for n = 1, 2, ... An n-gram that the table lacks has counts of 0.
         """
         spark, size = texts.sparkSession, _text_bytes(texts)
-        waves, order, route = self.sizing.waves(size), len(self.depths), self.sizing.route(self.shards)
+        waves = self.sizing.waves(size, self.sizing.extra_lookup_waves)
+        order, route = len(self.depths), self.sizing.route(self.shards)
         copies = ceil(size / waves / (2 * self.shards * self.sizing.shard_bytes))
         to_blocks = partial(_to_blocks, partial(_split, self.sizing.block_bytes // order, self.fold_case), describe)
         results = []

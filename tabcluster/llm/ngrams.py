@@ -23,7 +23,9 @@ START, END = hash_words(pa.array([" start", " end"]))
 
 TOKEN_FIELDS = "vocabulary binary, common binary, rare binary, lengths binary"
 COUNT_FIELDS = "small binary, large binary"
-ENTRY_FIELDS = f"shard int, n int, width int, keys binary, {COUNT_FIELDS}"
+ENTRY_FIELDS = f"shard int, n int, width int, codes binary, keys binary, {COUNT_FIELDS}"
+
+WORD_CODES = 2**16
 
 _BYTE_LIMIT = 2**8 - 1
 _COMMON_LIMIT = 2**16 - 1
@@ -88,6 +90,37 @@ def encode_words(words: Words) -> dict[str, list[bytes]]:
     return {name: [values.tobytes()] for name, values in fields.items()}
 
 
+@dataclass(frozen=True)
+class Codebook:
+    """Two-byte codes for common words: the low bits of their hashes. ``words`` has the hash that each code stands for.
+
+    Any other word has the code 0, and its whole hash goes beside the codes, so nothing is lost.
+    """
+
+    words: np.ndarray
+
+    @classmethod
+    def of(cls, hashes: np.ndarray) -> "Codebook":
+        """Codes for these words. Of words with the same low bits, only one gets a code."""
+        words = np.zeros(WORD_CODES, np.uint64)
+        words[hashes.astype(np.uint16)] = hashes
+        return cls(words)
+
+    def encode(self, hashes: np.ndarray, cuts: np.ndarray) -> dict[str, pa.Array]:
+        """Stretches of words as their ``codes``, and the ``keys`` of those that have none."""
+        codes = hashes.astype(np.uint16)
+        codes *= self.words.take(codes) == hashes
+        rare = np.flatnonzero(codes == 0)
+        return {"codes": to_binary(codes, cuts), "keys": to_binary(hashes.take(rare), np.searchsorted(rare, cuts))}
+
+    def decode(self, rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+        """The hashes of all words of encoded rows, end to end."""
+        codes = from_binary(rows["codes"], np.uint16)
+        hashes = self.words.take(codes)
+        hashes[np.flatnonzero(codes == 0)] = from_binary(rows["keys"], np.uint64)
+        return hashes
+
+
 @dataclass(frozen=True)
 class Entries:
     """Counts of n-grams, one column each. ``keys`` has a row of hashes, or a row for each of the n words."""
@@ -124,7 +157,9 @@ class Entries:
         reached = np.cumsum(self.counts.take(order, axis=1), axis=1, dtype=np.int64).take(ends, axis=1)
         return Entries(self.n, self.keys.take(order[ends], axis=1), np.diff(reached, axis=1, prepend=0))
 
-    def encode(self, shards: int, span: int = 1, address: "Address | None" = None) -> pa.RecordBatch:
+    def encode(
+        self, shards: int, span: int = 1, address: "Address | None" = None, codebook: Codebook | None = None
+    ) -> pa.RecordBatch:
         """Summed entries as rows of ``ENTRY_FIELDS``, one for each range of ``span`` shards that gets any.
 
         An n-gram goes to the shard of its hash, or, while it is spelt out as words, to that of its ``address``.
@@ -138,18 +173,25 @@ class Entries:
         else:
             hashes = self.hashes()
         numbers, cuts = shard_cuts(hashes, shards, span)
+        keys = entries.keys.T.ravel()
+        if codebook and width > 1:
+            spelt = codebook.encode(keys, cuts * width)
+        else:
+            spelt = {"codes": pa.nulls(len(numbers), pa.binary()), "keys": to_binary(keys, cuts * width)}
         return pa.record_batch({
             "shard": numbers,
             "n": np.full_like(numbers, self.n),
             "width": np.full_like(numbers, width),
-            "keys": to_binary(entries.keys.T.ravel(), cuts * width),
+            **spelt,
             **encode_counts(entries.counts.T, cuts),
         })
 
     @classmethod
-    def decode(cls, rows: pa.RecordBatch | pa.Table) -> "Entries":
+    def decode(cls, rows: pa.RecordBatch | pa.Table, codebook: Codebook | None = None) -> "Entries":
         """The entries of one or more rows of the same ``n`` and ``width``."""
-        keys = from_binary(rows["keys"], np.uint64).reshape(-1, rows["width"][0].as_py())
+        width = rows["width"][0].as_py()
+        keys = codebook.decode(rows) if codebook and width > 1 else from_binary(rows["keys"], np.uint64)
+        keys = keys.reshape(-1, width)
         return cls(rows["n"][0].as_py(), keys.T, decode_counts(rows).reshape(len(keys), -1).T)
 
 

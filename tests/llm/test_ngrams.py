@@ -1,7 +1,7 @@
 """The array helpers and row encodings under the n-gram models."""
 
 from collections import Counter
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -10,11 +10,15 @@ from hypothesis import strategies as st
 from numpy.testing import assert_array_equal
 
 from tabcluster.llm.arrays import hash_all_words, hash_words, number_words, text_batches
-from tabcluster.llm.ngrams import Entries, Tokens, encode_words, shard_of
+from tabcluster.llm.kneser_ney import wave_slots
+from tabcluster.llm.ngrams import Codebook, Entries, Tokens, encode_words, shard_of
 from tests.llm.corpora import words_of
 
 HASHES = st.integers(0, 9) | st.integers(2**64 - 9, 2**64 - 1) | st.integers(0, 2**64 - 1)
 
+# Some of these share their low bits, and so compete for a code.
+WORDS = HASHES | st.builds(lambda high, low: high << 16 | low, st.integers(0, 3), st.integers(0, 3))
+
 
 @settings(deadline=None)
 @given(st.lists(st.tuples(HASHES, st.sampled_from([-2, -1, 0, 1, 254, 255, 256, 2**40])), min_size=1), st.integers(1, 9))
@@ -30,6 +34,31 @@ def test_entries_are_summed_sorted_and_survive_their_encoding(pairs, shards):
     assert [set(shard_of(part.hashes(), shards)) for part in parts] == [{shard} for shard in rows["shard"].to_pylist()]
 
 
+@settings(deadline=None)
+@given(st.lists(st.tuples(WORDS, WORDS, WORDS), min_size=1), st.lists(WORDS), st.integers(1, 9))
+def test_spelt_out_entries_survive_any_codebook(grams, common, shards):
+    codebook = Codebook.of(np.array(common, np.uint64))
+    entries = Entries(3, np.array(grams, np.uint64).T, np.ones((1, len(grams)), bool)).summed()
+    rows = entries.encode(shards, codebook=codebook)
+    parts = [Entries.decode(rows.slice(row, 1), codebook) for row in range(rows.num_rows)]
+    for decoded in (Entries.decode(rows, codebook), Entries.concatenate(parts)):
+        assert_array_equal(decoded.keys, entries.keys)
+        assert_array_equal(decoded.counts, entries.counts)
+
+
+def test_only_words_without_a_code_travel_as_hashes():
+    hashes = hash_words(pa.array(["the", "the", "quince", "of", "the"]))
+    rows = Codebook.of(hashes[[0, 3]]).encode(hashes, np.array([0, 2, 5]))
+    assert rows["keys"].to_pylist() == [b"", hashes[2].tobytes()]
+
+
+@given(st.integers(1, 200))
+def test_waves_cover_every_slot_once(waves):
+    slots, (whole,) = wave_slots(waves), wave_slots(1)
+    assert (slots[0].start, slots[-1].stop) == (whole.start, whole.stop) and all(slots)
+    assert all(earlier.stop == later.start and len(earlier) + 1 >= len(later) for earlier, later in pairwise(slots))
+
+
 def test_tokens_survive_their_encoding_beyond_two_byte_ids():
     numbers = np.random.default_rng(0).integers(100_000, size=200_000)
     texts = pa.array([" ".join(map(str, numbers)), None, "7"])
