@@ -15,6 +15,8 @@ BROADCAST_BYTES = 32 * 2**20
 # A key with about this many rows would hold up the task that it is shuffled to.
 HOT_KEY_ROWS = 500_000
 HOT_KEY_SAMPLE = 0.01
+
+# Only the most frequent keys are split off. Any other key then holds under one row in this many.
 MAX_HOT_KEYS = 10_000
 HOT_ENTRY_BYTES = 128 * 2**20
 

@@ -12,7 +12,7 @@ from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType
+from pyspark.sql.types import DateType, IntegralType, NumericType, StringType, TimestampNTZType, TimestampType
 
 from tabcluster.functions.columns import column, require_columns
 from tabcluster.sources.files import Location
@@ -30,10 +30,13 @@ _ROW_KEY = "row_key"
 PART_ROWS = 1_000_000
 _LOAD_ATTEMPTS = 3
 
-# A table without integers is split on this many text columns: the most varied ones among its first rows.
-_TEXT_KEYS = 3
+# A table that others wrote is split on this many columns: the most varied ones among its first rows.
+_SPLIT_KEYS = 3
 _GLANCE_ROWS = 1000
 
+# What every database can put in order, besides text.
+_NUMBERS_AND_TIMES = (NumericType, DateType, TimestampType, TimestampNTZType)
+
 # The JDBC type codes of CHAR, VARCHAR, NCHAR and NVARCHAR. Other text is a large object, which can't be compared.
 _COMPARABLE_TEXT = (1, 12, -15, -9)
 
@@ -128,36 +131,38 @@ class Database:
     def read(self, namespace: str, name: str, split_on: str | Sequence[str] | None = None) -> DataFrame:
         """The table's rows, read in parallel, each once.
 
-        Reads are split on ``split_on``: one integer column, or one or more text columns, which may hold nulls and
-        repeated values. The default is the key that ``replace`` adds, else the first integer column, else the most
-        varied text columns. Only a table with neither integers nor text is read over one connection.
+        Reads are split on ``split_on``: columns of text, numbers, dates or timestamps, which may hold nulls and
+        repeated values. The database sorts them once, to give parts of equal size. A single integer column is taken
+        for a dense key, and cut into ranges of equal width without a sort. The default is the key that ``replace``
+        adds, else the most varied columns, always sorted. A table without any such column takes one connection.
         """
         if not self.exists(namespace, name):
             raise LookupError(f"{table_name(namespace, name)} does not exist in the database")
         table = self._address(namespace, name)
         whole = self._scan(dbtable=table)
         integers, texts = _columns_of(whole, IntegralType), _columns_of(whole, StringType)
-        keys = split_on or self._split_on.get(table_name(namespace, name))
-        keys = keys or (_ROW_KEY if _ROW_KEY in integers else integers[:1] or _most_varied(whole, texts))
+        ordered = _columns_of(whole, _NUMBERS_AND_TIMES) + texts
+        keys = split_on or self._split_on.get(table_name(namespace, name)) or {_ROW_KEY} & set(integers)
         keys = [keys] if isinstance(keys, str) else list(keys)
         require_columns(whole, keys)
         if len(keys) == 1 and keys[0] in integers:
             return self._integer_ranges(table, keys[0]).drop(_ROW_KEY)
-        if not set(keys) <= set(texts):
-            raise ValueError("reads can be split on one integer column, or on text columns")
-        return (self._text_ranges(table, keys) if keys else whole).drop(*{_ROW_KEY} & set(integers))
+        if not set(keys) <= set(ordered):
+            raise ValueError("reads can be split only on text, numbers, dates and timestamps")
+        keys = keys or _most_varied(whole, ordered)
+        return (self._even_ranges(table, keys, texts) if keys else whole).drop(*{_ROW_KEY} & set(integers))
 
     def _integer_ranges(self, table: str, name: str) -> DataFrame:
         key = self._dialect.quoteIdentifier(name)
         low, high = self._scan(query=f"SELECT MIN({key}) AS low, MAX({key}) AS high FROM {table}").first()
         return self._scan(dbtable=table, partitionColumn=name, lowerBound=low or 0, upperBound=high or 0)
 
-    def _text_ranges(self, table: str, names: Sequence[str]) -> DataFrame:
+    def _even_ranges(self, table: str, names: Sequence[str], texts: Sequence[str]) -> DataFrame:
         keys = [self._dialect.quoteIdentifier(name) for name in names]
         with closing(self._connect()) as connection:
             described = connection.createStatement().executeQuery(f"SELECT {', '.join(keys)} FROM {table} WHERE 1 = 0")
             for place, key in enumerate(keys):
-                if described.getMetaData().getColumnType(place + 1) not in _COMPARABLE_TEXT:
+                if names[place] in texts and described.getMetaData().getColumnType(place + 1) not in _COMPARABLE_TEXT:
                     keys[place] = self._syntax.start_of_text.format(key)
         rows, boundaries = self._count(table), []
         if places := sorted({1 + rows * part // self._connections for part in range(1, self._connections)}):
@@ -255,7 +260,7 @@ class Database:
         return ".".join(self._dialect.quoteIdentifier(self._folded(name)) for name in names)
 
 
-def _columns_of(frame: DataFrame, kind: type) -> list[str]:
+def _columns_of(frame: DataFrame, kind: type | tuple[type, ...]) -> list[str]:
     return [field.name for field in frame.schema if isinstance(field.dataType, kind)]
 
 
@@ -263,7 +268,7 @@ def _most_varied(table: DataFrame, names: Sequence[str]) -> list[str]:
     """The columns with the most distinct values among the table's first rows. Only hashes are fetched to here."""
     hashes = table.select(*(F.hash(column(name)) for name in names)).take(_GLANCE_ROWS)
     variety = {name: len(set(values)) for name, values in zip(names, zip(*hashes))}
-    return sorted(variety, key=variety.get, reverse=True)[:_TEXT_KEYS]
+    return sorted(variety, key=variety.get, reverse=True)[:_SPLIT_KEYS]
 
 
 def _lists(results: JavaObject, wanted: Mapping[str, str]) -> bool:

@@ -244,13 +244,58 @@ def test_other_peoples_text_tables_are_read_in_even_parts(spark, database, kind,
     types = {} if kind == "CLOB" else {"createTableColumnTypes": f"`co de` {kind}, name {kind}"}
     writer.jdbc(database.options["url"], f"data.{name}", properties=types)
 
-    found = database.read("data", name, split_on).selectExpr("*", "spark_partition_id()").collect()
-    sizes = Counter(row[-1] for row in found)
-    assert Counter(row[:-1] for row in found) == Counter(rows)
-    assert len(sizes) == 8 and max(sizes.values()) < 1.3 * len(rows) / 8
+    assert_read_evenly(database.read("data", name, split_on), Counter(rows))
     assert Counter(database.read("data", name, "co de").collect()) == Counter(rows)
 
 
+@pytest.fixture(scope="module")
+def lopsided(spark, database):
+    """The rows of the table ``data.lopsided``. In each typed column a third are null and a third are equal."""
+    number = "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN 7 ELSE id - 600 END AS n"
+    typed = spark.range(1200).selectExpr("id", number).selectExpr(
+        "n * n * n * 1000000 AS whole",
+        "cast(n / 8 AS decimal(20, 9)) AS exact",
+        "float(n / 7) AS narrow",
+        "n / 7e200 AS wide",
+        "date_add(DATE '2020-01-01', int(n)) AS made",
+        "timestamp_micros(n * 1234567) AS seen",
+        "string(id * 7 % 1200) AS label",
+        "id % 2 = 0 AS flag",
+    )
+    typed.write.jdbc(database.options["url"], "data.lopsided")
+    return Counter(map(tuple, typed.collect()))
+
+
+def assert_read_evenly(table, rows):
+    found = table.selectExpr("*", "spark_partition_id()").collect()
+    sizes = Counter(row[-1] for row in found)
+    assert Counter(row[:-1] for row in found) == rows
+    assert len(sizes) == 8 and max(sizes.values()) < 1.3 * rows.total() / 8
+
+
+@pytest.mark.parametrize("key", ["whole", "exact", "narrow", "wide", "made", "seen"])
+def test_numbers_and_times_split_a_read_evenly_despite_hot_values(database, lopsided, key):
+    assert_read_evenly(database.read("data", "lopsided", [key, "label"]), lopsided)
+    assert Counter(database.read("data", "lopsided", key).collect()) == lopsided
+
+
+def test_split_columns_are_chosen_by_variety_and_must_have_an_order(database, lopsided):
+    assert_read_evenly(database.read("data", "lopsided"), lopsided)
+    with pytest.raises(ValueError, match="can be split only on"):
+        database.read("data", "lopsided", "flag")
+
+
+def test_one_far_id_does_not_send_all_other_rows_to_one_reader(spark, database):
+    ids = spark.range(800).selectExpr("if(id = 0, 9223372036854775807, id) AS id")
+    ids.write.jdbc(database.options["url"], "data.far_ids")
+    assert_read_evenly(database.read("data", "far_ids"), Counter(ids.collect()))
+
+
+def test_a_table_without_ordered_columns_is_read_whole(spark, database):
+    spark.range(6).selectExpr("id < 2 AS flag").write.jdbc(database.options["url"], "data.flags")
+    assert Counter(database.read("data", "flags").collect()) == {(True,): 2, (False,): 4}
+
+
 def test_text_tables_without_rows_or_without_variety(spark, database):
     for rows in (0, 20):
         spark.range(rows).selectExpr("string(NULL) AS text").write.jdbc(database.options["url"], f"data.dull_{rows}")
