@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tabcluster.functions.batches import gather
 from tabcluster.functions.geometry import scramble
 from tabcluster.operators.joins import join_lookup
-from tabcluster.sources.scratch import Snapshot, checkpoint, snapshot
+from tabcluster.sources.scratch import Snapshot, checkpoint, snapshot, written
 
 # A task connects this many edges at a time.
 CHUNK_EDGES = 1_000_000
@@ -43,7 +43,7 @@ def component_leaders(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Snaps
         ends = join_lookup(stars, merged, ["node"]).selectExpr("merged AS src", "leader AS node").distinct()
         links = join_lookup(ends, merged, ["node"]).where("src != merged")
         contracted = links.selectExpr("least(src, merged) AS src", "greatest(src, merged) AS dst")
-        remaining = snapshot(contracted.distinct())
+        remaining = snapshot(contracted.distinct(), written)
 
     for merged in reversed(contractions):
         known = leaders.narrowed(leaders.frame.withColumnRenamed("node", "merged"))

@@ -26,7 +26,7 @@ from tabcluster.operators.joins import KeyedRows, join_lookup
 from tabcluster.operators.kmeans import Setting
 from tabcluster.operators.neighbors import EXACT, NEIGHBORS, Search, identified_vectors, neighbor_lists
 from tabcluster.operators.points import with_computed
-from tabcluster.sources.scratch import Snapshot, checkpoint, snapshot
+from tabcluster.sources.scratch import Snapshot, checkpoint, snapshot, written
 
 # Coarsening goes on until there are no more linked nodes than this for each cluster wanted.
 NODES_PER_CLUSTER = 150
@@ -83,7 +83,7 @@ def affinity_clusters(
 
 
 def _level(links: DataFrame) -> KeyedRows:
-    return KeyedRows(checkpoint(links.toDF("id", "other", "affinity")), "id")
+    return KeyedRows(written(links.toDF("id", "other", "affinity")), "id")
 
 
 def _with_own_value(graph: KeyedRows, values: Snapshot) -> DataFrame:
