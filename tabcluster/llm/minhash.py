@@ -42,10 +42,10 @@ class Tiles:
     sets: int = 512
     shingles: int = 2**20
 
-    def counts(self, members: DataFrame, keys: Sequence[str]) -> Snapshot:
+    def counts(self, members: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The number of ``tiles`` for each group of members that needs more than one."""
         needed = F.ceil(F.greatest(F.count("*") / self.sets, F.sum("n_shingles") / self.shingles))
-        return snapshot(members.groupBy(*keys).agg(F.least(needed, F.count("*")).alias("tiles")).where("tiles > 1"))
+        return members.groupBy(*keys).agg(F.least(needed, F.count("*")).alias("tiles")).where("tiles > 1")
 
 
 def similar_classes(
@@ -86,16 +86,18 @@ def _classified(docs: DataFrame, forest: Forest, shingle_words: int, tiles: Tile
         described = written(texts.mapInArrow(partial(_describe_batches, shingle_words), _DESCRIBED))
         first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), *_NUMBERS, "tokens")).alias("first")
         folded = described.where("n_shingles > 0").groupBy("digest").agg(first).select("digest", "first.*")
-        sets = written(folded.withColumn("id", F.xxhash64(F.monotonically_increasing_id())))
+        distinct = snapshot(folded.withColumn("id", F.xxhash64(F.monotonically_increasing_id())), written)
+        sets, compacted = distinct.compacted(distinct.frame), distinct.compacted
 
-        circles = checkpoint(forest.circles(sets.select("id", *SKETCH, "tokens")))
+        circles = checkpoint(compacted(forest.circles(sets.select("id", *SKETCH, "tokens"))))
         clusters = _classes(circles.toDF("src", "dst"), "cluster")
         suspects = join_lookup(sets.select("id", *_DOCUMENT, "n_shingles"), clusters, ["id"])
-        members = written(join_lookup(texts, suspects, _DOCUMENT).drop(*_DOCUMENT).dropDuplicates(["id"]))
+        wanted = join_lookup(texts, suspects, _DOCUMENT).drop(*_DOCUMENT)
+        members = snapshot(wanted.dropDuplicates(["id"]), written)
         links = _confirmed_links(members, circles, partial(_compare, shingle_words, forest.percent), tiles)
 
-        linked = checkpoint(_with_leaders(sets.select("id", "digest", "doc_id"), links))
-        lowest = linked.groupBy("leader").agg(F.min("doc_id").alias("lowest"))
+        linked = checkpoint(_with_leaders(sets.select("id", "digest", "doc_id"), compacted(links)))
+        lowest = compacted(linked.groupBy("leader").agg(F.min("doc_id").alias("lowest")))
         classes = snapshot(join_lookup(linked, lowest, ["leader"]).select("digest", "lowest"))
     rows = join_lookup(described.select(*_DOCUMENT, "n_shingles", "digest"), classes, ["digest"], "left")
     rows = rows.select(*_DOCUMENT, "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id"))
@@ -117,27 +119,31 @@ def _tile(keys: Sequence[str], deal: Column) -> Column:
     return F.xxhash64(*keys, deal, F.pmod(F.xxhash64("id", deal), F.coalesce("tiles", F.lit(1))))
 
 
-def _confirmed_links(members: DataFrame, circles: DataFrame, compare: partial, tiles: Tiles) -> DataFrame:
+def _confirmed_links(stored: Snapshot, circles: DataFrame, compare: partial, tiles: Tiles) -> DataFrame:
     """Edges ``src``, ``dst`` that connect every two similar members of a circle."""
-    large = tiles.counts(members, ["cluster"])
+    members, compacted = stored.compacted(stored.frame), stored.compacted
+    large = snapshot(compacted(tiles.counts(members, ["cluster"])))
     deals = F.explode(F.when(F.isnull("tiles"), F.lit([0])).otherwise(F.lit([0, 1])))
     dealt = join_lookup(members, large, ["cluster"], "left").withColumn("deal", deals)
     links = compare(dealt.withColumn("meeting", _tile(["cluster"], F.col("deal"))))
     if not large.rows:
         return links
 
-    crowds = _with_leaders(join_lookup(members.drop("text"), large, ["cluster"], "semi"), links)
-    sizes = crowds.groupBy("cluster", "leader").count()
-    largest = sizes.groupBy("cluster").agg(F.max_by("leader", "count").alias("largest"))
-    sided = checkpoint(join_lookup(crowds, largest, ["cluster"]).withColumn("inside", F.expr("leader = largest")))
-    sides = ["cluster", "inside"]
-    seated = join_lookup(sided, tiles.counts(sided, sides), sides, "left").withColumn("tile", _tile(sides, F.lit(0)))
+    crowds = _with_leaders(join_lookup(members.drop("text"), large, ["cluster"], "semi"), compacted(links))
+    sizes = compacted(crowds.groupBy("cluster", "leader").count())
+    largest = compacted(sizes.groupBy("cluster").agg(F.max_by("leader", "count").alias("largest")))
+    judged = join_lookup(crowds, largest, ["cluster"]).withColumn("inside", F.expr("leader = largest"))
+    sided, sides = snapshot(judged, outsiders=F.count_if(~F.col("inside"))), ["cluster", "inside"]
+    if not sided.figures["outsiders"]:
+        return links
+    counts = compacted(tiles.counts(sided.frame, sides))
+    seated = join_lookup(sided.frame, counts, sides, "left").withColumn("tile", _tile(sides, F.lit(0)))
     seats = checkpoint(join_lookup(circles, seated.select("id", "inside", "tile"), ["id"]))
 
     # Outsiders must meet every tile of their circles, and insiders only the tiles of outsiders.
     wanted_by = F.explode(F.when(F.col("inside"), F.lit([False])).otherwise(F.lit([False, True])))
     offered = seats.withColumn("inside", wanted_by)
-    partners = offered.groupBy("circle", "inside").agg(F.collect_set("tile").alias("other"))
+    partners = compacted(offered.groupBy("circle", "inside").agg(F.collect_set("tile").alias("other")))
     visits = join_lookup(seats, partners, ["circle", "inside"]).withColumn("other", F.explode("other"))
     meeting = F.xxhash64(F.least("tile", "other"), F.greatest("tile", "other")).alias("meeting")
     return links.union(compare(visits.select("id", meeting).distinct().join(members.hint("merge"), "id")))

@@ -36,14 +36,15 @@ def component_leaders(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Snaps
             leaders = snapshot(_connect(remaining.frame.repartition(1), attempt, chunk_edges).drop("order"))
             break
         # Contracted edges are few and scattered; the more of them a task holds, the more it can connect.
-        gathered = remaining.frame.coalesce(ceil(remaining.rows / chunk_edges)) if attempt else remaining.frame
+        compacted, scattered = remaining.compacted, remaining.frame
+        gathered = scattered.coalesce(ceil(remaining.rows / chunk_edges)) if attempt else compacted(scattered)
         stars = checkpoint(_connect(gathered, attempt, chunk_edges))
-        merged = snapshot(stars.groupBy("node").agg(F.min_by("leader", "order").alias("merged")))
+        merged = snapshot(compacted(stars.groupBy("node").agg(F.min_by("leader", "order").alias("merged"))))
         contractions.append(merged)
         ends = join_lookup(stars, merged, ["node"]).selectExpr("merged AS src", "leader AS node").distinct()
-        links = join_lookup(ends, merged, ["node"]).where("src != merged")
+        links = join_lookup(compacted(ends), merged, ["node"]).where("src != merged")
         contracted = links.selectExpr("least(src, merged) AS src", "greatest(src, merged) AS dst")
-        remaining = snapshot(contracted.distinct(), written)
+        remaining = snapshot(compacted(contracted.distinct()), written)
 
     for merged in reversed(contractions):
         known = leaders.narrowed(leaders.frame.withColumnRenamed("node", "merged"))

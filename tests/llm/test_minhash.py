@@ -11,6 +11,7 @@ from tabcluster.llm import minhash, queries
 from tabcluster.llm.minhash import Tiles, drop_similar, similar_classes
 from tabcluster.llm.path_trees import Forest
 from tabcluster.llm.shingle_sets import TOKENS, ShingleSets
+from tabcluster.sources.scratch import session_settings
 from tests.brute_force import lowest_reachable
 from tests.llm.corpora import Doc, frame_of, in_order, lowered, odd_docs, table_docs, words_of
 from tests.support import data_dir
@@ -116,3 +117,23 @@ def test_nothing_to_compare(spark, docs):
 def test_query(spark):
     folder = data_dir("sf0.01")
     assert in_order(queries.minhash_classes(spark, folder).collect()) == expected_classes(table_docs(folder), 85)
+
+
+def test_small_working_tables_do_not_get_a_file_for_every_shuffle_partition(spark, monkeypatch):
+    pick, partitions = random.Random(0), []
+    docs = [Doc(number, edited(pick, "a", 1 + number % 4)) for number in range(60)]
+    frame = frame_of(spark, docs).coalesce(2)
+    store, many = type(frame).checkpoint, spark.sparkContext.defaultParallelism + 16
+
+    def counted(rows):
+        stored = store(rows)
+        partitions.append(stored.rdd.getNumPartitions())
+        return stored
+
+    monkeypatch.setattr(type(frame), "checkpoint", counted)
+    settings = {"spark.sql.shuffle.partitions": str(many), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings):
+        found = similar_classes(frame, Forest(leaf_sets=40), tiles=Tiles(sets=16)).collect()
+    assert in_order(found) == expected_classes(docs, 80)
+    # Only the two comparisons of whole texts are dealt over all partitions.
+    assert sum(count >= many for count in partitions) <= 2
