@@ -41,20 +41,6 @@ def text_batches(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.R
         yield pa.concat_batches(pending)
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """The same rows, which are sorted by an integer ``key``, in batches that never part rows of one key."""
-    pending: list[pa.RecordBatch] = []
-    for batch in filter(len, batches):
-        keys = batch[key].to_numpy()
-        last_group = int(np.searchsorted(keys, keys[-1]))
-        if last_group or (pending and pending[-1][key][-1].as_py() != keys[0]):
-            yield pa.concat_batches([*pending, batch.slice(0, last_group)])
-            pending = []
-        pending.append(batch.slice(last_group))
-    if pending:
-        yield pa.concat_batches(pending)
-
-
 def run_starts(lengths: np.ndarray) -> np.ndarray:
     """Where each run begins in the flat array."""
     return np.cumsum(lengths) - lengths

@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabcluster.functions.batches import whole_groups
 from tabcluster.llm import corpus
-from tabcluster.llm.arrays import text_batches, to_binary, whole_groups
+from tabcluster.llm.arrays import text_batches, to_binary
 from tabcluster.llm.path_trees import SKETCH, Forest
 from tabcluster.llm.shingle_sets import TOKENS, ShingleSets
 from tabcluster.operators.components import component_leaders, lowest_connected

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabcluster.llm.arrays import whole_groups
+from tabcluster.functions.batches import whole_groups
 from tabcluster.llm.shingle_sets import TOKENS
 from tabcluster.operators.components import lowest_connected
 from tabcluster.operators.joins import join_lookup
