@@ -7,6 +7,7 @@ import numpy as np
 from tabcluster.operators.components import component_leaders
 from tabcluster.operators.graph_cut import affinity_clusters
 from tabcluster.operators.kmeans import Setting
+from tabcluster.sources.scratch import session_settings
 from tests.support import vector_frame
 
 
@@ -24,6 +25,7 @@ def test_levels_of_a_graph_cut_do_not_compound_size_estimates(spark, capsys):
 
 def test_contractions_do_not_compound_size_estimates(spark, capsys):
     chain = spark.range(300, numPartitions=1).selectExpr("id * 7 % 300 AS src", "id * 7 % 300 + 1 AS dst")
-    leaders = component_leaders(chain, chunk_edges=40).frame
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        leaders = component_leaders(chain, chunk_edges=20).frame
     assert estimate_digits(leaders, capsys) < 100
     assert [row["count"] for row in leaders.groupBy("leader").count().collect()] == [301]
